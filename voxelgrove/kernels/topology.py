@@ -13,6 +13,9 @@ STEPS = np.array(list(product((-1, 0, 1), repeat=3)))
 _CENTRE = 13
 _AXIS_SHIFTS = (9, 3, 1)
 
+# The order in which sides are peeled. Changing the axis each time keeps lines from being shortened.
+_SIDES = ((-1, 0, 0), (0, 1, 0), (0, 0, -1), (1, 0, 0), (0, -1, 0), (0, 0, 1))
+
 # How far along z, r and c one call of `peel` can carry the effect of a voxel. Each of its six sides
 # takes eight parity classes in turn, between which z parity changes once, r three and c seven times.
 PEEL_REACH = (12, 24, 48)
@@ -45,7 +48,7 @@ def _on_grid(points: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
 
 
 def least_touching(points: np.ndarray) -> np.ndarray:
-    """For each of some distinct `(z, r, c)` points, the least point that a chain of touching ones reaches."""
+    """For each of some distinct `(z, r, c)` points, the index of the least one connected to it."""
     size, cells, steps = _on_grid(points)
     order = np.argsort(cells)
     number = np.zeros(size, np.int32)
@@ -55,26 +58,31 @@ def least_touching(points: np.ndarray) -> np.ndarray:
         neighbour = number[cells[order] + step]
         touching = np.flatnonzero(neighbour)
         least = unite(least, touching, neighbour[touching] - 1)
-    return points[order[least[number[cells] - 1]]]
+    return order[least[number[cells] - 1]]
 
 
 def peel(points: np.ndarray) -> np.ndarray:
     """Which points stay when a layer is taken from each side, keeping line ends, links, loops and holes.
 
-    Voxels of one parity class never touch each other, so all the removable ones can go at once.
+    A side gives up the voxels that are open to it, have something behind them and end no line. Voxels of
+    one parity class never touch each other, so a whole class is checked again and removed at once.
     """
     size, cells, steps = _on_grid(points)
     solid = np.zeros(size, bool)
     solid[cells] = True
     parity = (points & 1) @ (4, 2, 1)
-    for side in (_CENTRE + sign * shift for shift in _AXIS_SHIFTS for sign in (-1, 1)):
-        # Only where there is more behind it, or a line would be eaten from its end.
-        exposed = solid[cells] & ~solid[cells + steps[side]] & solid[cells - steps[side]]
-        for parity_class in range(8):
-            tried = cells[exposed & (parity == parity_class)]
-            around = (solid[tried[:, None] + steps] @ (1 << np.arange(len(steps)))) & ~(1 << _CENTRE)
-            is_line_end = around & (around - 1) == 0
-            solid[tried[~is_line_end & is_simple(around)]] = False
+
+    def neighbours_of(some: np.ndarray) -> np.ndarray:
+        return (solid[some[:, None] + steps] @ (1 << np.arange(len(steps)))) & ~(1 << _CENTRE)
+
+    for side in _SIDES:
+        exposed = np.flatnonzero(solid[cells] & ~solid[cells + steps[_CENTRE + np.dot(side, _AXIS_SHIFTS)]])
+        around = neighbours_of(cells[exposed])
+        is_backed, ends_a_line = around & _bits(STEPS @ side < 0) != 0, around & (around - 1) == 0
+        exposed = exposed[is_backed & ~ends_a_line & is_simple(around)]
+        for parity_class in np.unique(parity[exposed]):
+            tried = cells[exposed[parity[exposed] == parity_class]]
+            solid[tried[is_simple(neighbours_of(tried))]] = False
     return solid[cells]
 
 

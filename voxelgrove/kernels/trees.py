@@ -1,8 +1,4 @@
-"""Sending a batch of patches down decision trees.
-
-A patch is addressed, not copied: feature `f` of patch `i` is `cells[origins[i] + offsets[f]]`. The same
-walk thus serves rows of records, their turned copies, and overlapping neighbourhoods in a scan.
-"""
+"""Sending a batch of patches down decision trees."""
 
 from __future__ import annotations
 
@@ -10,8 +6,8 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+
+from voxelgrove.kernels.patches import Patches
 
 # Walks that advance together. At this size their working arrays stay in the processor's cache.
 _WALKS_AT_ONCE = 1 << 15
@@ -32,24 +28,6 @@ class PackedTrees(NamedTuple):
     gain: np.ndarray
 
 
-class Patches(NamedTuple):
-    cells: np.ndarray
-    origins: np.ndarray
-    offsets: np.ndarray
-
-
-def bright_only(values: np.ndarray, dark_limit: float) -> np.ndarray:
-    return np.where(values > dark_limit, values, 0.0)
-
-
-def patches_of(voxels: pa.Array, size: int, dark_limit: float) -> tuple[Patches, np.ndarray]:
-    """The features of the lists that have `size` elements, and a mask that says which lists those are."""
-    fits = pc.equal(pc.list_value_length(voxels), size).fill_null(False)
-    values = (voxels if fits.false_count == 0 else voxels.filter(fits)).flatten()
-    cells = bright_only(values.to_numpy(zero_copy_only=False), dark_limit)
-    return Patches(cells, np.arange(0, len(cells), size), np.arange(size)), fits.to_numpy(zero_copy_only=False)
-
-
 def reached_leaves(trees: PackedTrees, patches: Patches) -> Iterator[tuple[slice, np.ndarray]]:
     """For one run of patches after another, the leaf that each reaches in each tree."""
     n_trees = len(trees.roots)

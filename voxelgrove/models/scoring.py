@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property, reduce
-from operator import or_
+from operator import and_, or_
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxelgrove.functions.geometry import ORIENTATIONS, source_positions
-from voxelgrove.kernels.trees import PackedTrees, Patches, leaf_sums, patches_of, reached_leaves, split_visits
+from voxelgrove.kernels.patches import Patches, patches_of
+from voxelgrove.kernels.trees import PackedTrees, leaf_sums, reached_leaves, split_visits
+from voxelgrove.models.packing import pack_trees, plan_passes
 from voxelgrove.operators.voting import with_vote
-from voxelgrove.runtime import materialize, union_all
+from voxelgrove.runtime import fetch_if_small, materialize, union_all
 from voxelgrove.settings import (
     DARK_LIMIT,
-    FOREGROUND,
     FOREST,
     MODELS,
     STANDARD_PATCH,
@@ -33,9 +34,6 @@ from voxelgrove.settings import (
 # A packed node takes at most 48 bytes, so one broadcast stays below 200 MB.
 MAX_BROADCAST_NODES = 4_000_000
 
-ROOT_NODE = 1
-_SPLIT_COLUMNS = ["feature", "threshold", "left_no", "right_no"]
-
 TreeFunction = Callable[[list[PackedTrees], Patches], np.ndarray]
 
 
@@ -43,10 +41,11 @@ class TreeScorer:
     """Applies the saved `models` to the `voxels` of records, without shuffling them.
 
     The forest predicts foreground if over half its trees do, a boosted model if its weighted leaf sum is
-    positive. A record whose voxels are null or of another shape gets nulls.
+    positive. Voxels are an array, or the checked text of `records.with_voxels`. A record whose voxels are
+    null or of another shape gets nulls.
 
-    Nodes are counted before any is fetched. Trees that fit within `max_nodes` are broadcast together.
-    A larger ensemble is applied in several passes over the records, each with its own share of the trees.
+    An ensemble of at most `max_nodes` is broadcast whole. A larger one is applied in several passes over
+    the records, each with as many trees as fit within that limit.
     """
 
     def __init__(
@@ -61,11 +60,18 @@ class TreeScorer:
         self.shape = shape
         self.dark_limit = dark_limit
         self._nodes = nodes.where(F.col("model").isin(*self.models))
-        trees = self._nodes.groupBy("model", "tree_no").agg(F.count("*").alias("n_nodes")).collect()
-        self.n_trees = {model: sum(tree.model == model for tree in trees) for model in self.models}
+        self._fetched = fetch_if_small(self._nodes, max_nodes)
+        tree_sizes = self._tree_sizes()
+        self.n_trees = {model: sum(owner == model for owner, _ in tree_sizes) for model in self.models}
         if missing := [model for model, count in self.n_trees.items() if not count]:
             raise ValueError(f"there are no trees for {', '.join(missing)}")
-        self._passes = _plan_passes(trees, max_nodes)
+        self._passes = plan_passes(tree_sizes, max_nodes)
+
+    def _tree_sizes(self) -> dict[tuple[str, int], int]:
+        if self._fetched is None:
+            counts = self._nodes.groupBy("model", "tree_no").count().collect()
+            return {(model, tree_no): n_nodes for model, tree_no, n_nodes in counts}
+        return Counter(zip(self._fetched["model"].to_pylist(), self._fetched["tree_no"].to_pylist()))
 
     @property
     def n_passes(self) -> int:
@@ -106,7 +112,7 @@ class TreeScorer:
 
         def vote(start: int) -> Column:
             agree = (F.col("_sums")[start + index] > self.cutoff(model) for index, model in enumerate(models))
-            return reduce(Column.__and__, agree).cast("double")
+            return reduce(and_, agree).cast("double")
 
         votes = F.array(*(vote(index * len(models)) for index in range(len(readings))))
         return self._sum_over_trees(records, sums).withColumn("votes", votes).drop("_sums")
@@ -184,7 +190,8 @@ class TreeScorer:
             bounds = np.concatenate([[0], np.cumsum(fits)]).astype(np.int32) * rows.shape[1]
             return pa.ListArray.from_arrays(bounds, rows.ravel(), mask=pa.array(~fits))
 
-        return walk_trees("voxels")
+        # The walk is deterministic. Saying otherwise keeps Spark from repeating it in filters on its result.
+        return walk_trees.asNondeterministic()("voxels")
 
     @contextmanager
     def _later_pass(self, index: int) -> Iterator[Broadcast]:
@@ -196,16 +203,18 @@ class TreeScorer:
 
     def _broadcast(self, index: int) -> Broadcast:
         tree_numbers = self._passes[index]
-        wanted = (
-            (F.col("model") == model) & F.col("tree_no").between(numbers[0], numbers[-1])
-            for model, numbers in tree_numbers.items()
-        )
-        nodes = self._nodes.where(reduce(or_, wanted)).toArrow().to_pandas(types_mapper=pd.ArrowDtype)
+        nodes = self._fetched
+        if nodes is None:
+            wanted = (
+                (F.col("model") == model) & F.col("tree_no").between(numbers[0], numbers[-1])
+                for model, numbers in tree_numbers.items()
+            )
+            nodes = self._nodes.where(reduce(or_, wanted)).toArrow()
         parts = []
         for model, numbers in tree_numbers.items():
             first_tree = sum(len(earlier.get(model, ())) for earlier in self._passes[:index])
             veto_limit = self.cutoff(model) if len(numbers) == self.n_trees[model] else -np.inf
-            parts.append(tuple(_pack(nodes[nodes.model == model], model, first_tree, veto_limit, self.shape)))
+            parts.append(tuple(pack_trees(nodes, model, first_tree, veto_limit, self.shape)))
         return self._nodes.sparkSession.sparkContext.broadcast(parts)
 
 
@@ -219,54 +228,3 @@ def _model_sums(
     sums = np.zeros((len(patches.origins), len(models)))
     sums[:, [models.index(trees.model) for trees in parts]] = leaf_sums(parts, patches, stop_at_veto)
     return sums
-
-
-def _plan_passes(trees: Sequence[Row], max_nodes: int) -> list[dict[str, list[int]]]:
-    """The tree numbers of each model in each pass. Small models come first, as their veto is cheapest."""
-    model_size: dict[str, int] = {}
-    for tree in trees:
-        model_size[tree.model] = model_size.get(tree.model, 0) + tree.n_nodes
-    passes: list[dict[str, list[int]]] = []
-    room = 0
-    for tree in sorted(trees, key=lambda tree: (model_size[tree.model], tree.model, tree.tree_no)):
-        if tree.n_nodes > max_nodes:
-            raise ValueError(f"tree {tree.tree_no} of {tree.model} alone has over {max_nodes} nodes")
-        if tree.n_nodes > room:
-            passes.append({})
-            room = max_nodes
-        passes[-1].setdefault(tree.model, []).append(tree.tree_no)
-        room -= tree.n_nodes
-    return passes
-
-
-def _pack(nodes: pd.DataFrame, model: str, first_tree: int, veto_limit: float, shape: PatchShape) -> PackedTrees:
-    nodes = nodes.assign(is_leaf=nodes[_SPLIT_COLUMNS].isna().any(axis=1)).sort_values("is_leaf")
-    splits = nodes[~nodes.is_leaf]
-    places = pd.MultiIndex.from_arrays([nodes.tree_no.to_numpy(np.int64), nodes.node_no.to_numpy(np.int64)])
-
-    def find(tree_no, node_no) -> np.ndarray:
-        return places.get_indexer(pd.MultiIndex.from_arrays([np.int64(tree_no), np.int64(node_no)]))
-
-    tree_numbers = np.unique(nodes.tree_no.to_numpy(np.int64))
-    roots = find(tree_numbers, np.full_like(tree_numbers, ROOT_NODE))
-    links = np.column_stack([find(splits.tree_no, splits.left_no), find(splits.tree_no, splits.right_no)])
-    entered = np.concatenate([roots, links.ravel()])
-    if entered.min() < 0 or np.bincount(entered).max() > 1:
-        raise ValueError(f"the nodes of {model} do not form whole trees")
-    if not splits.feature.between(0, shape.size - 1).all():
-        raise ValueError(f"{model} uses features that a patch of {shape.size} voxels does not have")
-
-    value = nodes.prediction == FOREGROUND if model == FOREST else nodes.tree_weight * nodes.prediction
-    n_leaves = len(nodes) - len(splits)
-    return PackedTrees(
-        model=model,
-        first_tree=first_tree,
-        veto_limit=veto_limit,
-        n_splits=len(splits),
-        roots=roots,
-        feature=np.pad(splits.feature.to_numpy(np.int64), (0, n_leaves)),
-        threshold=np.pad(splits.threshold.to_numpy(np.float64), (0, n_leaves)),
-        children=np.concatenate([links.ravel(), np.repeat(np.arange(len(splits), len(nodes)), 2)]),
-        value=value.to_numpy(np.float64),
-        gain=splits.gain.to_numpy(np.float64, na_value=0.0),
-    )

@@ -56,7 +56,8 @@ def label_components(
     spread = Tiling(AXES, tile_size, (1, 1, 1)).spread(points)
 
     def label_tile(tile: pa.Table) -> Iterator[pa.Table]:
-        yield tile.drop_columns(list(TILE)).append_column("piece", _as_places(least_touching(coordinates(tile))))
+        at = coordinates(tile)
+        yield tile.drop_columns(list(TILE)).append_column("piece", _as_places(at[least_touching(at)]))
 
     pieces = materialize(map_tiles(spread, label_tile, f"{spread.drop(*TILE).schema.toDDL()}, piece {_PLACE}", group))
     links = pieces.where("on_seam").select(*group, place().alias("node"), F.col("piece").alias("other"))

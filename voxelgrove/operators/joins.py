@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxelgrove.runtime import MAX_BROADCAST_ROWS, distribute, sized_for_join
+from voxelgrove.runtime import MAX_BROADCAST_ROWS, distribute, fetch_if_small, sized_for_join
 
 
 def salted_join(
@@ -26,9 +26,8 @@ def salted_join(
     on = list(on)
     n_shares = F.ceil(F.count("*") / rows_per_share).alias("_shares")
     hot = rows.groupBy(*on).agg(n_shares).where(F.col("_shares") > 1)
-    n_hot = hot.count()
-    if n_hot:
-        hot = sized_for_join(hot, n_hot)
+    if not hot.isEmpty():
+        hot = sized_for_join(hot)
         shares = F.coalesce("_shares", F.lit(1))
         own_share = F.pmod(F.xxhash64(*spread_by), shares)
         every_share = F.explode(F.sequence(F.lit(0), shares - 1))
@@ -46,7 +45,8 @@ def lookup_join(
     how: str = "inner",
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Join `rows` to a narrow `lookup`: by broadcast if it is counted and found small, else salted."""
-    if lookup.count() <= max_broadcast_rows:
-        return rows.join(F.broadcast(lookup), list(on), how)
-    return salted_join(rows, lookup, on, spread_by, how)
+    """Join `rows` to a narrow `lookup`: by broadcast if it proves to be small, and salted if not."""
+    entries = fetch_if_small(lookup, max_broadcast_rows)
+    if entries is None:
+        return salted_join(rows, lookup, on, spread_by, how)
+    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(entries, lookup.schema)), list(on), how)

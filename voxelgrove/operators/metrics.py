@@ -30,20 +30,25 @@ def confusion_by(scored: DataFrame, by: Sequence[str], prediction: str = "vote")
 
 def confusion_counts(scored: DataFrame, predictors: Mapping[str, Column], name: str = "model") -> DataFrame:
     """One row of confusion counts per named prediction, from one pass, even if there are no records."""
-    label = F.col("label")
-    return _fixed_rows(
-        scored, [[F.lit(key).alias(name), *cell_counts(label, value)] for key, value in predictors.items()]
-    )
+    return _by_predictor(scored, predictors, name).agg(*cell_counts(F.col("label"), F.col("prediction")))
+
+
+def _by_predictor(scored: DataFrame, predictors: Mapping[str, Column], name: str) -> GroupedData:
+    """The `label` and each `prediction` of every record, plus an empty record that keeps all groups there."""
+    columns = {key: f"_prediction_{index}" for index, key in enumerate(predictors)}
+    records = scored.select("label", *(value.alias(columns[key]) for key, value in predictors.items()))
+    padded = records.unionByName(scored.sparkSession.range(1, numPartitions=1), allowMissingColumns=True)
+    pairs = (F.struct(F.lit(key).alias(name), F.col(column).alias("prediction")) for key, column in columns.items())
+    return padded.select("label", F.inline(F.array(*pairs))).groupBy(name)
 
 
-def _fixed_rows(frame: DataFrame, rows: Sequence[Sequence[Column]]) -> DataFrame:
-    totals = frame.agg(F.array(*(F.struct(*row) for row in rows)).alias("rows"))
-    return totals.select(F.inline("rows"))
+def _ensemble_predictors(models: Sequence[str]) -> dict[str, Column]:
+    return {model: F.col(column_of(model)) for model in models}
 
 
 def ensemble_confusion(scored: DataFrame, models: Sequence[str] = REPORTED) -> DataFrame:
     """The confusion counts of each model and of the vote."""
-    return confusion_counts(scored, {model: F.col(column_of(model)) for model in models})
+    return confusion_counts(scored, _ensemble_predictors(models))
 
 
 def sampled_confusion(scored: DataFrame, background_fraction: float) -> DataFrame:
@@ -51,13 +56,10 @@ def sampled_confusion(scored: DataFrame, background_fraction: float) -> DataFram
 
     All records must be there. The background records outside the sample have null predictions.
     """
+    _, fp, fn, tp = cell_counts(F.col("label"), F.col("prediction"))
     n_background = F.count_if(F.col("label") == BACKGROUND).alias("n_background")
-    rows = []
-    for model in REPORTED:
-        _, fp, fn, tp = cell_counts(F.col("label"), F.col(column_of(model)))
-        fp_estimate = F.round(fp / background_fraction).cast("bigint").alias("fp_estimate")
-        rows.append([F.lit(model).alias("model"), tp, fn, n_background, fp_estimate])
-    return _fixed_rows(scored, rows)
+    fp_estimate = F.round(fp / background_fraction).cast("bigint").alias("fp_estimate")
+    return _by_predictor(scored, _ensemble_predictors(REPORTED), "model").agg(tp, fn, n_background, fp_estimate)
 
 
 def confusion_cells(counts: DataFrame) -> DataFrame:
@@ -105,10 +107,11 @@ def stored_run_confusion(lines: DataFrame) -> DataFrame:
 def cutoff_curve(labeled: DataFrame, level: Column, lowest: int, highest: int) -> DataFrame:
     """The confusion counts of `level >= cutoff` for every integer `cutoff` in a range.
 
-    Levels beyond the range are clamped to it, so the histogram behind the curve has a fixed size.
+    Levels beyond the range are clamped to it, so the histogram behind the curve has a fixed size. A
+    record whose level is null counts nowhere.
     """
-    clamped = F.least(F.greatest(level, F.lit(lowest - 1)), F.lit(highest)).alias("level")
-    histogram = labeled.where(level.isNotNull()).groupBy(clamped, "label").count()
+    clamped = F.when(level < lowest, lowest - 1).when(level > highest, highest).otherwise(level)
+    histogram = labeled.groupBy(clamped.alias("level"), "label").count()
     bars = histogram.agg(F.collect_list(F.struct("level", "label", "count")).alias("bars"))
     cutoffs = bars.withColumn("cutoff", F.explode(F.sequence(F.lit(lowest), F.lit(highest))))
 

@@ -31,7 +31,7 @@ def number_marked_rows(marked: DataFrame, group: Sequence[str], name: str) -> Da
     blocks = marked.groupBy(*group, _BLOCK).agg(F.count("*").alias("n"), F.min(_SEQUENCE).alias("first"))
     start = F.sum("n").over(Window.partitionBy(*group).orderBy(_BLOCK)) - F.col("n")
     shifts = blocks.select(*group, _BLOCK, (start - F.col("first")).alias("_shift"))
-    joined = marked.join(sized_for_join(shifts, blocks.count()), [*group, _BLOCK])
+    joined = marked.join(sized_for_join(shifts), [*group, _BLOCK])
     return joined.withColumn(name, F.col(_SEQUENCE) + F.col("_shift")).drop(_BLOCK, _SEQUENCE, "_shift")
 
 

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxelgrove.functions.intensities import is_bright
-from voxelgrove.settings import DARK_LIMIT
+from voxelgrove.settings import DARK_LIMIT, STANDARD_PATCH, PatchShape
 
 
 def class_balance(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -17,22 +17,39 @@ def class_balance(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy(*by)))
 
 
-def _by_position(records: DataFrame) -> DataFrame:
-    return records.select("label", F.posexplode("voxels").alias("feature", "value"))
+def _by_position(records: DataFrame, values: Column) -> DataFrame:
+    # For an inner generator Spark would add a filter for empty arrays, and parse each record again in it.
+    return records.select("label", F.posexplode_outer(values).alias("feature", "value"))
 
 
-def mean_patch(records: DataFrame, dark_limit: float = DARK_LIMIT) -> DataFrame:
-    """Per label and position: how many values are not NaN, their mean, and how many are bright."""
-    value = F.when(~F.isnan("value"), F.col("value"))
-    return (
-        _by_position(records)
+def mean_patch(
+    records: DataFrame, shape: PatchShape = STANDARD_PATCH, dark_limit: float = DARK_LIMIT
+) -> DataFrame:
+    """Per label and position: how many values are not NaN, their mean, and how many are bright.
+
+    Zeros, which are most of an image, are not aggregated. A mark after each patch counts the records.
+    """
+    value = F.col("value")
+    marked = _by_position(records, F.concat("voxels", F.array(F.lit(1.0))))
+    sums = (
+        marked.where((value != 0) | is_bright(value, dark_limit))
         .groupBy("label", "feature")
         .agg(
-            F.count(value).alias("n"),
-            F.avg(value).alias("mean_intensity"),
-            F.count_if(is_bright(F.col("value"), dark_limit)).alias("n_bright"),
+            F.count_if(F.isnan(value)).alias("n_nan"),
+            F.sum(F.nanvl(value, F.lit(0.0))).alias("total"),
+            F.count_if(is_bright(value, dark_limit)).alias("n_bright"),
         )
     )
+    by_feature = F.map_from_entries(F.collect_list(F.struct("feature", F.struct("n_nan", "total", "n_bright"))))
+    positions = sums.groupBy("label").agg(by_feature.alias("sums"))
+    positions = positions.withColumn("feature", F.explode(F.sequence(F.lit(0), F.lit(shape.size - 1))))
+    return positions.selectExpr(
+        "label",
+        "feature",
+        f"bigint(sums[{shape.size}].total) - coalesce(sums[feature].n_nan, 0) AS n",
+        "try_divide(coalesce(sums[feature].total, 0), n) AS mean_intensity",
+        "coalesce(sums[feature].n_bright, 0) AS n_bright",
+    )
 
 
 def feature_bins(
@@ -44,7 +61,7 @@ def feature_bins(
     """
     quantiles = [cut_no / n_bins for cut_no in range(1, n_bins)]
     cuts = F.percentile_approx("value", quantiles, int(1 / rank_error)).alias("cuts")
-    bright = _by_position(records).where(is_bright(F.col("value"), dark_limit))
+    bright = _by_position(records, F.col("voxels")).where(is_bright(F.col("value"), dark_limit))
     sketched = bright.groupBy("feature").agg(F.count("*").alias("n"), cuts)
     numbered = sketched.select("feature", "n", F.posexplode("cuts").alias("cut_no", "cut"))
     return numbered.select("feature", (F.col("cut_no") + 1).alias("cut_no"), "n", "cut")

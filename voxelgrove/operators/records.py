@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxelgrove.functions import record_text
@@ -32,44 +32,47 @@ def parse_numeric(lines: DataFrame, strict: bool = False) -> DataFrame:
     A line with a field that is no number is left out or, if `strict`, fails the query.
     """
     line = F.col("line")
-    numeric = record_text.all_numbers(line)
-    numbers = record_text.parse_numbers(line)
     trimmed = lines.withColumn("line", record_text.without_trailing_commas(line))
+    checked = _computed_once(trimmed, record_text.all_numbers(line).alias("_numeric"))
+    numbers = record_text.parse_numbers(line)
     if strict:
         failure = F.raise_error(F.concat(F.lit("not a line of numbers: "), line))
-        return trimmed.withColumn("numbers", F.when(numeric, numbers).otherwise(failure)).drop("line")
-    return trimmed.where(numeric).withColumn("numbers", numbers).drop("line")
+        numbers = F.when(F.col("_numeric"), numbers).otherwise(failure)
+    else:
+        checked = checked.where("_numeric")
+    return checked.withColumn("numbers", numbers).drop("line", "_numeric")
+
+
+def _computed_once(rows: DataFrame, *columns: Column) -> DataFrame:
+    """Add costly columns behind a generator. Plain ones would be copied into every filter that uses them."""
+    return rows.select("*", F.inline(F.array(F.struct(*columns))))
 
 
 def check_lines(lines: DataFrame, shape: PatchShape = STANDARD_PATCH, labeled: bool = True) -> DataFrame:
     """Add the `reason` why a line is no record, null if it is one, and a labeled record's `label`."""
     body = record_text.without_trailing_commas(F.col("line"))
-    if labeled:
-        found = [
-            record_text.labeled_defect(body, shape.size).alias("reason"),
-            record_text.last_number(body).alias("label"),
-        ]
-    else:
-        found = [record_text.unlabeled_defect(body, shape.size).alias("reason")]
-    # Behind a generator the check runs once. As a plain column it would be copied into every filter on it.
-    return lines.select("*", F.inline(F.array(F.struct(*found))))
+    if not labeled:
+        return _computed_once(lines, record_text.unlabeled_defect(body, shape.size).alias("reason"))
+    reason = record_text.labeled_defect(body, shape.size)
+    return _computed_once(lines, reason.alias("reason"), record_text.last_number(body).alias("label"))
+
 
+def with_voxels(checked: DataFrame, shape: PatchShape = STANDARD_PATCH, as_text: bool = False) -> DataFrame:
+    """Give the records among checked lines their `voxels`. Only rejected lines keep their `line`.
 
-def with_voxels(checked: DataFrame, shape: PatchShape = STANDARD_PATCH) -> DataFrame:
-    """Parse the records among checked lines into `voxels`. Only rejected lines keep their text."""
+    With `as_text` the voxels stay comma-separated. That is the cheapest form to hand to a `TreeScorer`.
+    """
     is_record = F.col("reason").isNull()
-    cut = checked.withColumn("voxels", record_text.leading_fields(F.col("line"), shape.size))
-    return cut.withColumns(
-        {
-            "voxels": F.when(is_record, record_text.parse_numbers(F.col("voxels"))),
-            "line": F.when(~is_record, F.col("line")),
-        }
-    )
+    text = F.when(is_record, record_text.leading_fields(F.col("line"), shape.size))
+    cut = checked.withColumns({"voxels": text, "line": F.when(~is_record, F.col("line"))})
+    return cut if as_text else cut.withColumn("voxels", record_text.parse_numbers(F.col("voxels")))
 
 
-def parse_lines(lines: DataFrame, shape: PatchShape = STANDARD_PATCH, labeled: bool = True) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, shape: PatchShape = STANDARD_PATCH, labeled: bool = True, as_text: bool = False
+) -> DataFrame:
     """One row per line: `voxels` for a record, or else the `line` and the `reason` it was rejected."""
-    return with_voxels(check_lines(lines, shape, labeled), shape)
+    return with_voxels(check_lines(lines, shape, labeled), shape, as_text)
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -92,9 +95,9 @@ def records_and_quarantine(lines: DataFrame, shape: PatchShape = STANDARD_PATCH)
     return with_voxels(with_outcome(check_lines(lines, shape)).sortWithinPartitions("outcome"), shape)
 
 
-def valid_records(lines: DataFrame, shape: PatchShape = STANDARD_PATCH) -> DataFrame:
+def valid_records(lines: DataFrame, shape: PatchShape = STANDARD_PATCH, as_text: bool = False) -> DataFrame:
     """The labeled records among `lines`. Voxels are parsed only if a later step uses them."""
-    return accepted(parse_lines(lines, shape))
+    return accepted(parse_lines(lines, shape, as_text=as_text))
 
 
 def require_records_only(checked: DataFrame) -> None:

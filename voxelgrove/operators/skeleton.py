@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxelgrove.kernels.topology import PEEL_REACH, peel
+from voxelgrove.kernels.topology import PEEL_REACH, least_touching, peel
 from voxelgrove.operators.components import (
     AXES,
     POINT_TILE_SIZE,
@@ -18,7 +19,6 @@ from voxelgrove.operators.components import (
     place,
     with_neighbours,
 )
-from voxelgrove.operators.joins import lookup_join
 from voxelgrove.operators.strips import VOXEL
 from voxelgrove.operators.tiles import Extent, Tiling, floor_div, map_tiles
 from voxelgrove.runtime import materialize
@@ -31,19 +31,22 @@ def thin(points: DataFrame, tile_size: Extent = POINT_TILE_SIZE) -> DataFrame:
     """Peel layers off a set of points until only centre lines remain, connected as the blobs were.
 
     Tiles overlap by as far as one peeling can reach, so the result does not depend on their size. The
-    number of passes follows the radius of the thickest blob.
+    number of passes follows the radius of the thickest blob that lies across a seam.
     """
     tiling = Tiling(AXES, tile_size, PEEL_REACH)
 
     def peel_tile(tile: pa.Table) -> Iterator[pa.Table]:
-        yield tile.select(VOXEL).append_column("stays", pa.array(peel(coordinates(tile)))).filter(tile["in_core"])
+        sees_no_other_tile = tile["in_core"].to_numpy().all()
+        while not (stays := peel(coordinates(tile))).all() and sees_no_other_tile:
+            tile = tile.filter(stays)
+        yield tile.select(VOXEL).append_column("stays", pa.array(stays)).filter(tile["in_core"])
 
     points = points.select(*VOXEL)
+    schema = f"{points.schema.toDDL()}, stays boolean"
     while True:
-        schema = f"{points.schema.toDDL()}, stays boolean"
         peeled = materialize(map_tiles(tiling.spread(points), peel_tile, schema))
         points = peeled.where("stays").drop("stays")
-        if peeled.where(~F.col("stays")).isEmpty():
+        if peeled.where(~F.col("stays")).count() == 0:
             return points
 
 
@@ -55,7 +58,7 @@ def bridge_gaps(lines: DataFrame, max_gap: int = MAX_GAP, tile_size: Extent = PO
     """
     span = max_gap + 1
     pieces = label_components(with_neighbours(lines), tile_size=tile_size)
-    cell = [floor_div(F.col(axis), span).alias(axis) for axis in AXES]
+    cell = [floor_div(axis, span).alias(axis) for axis in AXES]
     ends = pieces.where(F.bit_count("neighbours") <= 1).select("scan_id", *cell, place().alias("end"), "component")
 
     others = ends.withColumnsRenamed({"end": "other", "component": "other_component"}).hint("merge")
@@ -81,11 +84,18 @@ def bridge_gaps(lines: DataFrame, max_gap: int = MAX_GAP, tile_size: Extent = PO
 
 
 def drop_debris(lines: DataFrame, min_voxels: int = MIN_AXON_VOXELS, tile_size: Extent = POINT_TILE_SIZE) -> DataFrame:
-    """Remove the connected pieces that have fewer than `min_voxels`."""
-    pieces = label_components(lines, tile_size=tile_size)
-    piece = ["scan_id", "component"]
-    debris = pieces.groupBy(*piece).count().where(F.col("count") < min_voxels).select(*piece)
-    return lookup_join(pieces, debris, piece, spread_by=AXES, how="left_anti").select(*VOXEL)
+    """Remove the connected pieces that have fewer than `min_voxels`.
+
+    A piece that is large enough has that many voxels within that many steps of any of its points, so a
+    tile which sees so far can decide alone.
+    """
+    lines = lines.select(*VOXEL)
+
+    def sieve(tile: pa.Table) -> Iterator[pa.Table]:
+        piece = least_touching(coordinates(tile))
+        yield tile.select(VOXEL).filter((np.bincount(piece)[piece] >= min_voxels) & tile["in_core"].to_numpy())
+
+    return map_tiles(Tiling(AXES, tile_size, (min_voxels,) * 3).spread(lines), sieve, lines.schema)
 
 
 def centre_lines(

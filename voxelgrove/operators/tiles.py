@@ -31,27 +31,31 @@ class Tiling:
         Cores start one halo before each multiple of the size, so that a scan which starts at 0 sends
         nothing to tiles that have none of its voxels at their core.
         """
-        return [tile.alias(name) for name, tile in zip(TILE, self._tiles_at(halos=1))]
+        return [F.expr(tile).alias(name) for name, tile in zip(TILE, self._tiles_at(halos=1))]
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Copy each row to the tiles that see it, with `in_core`, and `on_seam` if there are several."""
         firsts, homes, lasts = (self._tiles_at(halos) for halos in range(3))
-        in_core, on_seam = F.lit(True), F.lit(False)
-        for name, first, home, last in zip(TILE, firsts, homes, lasts):
-            rows = rows.withColumn(name, F.explode(F.sequence(first, last)))
-            in_core &= F.col(name) == home
-            on_seam |= first != last
-        return rows.withColumns({"in_core": in_core, "on_seam": on_seam})
+        for name, first, last in zip(TILE, firsts, lasts):
+            rows = rows.selectExpr("*", f"explode(sequence({first}, {last})) AS {name}")
+        in_core = " AND ".join(f"{name} = {home}" for name, home in zip(TILE, homes))
+        on_seam = " OR ".join(f"{first} != {last}" for first, last in zip(firsts, lasts))
+        return rows.selectExpr("*", f"{in_core} AS in_core", f"{on_seam} AS on_seam")
 
-    def _tiles_at(self, halos: int) -> list[Column]:
-        return [
-            floor_div(F.col(axis) + halos * halo, size) for axis, size, halo in zip(self.axes, self.size, self.halo)
-        ]
+    def _tiles_at(self, halos: int) -> list[str]:
+        shifted = (f"{axis} + {halos * halo}" for axis, halo in zip(self.axes, self.halo))
+        return [_floor_div(value, size) for value, size in zip(shifted, self.size)]
 
 
-def floor_div(value: Column, divisor: int) -> Column:
+def floor_div(column: str, divisor: int) -> Column:
     """Integer division that goes down for negative values too."""
-    return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
+    return F.expr(_floor_div(column, divisor))
+
+
+def _floor_div(value: str, divisor: int) -> str:
+    if divisor.bit_count() == 1:
+        return f"shiftright({value}, {divisor.bit_length() - 1})"
+    return f"(({value} - pmod({value}, {divisor})) div {divisor})"
 
 
 def map_tiles(

@@ -20,9 +20,9 @@ def output_folder(spark: SparkSession, output: str | None, purpose: str) -> Loca
     return Location(spark, output or new_folder(spark, purpose))
 
 
-def labeled_records(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def labeled_records(spark: SparkSession, data_dir: str, name: str, as_text: bool = False) -> DataFrame:
     """The valid records of a table of labeled lines."""
-    return valid_records(read_record_table(spark, data_dir, name))
+    return valid_records(read_record_table(spark, data_dir, name), as_text=as_text)
 
 
 def saved_ensemble(spark: SparkSession, data_dir: str, models: Sequence[str] = MODELS) -> TreeScorer:

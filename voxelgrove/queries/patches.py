@@ -9,13 +9,13 @@ from voxelgrove.operators import augmentation, features, sampling
 from voxelgrove.plans.record_sets import separate_classes
 from voxelgrove.queries import sql_parts as sql
 from voxelgrove.queries.inputs import output_folder
-from voxelgrove.sources.tables import read_table
+from voxelgrove.sources.tables import read_record_table, read_table
 
 _KEY = ("row_id",)
 
 
 def _patches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "patches").select("row_id", "label", "voxels")
+    return read_record_table(spark, data_dir, "patches").select("row_id", "label", "voxels")
 
 
 def normalized_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,12 +49,13 @@ SELECT row_id, if(label = 1, 'foreground', 'background') AS class_name, voxels F
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model, 0 to 2, whose training set each patch falls into."""
-    return sampling.random_split(_patches(spark, data_dir).drop("voxels"), _KEY)
+    return sampling.random_split(read_table(spark, data_dir, "patches").select("row_id", "label"), _KEY)
 
 
 def undersample_background(spark: SparkSession, data_dir: str) -> DataFrame:
     """All foreground patches and a random eighth of the background."""
-    return sampling.undersample_background(_patches(spark, data_dir), _KEY)
+    kept = sampling.undersample_background(read_table(spark, data_dir, "patches"), _KEY)
+    return kept.select("row_id", "label", "voxels")
 
 
 def _oriented(spark: SparkSession, data_dir: str, variant: str) -> DataFrame:

@@ -22,7 +22,7 @@ from voxelgrove.sources.tables import read_record_table, read_table
 
 
 def _test_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labeled_records(spark, data_dir, "test_lines")
+    return labeled_records(spark, data_dir, "test_lines", as_text=True)
 
 
 def save_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -98,7 +98,7 @@ def approx_confusion_from_sample(spark: SparkSession, data_dir: str) -> DataFram
     """A cheap evaluation: all foreground is parsed and scored, but only an eighth of the background."""
     checked = records.check_lines(read_record_table(spark, data_dir, "test_lines")).where(F.col("reason").isNull())
     sampled = checked.withColumn("line", F.when(survives_undersampling(LINE_KEY), F.col("line")))
-    classified = saved_ensemble(spark, data_dir).classify(records.with_voxels(sampled))
+    classified = saved_ensemble(spark, data_dir).classify(records.with_voxels(sampled, as_text=True))
     return metrics.sampled_confusion(classified, BACKGROUND_FRACTION)
 
 

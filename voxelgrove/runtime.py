@@ -11,6 +11,7 @@ from functools import reduce
 from pathlib import Path
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,9 +82,18 @@ def pin_summary(summary: DataFrame) -> DataFrame:
     return summary.sparkSession.createDataFrame(summary.toArrow(), summary.schema)
 
 
-def sized_for_join(lookup: DataFrame, n_rows: int, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast a narrow lookup table whose row count is within the limit; otherwise sort and merge."""
-    return F.broadcast(lookup) if n_rows <= max_rows else lookup.hint("merge")
+def fetch_if_small(frame: DataFrame, max_rows: int) -> pa.Table | None:
+    """All rows of a narrow frame, or None if it has more than `max_rows`."""
+    rows = frame.limit(max_rows + 1).toArrow()
+    return rows if rows.num_rows <= max_rows else None
+
+
+def sized_for_join(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """A narrow lookup table, set to be broadcast if it proves to be small and to be shuffled if not."""
+    rows = fetch_if_small(lookup, max_rows)
+    if rows is None:
+        return lookup.hint("merge")
+    return F.broadcast(lookup.sparkSession.createDataFrame(rows, lookup.schema))
 
 
 def task_count(spark: SparkSession) -> int:

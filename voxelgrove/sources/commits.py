@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from voxelgrove.runtime import sized_for_join
+from voxelgrove.runtime import concurrently, sized_for_join
 from voxelgrove.sources.storage import Location
 
 _ROWS = "rows"
@@ -76,14 +76,20 @@ class UpsertTable:
         self._resolve = resolve
         self._min_backlog = min_backlog
 
-    def merge(self, batch: DataFrame, along_with: Mapping[str, DataFrame] | None = None) -> None:
-        """Insert new keys and update known ones. Named frames in `along_with` join the same step."""
+    def merge(self, batch: DataFrame, along_with: Mapping[str, DataFrame] | None = None) -> DataFrame:
+        """Insert new keys and update known ones. Named frames in `along_with` join the same step.
+
+        Returns the batch's own winners, as stored.
+        """
+        parts = {_ROWS: self._resolve(batch), **(along_with or {})}
         with self.commits.step() as number:
-            for part, rows in {_ROWS: self._resolve(batch), **(along_with or {})}.items():
-                rows.write.parquet(self.commits.folder(part, number))
+            concurrently(
+                self.commits.spark, lambda part: parts[part].write.parquet(self.commits.folder(part, number)), parts
+            )
         snapshot, backlog = self._live_steps()
         if len(backlog) >= max([self._min_backlog, *snapshot]):
             self.compact()
+        return self.commits.read(_ROWS, [number], self._schema).drop("commit")
 
     def compact(self) -> None:
         """Write the current rows as a snapshot. Earlier steps' rows are not read again."""
@@ -126,12 +132,13 @@ class ReloadableTable:
         self._summary_schema = summary_schema
         self._partition_by = partition_by
 
-    def load(self, rows: DataFrame, summarize: Callable[[DataFrame], DataFrame]) -> None:
-        """Store `rows`, and the summary that `summarize` makes of them as they were written."""
+    def load(self, rows: DataFrame, summary: DataFrame | Callable[[DataFrame], DataFrame]) -> None:
+        """Store `rows` and their summary, which may be given as a function of the rows as written."""
         with self.commits.step() as number:
             rows.write.partitionBy(self._partition_by).parquet(self.commits.folder(_ROWS, number))
-            written = self.commits.read(_ROWS, [number], self._schema)
-            summarize(written).write.parquet(self.commits.folder(_SUMMARY, number))
+            if not isinstance(summary, DataFrame):
+                summary = summary(self.commits.read(_ROWS, [number], self._schema))
+            summary.write.parquet(self.commits.folder(_SUMMARY, number))
 
     def read(self) -> DataFrame:
         """The rows of each unit's latest load."""
@@ -139,7 +146,7 @@ class ReloadableTable:
         rows = self.commits.read(_ROWS, loads, self._schema)
         if len(loads) > 1:
             replaced = self._summaries(loads).where(~F.col("latest")).select(self._unit, "commit")
-            rows = rows.join(sized_for_join(replaced, replaced.count()), replaced.columns, "left_anti")
+            rows = rows.join(sized_for_join(replaced), replaced.columns, "left_anti")
         return rows.drop("commit")
 
     def summary(self) -> DataFrame:

@@ -2,26 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from voxelgrove.models.scoring import TreeScorer
-from voxelgrove.operators.records import ACCEPTED, LINE_KEY, QUARANTINED, parse_lines, with_outcome
+from voxelgrove.operators.records import (
+    ACCEPTED,
+    LINE_KEY,
+    QUARANTINED,
+    parse_lines,
+    records_and_quarantine,
+    with_outcome,
+)
 from voxelgrove.settings import STANDARD_PATCH, UNANIMOUS, PatchShape
+from voxelgrove.sources.commits import Commits
 from voxelgrove.sources.tables import LINES
 from voxelgrove.streaming.sinks import StreamJob
 
 
 class _LineJob(StreamJob):
-    """Appends results and rejected lines as two partitions of one file sink, so they commit together."""
+    """Appends a batch's results and its rejected lines in one step, as two partitions of one table."""
 
     result_schema: str
 
     def read(self) -> DataFrame:
         """One row per line that has arrived, with its `outcome`."""
-        schema = f"{LINES}, reason string, {self.result_schema}, outcome string"
-        return self.spark.read.schema(schema).parquet((self.root / "table").path)
+        table, schema = self._table(), f"{LINES}, reason string, {self.result_schema}, outcome string"
+        return table.read("rows", table.finished(), schema).drop("commit")
 
     def results(self) -> DataFrame:
         return self.read().where(F.col("outcome") == ACCEPTED).drop("line", "reason", "outcome")
@@ -29,8 +39,19 @@ class _LineJob(StreamJob):
     def quarantine(self) -> DataFrame:
         return self.read().where(F.col("outcome") == QUARANTINED).select(*LINE_KEY, "line", "reason")
 
-    def _append(self, rows: DataFrame) -> StreamingQuery:
-        return self._writer(rows).format("parquet").partitionBy("outcome").start((self.root / "table").path)
+    def _table(self) -> Commits:
+        return Commits(self.spark, (self.root / "table").path)
+
+    def _append(self, lines: DataFrame, process: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
+        table = self._table()
+
+        def append(batch: DataFrame, batch_id: int) -> None:
+            # Batches are numbered from 0 and each finishes one step, so this one is new if none is ahead.
+            if batch_id >= len(table.finished()):
+                with table.step() as number:
+                    process(batch).write.partitionBy("outcome").parquet(table.folder("rows", number))
+
+        return self._writer(lines).foreachBatch(append).start()
 
 
 class RecordIngest(_LineJob):
@@ -39,7 +60,7 @@ class RecordIngest(_LineJob):
     result_schema = "voxels array<double>, label double"
 
     def start(self, lines: DataFrame, shape: PatchShape = STANDARD_PATCH) -> StreamingQuery:
-        return self._append(with_outcome(parse_lines(lines, shape)))
+        return self._append(lines, lambda batch: records_and_quarantine(batch, shape))
 
 
 class RecordClassifier(_LineJob):
@@ -48,6 +69,8 @@ class RecordClassifier(_LineJob):
     result_schema = "rf1 double, bt1 double, bt2 double, vote double"
 
     def start(self, lines: DataFrame, scorer: TreeScorer, min_votes: int = UNANIMOUS) -> StreamingQuery:
-        if scorer.n_passes > 1:
-            raise ValueError("the ensemble is too large for one pass; use score_pending_files instead")
-        return self._append(with_outcome(scorer.classify(parse_lines(lines, scorer.shape, labeled=False), min_votes)))
+        def classify(batch: DataFrame) -> DataFrame:
+            parsed = parse_lines(batch, scorer.shape, labeled=False, as_text=True)
+            return with_outcome(scorer.classify(parsed, min_votes))
+
+        return self._append(lines, classify)

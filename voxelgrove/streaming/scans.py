@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from voxelgrove.operators.neighbourhoods import TILE_SIZE, extract_patches, strip_tiling
-from voxelgrove.operators.joins import lookup_join
 from voxelgrove.operators.strips import STRIP, VOXEL, merge_strips, pack_scans, with_lane
 from voxelgrove.operators.tiles import TILE, Extent
-from voxelgrove.runtime import materialize
+from voxelgrove.runtime import sized_for_join
 from voxelgrove.settings import STANDARD_PATCH, PatchShape
-from voxelgrove.sources.commits import UpsertTable
+from voxelgrove.sources.commits import Commits, UpsertTable
 from voxelgrove.streaming.sinks import StreamJob
 
 _STRIPS = "scan_id bigint, z bigint, r bigint, strip bigint, intensities array<int>"
@@ -23,7 +22,7 @@ class PatchExtractor(StreamJob):
     """Appends each centre's patch to a table in the batch that completes it.
 
     Voxels may come in any order and however late, so all are kept, as strips in a stored table. A batch
-    looks only at the centres that are still waiting in the tiles it touches, and at its own scans.
+    shuffles only the strips of the tiles that it touches, and the centres that are still waiting there.
     """
 
     def start(
@@ -33,27 +32,37 @@ class PatchExtractor(StreamJob):
         shape: PatchShape = STANDARD_PATCH,
         tile_size: Extent = TILE_SIZE,
     ) -> StreamingQuery:
-        table, tiling = self._strips(), strip_tiling(shape, tile_size)
-        placed = with_lane(centres.dropna(subset=VOXEL)).select("centre_id", *VOXEL, *tiling.home())
+        strips = UpsertTable(self.spark, (self.root / "strips").path, _STRIPS, merge_strips)
+        patches, tiling, tile = self._patches(), strip_tiling(shape, tile_size), ["scan_id", *TILE]
+        placed = with_lane(centres).select("centre_id", *VOXEL, *tiling.home())
 
         def absorb(batch: DataFrame) -> None:
-            arrived = materialize(pack_scans(batch).select(*STRIP, "intensities"))
-            first_scan, last_scan = arrived.agg(F.min("scan_id"), F.max("scan_id")).first()
+            arrived = strips.merge(pack_scans(batch)).select(*STRIP)
+            ranges = arrived.agg(F.min("scan_id"), F.max("scan_id"), F.min("z"), F.max("z")).first()
+            first_scan, last_scan, first_z, last_z = ranges
             if first_scan is None:
                 return
-            touched = tiling.spread(arrived.select(*STRIP)).select("scan_id", *TILE).distinct()
-            waiting = placed.join(self.read().select("centre_id"), "centre_id", "left_anti")
-            waiting = lookup_join(waiting, touched, touched.columns, ["centre_id"], "left_semi")
-            known = table.read(lambda rows: rows.where(F.col("scan_id").between(first_scan, last_scan)).unionByName(arrived))
-            patches = extract_patches(known, materialize(waiting), shape=shape, tile_size=tile_size)
-            table.merge(arrived, along_with={"patches": patches.select("centre_id", "scan_id", "voxels")})
+            touched = sized_for_join(tiling.spread(arrived).select(*tile).distinct())
+
+            def nearby(stored: DataFrame) -> DataFrame:
+                # The ranges let Parquet skip the files of other scans and of distant slices.
+                in_range = stored.where(
+                    F.col("scan_id").between(first_scan, last_scan)
+                    & F.col("z").between(first_z - shape.depth, last_z + shape.depth)
+                )
+                return tiling.spread(in_range).join(touched, tile, "left_semi")
+
+            waiting = placed.join(touched, tile, "left_semi").join(self.read(), "centre_id", "left_anti")
+            completed = extract_patches(strips.read(nearby), waiting, shape=shape, tile_size=tile_size)
+            with patches.step() as number:
+                completed.select("centre_id", "scan_id", "voxels").write.parquet(patches.folder("rows", number))
 
         return self._for_each_batch(voxels, absorb)
 
     def read(self) -> DataFrame:
         """The patches that are complete so far, one row per centre."""
-        commits = self._strips().commits
-        return commits.read("patches", commits.having("patches"), _PATCHES).drop("commit")
+        patches = self._patches()
+        return patches.read("rows", patches.finished(), _PATCHES).drop("commit")
 
-    def _strips(self) -> UpsertTable:
-        return UpsertTable(self.spark, (self.root / "table").path, _STRIPS, merge_strips)
+    def _patches(self) -> Commits:
+        return Commits(self.spark, (self.root / "patches").path)
