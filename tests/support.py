@@ -10,11 +10,9 @@ from itertools import product
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from voxelgrove.runtime import local_frame
 from voxelgrove.settings import BoostingSettings, EnsembleSettings, ForestSettings, PatchShape
 from voxelgrove.sources.tables import SCHEMAS
 
@@ -31,9 +29,7 @@ POINTS = "scan_id bigint, z bigint, r bigint, c bigint"
 
 def frame(spark: SparkSession, data: Iterable[tuple], schema: str) -> DataFrame:
     """A frame with the given columns, or with those of the table that `schema` names."""
-    struct = StructType.fromDDL(SCHEMAS.get(schema, schema))
-    table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in data], to_arrow_schema(struct))
-    return spark.createDataFrame(table, struct)
+    return local_frame(spark, data, SCHEMAS.get(schema, schema))
 
 
 def rows(result: DataFrame, *columns: str) -> list[tuple]:

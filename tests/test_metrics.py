@@ -65,9 +65,8 @@ def test_roc_area_equals_the_share_of_rightly_ranked_pairs(spark):
 
 
 def test_loss_stays_finite_for_extreme_margins(spark):
-    staged = frame(
-        spark, [("BT1", 1, 0.0, 1000.0), ("BT1", 1, 1.0, 1000.0)], "model string, n_rounds int, label double, margin double"
-    )
+    margins = [("BT1", 1, 0.0, 1000.0), ("BT1", 1, 1.0, 1000.0)]
+    staged = frame(spark, margins, "model string, n_rounds int, label double, margin double")
     expected = [("BT1", 1, 0, 1, 0, 1, 2000.0), ("BT1", 2, 0, 0, 0, 0, None)]
     assert rows(metrics.boosting_curve(staged, {"BT1": 2})) == expected
 

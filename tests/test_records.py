@@ -18,9 +18,9 @@ from voxelgrove.operators import features, records
 from voxelgrove.settings import PatchShape
 
 NUMBER = re.compile(r" *([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN) *")
-NUMBERS = ["0", "0", "0", "0", "7", "255", "021", "+7", "-3", "20.5", ".5", "5.", "2.1e1", "1E-2", "NaN", " 9 ", "1e999"]
-NUMBERS += ["99999999999", "-0", "0.0", "1.0"]
-JUNK = ["", " ", "nan", "n/a", "1 7", "４２", "﻿1", "1d", "0x1F", "Infinity", "-NaN", ".", "e5", "1e", "\t1", "?"]
+NUMBERS = ["0", "0", "0", "0", "7", "255", "021", "+7", "-3", "20.5", ".5", "5.", "2.1e1", "1E-2", "NaN"]
+NUMBERS += [" 9 ", "1e999", "99999999999", "-0", "0.0", "1.0"]
+JUNK = ["", " ", "nan", "n/a", "1 7", "４２", "\ufeff1", "1d", "0x1F", "Infinity", "-NaN", ".", "e5", "1e", "\t1", "?"]
 JUNK += ["1\u0085", "null", "[1]", '"1"', "1;2"]
 
 

@@ -95,9 +95,8 @@ def test_a_patch_may_reach_over_several_strips(spark):
     shape = PatchShape(1, 35)
     image = [(1, 0, r, c, (r * 7 + c) % 256) for r in range(36) for c in range(-30, 30)]
     centres = [(centre_id, *row[:4]) for centre_id, row in enumerate(image)]
-    cut = neighbourhoods.extract_patches(
-        pack_scans(frame(spark, image, "scan_voxels")), frame(spark, centres, "centres"), shape=shape, tile_size=(1, 8, 16)
-    )
+    strips = pack_scans(frame(spark, image, "scan_voxels"))
+    cut = neighbourhoods.extract_patches(strips, frame(spark, centres, "centres"), shape=shape, tile_size=(1, 8, 16))
     assert {row[:4]: row[4] for row in rows(cut, *VOXEL, "voxels")} == plain_patches(image, shape)
 
 
@@ -164,9 +163,8 @@ def test_an_eighth_of_the_background_of_the_sample_scans_is_chosen(spark):
 
 
 def test_threshold_sweep(voxels, traced):
-    known = Counter(
-        (voxel in TRACED, value) for voxel, value in INTENSITY.items() if value is not None and not 0 < DISTANCE[voxel] <= 2
-    )
+    certain = {voxel: value for voxel, value in INTENSITY.items() if not 0 < DISTANCE[voxel] <= 2}
+    known = Counter((voxel in TRACED, value) for voxel, value in certain.items() if value is not None)
     expected = []
     for threshold in range(256):
         cells = Counter()
@@ -189,7 +187,8 @@ def test_projection(spark, traced):
 
 
 def test_intensity_quantiles_count_each_voxel_once(spark):
-    image = [(1, 0, 0, c, c) for c in range(1, 1001)] + [(1, 0, 0, 1, 1)] * 500 + [(1, 1, 0, 0, None), (2, 0, 0, 0, None)]
+    image = [(1, 0, 0, c, c) for c in range(1, 1001)]
+    image += [(1, 0, 0, 1, 1)] * 500 + [(1, 1, 0, 0, None), (2, 0, 0, 0, None)]
     quantiles = scan_reports.intensity_quantiles(pack_scans(frame(spark, image, "scan_voxels")))
     assert rows(quantiles) == [(1, per_mille, 1000, per_mille) for per_mille in (500, 950, 990, 999)]
 
@@ -200,7 +199,8 @@ def test_ingested_scans_are_distinct_and_can_be_replaced(spark, voxels, tmp_path
         own = {voxel[1:]: value for voxel, value in INTENSITY.items() if voxel[0] == scan_id}
         depth, height, width = (max(axis) - min(axis) + 1 for axis in zip(*own))
         n_repeated, n_dead = sum(row[0] == scan_id for row in VOXELS) - len(own), list(own.values()).count(None)
-        expected.append((scan_id, depth, height, width, len(own), n_repeated, n_dead, depth * height * width - len(own), 0))
+        n_missing = depth * height * width - len(own)
+        expected.append((scan_id, depth, height, width, len(own), n_repeated, n_dead, n_missing, 0))
     assert rows(scans.ingest_scans(voxels, str(tmp_path))) == expected
     table = scans.scan_table(spark, str(tmp_path))
     assert rows(table.read(), *VOXEL, "intensity") == sorted((*voxel, value) for voxel, value in INTENSITY.items())

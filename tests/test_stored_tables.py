@@ -30,7 +30,8 @@ def test_batches_may_come_in_any_order_and_twice(spark, tmp_path):
 def test_an_erased_voxel_stays_erased_when_older_paint_comes_late(spark, tmp_path):
     table = trace_table(spark, str(tmp_path))
     for batch in ([(1, 0, 1), (9, 1, 0)], [(2, 0, 0), (3, 2, 1)], [(4, 1, 1), (8, 2, 1)]):
-        table.merge(frame(spark, [(mark_id, 7, 0, 0, c, label, at_minute(0)) for mark_id, c, label in batch], "trace_marks"))
+        marks = [(mark_id, 7, 0, 0, c, label, at_minute(0)) for mark_id, c, label in batch]
+        table.merge(frame(spark, marks, "trace_marks"))
         table.compact()
     assert rows(painted(table.read()), "c", "mark_id") == [(2, 8)]
 

@@ -36,7 +36,8 @@ LINES = [("a.csv", line_no, 7, record_line(*record)) for line_no, record in enum
 def made_up_log() -> list[tuple]:
     rng = random.Random(2)
     models, values = ["RF1", "BT1", "BT2"] * 3 + ["rf1"], [0.0, 1.0, 1.0, 1.0, NAN, None]
-    log = [(rng.randrange(40), rng.choice(models), rng.choice(values), at_minute(rng.randrange(9) * 700)) for _ in range(500)]
+    times = [at_minute(step * 700) for step in range(9)]
+    log = [(rng.randrange(40), rng.choice(models), rng.choice(values), rng.choice(times)) for _ in range(500)]
     return log + log[:100]
 
 
@@ -103,7 +104,8 @@ def test_votes_are_revised_as_predictions_arrive(spark, feed, job_at):
 
 
 def test_rescored_records_leave_their_old_cell(spark, feed, job_at):
-    labels = frame(spark, [(row_id, None, [0.0, 1.0, 1.0, 2.0, None][row_id % 5]) for row_id in range(35)], "true_labels")
+    known = enumerate([0.0, 1.0, 1.0, 2.0, None] * 7)
+    labels = frame(spark, [(row_id, None, label) for row_id, label in known], "true_labels")
     job = job_at(CurrentConfusion)
     for delivered in feed("stored_predictions", thirds(LOG), lambda log: job.start(log, labels)):
         latest = voting.latest_predictions(frame(spark, delivered, "stored_predictions"))

@@ -19,7 +19,7 @@ LINES = "file_name string, line_no bigint, line string"
 # Made-up files with awkward names and lines.
 FILES = {
     "a.csv": [f"first {number}" for number in range(3000)],
-    "B redo 6.CSV": [f"﻿{number}" if number else "" for number in range(9000)],
+    "B redo 6.CSV": [f"\ufeff{number}" if number else "" for number in range(9000)],
     "c+d%20e=#.csv": ["", " ", ",,", '"quoted', "back\\slash", "ünï code"],
     "odd[1]{x}*?.csv": [""],
     "007": ["same", "same"],
@@ -52,7 +52,8 @@ def test_compressed_files_and_other_line_ends_are_read(spark, tmp_path):
 
 
 def test_named_files_are_written_whole_and_in_order(spark, tmp_path):
-    shuffled = random.Random(1).sample([(name, 5 * line_no - 7, line) for name, line_no, line in NUMBERED], len(NUMBERED))
+    shuffled = [(name, 5 * line_no - 7, line) for name, line_no, line in NUMBERED]
+    random.Random(1).shuffle(shuffled)
     write_named_files(frame(spark, shuffled, LINES), str(tmp_path / "out"))
     written = {path.name: path.read_bytes().decode().split("\n")[:-1] for path in visible_files(tmp_path / "out")}
     assert written == FILES
@@ -61,6 +62,13 @@ def test_named_files_are_written_whole_and_in_order(spark, tmp_path):
         write_named_files(frame(spark, shuffled, LINES), str(tmp_path / "out"))
 
 
+@pytest.mark.parametrize("name", ["_hidden.csv", "../outside.csv", "plain.gz", ""])
+def test_a_name_that_would_lose_its_lines_is_refused(spark, tmp_path, name):
+    with pytest.raises(ValueError, match="could not be read back"):
+        write_named_files(frame(spark, [("a.csv", 0, "1"), (name, 0, "2")], LINES), str(tmp_path / "out"))
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_ordered_parts_follow_each_other(spark, tmp_path):
     lines = spark.range(5000).select((-F.col("id")).alias("key"), F.col("id").cast("string").alias("line"))
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
@@ -81,7 +89,7 @@ def test_a_file_system_that_can_join_files_is_asked_to(spark, tmp_path):
 @pytest.mark.parametrize("coalesce", ["true", "false"])
 def test_rows_are_numbered_by_code_point_without_gaps(spark, coalesce):
     rng = random.Random(2)
-    names = ["hot"] * 5 + ["Zebra", "a b", "a", "é", "￿", "😀"]
+    names = ["hot"] * 5 + ["Zebra", "a b", "a", "é", "\uffff", "😀"]
     keys = list({(rng.choice(names), rng.randrange(-(2**40), 2**40)) for _ in range(4000)})
     table = frame(spark, keys, "name string, line_no bigint").repartition(7)
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": coalesce}):

@@ -78,6 +78,14 @@ def test_training_from_scans(spark, folder):
     assert_good_ensemble(training.train_from_scans(spark, folder).collect(), [label for (label,) in held_out])
 
 
+def test_saved_models_have_all_their_trees(spark):
+    folder = data_folder("sf0.001")
+    saved = training.save_models(spark, folder).collect()
+    assert {row.model: row.n_trees for row in saved} == {"RF1": 100, "BT1": 100, "BT2": 50}
+    assert all(row.n_nodes > row.n_trees and row.n_features_used for row in saved)
+    assert [(sum(row.n_train for row in saved),)] == fetch(f"SELECT count(*) FROM {TRAIN_RECORDS}", folder)
+
+
 def test_reloaded_models_predict_as_before(spark, folder, test_labels):
     scored = training.train_save_reload_predict(spark, folder).collect()
     assert_one_row_per_record(scored, test_labels)
@@ -129,7 +137,8 @@ def test_feature_preparations(spark, folder, test_labels):
     counts = training.compare_feature_preparations(spark, folder).collect()
     values = f"(SELECT unnest(voxels) AS v FROM {TRAIN_RECORDS})"
     [(nonzero, bright)] = fetch(f"SELECT count_if(v != 0), count_if(v > 20) FROM {values} WHERE NOT isnan(v)", folder)
-    assert {row.preparation: row.n_nonzero for row in counts} == {"dense": nonzero, "normalized": nonzero, "sparse": bright}
+    n_nonzero = {row.preparation: row.n_nonzero for row in counts}
+    assert n_nonzero == {"dense": nonzero, "normalized": nonzero, "sparse": bright}
     assert_counts_cover(counts, test_labels.values())
     assert all(f1(row) >= 0.7 for row in counts)
 

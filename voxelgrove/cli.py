@@ -5,7 +5,6 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +15,15 @@ from voxelgrove.plans.scans import auto_trace, build_labeled_records, classify_s
 from voxelgrove.plans.training import train_and_evaluate
 from voxelgrove.queries import patches, predictions, records, scans, scoring, training
 from voxelgrove.runtime import session_builder
-from voxelgrove.settings import STANDARD_ENSEMBLE, STANDARD_PATCH, UNANIMOUS, EnsembleSettings, PatchShape
+from voxelgrove.settings import (
+    STANDARD_ENSEMBLE,
+    STANDARD_PATCH,
+    UNANIMOUS,
+    BoostingSettings,
+    EnsembleSettings,
+    ForestSettings,
+    PatchShape,
+)
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -39,12 +46,11 @@ def _shape(args: argparse.Namespace) -> PatchShape:
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit the ensemble on record files, save it and evaluate it."""
-    standard = STANDARD_ENSEMBLE
-    rf1, bt1, bt2 = (replace(model, n_trees=n) for model, n in zip((standard.rf1, standard.bt1, standard.bt2), args.trees))
+    rf1, bt1, bt2 = args.trees
     settings = EnsembleSettings(
-        rf1=replace(rf1, max_depth=args.forest_depth, max_bins=args.forest_bins, min_leaf_records=args.forest_leaf),
-        bt1=bt1,
-        bt2=bt2,
+        rf1=ForestSettings(rf1, args.forest_depth, args.forest_bins, min_leaf_records=args.forest_leaf),
+        bt1=BoostingSettings(bt1),
+        bt2=BoostingSettings(bt2),
         background_fraction=args.background_fraction,
         augment=args.augment,
         shape=_shape(args),

@@ -18,8 +18,13 @@ def is_bright(value: Column, dark_limit: float = DARK_LIMIT) -> Column:
 
 def bright_indices(voxels: Column, dark_limit: float = DARK_LIMIT) -> Column:
     """The ascending positions, from 0, of a patch's bright voxels."""
-    positions = F.sequence(F.lit(0), F.greatest(F.size(voxels) - 1, F.lit(0)))
-    return F.filter(positions, lambda position: is_bright(F.get(voxels, position), dark_limit))
+    marked = F.transform(voxels, lambda value, at: F.when(is_bright(value, dark_limit), at).otherwise(-1))
+    return F.array_remove(marked, -1)
+
+
+def count_bright(voxels: Column) -> Column:
+    """The number of bright voxels. The many zeros are removed first, which needs no lambda."""
+    return F.size(F.filter(F.array_remove(voxels, 0.0), lambda value: is_bright(value)))
 
 
 def normalized(voxels: Column, full_scale: float = FULL_SCALE) -> Column:

@@ -32,21 +32,23 @@ def reached_leaves(trees: PackedTrees, patches: Patches) -> Iterator[tuple[slice
     """For one run of patches after another, the leaf that each reaches in each tree."""
     n_trees = len(trees.roots)
     offset = patches.offsets[trees.feature]
-    run = max(1, _WALKS_AT_ONCE // n_trees)
-    for start in range(0, len(patches.origins), run):
-        origin = np.repeat(patches.origins[start : start + run], n_trees)
-        node = np.tile(trees.roots, len(origin) // n_trees)
-        leaves, slots = np.empty_like(node), np.arange(len(node))
-        while len(node):
+
+    def descend(node: np.ndarray, origin: np.ndarray) -> np.ndarray:
+        """Two levels, which is all that a boosted tree has. A finished walk stays on its leaf."""
+        for _ in range(2):
             goes_right = patches.cells.take(origin + offset.take(node)) > trees.threshold.take(node)
             node = trees.children.take(2 * node + goes_right)
-            walking = node < trees.n_splits
-            # Finished walks idle on their leaf until there are enough of them to be worth removing.
-            if 4 * np.count_nonzero(walking) < 3 * len(node):
-                leaves[slots] = node
-                kept = np.flatnonzero(walking)
-                slots, node, origin = slots.take(kept), node.take(kept), origin.take(kept)
-        yield slice(start, start + run), leaves.reshape(-1, n_trees)
+        return node
+
+    run = max(1, _WALKS_AT_ONCE // n_trees)
+    for start in range(0, len(patches.origins), run):
+        origins = patches.origins[start : start + run]
+        nodes = descend(trees.roots, origins[:, None]).ravel()
+        walking = np.flatnonzero(nodes < trees.n_splits)
+        while len(walking):
+            nodes[walking] = reached = descend(nodes.take(walking), origins.take(walking // n_trees))
+            walking = walking.compress(reached < trees.n_splits)
+        yield slice(start, start + run), nodes.reshape(-1, n_trees)
 
 
 def leaf_sums(parts: Sequence[PackedTrees], patches: Patches, stop_at_veto: bool = False) -> np.ndarray:

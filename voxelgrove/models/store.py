@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxelgrove.models.fitting import TreeModel
+from voxelgrove.models.packing import ROOT_NODE
 from voxelgrove.runtime import concurrently, union_all
 from voxelgrove.settings import MODELS, PatchShape
 from voxelgrove.sources.storage import Location, require_absent
@@ -69,6 +70,17 @@ class ModelFolder:
             raise FileNotFoundError(f"{self.root.path} has no model {', '.join(missing)}")
         return union_all(self._nodes(name, shape) for name in models)
 
+    def describe(self, models: Sequence[str] = MODELS) -> DataFrame:
+        """Per model: its trees, nodes and the features it splits on, and `n_train` if it has a receipt."""
+        n_train = (F.when(F.col("model") == name, (self.receipt(name) or {}).get("n_train")) for name in models)
+        sizes = (
+            F.count_if(F.col("node_no") == ROOT_NODE).alias("n_trees"),
+            F.count("*").alias("n_nodes"),
+            F.count_distinct("feature").alias("n_features_used"),
+        )
+        described = self.load(models).groupBy("model").agg(*sizes)
+        return described.withColumn("n_train", F.coalesce(*n_train).cast("bigint"))
+
     def _nodes(self, name: str, shape: PatchShape | None) -> DataFrame:
         folder = self.root / name
         metadata = folder / "metadata"

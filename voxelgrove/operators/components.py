@@ -101,8 +101,9 @@ def _clusters(links: DataFrame, group: list[str], level: int) -> DataFrame:
     The followers of one node are connected, and are named by the least of them as their `cluster`. See
     Bögeholz, Brand and Todor, "In-database connected component analysis", 2020.
     """
-    ranked = (F.struct(F.xxhash64(F.lit(level), end).alias("hash"), F.col(end).alias("at")) for end in ("node", "other"))
-    offers = links.select(*group, F.least(*ranked).alias("leader"), F.explode(F.array("node", "other")).alias("node"))
+    ends = [F.col("node"), F.col("other")]
+    leader = F.least(*(F.struct(F.xxhash64(F.lit(level), end).alias("hash"), end.alias("at")) for end in ends))
+    offers = links.select(*group, leader.alias("leader"), F.explode(F.array(*ends)).alias("node"))
     followers = offers.groupBy(*group, "node").agg(F.min("leader").alias("leader"))
     return followers.select(*group, "node", F.min("node").over(Window.partitionBy(*group, "leader")).alias("cluster"))
 

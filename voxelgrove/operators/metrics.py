@@ -7,12 +7,13 @@ from itertools import product
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from voxelgrove.functions.pairs import pair_label, pair_prediction
 from voxelgrove.functions.rates import CELLS, cell_counts, is_class, log_loss
 from voxelgrove.operators.voting import PREDICTION_COLUMNS, vote_count
+from voxelgrove.runtime import local_frame
 from voxelgrove.settings import BACKGROUND, FOREGROUND, MODELS, REPORTED, SEED, column_of
 
 VOTE_RULES = {"any": 1, "majority": 2, "unanimous": 3}
@@ -92,7 +93,7 @@ def vote_patterns(scored: DataFrame) -> DataFrame:
 
 def _with_empty_groups(sums: DataFrame, by: Sequence[str], groups: Sequence[tuple]) -> DataFrame:
     """Add a row of zeros to a small table of sums for each of `groups` that it lacks."""
-    keys = sums.sparkSession.createDataFrame(pd.DataFrame(groups, columns=by), sums.select(*by).schema)
+    keys = local_frame(sums.sparkSession, groups, sums.select(*by).schema)
     totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in sums.columns if name not in by]
     return sums.unionByName(keys, allowMissingColumns=True).groupBy(*by).agg(*totals)
 

@@ -26,11 +26,14 @@ def block_marks(block: Column) -> list[Column]:
     return [block.alias(_BLOCK), F.monotonically_increasing_id().alias(_SEQUENCE)]
 
 
-def number_marked_rows(marked: DataFrame, group: Sequence[str], name: str) -> DataFrame:
-    """Replace materialized block marks by each row's position, from 0, in its `group`."""
+def number_marked_rows(marked: DataFrame, group: Sequence[str], name: str, *of_group: Column) -> DataFrame:
+    """Replace materialized block marks by each row's position, from 0, in its `group`.
+
+    Columns `of_group`, which depend on the group alone, are added too and computed once per block.
+    """
     blocks = marked.groupBy(*group, _BLOCK).agg(F.count("*").alias("n"), F.min(_SEQUENCE).alias("first"))
     start = F.sum("n").over(Window.partitionBy(*group).orderBy(_BLOCK)) - F.col("n")
-    shifts = blocks.select(*group, _BLOCK, (start - F.col("first")).alias("_shift"))
+    shifts = blocks.select(*group, _BLOCK, (start - F.col("first")).alias("_shift"), *of_group)
     joined = marked.join(sized_for_join(shifts), [*group, _BLOCK])
     return joined.withColumn(name, F.col(_SEQUENCE) + F.col("_shift")).drop(_BLOCK, _SEQUENCE, "_shift")
 

@@ -8,7 +8,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxelgrove.operators.metrics import cutoff_curve
-from voxelgrove.operators.strips import LANES, but_not, lane_intensity, lane_is_set, voxels_in
+from voxelgrove.operators.strips import (
+    LANES,
+    but_not,
+    greatest_by_lane,
+    lane_intensity,
+    lane_is_set,
+    lane_mask,
+    voxels_in,
+    with_lane,
+)
 from voxelgrove.operators.traces import with_trace
 from voxelgrove.settings import FULL_SCALE
 
@@ -53,21 +62,22 @@ def scan_inventory(strips: DataFrame) -> DataFrame:
 def project_xy(voxels: DataFrame, traced: DataFrame) -> DataFrame:
     """Per pixel of a scan, its greatest `intensity`, the first slice with it, and whether it is `traced`.
 
-    Intensity and slice are ranked as one number, so that the projection is a hash aggregate.
+    Intensity and slice are ranked as one number, so that the projection is a hash aggregate by strip.
     """
+    pixels = ["scan_id", "r", "strip"]
     rank = F.shiftleft(F.col("intensity").cast("bigint"), 32) + _INT_MAX - F.col("z").cast("int")
-    pixel = ["scan_id", "r", "c"]
-    image = voxels.select(*pixel, rank.alias("rank"), F.lit(False).alias("is_mark"))
-    marks = traced.select(*pixel, F.lit(None).alias("rank"), F.lit(True).alias("is_mark"))
-    best = F.max("rank")
-    pixels = image.unionByName(marks).groupBy(*pixel)
-    projected = pixels.agg(
+    ranked = with_lane(voxels).withColumn("rank", rank)
+    image = ranked.groupBy(*pixels).agg(greatest_by_lane("rank").alias("ranks"), lane_mask().alias("present"))
+    marks = with_lane(traced).groupBy(*pixels).agg(lane_mask().alias("traced"))
+    best = F.col("ranks")[F.col("lane")]
+    return voxels_in(image.join(marks.hint("merge"), pixels, "left"), F.col("present")).select(
+        "scan_id",
+        "r",
+        "c",
         F.shiftright(best, 32).cast("int").alias("intensity"),
         (_INT_MAX - best.bitwiseAND(2**32 - 1)).cast("int").alias("brightest_z"),
-        F.bool_or("is_mark").alias("traced"),
-        F.bool_and("is_mark").alias("outside_image"),
+        F.coalesce(lane_is_set("traced"), F.lit(False)).alias("traced"),
     )
-    return projected.where(~F.col("outside_image")).drop("outside_image")
 
 
 def intensity_quantiles(strips: DataFrame, per_milles: Sequence[int] = PER_MILLES) -> DataFrame:

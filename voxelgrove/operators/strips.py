@@ -25,22 +25,20 @@ def with_lane(voxels: DataFrame) -> DataFrame:
     )
 
 
-def _lane_mask() -> Column:
+def lane_mask() -> Column:
+    """The aggregate mask of the lanes that a group's rows are in."""
     return F.expr("bit_or(shiftleft(1, lane))")
 
 
+def greatest_by_lane(name: str) -> Column:
+    """The aggregate array of a column's greatest value in each lane."""
+    return F.expr(f"array({', '.join(f'max(if(lane = {lane}, {name}, NULL))' for lane in range(LANES))})")
+
+
 def pack_scans(voxels: DataFrame) -> DataFrame:
     """Strips with `intensities` (null if dead or missing), the mask `present`, and the input's `n_rows`."""
-    lanes = ", ".join(f"max(if(lane = {lane}, intensity, NULL))" for lane in range(LANES))
-    return (
-        with_lane(voxels)
-        .groupBy(*STRIP)
-        .agg(
-            F.expr(f"array({lanes})").alias("intensities"),
-            _lane_mask().alias("present"),
-            F.count("*").alias("n_rows"),
-        )
-    )
+    packed = (greatest_by_lane("intensity").alias("intensities"), lane_mask().alias("present"))
+    return with_lane(voxels).groupBy(*STRIP).agg(*packed, F.count("*").alias("n_rows"))
 
 
 def merge_strips(strips: DataFrame) -> DataFrame:
@@ -51,7 +49,7 @@ def merge_strips(strips: DataFrame) -> DataFrame:
 
 def pack_mask(points: DataFrame, name: str) -> DataFrame:
     """A set of voxels as strips with the mask `name`."""
-    return with_lane(points).groupBy(*STRIP).agg(_lane_mask().alias(name))
+    return with_lane(points).groupBy(*STRIP).agg(lane_mask().alias(name))
 
 
 def join_strips(strips: DataFrame, masks: DataFrame, how: str = "inner") -> DataFrame:

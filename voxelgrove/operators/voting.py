@@ -106,10 +106,11 @@ def refused_runs(lines: DataFrame) -> DataFrame:
     return run_lengths(lines).where(~F.col("aligned")).drop("aligned")
 
 
-def align_by_position(lines: DataFrame) -> DataFrame:
+def align_by_position(lines: DataFrame, refused: DataFrame | None = None) -> DataFrame:
     """Pair the n-th `(label,prediction)` lines of a run's models, for all runs that are not refused.
 
-    An unreadable line keeps its place and gives nulls. The label is taken from the forest's line.
+    An unreadable line keeps its place and gives nulls. The label is taken from the forest's line. Pass
+    `refused` if the result of `refused_runs` has been stored already.
     """
     entries = lines.where(F.col("model").isin(*MODELS)).select(
         "run_id",
@@ -120,7 +121,7 @@ def align_by_position(lines: DataFrame) -> DataFrame:
         pair_prediction(F.col("line")).alias("prediction"),
     )
     numbered = number_within(entries, ["run_id", "model"], ["file_no", "line_no"], "line_index")
-    refused = refused_runs(lines).select("run_id")
+    refused = (refused_runs(lines) if refused is None else refused).select("run_id")
     aligned = lookup_join(numbered, refused, ["run_id"], spread_by=["line_index"], how="left_anti")
     by_record = aligned.groupBy("run_id", "line_index")
     return by_record.agg(F.max("label").alias("label"), *_per_model(F.col("prediction")))

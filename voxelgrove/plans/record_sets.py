@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxelgrove.functions.intensities import is_bright
+from voxelgrove.functions.intensities import count_bright
 from voxelgrove.functions.record_text import format_record, leading_fields, parse_numbers
 from voxelgrove.operators.augmentation import augment_foreground
 from voxelgrove.operators.records import (
@@ -17,6 +17,7 @@ from voxelgrove.operators.records import (
     records_and_quarantine,
 )
 from voxelgrove.operators.sampling import training_shares, with_class_name
+from voxelgrove.runtime import write_and_read
 from voxelgrove.settings import BACKGROUND_FRACTION, FOREGROUND, SEED, STANDARD_PATCH, PatchShape
 from voxelgrove.sources.commits import ReloadableTable
 
@@ -58,9 +59,7 @@ class RecordTable:
 
 def separate_classes(records: DataFrame, path: str) -> DataFrame:
     """Write background and foreground to a folder each, `class_name=<name>`, and return what was written."""
-    named = with_class_name(records)
-    named.write.partitionBy("class_name").parquet(path)
-    return records.sparkSession.read.schema(named.schema).parquet(path)
+    return write_and_read(with_class_name(records), path, ["class_name"])
 
 
 def write_training_sets(
@@ -81,7 +80,7 @@ def write_training_sets(
         {
             # Background is never turned, so its text can stay in one piece.
             "voxels": F.when(F.col("label") == FOREGROUND, F.split("line", ",")).otherwise(F.array("line")),
-            "n_bright": F.size(F.filter(parse_numbers(F.col("line")), lambda value: is_bright(value))),
+            "n_bright": count_bright(parse_numbers(F.col("line"))),
         }
     )
     records = augment_foreground(patches, shape.width)

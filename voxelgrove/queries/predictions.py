@@ -9,7 +9,7 @@ from voxelgrove.functions.rates import is_class, measures
 from voxelgrove.operators import metrics, voting
 from voxelgrove.queries import sql_parts as sql
 from voxelgrove.queries.inputs import output_folder
-from voxelgrove.runtime import materialize, pin_summary
+from voxelgrove.runtime import materialize, pin_summary, write_and_read
 from voxelgrove.sources.results import ResultFolder
 from voxelgrove.sources.tables import read_table
 
@@ -39,7 +39,7 @@ JOIN_PREDICTIONS_SQL = f"SELECT row_id, rf1, bt1, bt2 FROM {sql.STORED_VOTES}"
 def ensemble_vote(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Vote unanimously on each record, write the keyed votes, and show each with its written line."""
     results = _results(spark, output)
-    votes = _votes(spark, data_dir).select("row_id", "n_votes", "vote")
+    votes = materialize(_votes(spark, data_dir).select("row_id", "n_votes", "vote"))
     results.write_keyed_votes(votes)
     return votes.join(results.read_keyed_votes(), "row_id")
 
@@ -90,8 +90,9 @@ WHERE NOT (has_rf1 AND has_bt1 AND has_bt2 AND has_label)
 def align_by_position(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Vote over prediction files that have no key. Runs of unequal lengths go to `refused_runs` instead."""
     lines = read_table(spark, data_dir, "prediction_lines")
-    voting.refused_runs(lines).write.parquet((output_folder(spark, output, "aligned") / "refused_runs").path)
-    return voting.with_vote(voting.align_by_position(lines)).drop("n_votes")
+    report = output_folder(spark, output, "aligned") / "refused_runs"
+    refused = write_and_read(voting.refused_runs(lines), report.path)
+    return voting.with_vote(voting.align_by_position(lines, refused)).drop("n_votes")
 
 
 _PAIRS = r"""(

@@ -25,20 +25,14 @@ def _test_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return labeled_records(spark, data_dir, "test_lines", as_text=True)
 
 
-def save_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Save the ensemble's node table as one folder per model, and return the nodes that are loaded from it."""
-    folder = ModelFolder(spark, output_folder(spark, output, "models").path)
-    folder.save_nodes(read_table(spark, data_dir, "model_nodes"))
-    return folder.load()
-
-
-SAVE_MODELS_SQL = "SELECT * FROM model_nodes WHERE model IN ('RF1', 'BT1', 'BT2')"
+def _export_models(spark: SparkSession, data_dir: str, model_path: str) -> None:
+    ModelFolder(spark, model_path).save_nodes(read_table(spark, data_dir, "model_nodes"))
 
 
 def load_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Save the ensemble, load it given only its path, and classify the test records with it."""
+    """Put the ensemble into model folders, load it given only their path, and classify the test records."""
     model_path = output_folder(spark, output, "models").path
-    save_models(spark, data_dir, model_path)
+    _export_models(spark, data_dir, model_path)
     classified = prediction.load_scorer(spark, model_path).classify(_test_records(spark, data_dir))
     return classified.select(*LINE_KEY, "label", *PREDICTION_COLUMNS, "vote")
 
@@ -53,7 +47,7 @@ def _run_scoring_job(spark: SparkSession, data_dir: str, output: str | None, lab
     input_path, _ = run_together(
         spark,
         lambda: as_record_files(spark, data_dir, "test_lines" if labeled else "unlabeled_lines"),
-        lambda: save_models(spark, data_dir, model_path),
+        lambda: _export_models(spark, data_dir, model_path),
     )
     classified = prediction.load_and_predict(spark, model_path, result_path, input_path, labeled)
     exported = ResultFolder(spark, result_path).read_label_file()

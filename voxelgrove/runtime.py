@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from pathlib import Path
@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from voxelgrove.sources.storage import Location
 
@@ -33,6 +35,8 @@ def session_builder(name: str = "voxelgrove") -> SparkSession.Builder:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # Scans and records compress tenfold and more, so even small files are worth splitting.
+        .config("spark.sql.files.openCostInBytes", "32k")
         # A patch takes about 10 kB, so the usual batches of thousands of rows are needlessly large.
         .config("spark.sql.parquet.columnarReaderBatchSize", "1024")
         .config("spark.sql.execution.arrow.maxBytesPerBatch", "16m")
@@ -66,15 +70,25 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     return Location(spark, new_folder(spark, purpose)).make_temporary_folder()
 
 
+def write_and_read(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write a frame as a new Parquet table, and return that table."""
+    frame.write.partitionBy(*partition_by).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once, into shared storage, and go on from the written table.
 
     The rows are then fixed: no lost executor can cause them to be computed again, or differently.
     """
-    spark = frame.sparkSession
-    table = (scratch_folder(spark, "step") / "rows").path
-    frame.write.parquet(table)
-    return spark.read.schema(frame.schema).parquet(table)
+    return write_and_read(frame, (scratch_folder(frame.sparkSession, "step") / "rows").path)
+
+
+def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """A few rows as part of the query plan. A frame made from a plain list would start Python tasks."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct)
 
 
 def pin_summary(summary: DataFrame) -> DataFrame:

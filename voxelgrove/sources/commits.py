@@ -12,7 +12,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from voxelgrove.runtime import concurrently, sized_for_join
+from voxelgrove.operators.joins import lookup_join
+from voxelgrove.runtime import concurrently, local_frame
 from voxelgrove.sources.storage import Location
 
 _ROWS = "rows"
@@ -50,7 +51,7 @@ class Commits:
         """The rows that the given steps wrote to `part`, with the step's number as `commit`."""
         reader = self.spark.read.schema(f"{schema}, commit int")
         if not numbers:
-            return self.spark.createDataFrame([], f"{schema}, commit int").where(F.lit(False))
+            return local_frame(self.spark, [], f"{schema}, commit int")
         folders = [self.folder(part, number) for number in numbers]
         return reader.option("basePath", (self.root / part).path).parquet(*folders)
 
@@ -146,7 +147,7 @@ class ReloadableTable:
         rows = self.commits.read(_ROWS, loads, self._schema)
         if len(loads) > 1:
             replaced = self._summaries(loads).where(~F.col("latest")).select(self._unit, "commit")
-            rows = rows.join(sized_for_join(replaced), replaced.columns, "left_anti")
+            rows = lookup_join(rows, replaced, replaced.columns, spread_by=rows.columns, how="left_anti")
         return rows.drop("commit")
 
     def summary(self) -> DataFrame:

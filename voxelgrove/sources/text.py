@@ -13,8 +13,12 @@ from voxelgrove.operators.numbering import block_marks, number_marked_rows
 from voxelgrove.runtime import concurrently, materialize, task_count
 from voxelgrove.sources.storage import Location, require_absent
 
+_FILE_URI = "_file_uri"
 _GLOB_CHARACTER = re.compile(r"([*?\[\]{}\\])")
 
+# Names that Spark would hide, cannot store, or would take for a compressed file.
+_UNREADABLE_NAME = re.compile(r"^[_.]|[/:]|\.(gz|bz2|deflate|lz4|snappy|zst)$")
+
 
 def read_lines(
     spark: SparkSession,
@@ -32,11 +36,13 @@ def read_lines(
     root = Location(spark, path)
     paths = [root.path] if names is None else [_GLOB_CHARACTER.sub(r"\\\1", (root / n).path) for n in names]
     lines = spark.read.text(paths).select(
-        _relative_name(_base_folder(root)).alias("file_name"),
+        F.col("_metadata.file_path").alias(_FILE_URI),
         *block_marks(F.col("_metadata.file_block_start")),
         F.col("value").alias("line"),
     )
-    return number_marked_rows(materialize(digest(lines) if digest else lines), ["file_name"], "line_no")
+    stored = materialize(digest(lines) if digest else lines)
+    file_name = _relative_name(_base_folder(root)).alias("file_name")
+    return number_marked_rows(stored, [_FILE_URI], "line_no", file_name).drop(_FILE_URI)
 
 
 def _base_folder(root: Location) -> str:
@@ -50,7 +56,7 @@ def _base_folder(root: Location) -> str:
 
 def _relative_name(base_folder: str) -> Column:
     """The path of a row's file below `base_folder`. Spark reports it as a URI, in which + is no space."""
-    encoded = F.regexp_replace("_metadata.file_path", r"^[^:/]+:(//[^/]*)?", "")
+    encoded = F.regexp_replace(_FILE_URI, r"^[^:/]+:(//[^/]*)?", "")
     decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     return F.substr(decoded, F.lit(len(base_folder) + 1))
 
@@ -77,17 +83,24 @@ def write_named_files(lines: DataFrame, folder: str, order: Sequence[str] = ("li
         ranges.select("file_name", "line").write.partitionBy("file_name").text(parts.path)
 
         def assemble(partition: str) -> None:
-            pieces = [parts / partition / name for name in sorted((parts / partition).names(), key=_part_order)]
-            whole = pieces[0]
-            if len(pieces) > 1:
-                whole = parts / partition / "whole"
-                whole.concatenate(pieces)
-            whole.move_to(files / unquote(partition.removeprefix("file_name=")))
+            name = unquote(partition.removeprefix("file_name="))
+            if _UNREADABLE_NAME.search(name):
+                raise ValueError(f"a text file named {name!r} could not be read back")
+            _join_parts(parts / partition).move_to(files / name)
 
         concurrently(spark, assemble, parts.names())
         files.move_to(target)
 
 
+def _join_parts(folder: Location) -> Location:
+    parts = [folder / name for name in sorted(folder.names(), key=_part_order)]
+    if len(parts) == 1:
+        return parts[0]
+    whole = folder / "whole"
+    whole.concatenate(parts)
+    return whole
+
+
 def _part_order(name: str) -> tuple[int, int]:
     """The task and file counters in a name like `part-00012-<id>.c000.txt`, which can outgrow their width."""
     counters = re.findall(r"\d+", name.removesuffix(".txt"))
