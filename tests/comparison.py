@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from voxelgrove.sources.tables import SCHEMAS
@@ -60,6 +60,14 @@ def _sortable(column: pa.ChunkedArray) -> pa.ChunkedArray | pa.Array:
     if pa.types.is_timestamp(column.type):
         return column.cast(pa.int64())
     if pa.types.is_list(column.type):
-        texts = (pc.cast(row.values, pa.string()).to_pylist() if row.is_valid else None for row in column)
-        return pa.array([hash(repr(text)) for text in texts], pa.int64())
+        return pa.array([_fingerprint(row.values) if row.is_valid else None for row in column], pa.binary())
     return column
+
+
+def _fingerprint(values: pa.Array) -> bytes:
+    """A digest of all elements of a list, in which all NaNs are alike and differ from null."""
+    if pa.types.is_string(values.type):
+        return sha256(repr(values.to_numpy(zero_copy_only=False).tolist()).encode()).digest()
+    numbers = values.to_numpy(zero_copy_only=False).astype(np.float64)
+    is_null = values.is_null().to_numpy(zero_copy_only=False)
+    return sha256(np.where(np.isnan(numbers), np.nan, numbers).tobytes() + is_null.tobytes()).digest()

@@ -10,9 +10,10 @@ from pyspark.mllib.regression import LabeledPoint
 from pyspark.mllib.tree import GradientBoostedTrees, RandomForest
 from pyspark.sql import functions as F
 
-from tests.support import SMALL_ENSEMBLE, SMALL_PATCH, frame, rows, small_records
+from tests.support import SMALL_ENSEMBLE, SMALL_PATCH, frame, physical_plan, rows, small_records
 from voxelgrove.models.ensemble import apply_ensemble, fit_ensemble
 from voxelgrove.models.fitting import estimator_for
+from voxelgrove.models.predicting import predict
 from voxelgrove.models.store import ModelFolder
 from voxelgrove.operators.features import feature_vectors
 from voxelgrove.operators.sampling import random_split
@@ -67,6 +68,15 @@ def test_saved_models_score_as_they_did_in_memory(spark, records, examples, tmp_
         fit_ensemble(examples, KEY, SMALL_ENSEMBLE, folder)
 
 
+def test_models_too_large_to_ship_give_the_same_scores(examples):
+    for model in fit_ensemble(examples, KEY, SMALL_ENSEMBLE, models=["RF1", "BT2"]).values():
+        shipped, stored = (predict(model, examples, "guess", max_nodes) for max_nodes in (10_000, 1))
+        assert shipped.columns == stored.columns
+        assert ["ArrowEvalPython" in physical_plan(scored) for scored in (shipped, stored)] == [False, True]
+        expected = [pytest.approx(row) for row in rows(shipped, "row_id", "guess", "guess_score")]
+        assert rows(stored, "row_id", "guess", "guess_score") == expected
+
+
 def test_fitting_does_not_depend_on_how_examples_are_stored(examples):
     scores = [
         rows(apply_ensemble(fit_ensemble(stored, KEY, SMALL_ENSEMBLE), examples), "row_id", *SCORES)

@@ -29,7 +29,9 @@ from voxelgrove.operators.strips import VOXEL, lane_is_set, pack_scans, voxels_i
 from voxelgrove.plans import scans
 from voxelgrove.queries import scans as scan_queries
 from voxelgrove.queries import sql_parts
+from voxelgrove.runtime import task_count
 from voxelgrove.settings import PatchShape
+from voxelgrove.sources.volumes import one_scan
 
 VOXELS = odd_scans()
 INTENSITY = {row[:4]: row[4] for row in VOXELS}
@@ -91,12 +93,20 @@ def test_patches_are_cut_wherever_they_are_complete(spark, voxels, traced, shape
     ]
 
 
+def test_a_crowded_voxel_is_cut_by_many_tasks_and_patches_are_not_shuffled(spark, voxels):
+    centres = frame(spark, [(centre_id, *CROWDED) for centre_id in range(3000)], "centres")
+    cut = neighbourhoods.cut_patches(pack_scans(voxels), centres, SMALL_PATCH, centres_per_share=50)
+    tasks = Counter(rows(cut.selectExpr("spark_partition_id()")))
+    assert sum(tasks.values()) == 3000 and max(tasks.values()) < 1000
+    assert "Exchange" not in physical_plan(cut).partition("FlatMapGroupsInArrow")[0]
+
+
 def test_a_patch_may_reach_over_several_strips(spark):
     shape = PatchShape(1, 35)
     image = [(1, 0, r, c, (r * 7 + c) % 256) for r in range(36) for c in range(-30, 30)]
     centres = [(centre_id, *row[:4]) for centre_id, row in enumerate(image)]
     strips = pack_scans(frame(spark, image, "scan_voxels"))
-    cut = neighbourhoods.extract_patches(strips, frame(spark, centres, "centres"), shape=shape, tile_size=(1, 8, 16))
+    cut = neighbourhoods.cut_patches(strips, frame(spark, centres, "centres"), shape=shape, tile_size=(1, 8, 16))
     assert {row[:4]: row[4] for row in rows(cut, *VOXEL, "voxels")} == plain_patches(image, shape)
 
 
@@ -129,9 +139,25 @@ def test_every_complete_voxel_is_classified(spark, voxels, tile_size, max_nodes)
 
 def test_the_labeled_volume_can_be_read_by_scan(spark, voxels, scorer, tmp_path):
     volume = scans.classify_scans(voxels, scorer, str(tmp_path / "volume"))
-    assert rows(volume) == sorted((*voxel, vote) for voxel, vote in VOTES.items())
-    one_scan = spark.read.parquet(str(tmp_path / "volume" / "scan_id=7"))
-    assert rows(one_scan) == [row[1:] for row in rows(volume) if row[0] == 7]
+    expected = sorted((*voxel, vote) for voxel, vote in VOTES.items())
+    assert rows(volume, *VOXEL, "vote") == expected
+    for scan_id in (7, 2**40):
+        own = one_scan(spark.read.parquet(str(tmp_path / "volume")), scan_id)
+        assert rows(own) == [row for row in expected if row[0] == scan_id] != []
+        assert_skips_other_scans(own, scan_id)
+
+
+def assert_skips_other_scans(own, scan_id: int) -> None:
+    plan = physical_plan(own)
+    assert "PartitionFilters: [isnotnull(scan_bucket" in plan and f"EqualTo(scan_id,{scan_id})" in plan
+
+
+def test_stored_volumes_split_large_scans_and_pool_small_ones(spark, tmp_path):
+    image = spark.range(30_000).selectExpr("if(id % 3 = 0, -1, id) AS scan_id", "id AS z", "0L AS r", "0L AS c")
+    scans.ingest_scans(image.selectExpr("*", "9 AS intensity"), str(tmp_path))
+    table = scans.scan_table(spark, str(tmp_path)).read()
+    assert len(table.inputFiles()) <= 32 + task_count(spark)
+    assert one_scan(table, -1).selectExpr("input_file_name()").distinct().count() >= 3
 
 
 def test_votes_are_compared_with_the_trace_outside_the_zone(voxels, traced, scorer):
@@ -208,5 +234,5 @@ def test_ingested_scans_are_distinct_and_can_be_replaced(spark, voxels, tmp_path
     again = [(7, 0, 0, -1, 5), (7, 3, 0, 16, None)]
     inventory = scans.ingest_scans(frame(spark, again, "scan_voxels"), str(tmp_path))
     assert rows(inventory) == [(7, 4, 1, 18, 2, 0, 1, 70, 2), *expected[1:]]
-    assert rows(table.read().where("scan_id = 7"), *VOXEL, "intensity") == again
-    assert "PartitionFilters: [isnotnull(scan_id" in physical_plan(table.read().where("scan_id = 7"))
+    assert rows(one_scan(table.read(), 7)) == again
+    assert_skips_other_scans(one_scan(table.read(), 7), 7)

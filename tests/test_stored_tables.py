@@ -41,7 +41,7 @@ def test_a_stop_within_a_batch_leaves_the_previous_table(spark, tmp_path):
     table = prediction_table(spark, str(tmp_path))
     table.merge(first)
     with pytest.raises(Exception, match="stopped on purpose"):
-        table.merge(second, along_with={"notes": spark.range(1).where(F.raise_error("stopped on purpose").isNull())})
+        table.merge(second, notes=lambda winners: winners.where(F.raise_error("stopped on purpose").isNull()))
     assert list((tmp_path / "rows" / "commit=2").glob("*.parquet"))
 
     reopened = prediction_table(spark, str(tmp_path))

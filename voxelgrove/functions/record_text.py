@@ -85,6 +85,11 @@ def _malformation(body: Column, allowed_lengths: list[int]) -> Column:
     )
 
 
+def format_integers(voxels: Column) -> Column:
+    """An array of integers as comma-separated text. The JSON writer makes no string of each element."""
+    return F.btrim(F.to_json(voxels), F.lit("[]"))
+
+
 def format_record(fields: Column, label: Column) -> Column:
-    """The line for a patch of integers, or of fields that are text already, and its label."""
-    return F.concat_ws(",", fields.cast("array<string>"), label.cast("int").cast("string"))
+    """The line for a patch, given as text or as an array of texts, and its label."""
+    return F.concat_ws(",", fields, label.cast("int").cast("string"))

@@ -13,13 +13,10 @@ def box_offsets(shape: tuple[int, ...], reach: tuple[int, int, int]) -> np.ndarr
 
 
 def to_masks(flags: np.ndarray) -> np.ndarray:
+    """Rows of flags as integers with one bit per lane."""
     return (flags @ (1 << np.arange(flags.shape[1]))).astype(np.int32)
 
 
-def to_flags(masks: np.ndarray, n_lanes: int) -> np.ndarray:
-    return (masks[:, None] >> np.arange(n_lanes)) & 1 == 1
-
-
 class Block:
     """The intensities of a tile's strips, laid out in their bounding box.
 
@@ -28,14 +25,17 @@ class Block:
     """
 
     def __init__(self, strips: pa.Table, reach: tuple[int, int, int]):
-        at = np.stack([strips[axis].to_numpy() for axis in ("z", "r", "strip")])
-        at -= at.min(axis=1, keepdims=True)
+        at = _places(strips)
+        self._corner = at.min(axis=1, keepdims=True)
+        at -= self._corner
+        self._row_at = np.full(at.max(axis=1) + 1, -1)
+        self._row_at[tuple(at)] = np.arange(len(strips))
+
         lanes = strips["intensities"].combine_chunks().flatten()
         n_lanes = len(lanes) // len(strips)
-        n_slices, n_rows, n_strips = at.max(axis=1) + 1
+        n_slices, n_rows, n_strips = self._row_at.shape
         shape = (n_slices, n_rows, n_strips * n_lanes)
-
-        self.cell = np.ravel_multi_index(at, (n_slices, n_rows, n_strips))[:, None] * n_lanes + np.arange(n_lanes)
+        self.cell = np.ravel_multi_index(at, self._row_at.shape)[:, None] * n_lanes + np.arange(n_lanes)
         self.offsets = box_offsets(shape, reach)
         self.values = np.zeros(np.prod(shape), np.int32)
         self.values[self.cell.ravel()] = lanes.fill_null(0).to_numpy()
@@ -43,6 +43,21 @@ class Block:
         known.ravel()[self.cell.ravel()] = lanes.is_valid().to_numpy(zero_copy_only=False)
         self.complete = _eroded(known, reach).ravel()[self.cell] & strips["in_core"].to_numpy()[:, None]
 
+    def rows_of(self, sought: pa.Table) -> np.ndarray:
+        """The row of each sought `(z, r, strip)` among the tile's strips, or -1 if it is not there."""
+        at = _places(sought) - self._corner
+        inside = ((at >= 0) & (at < np.array(self._row_at.shape)[:, None])).all(axis=0)
+        return np.where(inside, self._row_at[tuple(at * inside)], -1)
+
+    def patches_at(self, rows: np.ndarray, lanes: np.ndarray) -> pa.ListArray:
+        """The patches of some complete voxels, each given by its strip's row and its lane."""
+        values = self.values.take(self.cell[rows, lanes][:, None] + self.offsets)
+        return pa.ListArray.from_arrays(np.arange(0, values.size + 1, len(self.offsets)), values.ravel())
+
+
+def _places(strips: pa.Table) -> np.ndarray:
+    return np.stack([strips[axis].to_numpy() for axis in ("z", "r", "strip")])
+
 
 def _eroded(mask: np.ndarray, reach: tuple[int, int, int]) -> np.ndarray:
     """Where a mask holds throughout the box within `reach`. Beyond the array it does not hold."""

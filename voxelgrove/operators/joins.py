@@ -9,6 +9,28 @@ from pyspark.sql import functions as F
 
 from voxelgrove.runtime import MAX_BROADCAST_ROWS, distribute, fetch_if_small, sized_for_join
 
+SHARE = "_share"
+
+
+def share_hot_keys(
+    rows: DataFrame, partner: DataFrame, on: Sequence[str], spread_by: Sequence[str], rows_per_share: int
+) -> tuple[DataFrame, DataFrame]:
+    """Add `SHARE` to two frames that are about to meet on the key `on`, as a further part of that key.
+
+    A key with more than `rows_per_share` of `rows` is cut into shares by the columns `spread_by`, and its
+    `partner` rows are repeated for each share. Every other key has a single share.
+    """
+    on = list(on)
+    counted = rows.groupBy(*on).agg(F.ceil(F.count("*") / rows_per_share).alias("_n_shares"))
+    hot = sized_for_join(counted.where(F.col("_n_shares") > 1))
+    n_shares = F.coalesce("_n_shares", F.lit(1))
+    own_share = F.pmod(F.xxhash64(*spread_by), n_shares)
+    every_share = F.explode(F.sequence(F.lit(0), n_shares - 1))
+    return (
+        rows.join(hot, on, "left").select(*rows.columns, own_share.alias(SHARE)),
+        partner.join(hot, on, "left").select(*partner.columns, every_share.alias(SHARE)),
+    )
+
 
 def salted_join(
     rows: DataFrame,
@@ -18,23 +40,10 @@ def salted_join(
     how: str = "inner",
     rows_per_share: int = 1_000_000,
 ) -> DataFrame:
-    """Join `rows` to a `lookup` of any size that has each key once.
-
-    A key with more than `rows_per_share` rows is cut into shares by the columns `spread_by`, and its
-    lookup row is repeated for each share. Other keys are joined as they are.
-    """
-    on = list(on)
-    n_shares = F.ceil(F.count("*") / rows_per_share).alias("_shares")
-    hot = rows.groupBy(*on).agg(n_shares).where(F.col("_shares") > 1)
-    if not hot.isEmpty():
-        hot = sized_for_join(hot)
-        shares = F.coalesce("_shares", F.lit(1))
-        own_share = F.pmod(F.xxhash64(*spread_by), shares)
-        every_share = F.explode(F.sequence(F.lit(0), shares - 1))
-        rows = rows.join(hot, on, "left").withColumn("_share", own_share).drop("_shares")
-        lookup = lookup.join(hot, on, "left").withColumn("_share", every_share).drop("_shares")
-        on.append("_share")
-    return distribute(rows, *on).join(distribute(lookup, *on).hint("merge"), on, how).drop("_share")
+    """Join `rows` to a `lookup` of any size that has each key once, sharing hot keys between tasks."""
+    rows, lookup = share_hot_keys(rows, lookup, on, spread_by, rows_per_share)
+    key = [*on, SHARE]
+    return distribute(rows, *key).join(distribute(lookup, *key).hint("merge"), key, how).drop(SHARE)
 
 
 def lookup_join(

@@ -52,6 +52,14 @@ def ensemble_confusion(scored: DataFrame, models: Sequence[str] = REPORTED) -> D
     return confusion_counts(scored, _ensemble_predictors(models))
 
 
+def revise_confusion(counts: DataFrame, changes: DataFrame) -> DataFrame:
+    """Confusion counts by `model`, once labeled records have moved from the cell of `before` to that of `after`."""
+    pairs = zip(CELLS, cell_counts(F.col("label"), F.col("after")), cell_counts(F.col("label"), F.col("before")))
+    moves = ((entered - left).alias(cell) for cell, entered, left in pairs)
+    balance = changes.where(is_class(F.col("label"))).groupBy("model").agg(*moves)
+    return counts.unionByName(balance).groupBy("model").agg(*(F.sum(cell).alias(cell) for cell in CELLS))
+
+
 def sampled_confusion(scored: DataFrame, background_fraction: float) -> DataFrame:
     """Per model and the vote: exact `tp` and `fn`, and `fp_estimate` scaled up from a background sample.
 

@@ -9,49 +9,61 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from voxelgrove.runtime import materialize, sized_for_join
 
-_BLOCK = "_block"
+BLOCK = "_block"
 _SEQUENCE = "_sequence"
 
 # monotonically_increasing_id() counts a partition's rows in this many low bits.
 _ROW_BITS = 33
 
 
+def place_in_partition() -> Column:
+    """A row's position, from 0, among the rows that its task has seen."""
+    return _place_of(F.monotonically_increasing_id())
+
+
+def _place_of(sequence: Column) -> Column:
+    return sequence.bitwiseAND((1 << _ROW_BITS) - 1)
+
+
 def block_marks(block: Column) -> list[Column]:
     """The columns that record a row's block and its place in it. They hold only once materialized."""
-    return [block.alias(_BLOCK), F.monotonically_increasing_id().alias(_SEQUENCE)]
+    return [block.alias(BLOCK), F.monotonically_increasing_id().alias(_SEQUENCE)]
 
 
-def number_marked_rows(marked: DataFrame, group: Sequence[str], name: str, *of_group: Column) -> DataFrame:
-    """Replace materialized block marks by each row's position, from 0, in its `group`.
+def number_marked_rows(
+    marked: DataFrame, source: Sequence[str], block_order: WindowSpec, name: str, *of_source: Column
+) -> DataFrame:
+    """Replace materialized block marks by each row's position, from 0.
 
-    Columns `of_group`, which depend on the group alone, are added too and computed once per block.
+    A block is known by the columns `source` and `BLOCK`. `block_order`, a window over those, says which
+    blocks are counted together and in what order. Columns `of_source` are computed once per block and added.
     """
-    blocks = marked.groupBy(*group, _BLOCK).agg(F.count("*").alias("n"), F.min(_SEQUENCE).alias("first"))
-    start = F.sum("n").over(Window.partitionBy(*group).orderBy(_BLOCK)) - F.col("n")
-    shifts = blocks.select(*group, _BLOCK, (start - F.col("first")).alias("_shift"), *of_group)
-    joined = marked.join(sized_for_join(shifts), [*group, _BLOCK])
-    return joined.withColumn(name, F.col(_SEQUENCE) + F.col("_shift")).drop(_BLOCK, _SEQUENCE, "_shift")
+    blocks = marked.groupBy(*source, BLOCK).agg(F.count("*").alias("n"), F.min(_SEQUENCE).alias("first"))
+    start = F.sum("n").over(block_order) - F.col("n")
+    shifts = blocks.select(*source, BLOCK, (start - F.col("first")).alias("_shift"), *of_source)
+    joined = marked.join(sized_for_join(shifts), [*source, BLOCK])
+    return joined.withColumn(name, F.col(_SEQUENCE) + F.col("_shift")).drop(BLOCK, _SEQUENCE, "_shift")
 
 
 def number_within(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add each row's position, from 0, in its `group`, which may be of any size but not null."""
-    return number_marked_rows(_sorted_blocks(rows, [*group, *order]), group, name)
+    block_order = Window.partitionBy(*group).orderBy(BLOCK)
+    return number_marked_rows(_sorted_blocks(rows, [*group, *order]), group, block_order, name)
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Add each row's position, from 0, in the whole table."""
     marked = _sorted_blocks(rows, order)
     # One count per shuffle partition, however large the table is.
-    sizes = dict(marked.groupBy(_BLOCK).count().collect())
+    sizes = dict(marked.groupBy(BLOCK).count().collect())
     starts = list(accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=0))
-    start = F.from_json(F.lit(str(starts)), "array<bigint>")[F.col(_BLOCK)]
-    place = F.col(_SEQUENCE).bitwiseAND((1 << _ROW_BITS) - 1)
-    return marked.withColumn(name, start + place).drop(_BLOCK, _SEQUENCE)
+    start = F.from_json(F.lit(str(starts)), "array<bigint>")[F.col(BLOCK)]
+    return marked.withColumn(name, start + _place_of(F.col(_SEQUENCE))).drop(BLOCK, _SEQUENCE)
 
 
 def _sorted_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -55,6 +55,15 @@ def latest_predictions(log: DataFrame) -> DataFrame:
     return by_key.agg(_prediction_in(latest).alias("prediction"), _time_in(latest).alias("scored_at"))
 
 
+def prediction_changes(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Each `row_id` and `model` whose prediction differs `before` and `after` some entries joined a log."""
+    entries = earlier.withColumn("is_earlier", F.lit(True)).unionByName(arrived, allowMissingColumns=True)
+    before, after = F.max(F.when(F.col("is_earlier"), _recency())), F.max(_recency())
+    by_key = usable_predictions(entries).groupBy("row_id", "model")
+    compared = by_key.agg(_prediction_in(before).alias("before"), _prediction_in(after).alias("after"))
+    return compared.where(~F.col("before").eqNullSafe(F.col("after")))
+
+
 def join_predictions(log: DataFrame) -> DataFrame:
     """One row per record that all models scored: their current predictions, and when the last was made.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voxelgrove.operators import components, neighbourhoods, scan_reports, traces
 from voxelgrove.operators.strips import VOXEL, pack_scans
@@ -94,7 +95,7 @@ def extract_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The neighbourhood of each chosen centre, where it is complete, and whether the centre is traced."""
     centres = read_table(spark, data_dir, "centres")
     patches = neighbourhoods.extract_patches(_strips(spark, data_dir), centres, _traced(spark, data_dir), zone_width=0)
-    return patches.select("centre_id", "scan_id", "voxels", "label")
+    return patches.select("centre_id", "scan_id", F.col("voxels").cast("array<double>"), "label")
 
 
 EXTRACT_PATCHES_SQL = f"""
@@ -118,7 +119,7 @@ FROM {sql.certainly_labeled(sql.CENTRE_PATCHES)}
 def classify_scans(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the saved ensemble's vote on every voxel that has a complete patch, and read it back."""
     path = output_folder(spark, output, "volume").path
-    return scans.classify_scans(_voxels(spark, data_dir), saved_ensemble(spark, data_dir), path)
+    return scans.classify_scans(_voxels(spark, data_dir), saved_ensemble(spark, data_dir), path).select(*VOXEL, "vote")
 
 
 CLASSIFY_SCANS_SQL = f"SELECT scan_id, z, r, c, vote::INT AS vote FROM {sql.VOXEL_VOTES}"

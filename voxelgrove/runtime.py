@@ -24,6 +24,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_CONCURRENT_JOBS = 8
 
+_ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -35,11 +37,17 @@ def session_builder(name: str = "voxelgrove") -> SparkSession.Builder:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        # Scans and records compress tenfold and more, so even small files are worth splitting.
+        # Scans and records compress tenfold and more, so even small files and shuffles are worth splitting.
         .config("spark.sql.files.openCostInBytes", "32k")
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "128k")
         # A patch takes about 10 kB, so the usual batches of thousands of rows are needlessly large.
         .config("spark.sql.parquet.columnarReaderBatchSize", "1024")
         .config("spark.sql.execution.arrow.maxBytesPerBatch", "16m")
+        # Tree fitting shuffles its histograms as JVM objects.
+        .config("spark.serializer", "org.apache.spark.serializer.KryoSerializer")
+        # Streaming state grows with the number of records, so it is kept off the heap.
+        .config("spark.sql.streaming.stateStore.providerClass", _ROCKSDB_STATE)
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
 
 

@@ -6,14 +6,14 @@ only marked steps. Nothing is overwritten or removed, and one job at a time may
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voxelgrove.operators.joins import lookup_join
-from voxelgrove.runtime import concurrently, local_frame
+from voxelgrove.runtime import local_frame, write_and_read
 from voxelgrove.sources.storage import Location
 
 _ROWS = "rows"
@@ -77,20 +77,20 @@ class UpsertTable:
         self._resolve = resolve
         self._min_backlog = min_backlog
 
-    def merge(self, batch: DataFrame, along_with: Mapping[str, DataFrame] | None = None) -> DataFrame:
-        """Insert new keys and update known ones. Named frames in `along_with` join the same step.
+    def merge(self, batch: DataFrame, **derived: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Insert new keys and update known ones. Returns the batch's own winners, as stored.
 
-        Returns the batch's own winners, as stored.
+        Each of `derived` gets those winners before the table shows them. Its result is stored under its
+        name in the same step, so the two appear together or not at all.
         """
-        parts = {_ROWS: self._resolve(batch), **(along_with or {})}
         with self.commits.step() as number:
-            concurrently(
-                self.commits.spark, lambda part: parts[part].write.parquet(self.commits.folder(part, number)), parts
-            )
+            winners = write_and_read(self._resolve(batch), self.commits.folder(_ROWS, number))
+            for part, derive in derived.items():
+                derive(winners).write.parquet(self.commits.folder(part, number))
         snapshot, backlog = self._live_steps()
         if len(backlog) >= max([self._min_backlog, *snapshot]):
             self.compact()
-        return self.commits.read(_ROWS, [number], self._schema).drop("commit")
+        return winners
 
     def compact(self) -> None:
         """Write the current rows as a snapshot. Earlier steps' rows are not read again."""
@@ -98,14 +98,17 @@ class UpsertTable:
         with self.commits.step() as number:
             current.write.parquet(self.commits.folder(_SNAPSHOT, number))
 
-    def read(self, restrict: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows. `restrict` may drop whole keys before the winners are picked."""
+    def read(self) -> DataFrame:
+        """The current row of each key."""
+        return self._resolve(self.versions())
+
+    def versions(self) -> DataFrame:
+        """The stored rows that the current ones are among. Reading them needs no shuffle."""
         snapshot, backlog = self._live_steps()
         stored = self.commits.read(_ROWS, backlog, self._schema)
         if snapshot:
             stored = stored.unionByName(self.commits.read(_SNAPSHOT, snapshot, self._schema))
-        stored = stored.drop("commit")
-        return self._resolve(restrict(stored) if restrict else stored)
+        return stored.drop("commit")
 
     def _live_steps(self) -> tuple[list[int], list[int]]:
         snapshot = self.commits.having(_SNAPSHOT)[-1:]

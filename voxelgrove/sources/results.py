@@ -17,7 +17,7 @@ from voxelgrove.operators.records import rejected
 from voxelgrove.runtime import concurrently, union_all
 from voxelgrove.settings import REPORTED, VOTE, column_of
 from voxelgrove.sources.storage import Location, require_absent
-from voxelgrove.sources.text import read_lines, write_named_files, write_ordered_parts
+from voxelgrove.sources.text import read_lines, write_ordered_parts, write_single_file
 
 # Folder names under the output path, next to one folder per model and one for the vote.
 KEYED_VOTES = "MVL"
@@ -70,18 +70,11 @@ class ResultFolder:
 
     def write_label_file(self, votes: DataFrame, order: Sequence[str], single_file: bool = True) -> None:
         """Write one `0` or `1` per vote, in `order`: as one file, or as part files in name order."""
-        keys = [f"_order_{index}" for index in range(len(order))]
-        lines = votes.select(
-            *(F.col(name).alias(key) for name, key in zip(order, keys)),
-            F.lit(LABEL_FILE).alias("file_name"),
-            F.col("vote").cast("int").cast("string").alias("line"),
-        )
+        lines = votes.select(*order, F.col("vote").cast("int").cast("string").alias("line"))
         if single_file:
-            write_named_files(lines, self._new(VOTE), keys)
-            if not (self.root / VOTE).names():
-                (self.root / VOTE / LABEL_FILE).write_text("")
+            write_single_file(lines, order, self._new(VOTE), LABEL_FILE)
         else:
-            write_ordered_parts(lines, keys, self._new(VOTE))
+            write_ordered_parts(lines, order, self._new(VOTE))
 
     def read_label_file(self) -> DataFrame:
         """The single label file, as `(line_index, line)`."""

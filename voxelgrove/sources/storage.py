@@ -110,7 +110,8 @@ class Location:
         File systems that can join files, such as HDFS, do so without moving data. Elsewhere the bytes
         are streamed through a fixed buffer.
         """
-        if self._fs.hasPathCapability(self._path, "fs.capability.paths.concat"):
+        parts = [part for part in parts if not part.holds_less_than(1)]
+        if parts and self._fs.hasPathCapability(self._path, "fs.capability.paths.concat"):
             sources = self.spark.sparkContext._gateway.new_array(self._hadoop("fs.Path"), len(parts))
             for index, part in enumerate(parts):
                 sources[index] = part._path

@@ -1,4 +1,8 @@
-"""Headerless text files, in which a line's position is its only identity."""
+"""Headerless text files, in which a line's position is its only identity.
+
+A file may also be stored in pieces, the way Spark writes a partition: as ordered part files in a folder
+`file_name=<escaped name>`. Such a folder is read as the one file that it stands for.
+"""
 
 from __future__ import annotations
 
@@ -6,43 +10,63 @@ import re
 from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from voxelgrove.operators.numbering import block_marks, number_marked_rows
-from voxelgrove.runtime import concurrently, materialize, task_count
+from voxelgrove.operators.numbering import BLOCK, block_marks, number_marked_rows, place_in_partition
+from voxelgrove.operators.records import LINE_KEY
+from voxelgrove.runtime import concurrently, distribute, materialize, sized_for_join, task_count
 from voxelgrove.sources.storage import Location, require_absent
 
+# So many standard records are about 700 MB, which is the most that one task is given to write.
+MAX_LINES_PER_FILE = 250_000
+
 _FILE_URI = "_file_uri"
+_BYTE_ORDER_MARK = "\ufeff"
 _GLOB_CHARACTER = re.compile(r"([*?\[\]{}\\])")
 
-# Names that Spark would hide, cannot store, or would take for a compressed file.
-_UNREADABLE_NAME = re.compile(r"^[_.]|[/:]|\.(gz|bz2|deflate|lz4|snappy|zst)$")
+# How Spark names the folder of a partition, and that of the empty string.
+_PIECES_PREFIX = "file_name="
+_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
+
+# Names that Spark would hide, cannot store, or would take for a compressed file or a folder of pieces.
+_AWKWARD_NAME = re.compile(rf"^([_.]|{_PIECES_PREFIX}|$)|[/:]|\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$", re.I)
 
 
 def read_lines(
     spark: SparkSession,
     path: str,
     digest: Callable[[DataFrame], DataFrame] | None = None,
-    names: Sequence[str] | None = None,
+    entries: Sequence[str] | None = None,
 ) -> DataFrame:
     """Read a folder, file or glob as `(file_name, line_no, line)`, with lines numbered from 0 per file.
 
     Large files are read in parallel blocks, and the text is read once. What is read has to be stored
     before lines can be numbered, so pass as `digest` any step that makes the rows smaller, such as
     parsing or scoring. It must give one row per line and keep the columns that it does not use.
-    `names` limits the reading to these files of a folder.
+    `entries` limits the reading to these entries of a folder.
     """
     root = Location(spark, path)
-    paths = [root.path] if names is None else [_GLOB_CHARACTER.sub(r"\\\1", (root / n).path) for n in names]
-    lines = spark.read.text(paths).select(
+    paths = [root.path] if entries is None else [_GLOB_CHARACTER.sub(r"\\\1", (root / name).path) for name in entries]
+    lines = spark.read.text(paths, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias(_FILE_URI),
         *block_marks(F.col("_metadata.file_block_start")),
         F.col("value").alias("line"),
     )
     stored = materialize(digest(lines) if digest else lines)
-    file_name = _relative_name(_base_folder(root)).alias("file_name")
-    return number_marked_rows(stored, [_FILE_URI], "line_no", file_name).drop(_FILE_URI)
+    file_name = _file_name_below(_base_folder(root))
+    # Counters in the names of pieces can outgrow their width, so shorter names come first.
+    block_order = Window.partitionBy(file_name).orderBy(F.length(_FILE_URI), _FILE_URI, BLOCK)
+    numbered = number_marked_rows(stored, [_FILE_URI], block_order, "line_no", file_name.alias("file_name"))
+    return numbered.drop(_FILE_URI)
+
+
+def file_name_of(entry: str) -> str:
+    """The name of the file that an entry of a folder is, or holds in pieces."""
+    if not entry.startswith(_PIECES_PREFIX):
+        return entry
+    escaped = entry.removeprefix(_PIECES_PREFIX)
+    return "" if escaped == _EMPTY_NAME else unquote(escaped)
 
 
 def _base_folder(root: Location) -> str:
@@ -54,54 +78,67 @@ def _base_folder(root: Location) -> str:
     return f"{absolute.rstrip('/')}/"
 
 
-def _relative_name(base_folder: str) -> Column:
-    """The path of a row's file below `base_folder`. Spark reports it as a URI, in which + is no space."""
-    encoded = F.regexp_replace(_FILE_URI, r"^[^:/]+:(//[^/]*)?", "")
-    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.substr(decoded, F.lit(len(base_folder) + 1))
+def _file_name_below(base_folder: str) -> Column:
+    """The name of a row's file: its path below `base_folder`, or the name on its folder of pieces."""
+    absolute = _unescaped(F.regexp_replace(_FILE_URI, r"^[^:/]+:(//[^/]*)?", ""))
+    relative = F.substr(absolute, F.lit(len(base_folder) + 1))
+    pieces = rf"^{_PIECES_PREFIX}(?:{_EMPTY_NAME}|([^/]*))/"
+    return F.when(relative.rlike(pieces), _unescaped(F.regexp_extract(relative, pieces, 1))).otherwise(relative)
 
 
-def write_ordered_parts(lines: DataFrame, order: Sequence[str], folder: str) -> None:
-    """Write the column `line` as part files that, read in name order, follow `order`."""
-    lines.repartitionByRange(*order).sortWithinPartitions(*order).select("line").write.text(folder)
+def _unescaped(path: Column) -> Column:
+    """Decode the percent escapes of a path, in which + is no space."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
-def write_named_files(lines: DataFrame, folder: str, order: Sequence[str] = ("line_no",)) -> None:
-    """Write the column `line` to a new folder, as one file per `file_name` with its lines in `order`.
+def write_named_files(lines: DataFrame, folder: str, max_lines: int = MAX_LINES_PER_FILE) -> None:
+    """Write `(file_name, line_no, line)` to a new folder, as one text file per name.
 
-    Ranges of a large file are sorted and written by different tasks, and the file system then joins
-    them. The folder appears only when all its files are whole.
+    A file of more than `max_lines` is written by many tasks and stays in pieces. So does one that could
+    not be read back under its own name. The folder appears only when all its files are whole.
     """
     spark = lines.sparkSession
     target = Location(spark, folder)
     require_absent([target])
-    keys = ["file_name", *order]
-    ranges = lines.repartitionByRange(task_count(spark), *keys).sortWithinPartitions(*keys)
+    long_files = sized_for_join(lines.groupBy("file_name").count().where(F.col("count") > max_lines))
+    whole = distribute(lines.join(long_files, "file_name", "left_anti"), "file_name")
+    in_pieces = lines.join(long_files, "file_name", "left_semi").repartitionByRange(task_count(spark), *LINE_KEY)
+    ordered = whole.unionByName(in_pieces).sortWithinPartitions(*LINE_KEY)
+    # Readers drop a byte order mark that opens a piece, so a line that has one there is given a second.
+    opens_with_mark = (place_in_partition() == 0) & F.col("line").startswith(_BYTE_ORDER_MARK)
+    line = F.when(opens_with_mark, F.concat(F.lit(_BYTE_ORDER_MARK), "line")).otherwise(F.col("line"))
 
     with target.staging_folder() as staging:
-        parts, files = staging / "parts", (staging / "files").make_folder()
-        ranges.select("file_name", "line").write.partitionBy("file_name").text(parts.path)
+        written, files = staging / "written", (staging / "files").make_folder()
+        ordered.select("file_name", line).write.partitionBy("file_name").text(written.path)
 
-        def assemble(partition: str) -> None:
-            name = unquote(partition.removeprefix("file_name="))
-            if _UNREADABLE_NAME.search(name):
-                raise ValueError(f"a text file named {name!r} could not be read back")
-            _join_parts(parts / partition).move_to(files / name)
+        def publish(entry: str) -> None:
+            name, pieces = file_name_of(entry), (written / entry).names()
+            if len(pieces) > 1 or _AWKWARD_NAME.search(name):
+                (written / entry).move_to(files / entry)
+            else:
+                (written / entry / pieces[0]).move_to(files / name)
 
-        concurrently(spark, assemble, parts.names())
+        concurrently(spark, publish, written.names())
         files.move_to(target)
 
 
-def _join_parts(folder: Location) -> Location:
-    parts = [folder / name for name in sorted(folder.names(), key=_part_order)]
-    if len(parts) == 1:
-        return parts[0]
-    whole = folder / "whole"
-    whole.concatenate(parts)
-    return whole
+def write_ordered_parts(lines: DataFrame, order: Sequence[str], folder: str) -> None:
+    """Write the column `line` as part files that, read in name order, follow `order`."""
+    lines.repartitionByRange(*order).sortWithinPartitions(*order).select("line").write.text(folder)
+
 
+def write_single_file(lines: DataFrame, order: Sequence[str], folder: str, name: str) -> None:
+    """Write the column `line`, in `order`, as the only file of a new folder.
 
-def _part_order(name: str) -> tuple[int, int]:
-    """The task and file counters in a name like `part-00012-<id>.c000.txt`, which can outgrow their width."""
-    counters = re.findall(r"\d+", name.removesuffix(".txt"))
-    return int(counters[0]), int(counters[-1])
+    Ranges are sorted and written by many tasks. Only joining their finished bytes is sequential.
+    """
+    target = Location(lines.sparkSession, folder)
+    require_absent([target])
+    with target.staging_folder() as staging:
+        written, finished = staging / "written", staging / "finished"
+        write_ordered_parts(lines, order, written.path)
+        parts = sorted(written.names(), key=lambda part: (len(part), part))
+        (written / name).concatenate([written / part for part in parts])
+        (written / name).move_to(finished / name)
+        finished.move_to(target)

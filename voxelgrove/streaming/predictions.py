@@ -9,15 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from voxelgrove.functions.rates import CELLS, is_class
+from voxelgrove.functions.rates import CELLS
+from voxelgrove.operators.metrics import revise_confusion
 from voxelgrove.operators.voting import (
     attach_labels,
     join_predictions,
-    latest_predictions,
+    prediction_changes,
     usable_predictions,
     with_vote,
 )
 from voxelgrove.plans.current_tables import prediction_table
+from voxelgrove.runtime import sized_for_join
 from voxelgrove.settings import FOREGROUND, UNANIMOUS
 from voxelgrove.sources.commits import UpsertTable
 from voxelgrove.streaming.sinks import AggregateJob, StreamJob
@@ -74,14 +76,12 @@ class CurrentConfusion(StreamJob):
     def start(self, log: DataFrame, labels: DataFrame) -> StreamingQuery:
         table = self._predictions()
 
-        def revise(batch: DataFrame) -> None:
-            arrived = latest_predictions(batch)
-            before = table.read(lambda rows: rows.join(arrived, ["row_id", "model"], "left_semi"))
-            after = latest_predictions(before.unionByName(arrived))
-            moves = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
-            table.merge(batch, along_with={"counts": _revised(self.read(), attach_labels(moves, labels))})
+        def revised_counts(arrived: DataFrame) -> DataFrame:
+            records = sized_for_join(arrived.select("row_id").distinct())
+            earlier, own_labels = (rows.join(records, "row_id", "left_semi") for rows in (table.versions(), labels))
+            return revise_confusion(self.read(), attach_labels(prediction_changes(earlier, arrived), own_labels))
 
-        return self._for_each_batch(log, revise)
+        return self._for_each_batch(log, lambda batch: table.merge(batch, counts=revised_counts))
 
     def read(self) -> DataFrame:
         """The counts as of the last finished batch."""
@@ -91,14 +91,3 @@ class CurrentConfusion(StreamJob):
 
     def _predictions(self) -> UpsertTable:
         return prediction_table(self.spark, (self.root / "table").path)
-
-
-def _revised(counts: DataFrame, moves: DataFrame) -> DataFrame:
-    """Confusion counts after labeled predictions enter their cell, with `sign` 1, or leave it, with -1."""
-    label, prediction = F.col("label"), F.col("prediction")
-    changes = (
-        F.when((label == actual) & (prediction == predicted), F.col("sign")).otherwise(0).alias(cell)
-        for cell, (actual, predicted) in CELLS.items()
-    )
-    entries = counts.unionByName(moves.where(is_class(label)).select("model", *changes))
-    return entries.groupBy("model").agg(*(F.sum(cell).alias(cell) for cell in CELLS))

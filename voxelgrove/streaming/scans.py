@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from voxelgrove.operators.neighbourhoods import TILE_SIZE, extract_patches, strip_tiling
+from voxelgrove.operators.neighbourhoods import TILE_SIZE, cut_patches, strip_tiling
 from voxelgrove.operators.strips import STRIP, VOXEL, merge_strips, pack_scans, with_lane
 from voxelgrove.operators.tiles import TILE, Extent
 from voxelgrove.runtime import sized_for_join
@@ -43,19 +43,18 @@ class PatchExtractor(StreamJob):
             if first_scan is None:
                 return
             touched = sized_for_join(tiling.spread(arrived).select(*tile).distinct())
-
-            def nearby(stored: DataFrame) -> DataFrame:
-                # The ranges let Parquet skip the files of other scans and of distant slices.
-                in_range = stored.where(
-                    F.col("scan_id").between(first_scan, last_scan)
-                    & F.col("z").between(first_z - shape.depth, last_z + shape.depth)
-                )
-                return tiling.spread(in_range).join(touched, tile, "left_semi")
+            # The ranges let Parquet skip the files of other scans and of distant slices.
+            in_range = strips.versions().where(
+                F.col("scan_id").between(first_scan, last_scan)
+                & F.col("z").between(first_z - shape.depth, last_z + shape.depth)
+            )
+            nearby = merge_strips(tiling.spread(in_range).join(touched, tile, "left_semi"))
 
             waiting = placed.join(touched, tile, "left_semi").join(self.read(), "centre_id", "left_anti")
-            completed = extract_patches(strips.read(nearby), waiting, shape=shape, tile_size=tile_size)
+            cut = cut_patches(nearby, waiting.drop(*TILE), shape, tile_size)
+            completed = cut.select("centre_id", "scan_id", F.col("voxels").cast("array<double>"))
             with patches.step() as number:
-                completed.select("centre_id", "scan_id", "voxels").write.parquet(patches.folder("rows", number))
+                completed.write.parquet(patches.folder("rows", number))
 
         return self._for_each_batch(voxels, absorb)
 

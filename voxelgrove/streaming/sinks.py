@@ -24,7 +24,7 @@ class StreamJob:
         writer = stream.writeStream.option("checkpointLocation", (self.root / "checkpoint").path)
         return writer.trigger(availableNow=True) if self._until_caught_up else writer
 
-    def _for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame], None]) -> StreamingQuery:
+    def _for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame], object]) -> StreamingQuery:
         """Start a query. After a stop, `handle` may get its last batch again, which must change nothing."""
         return self._writer(stream).foreachBatch(lambda batch, _: handle(batch)).start()
 
