@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import assert_matches_sql, data_folder
-from voxelgrove.cli import ready_made_queries
+from voxelgrove.queries.catalogue import ready_made_queries
 from voxelgrove.sources.tables import SCHEMAS
 
 QUERIES = ready_made_queries()

@@ -26,7 +26,7 @@ from voxelgrove.operators import metrics, voting
 from voxelgrove.sources.tables import read_arrivals
 from voxelgrove.streaming.predictions import CurrentConfusion, CurrentVotes, HourlyForegroundRate
 from voxelgrove.streaming.records import RecordClassifier, RecordIngest
-from voxelgrove.streaming.scans import PatchExtractor
+from voxelgrove.streaming.scans import PatchExtractor, ScanClassifier
 
 RECORDS = small_records(60, seed=1)
 # The last line is made-up junk.
@@ -133,18 +133,30 @@ def test_a_lateness_limit_drops_only_entries_beyond_it(feed, job_at):
     assert [row[1].timestamp() for row in rows(job.read())] == [at_minute(hour * 60).timestamp() for hour in (99, 100)]
 
 
-def test_each_patch_is_appended_by_the_batch_that_completes_it(spark, feed, job_at):
+def scan_batches() -> list[list[tuple]]:
+    """Two overlapping parts of some scans, then a late slice, then one late voxel."""
     voxels = odd_scans()
     late_slice = [row for row in voxels if row[:2] == (7, 0)]
     late_voxel = [row for row in voxels if row[:4] == (7, 3, 0, 0)]
     early = sorted(set(voxels) - {*late_slice, *late_voxel}, key=lambda row: row[:4])
-    centres = list(enumerate([*(row[:4] for row in voxels[::3]), (7, None, 0, 0)]))
+    return [early[:1000], early[900:], late_slice, late_voxel]
+
+
+def test_each_patch_is_appended_by_the_batch_that_completes_it(spark, feed, job_at):
+    centres = list(enumerate([*(row[:4] for row in odd_scans()[::3]), (7, None, 0, 0)]))
     chosen = frame(spark, [(centre_id, *voxel) for centre_id, voxel in centres], "centres")
-    job, sizes = job_at(PatchExtractor), []
-    batches = [early[:1000], early[900:], late_slice, late_voxel]
+    job, sizes, batches = job_at(PatchExtractor), [], scan_batches()
     for delivered in feed("scan_voxels", batches, lambda stream: job.start(stream, chosen, SMALL_PATCH, (2, 3, 16))):
         patches = plain_patches(delivered, SMALL_PATCH)
         expected = [(centre_id, voxel[0], patches[voxel]) for centre_id, voxel in centres if voxel in patches]
         assert rows(job.read()) == expected
         sizes.append(len(expected))
     assert sizes == sorted(set(sizes))
+
+
+def test_each_voxel_is_classified_once_its_patch_is_complete(spark, feed, job_at):
+    nodes, job = random_ensemble(SMALL_PATCH.size, seed=3), job_at(ScanClassifier)
+    scorer, plain = TreeScorer(frame(spark, nodes, "model_nodes"), shape=SMALL_PATCH), PlainEnsemble(nodes)
+    for delivered in feed("scan_voxels", scan_batches(), lambda stream: job.start(stream, scorer, (2, 3, 16))):
+        patches = plain_patches(delivered, SMALL_PATCH)
+        assert rows(job.read()) == sorted((*voxel, plain.vote(patch)) for voxel, patch in patches.items())

@@ -1,21 +1,23 @@
-"""The command line: one command per job."""
+"""The command line: one command per job. A command's docstring is its help text."""
 
 from __future__ import annotations
 
 import argparse
-import inspect
+from argparse import Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from voxelgrove.functions.rates import measures
+from voxelgrove.models.scoring import TreeScorer
+from voxelgrove.operators.graphs import UNIT_SPACING
 from voxelgrove.operators.records import InvalidRecordError
-from voxelgrove.plans.prediction import load_and_predict, load_scorer, score_pending_files
-from voxelgrove.plans.scans import auto_trace, build_labeled_records, classify_scans
-from voxelgrove.plans.training import train_and_evaluate
-from voxelgrove.queries import patches, predictions, records, scans, scoring, training
+from voxelgrove.operators.skeleton import MAX_GAP, MIN_AXON_VOXELS
+from voxelgrove.plans import current_tables, prediction, record_sets, scans, tracing, training
+from voxelgrove.queries.catalogue import ready_made_queries
 from voxelgrove.runtime import session_builder
 from voxelgrove.settings import (
+    BACKGROUND_FRACTION,
     STANDARD_ENSEMBLE,
     STANDARD_PATCH,
     UNANIMOUS,
@@ -24,27 +26,86 @@ from voxelgrove.settings import (
     ForestSettings,
     PatchShape,
 )
-
-Command = Callable[[SparkSession, argparse.Namespace], None]
-
-_PATHS = {
-    "train": "folder, file or glob of labeled training records",
-    "test": "folder, file or glob of labeled test records",
-    "input": "the record files to classify",
-    "models": "folder of the models RF1, BT1 and BT2",
-    "output": "folder for the results, which must not exist yet",
-    "table": "folder of the vote table, new or from an earlier run",
-    "voxels": "Parquet table of (scan_id, z, r, c, intensity)",
-    "marks": "Parquet table of (mark_id, scan_id, z, r, c, label, traced_at)",
-    "centres": "Parquet table of (centre_id, scan_id, z, r, c)",
+from voxelgrove.sources.tables import read_arrivals
+from voxelgrove.sources.text import read_lines
+from voxelgrove.streaming.predictions import CurrentConfusion, CurrentVotes, HourlyForegroundRate
+from voxelgrove.streaming.records import RecordClassifier, RecordIngest
+from voxelgrove.streaming.scans import PatchExtractor, ScanClassifier
+
+Command = Callable[[SparkSession, Namespace], None]
+
+_FOREST = STANDARD_ENSEMBLE.rf1
+_TREE_COUNTS = [_FOREST.n_trees, STANDARD_ENSEMBLE.bt1.n_trees, STANDARD_ENSEMBLE.bt2.n_trees]
+_SHAPE = ("--depth", "--width")
+
+_ARGUMENTS = {
+    "train": dict(help="folder, file or glob of labeled training records"),
+    "test": dict(help="folder, file or glob of labeled test records"),
+    "input": dict(help="the record files to read"),
+    "models": dict(help="folder of the models RF1, BT1 and BT2"),
+    "output": dict(help="folder for the results, which must not exist yet"),
+    "table": dict(help="folder of the stored table, new or from an earlier run"),
+    "inbox": dict(help="folder in which Parquet files arrive"),
+    "voxels": dict(help="Parquet table of (scan_id, z, r, c, intensity)"),
+    "marks": dict(help="Parquet table of (mark_id, scan_id, z, r, c, label, traced_at)"),
+    "centres": dict(help="Parquet table of (centre_id, scan_id, z, r, c)"),
+    "predictions": dict(help="Parquet table of (row_id, model, prediction, scored_at)"),
+    "labels": dict(help="Parquet table of (row_id, scan_id, label)"),
+    "name": dict(choices=sorted(ready_made_queries()), metavar="name", help="one of: %(choices)s"),
+    "data": dict(help="folder with one <table>.parquet per table"),
+    "--depth": dict(type=int, default=STANDARD_PATCH.depth, help="slices in a patch"),
+    "--width": dict(type=int, default=STANDARD_PATCH.width, help="side of a patch's slices"),
+    "--min-votes": dict(type=int, choices=(1, 2, 3), default=UNANIMOUS, help="models that must predict foreground"),
+    "--strict": dict(action="store_true", help="fail on an invalid line instead of quarantining it"),
+    "--resume": dict(action="store_true", help="keep the models that an earlier run finished"),
+    "--augment": dict(action="store_true", help="add turned and mirrored foreground"),
+    "--background-fraction": dict(type=float, default=1.0, help="share of BT2's background to keep"),
+    "--trees": dict(type=int, nargs=3, default=_TREE_COUNTS, metavar=("RF1", "BT1", "BT2"), help="trees per model"),
+    "--forest-depth": dict(type=int, default=_FOREST.max_depth, help="greatest depth of the forest's trees"),
+    "--forest-bins": dict(type=int, default=_FOREST.max_bins, help="bins per feature in the forest"),
+    "--forest-leaf": dict(type=int, default=_FOREST.min_leaf_records, help="fewest records in a forest leaf"),
+    "--unlabeled": dict(action="store_true", help="lines have no label, or a placeholder"),
+    "--parts": dict(action="store_true", help="leave the labels in ordered part files"),
+    "--files-per-step": dict(type=int, default=1000, help="files that finish together"),
+    "--max-gap": dict(type=int, default=MAX_GAP, help="most missing voxels to bridge"),
+    "--min-voxels": dict(type=int, default=MIN_AXON_VOXELS, help="shortest line to keep"),
+    "--spacing": dict(type=float, nargs=3, default=UNIT_SPACING, metavar=("Z", "R", "C"), help="size of a voxel"),
+    "--once": dict(action="store_true", help="stop when all that has arrived is processed"),
+    "--max-lateness": dict(metavar="INTERVAL", help='ignore entries later than this, such as "7 days"'),
+    "--save": dict(metavar="PATH", help="write the result as Parquet instead of showing its start"),
 }
 
+_COMMANDS: list[tuple[Command, Sequence[str], dict]] = []
+
+
+def _command(*arguments: str, **defaults: object) -> Callable[[Command], Command]:
+    def register(run: Command) -> Command:
+        _COMMANDS.append((run, arguments, defaults))
+        return run
 
-def _shape(args: argparse.Namespace) -> PatchShape:
+    return register
+
+
+def _shape(args: Namespace) -> PatchShape:
     return PatchShape(args.depth, args.width)
 
 
-def _train(spark: SparkSession, args: argparse.Namespace) -> None:
+def _scorer(spark: SparkSession, args: Namespace) -> TreeScorer:
+    return prediction.load_scorer(spark, args.models, _shape(args))
+
+
+def _present(result: DataFrame, args: Namespace) -> None:
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        result.show()
+
+
+_FITTING = ("--augment", "--background-fraction", "--trees", "--forest-depth", "--forest-bins", "--forest-leaf")
+
+
+@_command("train", "output", "test", "models", *_SHAPE, "--min-votes", "--strict", "--resume", *_FITTING)
+def train(spark: SparkSession, args: Namespace) -> None:
     """Fit the ensemble on record files, save it and evaluate it."""
     rf1, bt1, bt2 = args.trees
     settings = EnsembleSettings(
@@ -56,13 +117,14 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
         shape=_shape(args),
     )
     paths = (args.train, args.output, args.test, args.models)
-    counts = train_and_evaluate(spark, *paths, settings, args.min_votes, args.strict, args.resume)
+    counts = training.train_and_evaluate(spark, *paths, settings, args.min_votes, args.strict, args.resume)
     counts.select("*", *measures("accuracy", "precision", "recall", "f1")).show()
 
 
-def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
+@_command("models", "output", "input", *_SHAPE, "--min-votes", "--strict", "--unlabeled", "--parts")
+def predict(spark: SparkSession, args: Namespace) -> None:
     """Classify record files with a saved ensemble and export the labels in input order."""
-    load_and_predict(
+    prediction.load_and_predict(
         spark,
         args.models,
         args.output,
@@ -75,92 +137,136 @@ def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
     )
 
 
-def _score_files(spark: SparkSession, args: argparse.Namespace) -> None:
+@_command("models", "table", "input", *_SHAPE, "--min-votes", "--files-per-step")
+def score_files(spark: SparkSession, args: Namespace) -> None:
     """Score a folder's unlabeled files into a table, skipping those that are finished."""
-    scorer = load_scorer(spark, args.models, _shape(args))
-    for names in score_pending_files(spark, scorer, args.input, args.table, args.files_per_step, args.min_votes):
+    scorer, step = _scorer(spark, args), args.files_per_step
+    for names in prediction.score_pending_files(spark, scorer, args.input, args.table, step, args.min_votes):
         print(f"finished {len(names)} files, up to {names[-1]}")
 
 
-def _build_records(spark: SparkSession, args: argparse.Namespace) -> None:
+@_command("input", *_SHAPE, "--save")
+def validate(spark: SparkSession, args: Namespace) -> None:
+    """Count the lines of each labeled record file that are invalid, by reason."""
+    _present(record_sets.validate_files(spark, args.input, _shape(args)), args)
+
+
+@_command("input", "table", *_SHAPE)
+def ingest_records(spark: SparkSession, args: Namespace) -> None:
+    """Load labeled record files into a typed table, replacing any that were loaded before."""
+    record_sets.RecordTable(spark, args.table, _shape(args)).load(read_lines(spark, args.input))
+
+
+@_command("input", "output", *_SHAPE, "--background-fraction", background_fraction=BACKGROUND_FRACTION)
+def prepare(spark: SparkSession, args: Namespace) -> None:
+    """Split labeled record files into three augmented training sets."""
+    record_sets.write_training_sets(read_lines(spark, args.input), args.output, _shape(args), args.background_fraction)
+
+
+@_command("voxels", "table", "--save")
+def ingest_scans(spark: SparkSession, args: Namespace) -> None:
+    """Load scans into a table that has each voxel once, and report their holes and repeats."""
+    _present(scans.ingest_scans(spark.read.parquet(args.voxels), args.table), args)
+
+
+@_command("voxels", "marks", "centres", "output", *_SHAPE)
+def build_records(spark: SparkSession, args: Namespace) -> None:
     """Make labeled record files from scans, their hand trace and chosen centres."""
     tables = map(spark.read.parquet, (args.voxels, args.marks, args.centres))
-    build_labeled_records(*tables, args.output, _shape(args))
+    scans.build_labeled_records(*tables, args.output, _shape(args))
 
 
-def _classify_scans(spark: SparkSession, args: argparse.Namespace) -> None:
+@_command("models", "output", "voxels", *_SHAPE)
+def classify_scans(spark: SparkSession, args: Namespace) -> None:
     """Label every voxel of whole scans with a saved ensemble."""
-    classify_scans(spark.read.parquet(args.voxels), load_scorer(spark, args.models, _shape(args)), args.output)
+    scans.classify_scans(spark.read.parquet(args.voxels), _scorer(spark, args), args.output)
 
 
-def _trace(spark: SparkSession, args: argparse.Namespace) -> None:
+@_command("models", "output", "voxels", *_SHAPE, "--max-gap", "--min-voxels", "--spacing")
+def trace(spark: SparkSession, args: Namespace) -> None:
     """Trace the axons of whole scans into centre lines and a nerve graph."""
-    auto_trace(spark.read.parquet(args.voxels), load_scorer(spark, args.models, _shape(args)), args.output)
+    voxels = spark.read.parquet(args.voxels)
+    tracing.auto_trace(voxels, _scorer(spark, args), args.output, args.max_gap, args.min_voxels, tuple(args.spacing))
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a ready-made query on a data folder."""
-    result = ready_made_queries()[args.name](spark, args.data)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show()
+@_command("predictions", "table")
+def merge_predictions(spark: SparkSession, args: Namespace) -> None:
+    """Merge a batch of predictions into the table of current ones."""
+    current_tables.prediction_table(spark, args.table).merge(spark.read.parquet(args.predictions))
+
+
+@_command("marks", "table")
+def merge_marks(spark: SparkSession, args: Namespace) -> None:
+    """Merge a batch of paint and erase edits into the current hand trace."""
+    current_tables.trace_table(spark, args.table).merge(spark.read.parquet(args.marks))
+
+
+def _follow(spark: SparkSession, args: Namespace, job: type, source: str, *settings: object) -> None:
+    """Run a streaming job on the files that arrive in the inbox, which have the columns of table `source`."""
+    job(spark, args.table, args.once).start(read_arrivals(spark, args.inbox, source), *settings).awaitTermination()
+
+
+@_command("inbox", "table", *_SHAPE, "--once")
+def stream_records(spark: SparkSession, args: Namespace) -> None:
+    """Parse labeled lines into the training table as they arrive."""
+    _follow(spark, args, RecordIngest, "train_lines", _shape(args))
+
+
+@_command("inbox", "table", "models", *_SHAPE, "--min-votes", "--once")
+def stream_predict(spark: SparkSession, args: Namespace) -> None:
+    """Classify unlabeled lines as they arrive."""
+    _follow(spark, args, RecordClassifier, "unlabeled_lines", _scorer(spark, args), args.min_votes)
 
 
-def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    return {
-        name: function
-        for module in (records, patches, predictions, scoring, scans, training)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
+@_command("inbox", "table", "--min-votes", "--once")
+def stream_votes(spark: SparkSession, args: Namespace) -> None:
+    """Keep each record's vote current as the models' predictions arrive."""
+    _follow(spark, args, CurrentVotes, "stored_predictions", args.min_votes)
+
+
+@_command("inbox", "table", "labels", "--once")
+def stream_confusion(spark: SparkSession, args: Namespace) -> None:
+    """Keep each model's confusion counts current as its predictions arrive."""
+    _follow(spark, args, CurrentConfusion, "stored_predictions", spark.read.parquet(args.labels))
+
+
+@_command("inbox", "table", "--max-lateness", "--once")
+def stream_rates(spark: SparkSession, args: Namespace) -> None:
+    """Keep each model's hourly share of foreground predictions current."""
+    _follow(spark, args, HourlyForegroundRate, "stored_predictions", args.max_lateness)
+
+
+@_command("inbox", "table", "centres", *_SHAPE, "--once")
+def stream_patches(spark: SparkSession, args: Namespace) -> None:
+    """Cut out the patches of chosen centres while scans arrive."""
+    _follow(spark, args, PatchExtractor, "scan_voxels", spark.read.parquet(args.centres), _shape(args))
+
+
+@_command("inbox", "table", "models", *_SHAPE, "--once")
+def stream_scans(spark: SparkSession, args: Namespace) -> None:
+    """Classify the voxels of scans while they arrive."""
+    _follow(spark, args, ScanClassifier, "scan_voxels", _scorer(spark, args))
+
+
+@_command("name", "data", "--save")
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query on a data folder."""
+    _present(ready_made_queries()[args.name](spark, args.data), args)
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="voxelgrove", description="Find axons in large 3-D scans.")
     commands = parser.add_subparsers(required=True, metavar="command")
-
-    def job(name: str, run: Command, *paths: str, votes: bool = False) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
-        for path in paths:
-            command.add_argument(path, help=_PATHS[path])
-        command.add_argument("--depth", type=int, default=STANDARD_PATCH.depth, help="slices in a patch")
-        command.add_argument("--width", type=int, default=STANDARD_PATCH.width, help="side of a patch's slices")
-        if votes:
-            needed = "models that must predict foreground (default: all three)"
-            command.add_argument("--min-votes", type=int, choices=(1, 2, 3), default=UNANIMOUS, help=needed)
-        return command
-
-    standard, strict = STANDARD_ENSEMBLE, "fail on an invalid line instead of quarantining it"
-    train = job("train", _train, "train", "output", "test", "models", votes=True)
-    train.add_argument("--strict", action="store_true", help=strict)
-    train.add_argument("--resume", action="store_true", help="keep the models that an earlier run finished")
-    train.add_argument("--augment", action="store_true", help="add turned and mirrored foreground")
-    train.add_argument("--background-fraction", type=float, default=1.0, help="share of BT2's background to keep")
-    sizes = [standard.rf1.n_trees, standard.bt1.n_trees, standard.bt2.n_trees]
-    train.add_argument("--trees", type=int, nargs=3, default=sizes, metavar=("RF1", "BT1", "BT2"))
-    train.add_argument("--forest-depth", type=int, default=standard.rf1.max_depth)
-    train.add_argument("--forest-bins", type=int, default=standard.rf1.max_bins)
-    train.add_argument("--forest-leaf", type=int, default=standard.rf1.min_leaf_records, help="least leaf size")
-
-    predict = job("predict", _predict, "models", "output", "input", votes=True)
-    predict.add_argument("--strict", action="store_true", help=strict)
-    predict.add_argument("--unlabeled", action="store_true", help="lines have no label, or a placeholder")
-    predict.add_argument("--parts", action="store_true", help="leave the labels in ordered part files")
-
-    score_files = job("score-files", _score_files, "models", "table", "input", votes=True)
-    score_files.add_argument("--files-per-step", type=int, default=1000, help="files that finish together")
-
-    job("build-records", _build_records, "voxels", "marks", "centres", "output")
-    job("classify-scans", _classify_scans, "models", "output", "voxels")
-    job("trace", _trace, "models", "output", "voxels")
-
-    query = commands.add_parser("query", help=_query.__doc__, description=_query.__doc__)
-    query.set_defaults(run=_query)
-    query.add_argument("name", choices=sorted(ready_made_queries()), metavar="name", help="one of: %(choices)s")
-    query.add_argument("data", help="folder with one <table>.parquet per table")
-    query.add_argument("--save", metavar="PATH", help="write the result as Parquet instead of showing its start")
+    for run, arguments, defaults in _COMMANDS:
+        command = commands.add_parser(
+            run.__name__.replace("_", "-"),
+            help=run.__doc__,
+            description=run.__doc__,
+            formatter_class=argparse.ArgumentDefaultsHelpFormatter,
+        )
+        for name in arguments:
+            command.add_argument(name, **_ARGUMENTS[name])
+        command.set_defaults(run=run, **defaults)
     return parser
 
 

@@ -1,4 +1,4 @@
-"""Connected sets of voxels, and the graph that lines of voxels form.
+"""Connected sets of voxels.
 
 Voxels of a scan touch if they differ by at most 1 on every axis. A set of points is a frame of distinct
 `(scan_id, z, r, c)`.
@@ -120,15 +120,16 @@ def _solve_groups(links: DataFrame, group: list[str]) -> DataFrame:
     return links.groupBy(*group).applyInArrow(solve, schema)
 
 
-def component_sizes(labeled: DataFrame) -> DataFrame:
-    """One row per component: its least voxel, `n_voxels`, and the size of its bounding box."""
+def component_sizes(labeled: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row per component: its least voxel, `n_voxels`, the size of its bounding box and any `aggregates`."""
     sizes = labeled.groupBy("scan_id", "component").agg(
         F.count("*").alias("n_voxels"),
         extent("z").alias("depth"),
         extent("r").alias("height"),
         extent("c").alias("width"),
+        *aggregates,
     )
-    return sizes.select("scan_id", "component.*", "n_voxels", "depth", "height", "width")
+    return sizes.select("scan_id", "component.*", *sizes.columns[2:])
 
 
 def neighbour_steps() -> Column:
@@ -143,35 +144,8 @@ def neighbour_steps() -> Column:
 def with_neighbours(points: DataFrame) -> DataFrame:
     """The points with `neighbours`, a mask that has the bit of each step that leads to another point."""
     own_bit = 1 << (len(STEPS) // 2)
-    seen_from = points.select(*VOXEL, neighbour_steps()).withColumns(
-        {axis: F.col(axis) - F.col(f"d_{axis}") for axis in AXES}
-    )
+    steps = points.select(*VOXEL, neighbour_steps())
+    seen_from = steps.withColumns({axis: F.col(axis) - F.col(f"d_{axis}") for axis in AXES})
     around = seen_from.groupBy(*VOXEL).agg(F.expr("bit_or(shiftleft(1, step_no))").alias("neighbours"))
     occupied = around.where(F.col("neighbours").bitwiseAND(own_bit) != 0)
     return occupied.withColumn("neighbours", F.col("neighbours") - own_bit)
-
-
-def nerve_graph(
-    points: DataFrame, tile_size: Extent = POINT_TILE_SIZE, max_links: int = MAX_LINKS_PER_TASK
-) -> DataFrame:
-    """The edges of the graph that lines of points form, as `(scan_id, edge, from_node, to_node, n_voxels)`.
-
-    Points with exactly two neighbours make up the edges. All others, the ends and junctions, make up the
-    nodes. Both are named `z:r:c` after their least voxel. A closed ring has no nodes.
-    """
-    kinds = with_neighbours(points).withColumn("on_edge", F.bit_count("neighbours") == 2)
-    parts = label_components(kinds, ["scan_id", "on_edge"], tile_size, max_links)
-    nodes = parts.where(~F.col("on_edge")).select(*VOXEL, F.col("component").alias("node"))
-    contacts = (
-        parts.where("on_edge")
-        .select("*", neighbour_steps())
-        .where(F.bit_get("neighbours", "step_no") == 1)
-        .withColumns({axis: F.col(axis) + F.col(f"d_{axis}") for axis in AXES})
-        .join(nodes.hint("merge"), list(VOXEL), "left")
-    )
-    edges = contacts.groupBy("scan_id", "component").agg(
-        F.min("node").alias("from_node"), F.max("node").alias("to_node"), F.expr("count(*) div 2").alias("n_voxels")
-    )
-    names = {"edge": "component", "from_node": "from_node", "to_node": "to_node"}
-    named = (F.expr(f"concat({at}.z, ':', {at}.r, ':', {at}.c)").alias(name) for name, at in names.items())
-    return edges.select("scan_id", *named, "n_voxels")

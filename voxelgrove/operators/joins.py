@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxelgrove.runtime import MAX_BROADCAST_ROWS, distribute, fetch_if_small, sized_for_join
+from voxelgrove.runtime import MAX_BROADCAST_ROWS, checked_lookup, distribute, sized_for_join
 
 SHARE = "_share"
 
@@ -55,7 +55,7 @@ def lookup_join(
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Join `rows` to a narrow `lookup`: by broadcast if it proves to be small, and salted if not."""
-    entries = fetch_if_small(lookup, max_broadcast_rows)
-    if entries is None:
-        return salted_join(rows, lookup, on, spread_by, how)
-    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(entries, lookup.schema)), list(on), how)
+    lookup, is_small = checked_lookup(lookup, max_broadcast_rows)
+    if is_small:
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return salted_join(rows, lookup, on, spread_by, how)

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxelgrove.kernels.topology import PEEL_REACH, least_touching, peel
@@ -50,35 +50,40 @@ def thin(points: DataFrame, tile_size: Extent = POINT_TILE_SIZE) -> DataFrame:
             return points
 
 
-def bridge_gaps(lines: DataFrame, max_gap: int = MAX_GAP, tile_size: Extent = POINT_TILE_SIZE) -> DataFrame:
-    """Draw a straight line between ends of different pieces that are each other's nearest such end.
+def facing_ends(lines: DataFrame, max_gap: int = MAX_GAP, tile_size: Extent = POINT_TILE_SIZE) -> DataFrame:
+    """The ends of different pieces that are each other's nearest such end, as `end`, `other` and `n_missing`.
 
     At most `max_gap` voxels may be missing between them. Ends are matched through a grid of cells that
     wide, so each is compared only with those in the 27 cells around it.
     """
-    span = max_gap + 1
     pieces = label_components(with_neighbours(lines), tile_size=tile_size)
-    cell = [floor_div(axis, span).alias(axis) for axis in AXES]
+    cell = [floor_div(axis, max_gap + 1).alias(axis) for axis in AXES]
     ends = pieces.where(F.bit_count("neighbours") <= 1).select("scan_id", *cell, place().alias("end"), "component")
 
     others = ends.withColumnsRenamed({"end": "other", "component": "other_component"}).hint("merge")
-    apart = [F.col(f"other.{axis}") - F.col(f"end.{axis}") for axis in AXES]
-    n_steps = F.greatest(*map(F.abs, apart))
+    n_missing = F.greatest(*map(F.abs, _apart())) - 1
     choices = (
         ends.select("*", neighbour_steps())
         .withColumns({axis: F.col(axis) + F.col(f"d_{axis}") for axis in AXES})
         .join(others, list(VOXEL))
-        .where((F.col("component") != F.col("other_component")) & (n_steps <= span))
+        .where((F.col("component") != F.col("other_component")) & (n_missing <= max_gap))
         .groupBy("scan_id", "end")
-        .agg(F.min(F.struct(sum(step * step for step in apart), "other")).other.alias("other"))
+        .agg(F.min(F.struct(sum(step * step for step in _apart()), "other")).other.alias("other"))
     )
     pairs = choices.groupBy("scan_id", F.least("end", "other").alias("end"), F.greatest("end", "other").alias("other"))
-    mutual = pairs.count().where(F.col("count") == 2)
+    return pairs.count().where(F.col("count") == 2).select("scan_id", "end", "other", n_missing.alias("n_missing"))
+
+
+def _apart() -> list[Column]:
+    return [F.col("other")[axis] - F.col("end")[axis] for axis in AXES]
 
-    along = mutual.withColumn("taken", F.explode(F.sequence(F.lit(1), n_steps - 1)))
+
+def bridge_gaps(lines: DataFrame, max_gap: int = MAX_GAP, tile_size: Extent = POINT_TILE_SIZE) -> DataFrame:
+    """Add a straight line between each pair of `facing_ends`."""
+    along = facing_ends(lines, max_gap, tile_size).withColumn("taken", F.explode(F.sequence(F.lit(1), "n_missing")))
     drawn = [
-        (F.col(f"end.{axis}") + F.round(step * F.col("taken") / n_steps).cast("bigint")).alias(axis)
-        for axis, step in zip(AXES, apart)
+        (F.col("end")[axis] + F.round(step * F.col("taken") / (F.col("n_missing") + 1)).cast("bigint")).alias(axis)
+        for axis, step in zip(AXES, _apart())
     ]
     return lines.select(*VOXEL).unionByName(along.select("scan_id", *drawn)).distinct()
 

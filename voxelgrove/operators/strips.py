@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 VOXEL = ("scan_id", "z", "r", "c")
 STRIP = ("scan_id", "z", "r", "strip")
+STRIP_SCHEMA = "scan_id bigint, z bigint, r bigint, strip bigint"
 
 _LANE_BITS = 4
 LANES = 1 << _LANE_BITS

@@ -1,4 +1,4 @@
-"""Jobs that store sets of records: the typed record table, the two classes, and training files."""
+"""Jobs on sets of records: validating files, the typed record table, the two classes and training files."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from voxelgrove.operators.records import (
     LINE_KEY,
     QUARANTINED,
     check_lines,
+    count_defects,
     count_labels,
     records_and_quarantine,
 )
@@ -20,6 +21,12 @@ from voxelgrove.operators.sampling import training_shares, with_class_name
 from voxelgrove.runtime import write_and_read
 from voxelgrove.settings import BACKGROUND_FRACTION, FOREGROUND, SEED, STANDARD_PATCH, PatchShape
 from voxelgrove.sources.commits import ReloadableTable
+from voxelgrove.sources.text import read_lines
+
+
+def validate_files(spark: SparkSession, path: str, shape: PatchShape = STANDARD_PATCH) -> DataFrame:
+    """Per labeled record file, its number of lines with each defect and its first bad line."""
+    return count_defects(read_lines(spark, path, lambda lines: check_lines(lines, shape).drop("line")))
 
 
 class RecordTable:

@@ -7,7 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from voxelgrove.models.scoring import TreeScorer
+from voxelgrove.operators.neighbourhoods import classify_strips
 from voxelgrove.operators.records import valid_records
+from voxelgrove.operators.strips import pack_scans
+from voxelgrove.operators.traces import traced_voxels
 from voxelgrove.runtime import new_folder, scratch_folder
 from voxelgrove.settings import MODELS
 from voxelgrove.sources.storage import Location
@@ -29,6 +32,18 @@ def saved_ensemble(spark: SparkSession, data_dir: str, models: Sequence[str] = M
     return TreeScorer(read_table(spark, data_dir, "model_nodes"), models)
 
 
+def scan_strips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pack_scans(read_table(spark, data_dir, "scan_voxels"))
+
+
+def classified_strips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return classify_strips(scan_strips(spark, data_dir), saved_ensemble(spark, data_dir))
+
+
+def hand_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traced_voxels(read_table(spark, data_dir, "trace_marks"))
+
+
 def as_record_files(spark: SparkSession, data_dir: str, name: str) -> str:
     """Export a table of lines, unchanged, as the folder of text files that the file jobs take."""
     folder = (scratch_folder(spark, "files") / name).path

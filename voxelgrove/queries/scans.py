@@ -1,15 +1,15 @@
-"""Loading, viewing, labeling and classifying whole scans, and the axons in them."""
+"""Loading, viewing, labeling and classifying whole scans."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxelgrove.operators import components, neighbourhoods, scan_reports, traces
-from voxelgrove.operators.strips import VOXEL, pack_scans
+from voxelgrove.operators import neighbourhoods, scan_reports, traces
+from voxelgrove.operators.strips import VOXEL
 from voxelgrove.plans import scans
 from voxelgrove.queries import sql_parts as sql
-from voxelgrove.queries.inputs import output_folder, saved_ensemble
+from voxelgrove.queries.inputs import classified_strips, hand_trace, output_folder, saved_ensemble, scan_strips
 from voxelgrove.sources.tables import read_table
 
 
@@ -17,16 +17,8 @@ def _voxels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "scan_voxels")
 
 
-def _strips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pack_scans(_voxels(spark, data_dir))
-
-
-def _traced(spark: SparkSession, data_dir: str) -> DataFrame:
-    return traces.traced_voxels(read_table(spark, data_dir, "trace_marks"))
-
-
 def ingest_scans(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the raw voxels into a clean table partitioned by scan, and report each scan's holes and repeats."""
+    """Load the raw voxels into a clean table that can be read by scan, and report holes and repeats."""
     return scans.ingest_scans(_voxels(spark, data_dir), output_folder(spark, output, "scans").path)
 
 
@@ -41,7 +33,7 @@ FROM scan_voxels GROUP BY scan_id
 
 def project_scans_xy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scan seen from above: the brightest voxel under every pixel, and whether the trace passes there."""
-    return scan_reports.project_xy(_voxels(spark, data_dir), _traced(spark, data_dir))
+    return scan_reports.project_xy(_voxels(spark, data_dir), hand_trace(spark, data_dir))
 
 
 PROJECT_SCANS_XY_SQL = f"""
@@ -53,7 +45,7 @@ FROM (SELECT scan_id, r, c, intensity, if(intensity IS NULL, NULL, z::INT) AS br
 
 def approx_scan_intensity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scan's median and upper intensity quantiles, which show whether one dark limit suits them all."""
-    return scan_reports.intensity_quantiles(_strips(spark, data_dir))
+    return scan_reports.intensity_quantiles(scan_strips(spark, data_dir))
 
 
 APPROX_SCAN_INTENSITY_QUANTILES_SQL = f"""
@@ -65,7 +57,7 @@ FROM (SELECT scan_id, list_sort(list(intensity)) AS sorted FROM {sql.VOXELS} WHE
 
 def uncertainty_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The untraced voxels one or two steps from the hand trace, which are neither axon nor sure background."""
-    return traces.uncertainty_zone(_voxels(spark, data_dir), _traced(spark, data_dir))
+    return traces.uncertainty_zone(_voxels(spark, data_dir), hand_trace(spark, data_dir))
 
 
 UNCERTAINTY_ZONE_SQL = f"""
@@ -75,7 +67,7 @@ SELECT * FROM {sql.TRACE_DISTANCES} SEMI JOIN scan_voxels USING (scan_id, z, r,
 
 def intensity_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each plain brightness cut-off tells traced voxels from sure background."""
-    return scan_reports.threshold_sweep(_strips(spark, data_dir), _traced(spark, data_dir))
+    return scan_reports.threshold_sweep(scan_strips(spark, data_dir), hand_trace(spark, data_dir))
 
 
 INTENSITY_THRESHOLD_SWEEP_SQL = f"""
@@ -88,13 +80,13 @@ GROUP BY threshold
 
 def sample_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Voxels to train on: every traced one with a complete patch, and an eighth of such sure background."""
-    return neighbourhoods.sample_centres(_strips(spark, data_dir), _traced(spark, data_dir))
+    return neighbourhoods.sample_centres(scan_strips(spark, data_dir), hand_trace(spark, data_dir))
 
 
 def extract_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The neighbourhood of each chosen centre, where it is complete, and whether the centre is traced."""
-    centres = read_table(spark, data_dir, "centres")
-    patches = neighbourhoods.extract_patches(_strips(spark, data_dir), centres, _traced(spark, data_dir), zone_width=0)
+    centres, traced = read_table(spark, data_dir, "centres"), hand_trace(spark, data_dir)
+    patches = neighbourhoods.extract_patches(scan_strips(spark, data_dir), centres, traced, zone_width=0)
     return patches.select("centre_id", "scan_id", F.col("voxels").cast("array<double>"), "label")
 
 
@@ -127,64 +119,10 @@ CLASSIFY_SCANS_SQL = f"SELECT scan_id, z, r, c, vote::INT AS vote FROM {sql.VOXE
 
 def score_scans_against_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per scan, how the saved ensemble's votes compare with the hand trace."""
-    classified = neighbourhoods.classify_strips(_strips(spark, data_dir), saved_ensemble(spark, data_dir))
-    return scan_reports.confusion_against_trace(classified, _traced(spark, data_dir))
+    return scan_reports.confusion_against_trace(classified_strips(spark, data_dir), hand_trace(spark, data_dir))
 
 
 SCORE_SCANS_AGAINST_TRACE_SQL = f"""
 SELECT scan_id, {sql.CONFUSION}
 FROM (SELECT *, vote AS prediction FROM {sql.certainly_labeled(sql.VOXEL_VOTES)}) GROUP BY scan_id
 """
-
-
-def traced_axon_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The connected axons of the hand trace, each with its least voxel, size and extent."""
-    return components.component_sizes(components.label_components(_traced(spark, data_dir)))
-
-
-_LEAST_VOXEL = "scan_id, component[1] AS z, component[2] AS r, component[3] AS c"
-
-TRACED_AXON_COMPONENTS_SQL = f"""
-SELECT {_LEAST_VOXEL}, count(*) AS n_voxels, max(here[1]) - min(here[1]) + 1 AS depth,
-       max(here[2]) - min(here[2]) + 1 AS height, max(here[3]) - min(here[3]) + 1 AS width
-FROM {sql.components(sql.TRACED)} GROUP BY scan_id, component
-"""
-
-
-def predicted_axon_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Candidate axons: the connected sets of voxels that the saved ensemble votes foreground."""
-    foreground = scans.foreground_voxels(_voxels(spark, data_dir), saved_ensemble(spark, data_dir))
-    return components.component_sizes(components.label_components(foreground)).select(*VOXEL, "n_voxels")
-
-
-PREDICTED_AXON_COMPONENTS_SQL = f"""
-SELECT {_LEAST_VOXEL}, count(*) AS n_voxels
-FROM {sql.components(f"(SELECT * FROM {sql.VOXEL_VOTES} WHERE vote = 1)")} GROUP BY scan_id, component
-"""
-
-
-def nerve_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hand trace as a graph: one row per line between its ends and junctions."""
-    return components.nerve_graph(_traced(spark, data_dir))
-
-
-NERVE_GRAPH_SQL = f"""
-WITH
-contacts AS MATERIALIZED {sql.touching(sql.TRACED)},
-kinds AS MATERIALIZED (
-    SELECT t.scan_id, z, r, c, count(there) = 2 AS on_edge
-    FROM {sql.TRACED} AS t LEFT JOIN contacts AS k ON k.scan_id = t.scan_id AND k.here = [z, r, c] GROUP BY ALL),
-edges AS {sql.components("(SELECT * FROM kinds WHERE on_edge)")},
-nodes AS (SELECT scan_id, here AS there, component AS node
-          FROM {sql.components("(SELECT * FROM kinds WHERE NOT on_edge)")})
-SELECT scan_id, array_to_string(component, ':') AS edge, array_to_string(min(node), ':') AS from_node,
-       array_to_string(max(node), ':') AS to_node, count(DISTINCT here) AS n_voxels
-FROM edges JOIN contacts USING (scan_id, here) LEFT JOIN nodes USING (scan_id, there)
-GROUP BY scan_id, component
-"""
-
-
-def auto_trace_axons(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Trace each scan's axons with the saved ensemble, giving a graph of the same form as `nerve_graph`."""
-    path = output_folder(spark, output, "trace").path
-    return scans.auto_trace(_voxels(spark, data_dir), saved_ensemble(spark, data_dir), path)

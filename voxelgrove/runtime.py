@@ -24,6 +24,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_CONCURRENT_JOBS = 8
 
+# Rows that are part of a plan are copied by every step of planning it.
+_MAX_ROWS_IN_PLAN = 20_000
 _ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 Item = TypeVar("Item")
@@ -110,12 +112,19 @@ def fetch_if_small(frame: DataFrame, max_rows: int) -> pa.Table | None:
     return rows if rows.num_rows <= max_rows else None
 
 
+def checked_lookup(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+    """Compute a narrow lookup table for repeated use, and tell whether it has at most `max_rows`."""
+    rows = fetch_if_small(lookup, min(max_rows, _MAX_ROWS_IN_PLAN))
+    if rows is not None:
+        return lookup.sparkSession.createDataFrame(rows, lookup.schema), True
+    stored = materialize(lookup)
+    return stored, stored.count() <= max_rows
+
+
 def sized_for_join(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """A narrow lookup table, set to be broadcast if it proves to be small and to be shuffled if not."""
-    rows = fetch_if_small(lookup, max_rows)
-    if rows is None:
-        return lookup.hint("merge")
-    return F.broadcast(lookup.sparkSession.createDataFrame(rows, lookup.schema))
+    lookup, is_small = checked_lookup(lookup, max_rows)
+    return F.broadcast(lookup) if is_small else lookup.hint("merge")
 
 
 def task_count(spark: SparkSession) -> int:

@@ -1,67 +1,99 @@
-"""Cutting patches out of scans that are still arriving."""
+"""Jobs on scans that are still arriving, as a stream of `(scan_id, z, r, c, intensity)`.
+
+Voxels may come in any order and however late, so all are kept, as strips in a stored table. A batch
+shuffles only the strips of the tiles that it touches.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from voxelgrove.operators.neighbourhoods import TILE_SIZE, cut_patches, strip_tiling
-from voxelgrove.operators.strips import STRIP, VOXEL, merge_strips, pack_scans, with_lane
+from voxelgrove.models.scoring import TreeScorer
+from voxelgrove.operators.neighbourhoods import TILE_SIZE, classify_strips, cut_patches, strip_tiling, voxel_votes
+from voxelgrove.operators.strips import STRIP, STRIP_SCHEMA, VOXEL, merge_strips, pack_scans, with_lane
 from voxelgrove.operators.tiles import TILE, Extent
 from voxelgrove.runtime import sized_for_join
 from voxelgrove.settings import STANDARD_PATCH, PatchShape
 from voxelgrove.sources.commits import Commits, UpsertTable
 from voxelgrove.streaming.sinks import StreamJob
 
-_STRIPS = "scan_id bigint, z bigint, r bigint, strip bigint, intensities array<int>"
-_PATCHES = "centre_id bigint, scan_id bigint, voxels array<double>"
-
+_TILE_KEY = ["scan_id", *TILE]
 
-class PatchExtractor(StreamJob):
-    """Appends each centre's patch to a table in the batch that completes it.
 
-    Voxels may come in any order and however late, so all are kept, as strips in a stored table. A batch
-    shuffles only the strips of the tiles that it touches, and the centres that are still waiting there.
-    """
-
-    def start(
-        self,
-        voxels: DataFrame,
-        centres: DataFrame,
-        shape: PatchShape = STANDARD_PATCH,
-        tile_size: Extent = TILE_SIZE,
+class _ScanJob(StreamJob):
+    def _on_touched_tiles(
+        self, voxels: DataFrame, shape: PatchShape, tile_size: Extent, handle: Callable[[DataFrame, DataFrame], None]
     ) -> StreamingQuery:
-        strips = UpsertTable(self.spark, (self.root / "strips").path, _STRIPS, merge_strips)
-        patches, tiling, tile = self._patches(), strip_tiling(shape, tile_size), ["scan_id", *TILE]
-        placed = with_lane(centres).select("centre_id", *VOXEL, *tiling.home())
+        """Store each batch, then give `handle` the strips of all patches it may have completed, and their tiles."""
+        schema = f"{STRIP_SCHEMA}, intensities array<int>"
+        stored = UpsertTable(self.spark, (self.root / "strips").path, schema, merge_strips)
+        tiling = strip_tiling(shape, tile_size)
 
         def absorb(batch: DataFrame) -> None:
-            arrived = strips.merge(pack_scans(batch)).select(*STRIP)
+            arrived = stored.merge(pack_scans(batch)).select(*STRIP)
             ranges = arrived.agg(F.min("scan_id"), F.max("scan_id"), F.min("z"), F.max("z")).first()
             first_scan, last_scan, first_z, last_z = ranges
             if first_scan is None:
                 return
-            touched = sized_for_join(tiling.spread(arrived).select(*tile).distinct())
             # The ranges let Parquet skip the files of other scans and of distant slices.
-            in_range = strips.versions().where(
+            in_range = stored.versions().where(
                 F.col("scan_id").between(first_scan, last_scan)
                 & F.col("z").between(first_z - shape.depth, last_z + shape.depth)
             )
-            nearby = merge_strips(tiling.spread(in_range).join(touched, tile, "left_semi"))
+            touched = sized_for_join(tiling.spread(arrived).select(_TILE_KEY).distinct())
+            handle(merge_strips(tiling.spread(in_range).join(touched, _TILE_KEY, "left_semi")), touched)
+
+        return self._for_each_batch(voxels, absorb)
+
+
+class PatchExtractor(_ScanJob):
+    """Appends each centre's patch to a table in the batch that completes it."""
 
-            waiting = placed.join(touched, tile, "left_semi").join(self.read(), "centre_id", "left_anti")
-            cut = cut_patches(nearby, waiting.drop(*TILE), shape, tile_size)
+    def start(
+        self, voxels: DataFrame, centres: DataFrame, shape: PatchShape = STANDARD_PATCH, tile_size: Extent = TILE_SIZE
+    ) -> StreamingQuery:
+        patches = self._patches()
+        placed = with_lane(centres).select("centre_id", *VOXEL, *strip_tiling(shape, tile_size).home())
+
+        def append(strips: DataFrame, tiles: DataFrame) -> None:
+            waiting = placed.join(tiles, _TILE_KEY, "left_semi").join(self.read(), "centre_id", "left_anti")
+            cut = cut_patches(strips, waiting.drop(*TILE), shape, tile_size)
             completed = cut.select("centre_id", "scan_id", F.col("voxels").cast("array<double>"))
             with patches.step() as number:
                 completed.write.parquet(patches.folder("rows", number))
 
-        return self._for_each_batch(voxels, absorb)
+        return self._on_touched_tiles(voxels, shape, tile_size, append)
 
     def read(self) -> DataFrame:
         """The patches that are complete so far, one row per centre."""
-        patches = self._patches()
-        return patches.read("rows", patches.finished(), _PATCHES).drop("commit")
+        patches, schema = self._patches(), "centre_id bigint, scan_id bigint, voxels array<double>"
+        return patches.read("rows", patches.finished(), schema).drop("commit")
 
     def _patches(self) -> Commits:
         return Commits(self.spark, (self.root / "patches").path)
+
+
+class ScanClassifier(_ScanJob):
+    """Votes on each voxel with a saved ensemble as soon as its patch is complete."""
+
+    def start(self, voxels: DataFrame, scorer: TreeScorer, tile_size: Extent = TILE_SIZE) -> StreamingQuery:
+        def classify(strips: DataFrame, _: DataFrame) -> None:
+            self._votes().merge(classify_strips(strips, scorer, tile_size))
+
+        return self._on_touched_tiles(voxels, scorer.shape, tile_size, classify)
+
+    def read(self) -> DataFrame:
+        """The `vote` on each voxel whose patch is complete so far."""
+        return voxel_votes(self._votes().read()).select(*VOXEL, "vote")
+
+    def _votes(self) -> UpsertTable:
+        def united(classified: DataFrame) -> DataFrame:
+            """A complete patch never changes, so a strip's masks only ever gain voxels."""
+            return classified.groupBy(*STRIP).agg(*(F.bit_or(mask).alias(mask) for mask in ("complete", "foreground")))
+
+        schema = f"{STRIP_SCHEMA}, complete int, foreground int"
+        return UpsertTable(self.spark, (self.root / "votes").path, schema, united)
