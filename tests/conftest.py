@@ -5,22 +5,24 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from voxelgrove.runtime import session_builder
+from voxelgrove.session import start_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    session = (
-        session_builder("voxelgrove-tests")
-        .master("local[*]")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -Xms3g")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .getOrCreate()
+    session = start_session(
+        {
+            "spark.master": "local[*]",
+            "spark.ui.enabled": "false",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms3g",
+            "spark.sql.shuffle.partitions": "8",
+            # The recovery tests lose data far more often than a cluster does.
+            "spark.stage.maxConsecutiveAttempts": "100",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        }
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session

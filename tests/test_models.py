@@ -59,7 +59,7 @@ def test_saved_models_score_as_they_did_in_memory(spark, records, examples, tmp_
     scorer = load_scorer(spark, str(tmp_path), SMALL_PATCH)
     assert rows(scorer.score(records), "row_id", *SCORES) == [pytest.approx(row) for row in before]
     assert len({row[1] for row in before}) > 5
-    assert scorer.n_trees == {"RF1": 9, "BT1": 4, "BT2": 3}
+    assert scorer.trees.n_trees == {"RF1": 9, "BT1": 4, "BT2": 3}
     assert sum(folder.receipt(name)["n_train"] for name in MODELS) == len(NOISY)
     assert RandomForestClassificationModel.load(str(tmp_path / "RF1")).getNumTrees == 9
     with pytest.raises(ValueError, match="fitted on 27 voxels, not 1323"):

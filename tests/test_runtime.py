@@ -7,9 +7,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import physical_plan, rows
+from tests.support import physical_plan, rows, session_settings
 from voxelgrove import runtime
 from voxelgrove.operators.joins import lookup_join, salted_join
+from voxelgrove.session import start_session
 
 
 def session_without_checkpoint_folder(master: str):
@@ -18,6 +19,12 @@ def session_without_checkpoint_folder(master: str):
     return SimpleNamespace(sparkContext=context, conf={}), chosen
 
 
+def test_tuning_leaves_a_chosen_setting_alone(spark):
+    assert spark.conf.get("spark.sql.parquet.columnarReaderBatchSize") == "1024"
+    with session_settings(spark, {"spark.sql.parquet.columnarReaderBatchSize": "77"}):
+        assert start_session().conf.get("spark.sql.parquet.columnarReaderBatchSize") == "77"
+
+
 def test_materialized_rows_lie_in_the_shared_folder_and_stay_fixed(spark):
     fixed = runtime.materialize(spark.range(5).withColumn("at", F.current_timestamp()))
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in fixed.inputFiles())

@@ -25,6 +25,7 @@ def test_batches_may_come_in_any_order_and_twice(spark, tmp_path):
         table.merge(frame(spark, log[batch_no::9], "stored_predictions"))
     assert rows(table.read()) == rows(latest_predictions(frame(spark, log, "stored_predictions")))
     assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) == 4
+    assert table.superseded() == [f"{tmp_path}/rows/commit={number}" for number in range(1, 9)]
 
 
 def test_an_erased_voxel_stays_erased_when_older_paint_comes_late(spark, tmp_path):

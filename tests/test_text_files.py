@@ -63,7 +63,7 @@ def test_named_files_are_written_whole_and_in_order(spark, tmp_path):
 
 
 def test_names_that_no_readable_file_can_have_survive_a_round_trip(spark, tmp_path):
-    names = ["a.csv", "_hidden.csv", ".dot", "../outside.csv", "plain.gz", "", "12:30 a+b%41", "file_name=x"]
+    names = ["a.csv", "_hidden", ".dot", "a._COPYING_", "../outside", "plain.gz", "", "12:30 a+b%41", "file_name=x"]
     lines = sorted((name, line_no, f"{name}{line_no}") for name in names for line_no in range(2))
     write_named_files(frame(spark, lines, LINES), str(tmp_path / "out"))
     assert rows(read_lines(spark, str(tmp_path / "out")), "file_name", "line_no", "line") == lines

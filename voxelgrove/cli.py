@@ -8,14 +8,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voxelgrove.errors import InvalidRecordError, ModelError
 from voxelgrove.functions.rates import measures
 from voxelgrove.models.scoring import TreeScorer
 from voxelgrove.operators.graphs import UNIT_SPACING
-from voxelgrove.operators.records import InvalidRecordError
 from voxelgrove.operators.skeleton import MAX_GAP, MIN_AXON_VOXELS
 from voxelgrove.plans import current_tables, prediction, record_sets, scans, tracing, training
 from voxelgrove.queries.catalogue import ready_made_queries
-from voxelgrove.runtime import session_builder
+from voxelgrove.session import start_session
 from voxelgrove.settings import (
     BACKGROUND_FRACTION,
     STANDARD_ENSEMBLE,
@@ -26,6 +26,7 @@ from voxelgrove.settings import (
     ForestSettings,
     PatchShape,
 )
+from voxelgrove.sources.results import ResultFolder
 from voxelgrove.sources.tables import read_arrivals
 from voxelgrove.sources.text import read_lines
 from voxelgrove.streaming.predictions import CurrentConfusion, CurrentVotes, HourlyForegroundRate
@@ -37,6 +38,7 @@ Command = Callable[[SparkSession, Namespace], None]
 _FOREST = STANDARD_ENSEMBLE.rf1
 _TREE_COUNTS = [_FOREST.n_trees, STANDARD_ENSEMBLE.bt1.n_trees, STANDARD_ENSEMBLE.bt2.n_trees]
 _SHAPE = ("--depth", "--width")
+_FITTING = ("--augment", "--background-fraction", "--trees", "--forest-depth", "--forest-bins", "--forest-leaf")
 
 _ARGUMENTS = {
     "train": dict(help="folder, file or glob of labeled training records"),
@@ -101,7 +103,12 @@ def _present(result: DataFrame, args: Namespace) -> None:
         result.show()
 
 
-_FITTING = ("--augment", "--background-fraction", "--trees", "--forest-depth", "--forest-bins", "--forest-leaf")
+def _report_quarantine(spark: SparkSession, args: Namespace, *sources: str) -> None:
+    """Say how many lines were set aside. With a wrong patch size, that is all of them."""
+    for source in sources:
+        quarantined = ResultFolder(spark, args.output).read_quarantine(source)
+        for reason, count in sorted(quarantined.groupBy("reason").count().collect()):
+            print(f"quarantined {source} lines, {reason}: {count}")
 
 
 @_command("train", "output", "test", "models", *_SHAPE, "--min-votes", "--strict", "--resume", *_FITTING)
@@ -119,6 +126,7 @@ def train(spark: SparkSession, args: Namespace) -> None:
     paths = (args.train, args.output, args.test, args.models)
     counts = training.train_and_evaluate(spark, *paths, settings, args.min_votes, args.strict, args.resume)
     counts.select("*", *measures("accuracy", "precision", "recall", "f1")).show()
+    _report_quarantine(spark, args, "train", "test")
 
 
 @_command("models", "output", "input", *_SHAPE, "--min-votes", "--strict", "--unlabeled", "--parts")
@@ -135,6 +143,7 @@ def predict(spark: SparkSession, args: Namespace) -> None:
         strict=args.strict,
         single_file=not args.parts,
     )
+    _report_quarantine(spark, args, "input")
 
 
 @_command("models", "table", "input", *_SHAPE, "--min-votes", "--files-per-step")
@@ -271,8 +280,9 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run a command. Faults of its input end it with a message instead of a traceback."""
     args = build_parser().parse_args(argv)
     try:
-        args.run(SparkSession.getActiveSession() or session_builder().getOrCreate(), args)
-    except (FileExistsError, FileNotFoundError, InvalidRecordError) as problem:
+        args.run(start_session(), args)
+    except (FileExistsError, FileNotFoundError, InvalidRecordError, ModelError) as problem:
         raise SystemExit(f"voxelgrove: {problem}") from problem

@@ -55,6 +55,7 @@ def parse_numbers(text: Column) -> Column:
 
 
 def leading_fields(line: Column, count: int) -> Column:
+    """The text of a line's first `count` fields, which for a record is its patch without the label."""
     return F.substring_index(line, ",", count)
 
 

@@ -25,6 +25,7 @@ class Patches(NamedTuple):
 
 
 def bright_only(values: np.ndarray, dark_limit: float) -> np.ndarray:
+    """The values above the dark limit as they are, and all others, NaN too, as 0."""
     return np.where(values > dark_limit, values, 0.0)
 
 

@@ -14,7 +14,12 @@ _WALKS_AT_ONCE = 1 << 15
 
 
 class PackedTrees(NamedTuple):
-    """Consecutive trees of one model as arrays by node. Splits come first, and a leaf is its own child."""
+    """Consecutive trees of one model as arrays by node. Splits come first, and a leaf is its own child.
+
+    Node `n` has its left and right `children` at `2n` and `2n + 1`. A leaf's `value` is what it adds to the
+    score. `first_tree` is the place of the first of these trees in the model. A sum of at most `veto_limit`
+    shows that the model predicts background.
+    """
 
     model: str
     first_tree: int
@@ -66,6 +71,15 @@ def leaf_sums(parts: Sequence[PackedTrees], patches: Patches, stop_at_veto: bool
     return sums
 
 
+def model_sums(
+    models: Sequence[str], parts: Sequence[PackedTrees], patches: Patches, stop_at_veto: bool = False
+) -> np.ndarray:
+    """The `leaf_sums` with one column for each of `models`, which is 0 for a model that is not in `parts`."""
+    sums = np.zeros((len(patches.origins), len(models)))
+    sums[:, [models.index(trees.model) for trees in parts]] = leaf_sums(parts, patches, stop_at_veto)
+    return sums
+
+
 def unvetoed(parts: Sequence[PackedTrees], patches: Patches) -> np.ndarray:
     """Whether each patch is taken for foreground by every model that is whole in `parts`."""
     limits = [trees.veto_limit for trees in parts]

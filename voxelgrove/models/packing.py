@@ -10,6 +10,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from voxelgrove.errors import ModelError
 from voxelgrove.kernels.trees import PackedTrees
 from voxelgrove.settings import FOREGROUND, FOREST, PatchShape
 
@@ -32,7 +33,7 @@ def plan_passes(tree_sizes: Mapping[tuple[str, int], int], max_nodes: int) -> li
     for model, tree_no in sorted(tree_sizes, key=lambda tree: (model_sizes[tree[0]], tree)):
         size = tree_sizes[model, tree_no]
         if size > max_nodes:
-            raise ValueError(f"tree {tree_no} of {model} alone has over {max_nodes} nodes")
+            raise ModelError(f"tree {tree_no} of {model} alone has over {max_nodes} nodes")
         if size > room:
             passes.append({})
             room = max_nodes
@@ -58,10 +59,10 @@ def pack_trees(nodes: pa.Table, model: str, first_tree: int, veto_limit: float,
     links = np.column_stack(sides).ravel()
     entered = np.concatenate([roots, links])
     if entered.min() < 0 or np.bincount(entered).max() > 1:
-        raise ValueError(f"the nodes of {model} do not form whole trees")
+        raise ModelError(f"the nodes of {model} do not form whole trees")
     feature = splits["feature"].to_numpy().astype(np.int64)
     if ((feature < 0) | (feature >= shape.size)).any():
-        raise ValueError(f"{model} uses features that a patch of {shape.size} voxels does not have")
+        raise ModelError(f"{model} uses features that a patch of {shape.size} voxels does not have")
 
     prediction = nodes["prediction"].to_numpy()
     value = prediction == FOREGROUND if model == FOREST else prediction * nodes["tree_weight"].to_numpy()

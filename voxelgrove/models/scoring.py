@@ -1,12 +1,13 @@
-"""Scoring records with saved trees, given as a table with one row per node."""
+"""Scoring records with saved trees, given as a table with one row per node.
+
+Spark ML cannot build a model from such a table, and a join per tree level would shuffle every record
+thirty times. The trees are therefore broadcast, and walked on each batch of records where it is read.
+"""
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
-from functools import cached_property, reduce
-from operator import and_, or_
+from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,26 +15,14 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voxelgrove.functions.geometry import ORIENTATIONS, source_positions
 from voxelgrove.kernels.patches import Patches, patches_of
-from voxelgrove.kernels.trees import PackedTrees, leaf_sums, reached_leaves, split_visits
-from voxelgrove.models.packing import pack_trees, plan_passes
+from voxelgrove.kernels.trees import PackedTrees, model_sums
+from voxelgrove.models.broadcasts import MAX_BROADCAST_NODES, TreeBroadcasts, unpack
 from voxelgrove.operators.voting import with_vote
-from voxelgrove.runtime import fetch_if_small, materialize, union_all
-from voxelgrove.settings import (
-    DARK_LIMIT,
-    FOREST,
-    MODELS,
-    STANDARD_PATCH,
-    UNANIMOUS,
-    PatchShape,
-    column_of,
-    score_column_of,
-)
-
-# A packed node takes at most 48 bytes, so one broadcast stays below 200 MB.
-MAX_BROADCAST_NODES = 4_000_000
+from voxelgrove.runtime import materialize
+from voxelgrove.settings import DARK_LIMIT, MODELS, STANDARD_PATCH, UNANIMOUS, PatchShape, column_of, score_column_of
 
+# Gives a row of numbers per patch. Over several sets of trees, the rows must add up to the wanted result.
 TreeFunction = Callable[[list[PackedTrees], Patches], np.ndarray]
 
 
@@ -59,125 +48,29 @@ class TreeScorer:
         self.models = tuple(models)
         self.shape = shape
         self.dark_limit = dark_limit
-        self._nodes = nodes.where(F.col("model").isin(*self.models))
-        self._fetched = fetch_if_small(self._nodes, max_nodes)
-        tree_sizes = self._tree_sizes()
-        self.n_trees = {model: sum(owner == model for owner, _ in tree_sizes) for model in self.models}
-        if missing := [model for model, count in self.n_trees.items() if not count]:
-            raise ValueError(f"there are no trees for {', '.join(missing)}")
-        self._passes = plan_passes(tree_sizes, max_nodes)
-
-    def _tree_sizes(self) -> dict[tuple[str, int], int]:
-        if self._fetched is None:
-            counts = self._nodes.groupBy("model", "tree_no").count().collect()
-            return {(model, tree_no): n_nodes for model, tree_no, n_nodes in counts}
-        return Counter(zip(self._fetched["model"].to_pylist(), self._fetched["tree_no"].to_pylist()))
-
-    @property
-    def n_passes(self) -> int:
-        return len(self._passes)
-
-    @cached_property
-    def first_pass(self) -> Broadcast:
-        """The broadcast trees of the first pass, which `unpack` restores inside a task."""
-        return self._broadcast(0)
-
-    def cutoff(self, model: str) -> float:
-        """The score above which a model predicts foreground."""
-        return self.n_trees[model] / 2 if model == FOREST else 0.0
+        self.trees = TreeBroadcasts(nodes, self.models, shape, max_nodes)
 
     def score(self, records: DataFrame) -> DataFrame:
         """Add each model's prediction, and its score: the trees in favour, or the weighted leaf sum."""
-        models = self.models
-        summed = self._sum_over_trees(records, lambda parts, patches: _model_sums(models, parts, patches))
+        summed = self.sum_over_trees(records, partial(model_sums, self.models), "_scores")
         added = {}
-        for index, model in enumerate(models):
-            added[score_column_of(model)] = F.col("_sums")[index]
-            added[column_of(model)] = (F.col("_sums")[index] > self.cutoff(model)).cast("double")
-        return summed.withColumns(added).drop("_sums")
+        for index, model in enumerate(self.models):
+            score = F.col("_scores")[index]
+            added[score_column_of(model)] = score
+            added[column_of(model)] = (score > self.trees.cutoff(model)).cast("double")
+        return summed.withColumns(added).drop("_scores")
 
     def classify(self, records: DataFrame, min_votes: int = UNANIMOUS) -> DataFrame:
         """Replace `voxels` by the three models' predictions and their `vote`."""
         voted = with_vote(self.score(records), min_votes)
         return voted.drop("voxels", "n_votes", *map(score_column_of, self.models))
 
-    def vote_in_all_orientations(self, records: DataFrame) -> DataFrame:
-        """Add `votes`, the unanimous vote on each of the eight orientations, the original first."""
-        models = self.models
-        readings = [source_positions(name, self.shape.width, self.shape.depth) for name in ORIENTATIONS]
-
-        def sums(parts: list[PackedTrees], patches: Patches) -> np.ndarray:
-            turned = (patches._replace(offsets=reading) for reading in readings)
-            return np.hstack([_model_sums(models, parts, view, stop_at_veto=True) for view in turned])
-
-        def vote(start: int) -> Column:
-            agree = (F.col("_sums")[start + index] > self.cutoff(model) for index, model in enumerate(models))
-            return reduce(and_, agree).cast("double")
-
-        votes = F.array(*(vote(index * len(models)) for index in range(len(readings))))
-        return self._sum_over_trees(records, sums).withColumn("votes", votes).drop("_sums")
-
-    def staged_margins(self, records: DataFrame) -> DataFrame:
-        """One row per record, `model` and `n_rounds`, with the `margin` after that many trees."""
-        stages = [(model, stage + 1) for model, count in self.n_trees.items() for stage in range(count)]
-        ends = dict(zip(self.n_trees, np.cumsum(list(self.n_trees.values()))))
-        starts = {model: ends[model] - count for model, count in self.n_trees.items()}
-
-        def running_sums(parts: list[PackedTrees], patches: Patches) -> np.ndarray:
-            values = np.zeros((len(patches.origins), len(stages)))
-            for trees in parts:
-                own = values[:, starts[trees.model] + trees.first_tree : ends[trees.model]]
-                for run, leaves in reached_leaves(trees, patches):
-                    own[run, : len(trees.roots)] = trees.value.take(leaves)
-                np.cumsum(own, axis=1, out=own)
-            return values
-
-        by_model = F.array(
-            *(
-                F.struct(F.lit(model).alias("model"), F.slice("_sums", int(starts[model]) + 1, count).alias("_own"))
-                for model, count in self.n_trees.items()
-            )
-        )
-        margins = self._sum_over_trees(records, running_sums).drop("voxels").select("*", F.inline(by_model))
-        staged = margins.drop("_sums").select("*", F.posexplode("_own").alias("n_rounds", "margin"))
-        return staged.withColumn("n_rounds", F.col("n_rounds") + 1).drop("_own")
-
-    def feature_visits(self, records: DataFrame) -> DataFrame:
-        """Per `model` and `feature`: `n_visits` of records to splits on it, and the summed `gain` there."""
-        partial = [self._visits(records, self.first_pass)]
-        for index in range(1, self.n_passes):
-            with self._later_pass(index) as trees:
-                partial.append(materialize(self._visits(records, trees)))
-        sums = (F.sum(name).alias(name) for name in ("n_visits", "gain"))
-        return union_all(partial).groupBy("model", "feature").agg(*sums)
-
-    def _visits(self, records: DataFrame, packed: Broadcast) -> DataFrame:
-        size, dark_limit = self.shape.size, self.dark_limit
-
-        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tallies = [(trees, np.zeros(len(trees.value), np.int64)) for trees in unpack(packed)]
-            for batch in batches:
-                patches, _ = patches_of(batch["voxels"], size, dark_limit)
-                for trees, arrivals in tallies:
-                    for _, leaves in reached_leaves(trees, patches):
-                        np.add.at(arrivals, leaves.ravel(), 1)
-            for trees, arrivals in tallies:
-                visits, feature = split_visits(trees, arrivals), trees.feature[: trees.n_splits]
-                n_visits = np.bincount(feature, visits, size).astype(np.int64)
-                gain = np.bincount(feature, visits * trees.gain, size).astype(np.float64)
-                used = np.flatnonzero(n_visits).astype(np.int32)
-                model = pa.repeat(trees.model, len(used))
-                yield pa.record_batch(dict(model=model, feature=used, n_visits=n_visits[used], gain=gain[used]))
-
-        return records.select("voxels").mapInArrow(tally, "model string, feature int, n_visits long, gain double")
-
-    def _sum_over_trees(self, records: DataFrame, function: TreeFunction) -> DataFrame:
-        """Add `_sums`: the rows that `function` gives for the trees of each pass, added up."""
-        summed = records.withColumn("_sums", self._as_column(function, self.first_pass))
-        for index in range(1, self.n_passes):
-            with self._later_pass(index) as trees:
-                total = F.zip_with("_sums", self._as_column(function, trees), lambda so_far, more: so_far + more)
-                summed = materialize(summed.withColumn("_sums", total))
+    def sum_over_trees(self, records: DataFrame, function: TreeFunction, name: str) -> DataFrame:
+        """Add the array `name`: the rows that `function` gives for the trees of each pass, added up."""
+        summed = records.withColumn(name, self._as_column(function, self.trees.first_pass))
+        for trees in self.trees.later_passes():
+            total = F.zip_with(name, self._as_column(function, trees), lambda so_far, more: so_far + more)
+            summed = materialize(summed.withColumn(name, total))
         return summed
 
     def _as_column(self, function: TreeFunction, packed: Broadcast) -> Column:
@@ -192,39 +85,3 @@ class TreeScorer:
 
         # The walk is deterministic. Saying otherwise keeps Spark from repeating it in filters on its result.
         return walk_trees.asNondeterministic()("voxels")
-
-    @contextmanager
-    def _later_pass(self, index: int) -> Iterator[Broadcast]:
-        trees = self._broadcast(index)
-        try:
-            yield trees
-        finally:
-            trees.destroy()
-
-    def _broadcast(self, index: int) -> Broadcast:
-        tree_numbers = self._passes[index]
-        nodes = self._fetched
-        if nodes is None:
-            wanted = (
-                (F.col("model") == model) & F.col("tree_no").between(numbers[0], numbers[-1])
-                for model, numbers in tree_numbers.items()
-            )
-            nodes = self._nodes.where(reduce(or_, wanted)).toArrow()
-        parts = []
-        for model, numbers in tree_numbers.items():
-            first_tree = sum(len(earlier.get(model, ())) for earlier in self._passes[:index])
-            veto_limit = self.cutoff(model) if len(numbers) == self.n_trees[model] else -np.inf
-            parts.append(tuple(pack_trees(nodes, model, first_tree, veto_limit, self.shape)))
-        return self._nodes.sparkSession.sparkContext.broadcast(parts)
-
-
-def unpack(packed: Broadcast) -> list[PackedTrees]:
-    return [PackedTrees(*fields) for fields in packed.value]
-
-
-def _model_sums(
-    models: Sequence[str], parts: list[PackedTrees], patches: Patches, stop_at_veto: bool = False
-) -> np.ndarray:
-    sums = np.zeros((len(patches.origins), len(models)))
-    sums[:, [models.index(trees.model) for trees in parts]] = leaf_sums(parts, patches, stop_at_veto)
-    return sums

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voxelgrove.errors import ModelError
 from voxelgrove.models.fitting import TreeModel
 from voxelgrove.models.packing import ROOT_NODE
 from voxelgrove.runtime import concurrently, union_all
@@ -89,7 +90,7 @@ class ModelFolder:
         else:
             description = json.loads("".join((metadata / part).read_text() for part in metadata.names()))
             if shape and description.get("numFeatures", shape.size) != shape.size:
-                raise ValueError(f"{name} was fitted on {description['numFeatures']} voxels, not {shape.size}")
+                raise ModelError(f"{name} was fitted on {description['numFeatures']} voxels, not {shape.size}")
             if description["class"].startswith("org.apache.spark.mllib."):
                 nodes = self._rdd_api_nodes(folder, description["metadata"]["treeWeights"])
             else:

@@ -34,6 +34,7 @@ def place() -> Column:
 
 
 def coordinates(points: pa.Table) -> np.ndarray:
+    """The points as an array with one `(z, r, c)` per row."""
     return np.column_stack([points[axis].to_numpy() for axis in AXES])
 
 

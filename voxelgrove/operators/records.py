@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voxelgrove.errors import InvalidRecordError
 from voxelgrove.functions import record_text
 from voxelgrove.settings import BACKGROUND, FOREGROUND, STANDARD_PATCH, PatchShape
 
@@ -16,10 +17,6 @@ ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
 
 
-class InvalidRecordError(ValueError):
-    """Raised by a strict job when its input holds a line that is not a record."""
-
-
 def split_lines(lines: DataFrame) -> DataFrame:
     """Replace `line` by its `fields` and their number, `n_fields`."""
     split = lines.withColumn("fields", record_text.split_fields(F.col("line"))).drop("line")

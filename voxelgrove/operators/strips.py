@@ -63,10 +63,12 @@ def join_strips(strips: DataFrame, masks: DataFrame, how: str = "inner") -> Data
 
 
 def lane_is_set(mask: str | Column) -> Column:
+    """Whether a mask holds the voxel in the row's `lane`."""
     return F.bit_get(mask, F.col("lane")) == 1
 
 
 def but_not(mask: Column, excluded: Column) -> Column:
+    """The voxels of one mask that are not in another."""
     return mask.bitwiseAND(F.bitwise_not(excluded))
 
 
@@ -77,8 +79,10 @@ def voxels_in(strips: DataFrame, mask: Column) -> DataFrame:
 
 
 def column_of_lane() -> Column:
+    """The image column `c` of the row's `strip` and `lane`."""
     return F.col("strip") * LANES + F.col("lane")
 
 
 def lane_intensity() -> Column:
+    """The intensity of the voxel in the row's `lane`."""
     return F.col("intensities")[F.col("lane")]

@@ -51,9 +51,11 @@ class RecordTable:
         self._table.load(records_and_quarantine(lines, self._shape), count_labels)
 
     def records(self) -> DataFrame:
+        """The valid lines, parsed into `voxels` and `label`."""
         return self._part(ACCEPTED).select(*LINE_KEY, "scan_id", "voxels", "label")
 
     def quarantine(self) -> DataFrame:
+        """The invalid lines, with their text and the `reason`."""
         return self._part(QUARANTINED).select(*LINE_KEY, "line", "reason")
 
     def files(self) -> DataFrame:

@@ -29,18 +29,22 @@ def labeled_records(spark: SparkSession, data_dir: str, name: str, as_text: bool
 
 
 def saved_ensemble(spark: SparkSession, data_dir: str, models: Sequence[str] = MODELS) -> TreeScorer:
+    """The ensemble in the table of tree nodes, ready to be applied."""
     return TreeScorer(read_table(spark, data_dir, "model_nodes"), models)
 
 
 def scan_strips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All scans, packed into strips."""
     return pack_scans(read_table(spark, data_dir, "scan_voxels"))
 
 
 def classified_strips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All scans as strips, with the saved ensemble's votes."""
     return classify_strips(scan_strips(spark, data_dir), saved_ensemble(spark, data_dir))
 
 
 def hand_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The voxels that are traced by hand."""
     return traced_voxels(read_table(spark, data_dir, "trace_marks"))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voxelgrove.functions.rates import CELLS, measures
+from voxelgrove.models import diagnostics
 from voxelgrove.models.store import ModelFolder
 from voxelgrove.operators import metrics, records
 from voxelgrove.operators.numbering import number_rows
@@ -133,7 +134,7 @@ def forest_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall for every choice of how many of the forest's trees must agree."""
     forest = saved_ensemble(spark, data_dir, [FOREST])
     scored = forest.score(_test_records(spark, data_dir))
-    curve = metrics.cutoff_curve(scored, F.col(score_column_of(FOREST)), 0, forest.n_trees[FOREST])
+    curve = metrics.cutoff_curve(scored, F.col(score_column_of(FOREST)), 0, forest.trees.n_trees[FOREST])
     return curve.select(F.col("cutoff").alias("min_trees"), *CELLS, *measures("precision", "recall"))
 
 
@@ -167,7 +168,8 @@ FROM (SELECT unnest(['RF1', 'BT1', 'BT2']) AS model) AS m
 def boosting_round_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test errors and loss of each boosted model, had it been stopped after each of its trees."""
     boosted = saved_ensemble(spark, data_dir, BOOSTED)
-    return metrics.boosting_curve(boosted.staged_margins(_test_records(spark, data_dir)), boosted.n_trees)
+    staged = diagnostics.staged_margins(boosted, _test_records(spark, data_dir))
+    return metrics.boosting_curve(staged, boosted.trees.n_trees)
 
 
 BOOSTING_ROUND_CURVE_SQL = f"""
@@ -184,7 +186,7 @@ GROUP BY model, n_rounds
 
 def score_all_orientations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each test record, its vote and in how many of its eight orientations it is voted foreground."""
-    voted = saved_ensemble(spark, data_dir).vote_in_all_orientations(_test_records(spark, data_dir))
+    voted = diagnostics.vote_in_all_orientations(saved_ensemble(spark, data_dir), _test_records(spark, data_dir))
     n_orientations = F.size(F.array_remove("votes", 0.0)).alias("n_orientations")
     return voted.select(*LINE_KEY, "label", F.col("votes")[0].alias("vote"), n_orientations)
 
@@ -198,7 +200,8 @@ GROUP BY file_name, line_no, label
 
 def voxel_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each position's share of the gain at the splits that the test records pass through, by model."""
-    visits = saved_ensemble(spark, data_dir).feature_visits(_test_records(spark, data_dir))
+    models = [row.model for row in read_table(spark, data_dir, "model_nodes").select("model").distinct().collect()]
+    visits = diagnostics.feature_visits(saved_ensemble(spark, data_dir, models), _test_records(spark, data_dir))
     importance = F.try_divide("gain", F.sum("gain").over(Window.partitionBy("model")))
     return visits.select("model", "feature", "n_visits", importance.alias("importance"))
 

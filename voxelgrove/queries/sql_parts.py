@@ -140,7 +140,8 @@ def ensemble_confusion(scored: str) -> str:
 
 
 USABLE_PREDICTIONS = """(
-    SELECT * FROM stored_predictions WHERE model IN ('RF1', 'BT1', 'BT2') AND prediction IN (0, 1))"""
+    SELECT * REPLACE (abs(prediction) AS prediction) FROM stored_predictions
+    WHERE model IN ('RF1', 'BT1', 'BT2') AND prediction IN (0, 1))"""
 
 LATEST_PREDICTIONS = f"""(
     SELECT * FROM {USABLE_PREDICTIONS}

@@ -1,4 +1,4 @@
-"""Sessions, shared scratch space and the size checks that jobs have in common."""
+"""What jobs have in common: shared scratch space, size checks and running Spark actions side by side."""
 
 from __future__ import annotations
 
@@ -26,33 +26,11 @@ MAX_CONCURRENT_JOBS = 8
 
 # Rows that are part of a plan are copied by every step of planning it.
 _MAX_ROWS_IN_PLAN = 20_000
-_ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def session_builder(name: str = "voxelgrove") -> SparkSession.Builder:
-    """A session builder tuned for these jobs. They give the same results on any other session."""
-    return (
-        SparkSession.builder.appName(name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        # Scans and records compress tenfold and more, so even small files and shuffles are worth splitting.
-        .config("spark.sql.files.openCostInBytes", "32k")
-        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "128k")
-        # A patch takes about 10 kB, so the usual batches of thousands of rows are needlessly large.
-        .config("spark.sql.parquet.columnarReaderBatchSize", "1024")
-        .config("spark.sql.execution.arrow.maxBytesPerBatch", "16m")
-        # Tree fitting shuffles its histograms as JVM objects.
-        .config("spark.serializer", "org.apache.spark.serializer.KryoSerializer")
-        # Streaming state grows with the number of records, so it is kept off the heap.
-        .config("spark.sql.streaming.stateStore.providerClass", _ROCKSDB_STATE)
-        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
-    )
-
-
 def shared_root(spark: SparkSession) -> Location:
     """The scratch folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
@@ -128,6 +106,7 @@ def sized_for_join(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
 
 
 def task_count(spark: SparkSession) -> int:
+    """The number of tasks to spread costly work over: the shuffle partitions, and at least one per core."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 

@@ -105,6 +105,7 @@ class EnsembleSettings:
     shape: PatchShape = STANDARD_PATCH
 
     def of(self, model: str) -> ForestSettings | BoostingSettings:
+        """The settings of the model with this name."""
         return getattr(self, column_of(model))
 
 

@@ -29,6 +29,7 @@ class Commits:
         self.root = Location(spark, path)
 
     def finished(self) -> list[int]:
+        """The numbers of the steps that readers see, in order."""
         return sorted(int(name) for name in (self.root / "commits").names())
 
     def having(self, part: str) -> list[int]:
@@ -110,6 +111,12 @@ class UpsertTable:
             stored = stored.unionByName(self.commits.read(_SNAPSHOT, snapshot, self._schema))
         return stored.drop("commit")
 
+    def superseded(self) -> list[str]:
+        """The folders that the latest snapshot has replaced. Their owner may remove them once no query is reading."""
+        latest = max(self.commits.having(_SNAPSHOT), default=0)
+        steps = ((part, number) for part in (_ROWS, _SNAPSHOT) for number in self.commits.having(part))
+        return [self.commits.folder(part, number) for part, number in steps if number < latest]
+
     def _live_steps(self) -> tuple[list[int], list[int]]:
         snapshot = self.commits.having(_SNAPSHOT)[-1:]
         return snapshot, [number for number in self.commits.finished() if [number] > snapshot]

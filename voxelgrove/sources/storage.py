@@ -52,7 +52,10 @@ class Location:
         """The sorted names in a folder, but for those that Spark hides. A missing folder has none."""
         if not self.exists():
             return []
-        found = (status.getPath().getName() for status in self._fs.listStatus(self._path))
+        # The listing leaves the JVM as one text. Asking for each name would take three calls per entry.
+        paths = self._hadoop("fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
+        listing = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        found = (path.rpartition("/")[2] for path in listing.split("\0") if path)
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
     def holds_less_than(self, n_bytes: int) -> bool:
@@ -89,6 +92,7 @@ class Location:
             self._fs.delete(staging._path, True)
 
     def move_to(self, target: Location) -> None:
+        """Rename this file or folder. Fails if the target exists."""
         require_absent([target])
         self._fs.mkdirs(target._path.getParent())
         if not self._fs.rename(self._path, target._path):

@@ -30,7 +30,9 @@ _PIECES_PREFIX = "file_name="
 _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 # Names that Spark would hide, cannot store, or would take for a compressed file or a folder of pieces.
-_AWKWARD_NAME = re.compile(rf"^([_.]|{_PIECES_PREFIX}|$)|[/:]|\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$", re.I)
+_AWKWARD_NAME = re.compile(
+    rf"^([_.]|{_PIECES_PREFIX}|$)|[/:]|\.(_COPYING_|gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$", re.IGNORECASE
+)
 
 
 def read_lines(
@@ -115,7 +117,8 @@ def write_named_files(lines: DataFrame, folder: str, max_lines: int = MAX_LINES_
         def publish(entry: str) -> None:
             name, pieces = file_name_of(entry), (written / entry).names()
             if len(pieces) > 1 or _AWKWARD_NAME.search(name):
-                (written / entry).move_to(files / entry)
+                # Spark also hides a folder whose name ends like that of an unfinished upload.
+                (written / entry).move_to(files / entry.replace("._COPYING_", "%2E_COPYING_"))
             else:
                 (written / entry / pieces[0]).move_to(files / name)
 

@@ -46,11 +46,12 @@ class HourlyForegroundRate(AggregateJob):
 
     def start(self, log: DataFrame, max_lateness: str | None = None) -> StreamingQuery:
         """Entries count however late they come, unless `max_lateness` (say "7 days") bounds the state."""
-        entries = _without_local_repeats(usable_predictions(log))
+        is_foreground = (F.col("prediction") == FOREGROUND).alias("is_foreground")
+        entries = _without_local_repeats(usable_predictions(log).select("row_id", "model", "scored_at", is_foreground))
         if max_lateness:
             entries = entries.withWatermark("scored_at", max_lateness)
         hours = entries.dropDuplicates().groupBy("model", F.window("scored_at", "1 hour"))
-        counts = hours.agg(F.count("*").alias("n"), F.count_if(F.col("prediction") == FOREGROUND).alias("n_foreground"))
+        counts = hours.agg(F.count("*").alias("n"), F.count_if("is_foreground").alias("n_foreground"))
         return self._mirror(
             counts.selectExpr("model", "window.start AS hour_start", "n", "n_foreground", "n_foreground / n AS share")
         )

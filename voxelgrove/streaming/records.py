@@ -34,9 +34,11 @@ class _LineJob(StreamJob):
         return table.read("rows", table.finished(), schema).drop("commit")
 
     def results(self) -> DataFrame:
+        """The lines that were records, with what the job made of them."""
         return self.read().where(F.col("outcome") == ACCEPTED).drop("line", "reason", "outcome")
 
     def quarantine(self) -> DataFrame:
+        """The other lines, with their text and the `reason`."""
         return self.read().where(F.col("outcome") == QUARANTINED).select(*LINE_KEY, "line", "reason")
 
     def _table(self) -> Commits:
