@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import random
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from itertools import product
 from pathlib import Path
 
 import numpy as np
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from voxelgrove.runtime import local_frame
@@ -54,6 +56,18 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
             spark.conf.set(name, value)
 
 
+@contextmanager
+def started_ahead(request: pytest.FixtureRequest, work: Callable, *parameters: str) -> Iterator[dict[tuple, Future]]:
+    """Start `work` for the `parameters` of each selected test of a module. One small query leaves most cores idle."""
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    cases = [tuple(values[name] for name in parameters) for values in selected]
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {case: pool.submit(work, *case) for case in cases}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 

@@ -8,7 +8,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.comparison import assert_matches_sql, data_folder
+from tests.comparison import assert_same_rows, data_folder, run_sql
+from tests.support import started_ahead
 from voxelgrove.queries.catalogue import ready_made_queries
 from voxelgrove.sources.tables import SCHEMAS
 
@@ -30,12 +31,22 @@ def empty_folder(tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, name):
-    folder = data_folder("sf0.01")
-    assert_matches_sql(QUERIES[name](spark, folder), STATEMENTS[name], folder)
+@pytest.fixture(scope="module")
+def folders(empty_folder):
+    return {"sample": data_folder("sf0.01"), "empty": empty_folder}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    def run(name: str, tables: str):
+        return QUERIES[name](spark, folders[tables]).toArrow()
+
+    with started_ahead(request, run, "name", "tables") as started:
+        yield started
 
 
+@pytest.mark.parametrize("tables", ["sample", "empty"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql_on_empty_tables(spark, empty_folder, name):
-    assert_matches_sql(QUERIES[name](spark, empty_folder), STATEMENTS[name], empty_folder)
+def test_query_matches_its_sql(results, folders, name, tables):
+    expected = run_sql(STATEMENTS[name], folders[tables])
+    assert_same_rows(results[name, tables].result(), expected)

@@ -11,6 +11,7 @@ from tests.support import physical_plan, rows, session_settings
 from voxelgrove import runtime
 from voxelgrove.operators.joins import lookup_join, salted_join
 from voxelgrove.session import start_session
+from voxelgrove.sources.storage import Location
 
 
 def session_without_checkpoint_folder(master: str):
@@ -31,6 +32,15 @@ def test_materialized_rows_lie_in_the_shared_folder_and_stay_fixed(spark):
     assert rows(fixed) == rows(fixed)
 
 
+def test_a_scope_removes_its_own_scratch_files_only(spark):
+    earlier = runtime.materialize(spark.range(3))
+    with runtime.scratch_scope():
+        files = [Location(spark, path) for path in runtime.materialize(earlier).inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert rows(runtime.materialize(earlier)) == [(0,), (1,), (2,)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     session, _ = session_without_checkpoint_folder("yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

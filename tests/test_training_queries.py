@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections import Counter
+from inspect import signature
 from math import sqrt
 
 import pytest
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 
 from tests.comparison import data_folder, run_sql
+from tests.support import started_ahead
 from voxelgrove.queries import scans, training
 from voxelgrove.queries.sql_parts import TEST_RECORDS, TRAIN_RECORDS
 
@@ -18,6 +20,37 @@ def folder():
     return data_folder("sf0.01")
 
 
+@pytest.fixture(scope="module")
+def outputs(tmp_path_factory):
+    return tmp_path_factory.mktemp("outputs")
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folder, outputs):
+    def run(name: str):
+        query = getattr(training, name)
+        where = {"output": str(outputs / name)} if "output" in signature(query).parameters else {}
+        return query(spark, folder, **where).collect()
+
+    with started_ahead(request, run, "name") as started:
+        yield started
+
+
+def result_of(name: str):
+    """Give a test the `result` of the named query, and the `output` folder that it wrote."""
+    return pytest.mark.parametrize("name", [name])
+
+
+@pytest.fixture
+def result(results, name):
+    return results[name,].result()
+
+
+@pytest.fixture
+def output(outputs, name):
+    return outputs / name
+
+
 def fetch(statement, folder):
     return [tuple(row.values()) for row in run_sql(statement, folder).to_pylist()]
 
@@ -61,105 +94,108 @@ def assert_one_row_per_record(scored, labels) -> None:
     assert len(scored) == len(labels) and {(row.file_name, row.line_no): row.label for row in scored} == labels
 
 
-def test_the_training_job(spark, folder, test_labels, tmp_path):
-    counts = training.train_and_evaluate(spark, folder, str(tmp_path)).collect()
-    assert_good_ensemble(counts, test_labels.values())
-    assert all(row.accuracy == (row.tp + row.tn) / row.n for row in counts)
-    written = {path.name for path in (tmp_path / "results").iterdir()}
+@result_of("train_and_evaluate")
+def test_the_training_job(result, test_labels, output):
+    assert_good_ensemble(result, test_labels.values())
+    assert all(row.accuracy == (row.tp + row.tn) / row.n for row in result)
+    written = {path.name for path in (output / "results").iterdir()}
     assert written == {"RF1", "BT1", "BT2", "VOTE", "MVL", "Accuracy", "CFMAT", "quarantine"}
 
 
-def test_the_augmented_ensemble(spark, folder, test_labels):
-    assert_good_ensemble(training.train_augmented_ensemble(spark, folder).collect(), test_labels.values())
+@result_of("train_augmented_ensemble")
+def test_the_augmented_ensemble(result, test_labels):
+    assert_good_ensemble(result, test_labels.values())
 
 
-def test_training_from_scans(spark, folder):
+@result_of("train_from_scans")
+def test_training_from_scans(result, folder):
     held_out = fetch(f"SELECT label FROM ({scans.BUILD_LABELED_RECORDS_SQL}) WHERE scan_id % 5 = 0", folder)
-    assert_good_ensemble(training.train_from_scans(spark, folder).collect(), [label for (label,) in held_out])
+    assert_good_ensemble(result, [label for (label,) in held_out])
 
 
-def test_saved_models_have_all_their_trees(spark):
-    folder = data_folder("sf0.001")
-    saved = training.save_models(spark, folder).collect()
-    assert {row.model: row.n_trees for row in saved} == {"RF1": 100, "BT1": 100, "BT2": 50}
-    assert all(row.n_nodes > row.n_trees and row.n_features_used for row in saved)
-    assert [(sum(row.n_train for row in saved),)] == fetch(f"SELECT count(*) FROM {TRAIN_RECORDS}", folder)
+@result_of("save_models")
+def test_saved_models_have_all_their_trees(result, folder):
+    assert {row.model: row.n_trees for row in result} == {"RF1": 100, "BT1": 100, "BT2": 50}
+    assert all(row.n_nodes > row.n_trees and row.n_features_used for row in result)
+    assert [(sum(row.n_train for row in result),)] == fetch(f"SELECT count(*) FROM {TRAIN_RECORDS}", folder)
 
 
-def test_reloaded_models_predict_as_before(spark, folder, test_labels):
-    scored = training.train_save_reload_predict(spark, folder).collect()
-    assert_one_row_per_record(scored, test_labels)
-    assert all(row.unchanged and row.vote == min(row.rf1, row.bt1, row.bt2) for row in scored)
-    assert f1_of(scored, "vote") >= 0.7
+@result_of("train_save_reload_predict")
+def test_reloaded_models_predict_as_before(result, test_labels):
+    assert_one_row_per_record(result, test_labels)
+    assert all(row.unchanged and row.vote == min(row.rf1, row.bt1, row.bt2) for row in result)
+    assert f1_of(result, "vote") >= 0.7
 
 
-def test_the_forest_alone(spark, folder, test_labels, tmp_path):
-    scored = training.train_forest(spark, folder, str(tmp_path)).collect()
-    assert_one_row_per_record(scored, test_labels)
-    assert all(0 <= row.score <= 1 and row.prediction == (row.score > 0.5) for row in scored)
-    assert f1_of(scored, "prediction") >= 0.7
-    assert RandomForestClassificationModel.load(str(tmp_path / "RF1")).getNumTrees == 100
+@result_of("train_forest")
+def test_the_forest_alone(result, test_labels, output):
+    assert_one_row_per_record(result, test_labels)
+    assert all(0 <= row.score <= 1 and row.prediction == (row.score > 0.5) for row in result)
+    assert f1_of(result, "prediction") >= 0.7
+    assert RandomForestClassificationModel.load(str(output / "RF1")).getNumTrees == 100
 
 
-def test_the_boosted_model_alone(spark, folder, test_labels, tmp_path):
-    scored = training.train_boosted(spark, folder, str(tmp_path)).collect()
-    assert_one_row_per_record(scored, test_labels)
-    assert all(row.prediction == (row.margin > 0) for row in scored) and f1_of(scored, "prediction") >= 0.7
-    assert GBTClassificationModel.load(str(tmp_path / "BT1")).getNumTrees == 100
+@result_of("train_boosted")
+def test_the_boosted_model_alone(result, test_labels, output):
+    assert_one_row_per_record(result, test_labels)
+    assert all(row.prediction == (row.margin > 0) for row in result) and f1_of(result, "prediction") >= 0.7
+    assert GBTClassificationModel.load(str(output / "BT1")).getNumTrees == 100
 
 
-def test_the_rebalanced_boosted_model(spark, folder, test_labels, train_labels, tmp_path):
-    scored = training.train_boosted_rebalanced(spark, folder, str(tmp_path)).collect()
-    assert_one_row_per_record(scored, test_labels)
-    assert sum(row.prediction for row in scored if row.label) >= 0.8 * sum(test_labels.values())
-    assert f1_of(scored, "prediction") >= 0.5
+@result_of("train_boosted_rebalanced")
+def test_the_rebalanced_boosted_model(result, spark, test_labels, train_labels, output):
+    assert_one_row_per_record(result, test_labels)
+    assert sum(row.prediction for row in result if row.label) >= 0.8 * sum(test_labels.values())
+    assert f1_of(result, "prediction") >= 0.5
     n = Counter(label for _, label in train_labels)
-    n_fitted = spark.read.parquet(str(tmp_path / "BT2/data")).where("nodeData.id = 0").first().nodeData.rawCount
+    n_fitted = spark.read.parquet(str(output / "BT2/data")).where("nodeData.id = 0").first().nodeData.rawCount
     assert abs(n_fitted - n[1] - n[0] / 8) <= 1.7 * sqrt(n[0])
 
 
-def test_the_weighted_forest(spark, folder, test_labels, train_labels):
-    background, foreground = training.train_weighted_forest(spark, folder).orderBy("label").collect()
+@result_of("train_weighted_forest")
+def test_the_weighted_forest(result, test_labels, train_labels):
+    background, foreground = sorted(result)
     n_train, n_test = Counter(label for _, label in train_labels), Counter(test_labels.values())
     assert background[:4] == (0, n_train[0], 1, n_test[0])
     assert foreground[:4] == (1, n_train[1], n_train[0] / n_train[1], n_test[1])
     assert foreground.n_correct >= 0.7 * n_test[1] and background.n_correct >= 0.98 * n_test[0]
 
 
-def test_the_baselines_beat_chance(spark, folder, test_labels):
-    counts = training.train_baseline_classifiers(spark, folder).collect()
-    assert sorted(row.model for row in counts) == ["logistic", "naive_bayes", "svm"]
-    assert_counts_cover(counts, test_labels.values())
-    assert all(row.tp / (row.tp + row.fn) - row.fp / (row.fp + row.tn) >= 0.4 for row in counts)
+@result_of("train_baseline_classifiers")
+def test_the_baselines_beat_chance(result, test_labels):
+    assert sorted(row.model for row in result) == ["logistic", "naive_bayes", "svm"]
+    assert_counts_cover(result, test_labels.values())
+    assert all(row.tp / (row.tp + row.fn) - row.fp / (row.fp + row.tn) >= 0.4 for row in result)
 
 
-def test_feature_preparations(spark, folder, test_labels):
-    counts = training.compare_feature_preparations(spark, folder).collect()
+@result_of("compare_feature_preparations")
+def test_feature_preparations(result, folder, test_labels):
     values = f"(SELECT unnest(voxels) AS v FROM {TRAIN_RECORDS})"
     [(nonzero, bright)] = fetch(f"SELECT count_if(v != 0), count_if(v > 20) FROM {values} WHERE NOT isnan(v)", folder)
-    n_nonzero = {row.preparation: row.n_nonzero for row in counts}
+    n_nonzero = {row.preparation: row.n_nonzero for row in result}
     assert n_nonzero == {"dense": nonzero, "normalized": nonzero, "sparse": bright}
-    assert_counts_cover(counts, test_labels.values())
-    assert all(f1(row) >= 0.7 for row in counts)
+    assert_counts_cover(result, test_labels.values())
+    assert all(f1(row) >= 0.7 for row in result)
 
 
-def test_cross_validation_keeps_each_scan_in_one_fold(spark, folder, train_labels):
-    counts = training.cross_validate_by_scan(spark, folder).collect()
-    assert Counter(row.scan_id for row in counts) == Counter({scan_id for scan_id, _ in train_labels})
-    for row in counts:
+@result_of("cross_validate_by_scan")
+def test_cross_validation_keeps_each_scan_in_one_fold(result, train_labels):
+    assert Counter(row.scan_id for row in result) == Counter({scan_id for scan_id, _ in train_labels})
+    for row in result:
         assert_counts_cover([row], [label for scan_id, label in train_labels if scan_id == row.scan_id])
-    folds = Counter(row.fold for row in counts)
+    folds = Counter(row.fold for row in result)
     assert set(folds) == {0, 1, 2} and max(folds.values()) - min(folds.values()) <= 1
-    assert f1(*counts) >= 0.7
+    assert f1(*result) >= 0.7
 
 
-def test_tuning_saves_the_best_forest(spark, folder, train_labels, tmp_path):
-    trials = sorted(training.tune_forest(spark, folder, str(tmp_path)).collect())
+@result_of("tune_forest")
+def test_tuning_saves_the_best_forest(result, train_labels, output):
+    trials = sorted(result)
     n = len(train_labels)
     assert [row[:3] for row in trials] == [(10, 32, n), (10, 128, n), (30, 32, n), (30, 128, n)]
     [n_held_out] = {row.tn + row.fp + row.fn + row.tp for row in trials}
     assert abs(n_held_out - n / 3) <= 2.5 * sqrt(n)
     best = max(trials, key=f1)
     assert [row for row in trials if row.best] == [best] and f1(best) >= 0.7
-    saved = RandomForestClassificationModel.load(str(tmp_path / "RF1"))
+    saved = RandomForestClassificationModel.load(str(output / "RF1"))
     assert (saved.getMaxDepth(), saved.getMaxBins()) == best[:2]

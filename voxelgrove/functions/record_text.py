@@ -55,10 +55,16 @@ def parse_numbers(text: Column) -> Column:
 
 
 def leading_fields(line: Column, count: int) -> Column:
-    """The text of a line's first `count` fields, which for a record is its patch without the label."""
+    """The text of a line's first `count` fields."""
     return F.substring_index(line, ",", count)
 
 
+def without_last_field(body: Column) -> Column:
+    """The text before the last comma. Cutting bytes from the end spares a walk over all the fields."""
+    n_bytes = F.octet_length(body) - F.octet_length(F.substring_index(body, ",", -1)) - 1
+    return F.left(body.cast("binary"), n_bytes).cast("string")
+
+
 def last_number(body: Column) -> Column:
     """The last field as a double, with `-0` read as 0."""
     return F.substring_index(body, ",", -1).try_cast("double") + 0.0

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,3 +60,8 @@ def feature_vectors(
     dense = records.select(*others, array_to_vector(values).alias("_dense", metadata=sized))
     compressed = VectorAssembler(inputCols=["_dense"], outputCol="features").transform(dense)
     return compressed.select(*others, F.col("features").alias("features", metadata=sized))
+
+
+def as_patches(examples: DataFrame) -> DataFrame:
+    """Replace a `features` vector by the array `voxels`, so that it can be turned or prepared anew."""
+    return examples.withColumn("voxels", vector_to_array(F.col("features"))).drop("features")

@@ -59,9 +59,12 @@ def with_voxels(checked: DataFrame, shape: PatchShape = STANDARD_PATCH, as_text:
 
     With `as_text` the voxels stay comma-separated. That is the cheapest form to hand to a `TreeScorer`.
     """
-    is_record = F.col("reason").isNull()
-    text = F.when(is_record, record_text.leading_fields(F.col("line"), shape.size))
-    cut = checked.withColumns({"voxels": text, "line": F.when(~is_record, F.col("line"))})
+    line, is_record = F.col("line"), F.col("reason").isNull()
+    if "label" in checked.columns:
+        text = record_text.without_last_field(record_text.without_trailing_commas(line))
+    else:
+        text = record_text.leading_fields(line, shape.size)
+    cut = checked.withColumns({"voxels": F.when(is_record, text), "line": F.when(~is_record, line)})
     return cut if as_text else cut.withColumn("voxels", record_text.parse_numbers(F.col("voxels")))
 
 

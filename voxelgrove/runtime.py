@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import reduce
 from pathlib import Path
 from typing import TypeVar
@@ -30,17 +32,19 @@ _MAX_ROWS_IN_PLAN = 20_000
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> Location:
     """The scratch folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
-    Only a local session may leave the setting out. The folder also becomes the context's checkpoint
+    Only a session on one machine may leave the setting out. The folder also becomes the context's checkpoint
     folder, which lets Spark ML cut the lineage of long fits.
     """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = f"file:{Path(tempfile.mkdtemp(prefix='voxelgrove-')).as_posix()}"
     if context.getCheckpointDir() is None:
@@ -54,8 +58,20 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
-    """Make a new shared folder for intermediate files, which goes away when the application ends."""
-    return Location(spark, new_folder(spark, purpose)).make_temporary_folder()
+    """Make a new shared folder for intermediate files. It lasts as long as the `scratch_scope` or the application."""
+    root, prefix, scope = shared_root(spark), f"voxelgrove-{purpose}", _scope.get()
+    return scope.enter_context(root.temporary_folder(prefix)) if scope else root.application_folder(prefix)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes within the block, once the block ends.
+
+    Jobs that run for long wrap each step in one. No frame that was made in the block may be read after it.
+    """
+    with ExitStack() as folders:
+        folders.callback(_scope.reset, _scope.set(folders))
+        yield
 
 
 def write_and_read(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

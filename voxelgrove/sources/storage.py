@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import closing, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -72,24 +72,30 @@ class Location:
             raise OSError(f"cannot make the folder {self.path}")
         return self
 
-    def make_temporary_folder(self) -> Location:
-        """Make a folder that did not exist, and have it removed when the application ends."""
-        require_absent([self])
-        self.make_folder()
-        self._fs.deleteOnExit(self._path)
-        return self
+    def application_folder(self, prefix: str) -> Location:
+        """Make a new folder inside this one, which is removed when the application ends."""
+        folder = self._new_subfolder(prefix)
+        self._fs.deleteOnExit(folder._path)
+        return folder
 
     @contextmanager
-    def staging_folder(self) -> Iterator[Location]:
-        """Make a new hidden folder beside this path to build it in, and remove that folder afterwards."""
-        parent = Location(self.spark, self._fs.makeQualified(self._path).getParent().toString())
-        staging = parent / f"_staging-{uuid.uuid4().hex}"
-        require_absent([staging])
-        staging.make_folder()
+    def temporary_folder(self, prefix: str) -> Iterator[Location]:
+        """Make a new folder inside this one, which is removed when the block ends."""
+        folder = self._new_subfolder(prefix)
         try:
-            yield staging
+            yield folder
         finally:
-            self._fs.delete(staging._path, True)
+            self._fs.delete(folder._path, True)
+
+    def staging_folder(self) -> AbstractContextManager[Location]:
+        """A hidden temporary folder beside this path, to build it in."""
+        parent = Location(self.spark, self._fs.makeQualified(self._path).getParent().toString())
+        return parent.temporary_folder("_staging")
+
+    def _new_subfolder(self, prefix: str) -> Location:
+        folder = self / f"{prefix}-{uuid.uuid4().hex}"
+        require_absent([folder])
+        return folder.make_folder()
 
     def move_to(self, target: Location) -> None:
         """Rename this file or folder. Fails if the target exists."""

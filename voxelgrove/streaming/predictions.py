@@ -82,7 +82,7 @@ class CurrentConfusion(StreamJob):
             earlier, own_labels = (rows.join(records, "row_id", "left_semi") for rows in (table.versions(), labels))
             return revise_confusion(self.read(), attach_labels(prediction_changes(earlier, arrived), own_labels))
 
-        return self._for_each_batch(log, lambda batch: table.merge(batch, counts=revised_counts))
+        return self._for_each_batch(log, lambda batch, _: table.merge(batch, counts=revised_counts))
 
     def read(self) -> DataFrame:
         """The counts as of the last finished batch."""

@@ -53,7 +53,7 @@ class _LineJob(StreamJob):
                 with table.step() as number:
                     process(batch).write.partitionBy("outcome").parquet(table.folder("rows", number))
 
-        return self._writer(lines).foreachBatch(append).start()
+        return self._for_each_batch(lines, append)
 
 
 class RecordIngest(_LineJob):

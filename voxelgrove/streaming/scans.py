@@ -33,7 +33,7 @@ class _ScanJob(StreamJob):
         stored = UpsertTable(self.spark, (self.root / "strips").path, schema, merge_strips)
         tiling = strip_tiling(shape, tile_size)
 
-        def absorb(batch: DataFrame) -> None:
+        def absorb(batch: DataFrame, _: int) -> None:
             arrived = stored.merge(pack_scans(batch)).select(*STRIP)
             ranges = arrived.agg(F.min("scan_id"), F.max("scan_id"), F.min("z"), F.max("z")).first()
             first_scan, last_scan, first_z, last_z = ranges

@@ -6,8 +6,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from voxelgrove.runtime import scratch_scope
 from voxelgrove.sources.commits import UpsertTable
 from voxelgrove.sources.storage import Location
 
@@ -20,13 +21,19 @@ class StreamJob:
         self.root = Location(spark, path)
         self._until_caught_up = until_caught_up
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        writer = stream.writeStream.option("checkpointLocation", (self.root / "checkpoint").path)
-        return writer.trigger(availableNow=True) if self._until_caught_up else writer
+    def _for_each_batch(
+        self, stream: DataFrame, handle: Callable[[DataFrame, int], object], output_mode: str = "append"
+    ) -> StreamingQuery:
+        """Start a query. After a stop, `handle` may get its last batch and id again, which must change nothing."""
 
-    def _for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame], object]) -> StreamingQuery:
-        """Start a query. After a stop, `handle` may get its last batch again, which must change nothing."""
-        return self._writer(stream).foreachBatch(lambda batch, _: handle(batch)).start()
+        def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope():
+                handle(batch, batch_id)
+
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_and_tidy)
+        if self._until_caught_up:
+            writer = writer.trigger(availableNow=True)
+        return writer.start(checkpointLocation=(self.root / "checkpoint").path)
 
 
 class AggregateJob(StreamJob):
@@ -45,7 +52,7 @@ class AggregateJob(StreamJob):
         def store(changed: DataFrame, batch_id: int) -> None:
             table.merge(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
-        return self._writer(aggregated).outputMode("update").foreachBatch(store).start()
+        return self._for_each_batch(aggregated, store, "update")
 
     def _table(self) -> UpsertTable:
         return UpsertTable(self.spark, (self.root / "table").path, f"{self.schema}, batch_id bigint", self._newest)
