@@ -7,11 +7,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparison import data_folder
 from tests.support import physical_plan, rows, session_settings
 from voxelgrove import runtime
 from voxelgrove.operators.joins import lookup_join, salted_join
 from voxelgrove.session import start_session
 from voxelgrove.sources.storage import Location
+from voxelgrove.sources.tables import read_table
 
 
 def session_without_checkpoint_folder(master: str):
@@ -26,6 +28,15 @@ def test_tuning_leaves_a_chosen_setting_alone(spark):
         assert start_session().conf.get("spark.sql.parquet.columnarReaderBatchSize") == "77"
 
 
+def test_voxel_tables_are_read_in_small_splits_whatever_the_session_says(spark):
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": "4m", "spark.sql.files.minPartitionNum": "4"}):
+        voxels = read_table(spark, data_folder("sf0.1"), "scan_voxels")
+        assert voxels.sparkSession is spark and spark.conf.get("spark.sql.files.openCostInBytes") == "4m"
+        assert voxels.select(F.spark_partition_id()).distinct().count() > 1
+    plan = physical_plan(voxels.where("z = 3").select("c"))
+    assert "Union" not in plan and "EqualTo(z,3)" in plan and "ReadSchema: struct<z:bigint,c:bigint>" in plan
+
+
 def test_materialized_rows_lie_in_the_shared_folder_and_stay_fixed(spark):
     fixed = runtime.materialize(spark.range(5).withColumn("at", F.current_timestamp()))
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in fixed.inputFiles())

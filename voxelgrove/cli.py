@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
@@ -26,8 +27,8 @@ from voxelgrove.settings import (
     ForestSettings,
     PatchShape,
 )
-from voxelgrove.sources.results import ResultFolder
-from voxelgrove.sources.tables import read_arrivals
+from voxelgrove.sources.results import ResultFolder, report_order
+from voxelgrove.sources.tables import read_arrivals, read_parquet
 from voxelgrove.sources.text import read_lines
 from voxelgrove.streaming.predictions import CurrentConfusion, CurrentVotes, HourlyForegroundRate
 from voxelgrove.streaming.records import RecordClassifier, RecordIngest
@@ -96,6 +97,10 @@ def _scorer(spark: SparkSession, args: Namespace) -> TreeScorer:
     return prediction.load_scorer(spark, args.models, _shape(args))
 
 
+def _voxels(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_parquet(spark, args.voxels, "scan_voxels")
+
+
 def _present(result: DataFrame, args: Namespace) -> None:
     if args.save:
         result.write.parquet(args.save)
@@ -125,7 +130,7 @@ def train(spark: SparkSession, args: Namespace) -> None:
     )
     paths = (args.train, args.output, args.test, args.models)
     counts = training.train_and_evaluate(spark, *paths, settings, args.min_votes, args.strict, args.resume)
-    counts.select("*", *measures("accuracy", "precision", "recall", "f1")).show()
+    counts.select("*", *measures("accuracy", "precision", "recall", "f1")).orderBy(report_order()).show()
     _report_quarantine(spark, args, "train", "test")
 
 
@@ -175,26 +180,26 @@ def prepare(spark: SparkSession, args: Namespace) -> None:
 @_command("voxels", "table", "--save")
 def ingest_scans(spark: SparkSession, args: Namespace) -> None:
     """Load scans into a table that has each voxel once, and report their holes and repeats."""
-    _present(scans.ingest_scans(spark.read.parquet(args.voxels), args.table), args)
+    _present(scans.ingest_scans(_voxels(spark, args), args.table), args)
 
 
 @_command("voxels", "marks", "centres", "output", *_SHAPE)
 def build_records(spark: SparkSession, args: Namespace) -> None:
     """Make labeled record files from scans, their hand trace and chosen centres."""
-    tables = map(spark.read.parquet, (args.voxels, args.marks, args.centres))
-    scans.build_labeled_records(*tables, args.output, _shape(args))
+    marks, centres = spark.read.parquet(args.marks), spark.read.parquet(args.centres)
+    scans.build_labeled_records(_voxels(spark, args), marks, centres, args.output, _shape(args))
 
 
 @_command("models", "output", "voxels", *_SHAPE)
 def classify_scans(spark: SparkSession, args: Namespace) -> None:
     """Label every voxel of whole scans with a saved ensemble."""
-    scans.classify_scans(spark.read.parquet(args.voxels), _scorer(spark, args), args.output)
+    scans.classify_scans(_voxels(spark, args), _scorer(spark, args), args.output)
 
 
 @_command("models", "output", "voxels", *_SHAPE, "--max-gap", "--min-voxels", "--spacing")
 def trace(spark: SparkSession, args: Namespace) -> None:
     """Trace the axons of whole scans into centre lines and a nerve graph."""
-    voxels = spark.read.parquet(args.voxels)
+    voxels = _voxels(spark, args)
     tracing.auto_trace(voxels, _scorer(spark, args), args.output, args.max_gap, args.min_voxels, tuple(args.spacing))
 
 
@@ -282,6 +287,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run a command. Faults of its input end it with a message instead of a traceback."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("voxelgrove").setLevel(logging.INFO)
     try:
         args.run(start_session(), args)
     except (FileExistsError, FileNotFoundError, InvalidRecordError, ModelError) as problem:

@@ -7,6 +7,7 @@ model saved by the older RDD-based MLlib API; and a plain Parquet table of nodes
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Sequence
 
@@ -25,6 +26,8 @@ from voxelgrove.sources.tables import SCHEMAS
 _RECEIPT = "_FITTED.json"
 _UNFINISHED = "_unfinished"
 
+_log = logging.getLogger(__name__)
+
 
 class ModelFolder:
     """Saves and loads the models under one path."""
@@ -53,6 +56,7 @@ class ModelFolder:
     def set_aside(self, name: str) -> None:
         """Free the name of a half-written model. Its files are kept for inspection."""
         if (self.root / name).exists():
+            _log.warning("%s was not saved in full and goes to %s", name, (self.root / _UNFINISHED).path)
             (self.root / name).move_to(self.root / _UNFINISHED / f"{name}-{uuid.uuid4().hex}")
 
     def save_nodes(self, nodes: DataFrame, models: Sequence[str] = MODELS) -> None:

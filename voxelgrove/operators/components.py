@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from voxelgrove.kernels.topology import STEPS, least_touching, unite
 from voxelgrove.operators.scan_reports import extent
 from voxelgrove.operators.strips import VOXEL
-from voxelgrove.operators.tiles import TILE, Extent, Tiling, map_tiles
+from voxelgrove.operators.tiles import TILE, Extent, Tiling, group_nearby, map_tiles
 from voxelgrove.runtime import materialize
 
 AXES = ("z", "r", "c")
@@ -145,7 +145,7 @@ def neighbour_steps() -> Column:
 def with_neighbours(points: DataFrame) -> DataFrame:
     """The points with `neighbours`, a mask that has the bit of each step that leads to another point."""
     own_bit = 1 << (len(STEPS) // 2)
-    steps = points.select(*VOXEL, neighbour_steps())
+    steps = group_nearby(points).select(*VOXEL, neighbour_steps())
     seen_from = steps.withColumns({axis: F.col(axis) - F.col(f"d_{axis}") for axis in AXES})
     around = seen_from.groupBy(*VOXEL).agg(F.expr("bit_or(shiftleft(1, step_no))").alias("neighbours"))
     occupied = around.where(F.col("neighbours").bitwiseAND(own_bit) != 0)

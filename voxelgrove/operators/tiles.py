@@ -14,6 +14,8 @@ from voxelgrove.runtime import distribute
 
 TILE = ("tile_z", "tile_r", "tile_c")
 
+_SMALL_BOX_SIDE = 32
+
 Extent = tuple[int, int, int]
 
 
@@ -47,6 +49,11 @@ class Tiling:
         return [_floor_div(value, size) for value, size in zip(shifted, self.size)]
 
 
+def group_nearby(points: DataFrame) -> DataFrame:
+    """Shuffle voxels by small box, so that what they then send to common neighbours combines within a task."""
+    return distribute(points, "scan_id", *(floor_div(axis, _SMALL_BOX_SIDE) for axis in ("z", "r", "c")))
+
+
 def floor_div(column: str, divisor: int) -> Column:
     """Integer division that goes down for negative values too."""
     return F.expr(_floor_div(column, divisor))

@@ -16,6 +16,7 @@ from voxelgrove.operators.strips import (
     voxels_in,
     with_lane,
 )
+from voxelgrove.operators.tiles import group_nearby
 
 PAINT = 1
 ZONE_WIDTH = 2
@@ -52,7 +53,7 @@ def surroundings(traced: DataFrame, width: int = ZONE_WIDTH) -> DataFrame:
 
     steps = F.explode(F.sequence(F.lit(-width), F.lit(width)))
     reached = (
-        with_lane(traced)
+        with_lane(group_nearby(traced) if width else traced)
         .withColumn("d_strip", F.explode(F.lit([-1, 0, 1])))
         .where(run_of_bits(width) != 0)
         .withColumn("d_z", steps)

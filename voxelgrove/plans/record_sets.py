@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxelgrove.functions.intensities import count_bright
-from voxelgrove.functions.record_text import format_record, leading_fields, parse_numbers
+from voxelgrove.functions.record_text import format_record, parse_numbers
 from voxelgrove.operators.augmentation import augment_foreground
 from voxelgrove.operators.records import (
     ACCEPTED,
@@ -16,11 +16,13 @@ from voxelgrove.operators.records import (
     count_defects,
     count_labels,
     records_and_quarantine,
+    valid_records,
 )
 from voxelgrove.operators.sampling import training_shares, with_class_name
 from voxelgrove.runtime import write_and_read
 from voxelgrove.settings import BACKGROUND_FRACTION, FOREGROUND, SEED, STANDARD_PATCH, PatchShape
 from voxelgrove.sources.commits import ReloadableTable
+from voxelgrove.sources.storage import Location, require_absent
 from voxelgrove.sources.text import read_lines
 
 
@@ -83,13 +85,13 @@ def write_training_sets(
     The last set's background is thinned. Variants are made by moving a line's fields, so every number
     is written as it was read. Returns one row per record written, with its number of bright voxels.
     """
-    valid = check_lines(lines, shape).where(F.col("reason").isNull())
-    shares = training_shares(valid, LINE_KEY, background_fraction, seed=seed)
-    patches = shares.withColumn("line", leading_fields(F.col("line"), shape.size)).withColumns(
+    require_absent([Location(lines.sparkSession, path)])
+    shares = training_shares(valid_records(lines, shape, as_text=True), LINE_KEY, background_fraction, seed=seed)
+    patches = shares.withColumns(
         {
             # Background is never turned, so its text can stay in one piece.
-            "voxels": F.when(F.col("label") == FOREGROUND, F.split("line", ",")).otherwise(F.array("line")),
-            "n_bright": count_bright(parse_numbers(F.col("line"))),
+            "voxels": F.when(F.col("label") == FOREGROUND, F.split("voxels", ",")).otherwise(F.array("voxels")),
+            "n_bright": count_bright(parse_numbers(F.col("voxels"))),
         }
     )
     records = augment_foreground(patches, shape.width)

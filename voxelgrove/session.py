@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -23,15 +24,29 @@ _TUNING = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# Tree fitting shuffles its histograms as JVM objects. The serializer is fixed when a session starts.
-_AT_START = {"spark.serializer": "org.apache.spark.serializer.KryoSerializer"}
+# These are fixed when Spark starts. Tree fitting caches its records, and shuffles histograms as JVM objects.
+_AT_START = {
+    "spark.app.name": "voxelgrove",
+    "spark.driver.memory": "4g",
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    "spark.ui.enabled": "false",
+}
 
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or get a session. SQL settings given here, by the cluster or to `spark-submit` override the tuning."""
-    spark = SparkSession.builder.appName("voxelgrove").config(map={**_AT_START, **(settings or {})}).getOrCreate()
+    """Start or get a session. The tuning overrides no setting that is given here or to `spark-submit`."""
+    is_started = SparkSession.getActiveSession() is not None or "PYSPARK_GATEWAY_PORT" in os.environ
+    spark = SparkSession.builder.config(map={**({} if is_started else _AT_START), **(settings or {})}).getOrCreate()
     chosen = spark.conf.getAll
     for name, value in _TUNING.items():
         if name not in chosen:
             spark.conf.set(name, value)
     return spark
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A second session on the same cluster, with the first one's SQL settings and then these."""
+    sibling = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items() - sibling.conf.getAll.items():
+        sibling.conf.set(name, value)
+    return sibling

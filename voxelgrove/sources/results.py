@@ -28,6 +28,11 @@ QUARANTINE = "quarantine"
 LABEL_FILE = "labels.txt"
 
 
+def report_order() -> Column:
+    """The place of a row's `model` in every report: the three models, then the vote."""
+    return F.array_position(F.lit(list(REPORTED)), F.col("model"))
+
+
 class ResultFolder:
     """Writes and reads back the results under one output path."""
 
@@ -101,8 +106,8 @@ class ResultFolder:
         concurrently(self.spark, lambda write: write(counts), [self.write_accuracy, self.write_confusion])
 
     def _write_report(self, report: DataFrame, name: str, *order: str) -> None:
-        model_order = F.array_position(F.lit(list(REPORTED)), F.col("model"))
-        report.repartition(1).sortWithinPartitions(model_order, *order).write.csv(self._new(name), header=True)
+        """A report has at most sixteen rows."""
+        report.repartition(1).sortWithinPartitions(report_order(), *order).write.csv(self._new(name), header=True)
 
     def _read_report(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.csv((self.root / name).path, schema=schema, header=True)
