@@ -12,14 +12,14 @@ from voxelgrove.session import start_session
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = start_session(
         {
-            "spark.master": "local[*]",
+            # The recovery tests need tasks and stages to be retried, and more often than on a cluster.
+            "spark.master": "local[*,3]",
+            "spark.stage.maxConsecutiveAttempts": "100",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms3g",
             "spark.sql.shuffle.partitions": "8",
-            # The recovery tests lose data far more often than a cluster does.
-            "spark.stage.maxConsecutiveAttempts": "100",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         }

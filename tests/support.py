@@ -53,7 +53,10 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 @contextmanager

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tests.support import SMALL_ENSEMBLE, SMALL_PATCH, frame, physical_plan, rows, small_records
 from voxelgrove.models.ensemble import apply_ensemble, fit_ensemble
-from voxelgrove.models.fitting import estimator_for
+from voxelgrove.models.fitting import estimator_for, fit
 from voxelgrove.models.predicting import predict
+from voxelgrove.models.scoring import TreeScorer
 from voxelgrove.models.store import ModelFolder
 from voxelgrove.operators.features import feature_vectors
 from voxelgrove.operators.sampling import random_split
@@ -46,6 +47,7 @@ def test_the_standard_ensemble_has_its_documented_settings(spark):
     forest, long_boost, short_boost = (estimator_for(STANDARD_ENSEMBLE.of(name)) for name in MODELS)
     assert (forest.getNumTrees(), forest.getMaxDepth(), forest.getMaxBins()) == (100, 30, 32)
     assert (forest.getImpurity(), forest.getSeed(), forest.getSubsamplingRate()) == ("entropy", 123917, 1.0)
+    assert (forest.getFeatureSubsetStrategy(), forest.getBootstrap()) == ("sqrt", True)
     assert (long_boost.getMaxIter(), short_boost.getMaxIter()) == (100, 50)
     for boost in (long_boost, short_boost):
         assert (boost.getMaxDepth(), boost.getMaxBins(), boost.getStepSize()) == (2, 32, 0.1)
@@ -77,6 +79,20 @@ def test_models_too_large_to_ship_give_the_same_scores(examples):
         assert rows(stored, "row_id", "guess", "guess_score") == expected
 
 
+def test_a_large_forest_is_grown_a_few_trees_at_a_time(spark, examples, tmp_path):
+    forest = fit(estimator_for(ForestSettings(n_trees=21)), examples, KEY, max_tree_records=10 * len(NOISY))
+    trees = forest.nodes.groupBy("tree_no").agg(F.sum(F.hash("node_no", "feature")).alias("shape"))
+    assert rows(trees, "tree_no") == [(tree_no,) for tree_no in range(21)] and len(set(rows(trees, "shape"))) == 21
+
+    unseen = [(row_id, None, *record) for row_id, record in enumerate(small_records(300, seed=2))]
+    held_out, folder = frame(spark, unseen, "patches"), ModelFolder(spark, str(tmp_path))
+    scored = rows(predict(forest, feature_vectors(held_out, SMALL_PATCH), "rf1"), "row_id", "label", "rf1", "rf1_score")
+    assert sum(label == guess for _, label, guess, _ in scored) >= 0.9 * len(unseen)
+    folder.save("RF1", forest)
+    reloaded = TreeScorer(folder.load(["RF1"]), ["RF1"], SMALL_PATCH).score(held_out)
+    assert rows(reloaded, "row_id", "label", "rf1", "rf1_score") == scored
+
+
 def test_fitting_does_not_depend_on_how_examples_are_stored(examples):
     scores = [
         rows(apply_ensemble(fit_ensemble(stored, KEY, SMALL_ENSEMBLE), examples), "row_id", *SCORES)

@@ -21,14 +21,15 @@ from voxelgrove.runtime import materialize
 @contextmanager
 def losing_executor_data(spark: SparkSession) -> Iterator[None]:
     """Discard it all again and again, at growing intervals so that every stage gets to finish."""
-    environment, done = spark.sparkContext._jsc.sc().env(), Event()
+    context, done = spark.sparkContext._jsc.sc(), Event()
+    blocks = context.env().blockManager()
 
     def keep_losing() -> int:
         n_losses = 0
-        while not done.wait(0.2 * 1.2**n_losses):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        while not done.wait(0.03 * 1.08**n_losses):
+            context.dagScheduler().workerRemoved("local", blocks.blockManagerId().host(), "lost on purpose")
             for rdd_id in list(spark.sparkContext._jsc.getPersistentRDDs()):
-                environment.blockManager().master().removeRdd(rdd_id, False)
+                blocks.master().removeRdd(rdd_id, False)
             n_losses += 1
         return n_losses
 

@@ -107,7 +107,8 @@ def test_rescored_records_leave_their_old_cell(spark, feed, job_at):
     known = enumerate([0.0, 1.0, 1.0, 2.0, None] * 7)
     labels = frame(spark, [(row_id, None, label) for row_id, label in known], "true_labels")
     job = job_at(CurrentConfusion)
-    for delivered in feed("stored_predictions", thirds(LOG), lambda log: job.start(log, labels)):
+    batches = [[(0, "unknown", 1.0, at_minute(0))], *thirds(LOG)]
+    for delivered in feed("stored_predictions", batches, lambda log: job.start(log, labels)):
         latest = voting.latest_predictions(frame(spark, delivered, "stored_predictions"))
         assert rows(job.read()) == rows(metrics.confusion_by(latest.join(labels, "row_id"), ["model"], "prediction"))
 

@@ -1,7 +1,7 @@
 """The model folder: one subfolder per model, each readable as a table of tree nodes.
 
-Three forms of subfolder are understood: a model saved by `pyspark.ml`, which is what training writes; a
-model saved by the older RDD-based MLlib API; and a plain Parquet table of nodes.
+Three forms of subfolder are understood: a model saved by `pyspark.ml`, which is what training writes as a
+rule; a model saved by the older RDD-based MLlib API; and a plain Parquet table of nodes.
 """
 
 from __future__ import annotations
@@ -10,12 +10,13 @@ import json
 import logging
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
+from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxelgrove.errors import ModelError
-from voxelgrove.models.fitting import TreeModel
 from voxelgrove.models.packing import ROOT_NODE
 from voxelgrove.runtime import concurrently, union_all
 from voxelgrove.settings import MODELS, PatchShape
@@ -29,6 +30,20 @@ _UNFINISHED = "_unfinished"
 _log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class StoredForest:
+    """A forest that is too large to hold in memory, as a table of `nodes` in shared storage."""
+
+    nodes: DataFrame
+    n_features: int
+
+    def save(self, path: str) -> None:
+        self.nodes.write.parquet(path)
+
+
+TreeModel = RandomForestClassificationModel | GBTClassificationModel | StoredForest
+
+
 class ModelFolder:
     """Saves and loads the models under one path."""
 
@@ -42,7 +57,7 @@ class ModelFolder:
     def save(self, name: str, model: TreeModel, receipt: dict | None = None) -> None:
         """Save a fitted model and, once it is whole, a receipt that says how it was fitted."""
         self.require_unwritten([name])
-        model.write().save((self.root / name).path)
+        model.save((self.root / name).path)
         (self.root / name / _RECEIPT).write_text(json.dumps(receipt or {}, indent=2))
 
     def receipt(self, name: str) -> dict | None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,3 +59,13 @@ def lookup_join(
     if is_small:
         return rows.join(F.broadcast(lookup), list(on), how)
     return salted_join(rows, lookup, on, spread_by, how)
+
+
+def key_filter(keys: DataFrame, name: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that narrows a table to the rows whose column `name` has a value that occurs in `keys`.
+
+    The range of the values is pushed down to the files. The table is shuffled only if the values are many.
+    """
+    values = sized_for_join(keys.select(name).distinct())
+    least, greatest = keys.agg(F.min(name), F.max(name)).first()
+    return lambda table: table.where(F.col(name).between(least, greatest)).join(values, name, "left_semi")

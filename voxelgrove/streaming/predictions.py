@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from voxelgrove.functions.rates import CELLS
+from voxelgrove.operators.joins import key_filter
 from voxelgrove.operators.metrics import revise_confusion
 from voxelgrove.operators.voting import (
     attach_labels,
@@ -19,7 +20,6 @@ from voxelgrove.operators.voting import (
     with_vote,
 )
 from voxelgrove.plans.current_tables import prediction_table
-from voxelgrove.runtime import sized_for_join
 from voxelgrove.settings import FOREGROUND, UNANIMOUS
 from voxelgrove.sources.commits import UpsertTable
 from voxelgrove.streaming.sinks import AggregateJob, StreamJob
@@ -78,9 +78,9 @@ class CurrentConfusion(StreamJob):
         table = self._predictions()
 
         def revised_counts(arrived: DataFrame) -> DataFrame:
-            records = sized_for_join(arrived.select("row_id").distinct())
-            earlier, own_labels = (rows.join(records, "row_id", "left_semi") for rows in (table.versions(), labels))
-            return revise_confusion(self.read(), attach_labels(prediction_changes(earlier, arrived), own_labels))
+            own_records = key_filter(arrived, "row_id")
+            changes = prediction_changes(own_records(table.versions()), arrived)
+            return revise_confusion(self.read(), attach_labels(changes, own_records(labels)))
 
         return self._for_each_batch(log, lambda batch, _: table.merge(batch, counts=revised_counts))
 
