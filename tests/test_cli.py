@@ -58,6 +58,15 @@ def test_record_files_are_validated_loaded_and_prepared(spark, inputs, tmp_path)
     assert rows(spark.read.text(str(tmp_path / "sets")), "value") == [(TEXTS[1],)] + [(TEXTS[0],)] * 8
 
 
+def test_sampled_centres_become_records(spark, inputs, tmp_path):
+    traced_scans = (inputs / "scan_voxels", inputs / "trace_marks")
+    run("sample-centres", *traced_scans, tmp_path / "centres", "--fraction", 1, *SMALL)
+    certain = product([1, 4, 5, 6, 7], range(1, 11))
+    assert rows(spark.read.parquet(str(tmp_path / "centres"))) == [(at, 1, 1, *rc) for at, rc in enumerate(certain)]
+    run("build-records", *traced_scans, tmp_path / "centres", tmp_path / "built", *SMALL)
+    assert sorted(text[-1] for text in lines_under(tmp_path / "built" / "records")) == ["0"] * 40 + ["1"] * 10
+
+
 def test_scans_are_loaded_cut_classified_and_traced(spark, inputs, tmp_path, capsys):
     voxels, models = inputs / "scan_voxels", inputs / "models"
     run("ingest-scans", voxels, tmp_path / "scans")

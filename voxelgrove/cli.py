@@ -63,6 +63,7 @@ _ARGUMENTS = {
     "--resume": dict(action="store_true", help="keep the models that an earlier run finished"),
     "--augment": dict(action="store_true", help="add turned and mirrored foreground"),
     "--background-fraction": dict(type=float, default=1.0, help="share of BT2's background to keep"),
+    "--fraction": dict(type=float, default=BACKGROUND_FRACTION, help="share of the background to choose"),
     "--trees": dict(type=int, nargs=3, default=_TREE_COUNTS, metavar=("RF1", "BT1", "BT2"), help="trees per model"),
     "--forest-depth": dict(type=int, default=_FOREST.max_depth, help="greatest depth of the forest's trees"),
     "--forest-bins": dict(type=int, default=_FOREST.max_bins, help="bins per feature in the forest"),
@@ -183,6 +184,12 @@ def ingest_scans(spark: SparkSession, args: Namespace) -> None:
     _present(scans.ingest_scans(_voxels(spark, args), args.table), args)
 
 
+@_command("voxels", "marks", "output", *_SHAPE, "--fraction")
+def sample_centres(spark: SparkSession, args: Namespace) -> None:
+    """Choose the voxels to make records of: all traced ones, and a random part of the sure background."""
+    scans.choose_centres(_voxels(spark, args), spark.read.parquet(args.marks), args.output, args.fraction, _shape(args))
+
+
 @_command("voxels", "marks", "centres", "output", *_SHAPE)
 def build_records(spark: SparkSession, args: Namespace) -> None:
     """Make labeled record files from scans, their hand trace and chosen centres."""
