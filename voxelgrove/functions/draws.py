@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 _DOUBLE_BITS = 53
 
 
-def uniform_draw(key: Sequence[str], purpose: str, seed: int) -> Column:
+def uniform_draw(key: Sequence[str | Column], purpose: str, seed: int) -> Column:
     """A number in [0, 1). Draws made for different purposes are independent of each other."""
     hashed = F.xxhash64(F.lit(f"{purpose}:{seed}"), *key)
     return F.shiftrightunsigned(hashed, 64 - _DOUBLE_BITS) / float(1 << _DOUBLE_BITS)

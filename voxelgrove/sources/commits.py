@@ -32,6 +32,9 @@ class Commits:
         """The numbers of the steps that readers see, in order."""
         return sorted(int(name) for name in (self.root / "commits").names())
 
+    def is_finished(self, number: int) -> bool:
+        return (self.root / "commits" / str(number)).exists()
+
     def having(self, part: str) -> list[int]:
         """The finished steps that wrote `part`."""
         written = set((self.root / part).names())
