@@ -1,28 +1,27 @@
-"""Fitting and applying a recurrent network that judges a text by the worst of its overlapping windows.
-
-A word enters the network as a learned embedding of itself, the mean embedding of its character n-grams, and
-two pre-computed weights: how strongly the word, and the most telling of its n-grams, go with the label in
-the training texts. Those weights let a few hundred labels suffice. All tables are hashed and of fixed size.
-"""
+"""Fitting and applying a recurrent network that judges a text by the worst of its overlapping windows."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from voxelgrove.llm.kernels.batches import bounds_of, flat_bytes, owners, ranges, split_words
+from voxelgrove.llm.kernels.batches import owners, ranges
 from voxelgrove.llm.kernels.gru import Adam, Weights, backward, forward, initial_weights, sigmoid
+from voxelgrove.llm.kernels.word_inputs import (
+    N_EVIDENCE_INPUTS,
+    Texts,
+    embedded_inputs,
+    evidence_inputs,
+    fit_evidence,
+    initial_embeddings,
+    read_texts,
+    update_embeddings,
+)
 
-_GRAM_BYTES = (3, 4, 5)
-_EVIDENCE_BITS = 21
-_EMBEDDING_BITS = 16
 _FOLDS = 4
 _WINDOWS_PER_PASS = 512
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -43,122 +42,41 @@ class NetworkSettings:
             raise ValueError("windows must advance, and must not skip words")
 
 
-class _Spelling(NamedTuple):
-    """The hash of each word, and those of the n-grams (size, byte) that start at each of its bytes."""
-
-    words: np.ndarray
-    grams: np.ndarray
-    bounds: np.ndarray
-
-    def take(self, numbers: np.ndarray) -> _Spelling:
-        sizes = self.bounds[numbers + 1] - self.bounds[numbers]
-        return _Spelling(self.words[numbers], self.grams[:, ranges(self.bounds[numbers], sizes)], bounds_of(sizes))
-
-
-class _Texts(NamedTuple):
-    """Texts as numbers into their own vocabulary, end to end."""
-
-    words: np.ndarray
-    bounds: np.ndarray
-    vocabulary: _Spelling
-
-
-def _hashed(values: np.ndarray) -> np.ndarray:
-    mixed = values * _MULTIPLIER
-    return ((mixed ^ mixed >> np.uint64(32)) * _MULTIPLIER >> np.uint64(64 - _EVIDENCE_BITS)).astype(np.int32)
-
-
-def _embedding_rows(hashes: np.ndarray) -> np.ndarray:
-    return hashes >> _EVIDENCE_BITS - _EMBEDDING_BITS
-
-
-def _read(texts: pa.Array) -> _Texts:
-    words, text_bounds = split_words(texts)
-    encoded = words.dictionary_encode()
-    space, nothing = (pa.scalar(mark, words.type) for mark in (b" ", b""))
-    data, bounds = flat_bytes(pc.binary_join_element_wise(space, encoded.dictionary, space, nothing))
-
-    eight_bytes = np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,))
-    bytes_left = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(data))
-    masks = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
-    tails = eight_bytes & masks[np.minimum(bytes_left, 8)]
-    grams = np.stack([_hashed(tails & masks[size]) for size in _GRAM_BYTES])
-    whole = _hashed(np.add.reduceat((tails ^ tails >> np.uint64(29)) * _MULTIPLIER, bounds[:-1]))
-    return _Texts(encoded.indices.to_numpy(), text_bounds, _Spelling(whole, grams, bounds))
-
-
-def _evidence_inputs(tables: Weights, spelling: _Spelling) -> np.ndarray:
-    telling = np.maximum.reduceat(tables["gram_evidence"].take(spelling.grams).max(axis=0), spelling.bounds[:-1])
-    return np.stack([tables["word_evidence"].take(spelling.words), telling])
-
-
-def _embedded_inputs(tables: Weights, spelling: _Spelling) -> np.ndarray:
-    grams = tables["gram_embedding"].take(_embedding_rows(spelling.grams[0]), axis=1)
-    characters = np.add.reduceat(grams, spelling.bounds[:-1], axis=1) / np.diff(spelling.bounds).astype(np.float32)
-    return np.concatenate([tables["word_embedding"].take(_embedding_rows(spelling.words), axis=1), characters])
-
-
-def _windows(bounds: np.ndarray, settings: NetworkSettings) -> tuple[np.ndarray, np.ndarray]:
+def windows(bounds: np.ndarray, settings: NetworkSettings) -> tuple[np.ndarray, np.ndarray]:
     """Each window's text and first word. A text's last window is moved back to end with the text."""
     overhang = np.maximum(np.diff(bounds) - settings.window_words, 0)
-    counts = np.where(np.diff(bounds) > 0, 1 - -overhang // settings.stride_words, 0)
-    text = owners(counts)
-    return text, bounds[text] + np.minimum(ranges(np.zeros_like(counts), counts) * settings.stride_words, overhang[text])
+    counts = np.where(np.diff(bounds) > 0, 1 + (overhang + settings.stride_words - 1) // settings.stride_words, 0)
+    text, offsets = owners(counts), ranges(np.zeros_like(counts), counts) * settings.stride_words
+    return text, bounds[text] + np.minimum(offsets, overhang[text])
 
 
-def _window_words(texts: _Texts, text: np.ndarray, firsts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+def _window_words(texts: Texts, text: np.ndarray, firsts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The words (step, window), and which of them are not just padding after a short text."""
     at = firsts + np.arange(size)[:, None]
     is_word = at < texts.bounds[text + 1]
     return texts.words[np.where(is_word, at, firsts)], is_word
 
 
-def _network_inputs(per_word: np.ndarray, words: np.ndarray, is_word: np.ndarray) -> np.ndarray:
-    return (per_word.take(words, axis=1) * is_word).transpose(1, 0, 2)
-
-
 def score_texts(weights: Weights, raw_texts: pa.Array, settings: NetworkSettings) -> np.ndarray:
     """For each text, the greatest probability that the network gives to one of its windows. Without words, 0."""
-    texts, scores = _read(raw_texts), np.zeros(len(raw_texts))
-    per_word = np.concatenate([_evidence_inputs(weights, texts.vocabulary), _embedded_inputs(weights, texts.vocabulary)])
-    text, firsts = _windows(texts.bounds, settings)
+    texts, scores = read_texts(raw_texts), np.zeros(len(raw_texts))
+    per_word = np.concatenate([inputs(weights, texts.vocabulary) for inputs in (evidence_inputs, embedded_inputs)])
+    text, firsts = windows(texts.bounds, settings)
     for start in range(0, len(text), _WINDOWS_PER_PASS):
         part = slice(start, start + _WINDOWS_PER_PASS)
         words, is_word = _window_words(texts, text[part], firsts[part], settings.window_words)
-        logits = forward(weights, _network_inputs(per_word, words, is_word), is_word).logits
+        logits = forward(weights, (per_word.take(words, axis=1) * is_word).swapaxes(0, 1), is_word).logits
         np.maximum.at(scores, text[part], sigmoid(logits.astype(np.float64)))
     return scores
 
 
-def _is_original(texts: _Texts) -> np.ndarray:
-    """Whether a text has words, and is no near copy: a quarter of its word triples are in no earlier text."""
-    text, words = owners(np.diff(texts.bounds)), texts.words.astype(np.uint64)
-    triples = (words * _MULTIPLIER + np.roll(words, 1)) * _MULTIPLIER + np.roll(words, 2)
-    is_new = np.diff(np.maximum.accumulate(pa.array(triples).dictionary_encode().indices.to_numpy()), prepend=-1) > 0
-    return 4 * np.bincount(text[is_new], minlength=len(texts.bounds) - 1) > np.diff(texts.bounds)
-
-
-def _evidence_tables(vocabulary: _Spelling, mentions: np.ndarray) -> Weights:
-    """From the numbers (label, word) of texts that mention a word, a cautious log-odds ratio of words and n-grams."""
-    shares = (mentions.sum(axis=1, keepdims=True) + 1) / (mentions.sum() + 2)
-
-    def log_odds(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        totals = [sum(np.bincount(row, own, 1 << _EVIDENCE_BITS) for row in hashes) for own in counts]
-        against, towards = (np.stack(totals) / shares).astype(np.float32)
-        prior = np.float32(2 / shares[1, 0])
-        return np.maximum(np.log((towards + prior) / (against + prior)), 0) * (towards / (towards + against + 1)) ** 4
-
-    per_byte = np.repeat(mentions, np.diff(vocabulary.bounds), axis=1)
-    return {"word_evidence": log_odds(vocabulary.words[None], mentions), "gram_evidence": log_odds(vocabulary.grams, per_byte)}
-
-
-def _mentions(texts: _Texts, groups: np.ndarray, n_groups: int) -> np.ndarray:
-    """How many texts of each group have each word. A text of group -1 is left out."""
-    n_words = len(texts.vocabulary.words)
-    pairs = np.sort(owners(np.diff(texts.bounds)) * n_words + texts.words)
-    text, word = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], n_words)
-    cells = (groups[text] * n_words + word)[groups[text] >= 0]
-    return np.bincount(cells, minlength=n_groups * n_words).reshape(n_groups, n_words).astype(np.float32)
+def _most_suspect_starts(texts: Texts, evidence: np.ndarray, folds: np.ndarray, size: int) -> np.ndarray:
+    """For each text, the first word of the window around its word with the most evidence."""
+    starts, suspicion = texts.bounds[:-1].copy(), evidence.sum(axis=0)
+    for text, words in enumerate(np.split(texts.words, texts.bounds[1:-1])):
+        if len(words) > size:
+            starts[text] += np.clip(suspicion[folds[text], words].argmax() - text % size, 0, len(words) - size)
+    return starts
 
 
 def fit_texts(raw_texts: pa.Array, labels: np.ndarray, settings: NetworkSettings) -> Weights | None:
@@ -166,51 +84,36 @@ def fit_texts(raw_texts: pa.Array, labels: np.ndarray, settings: NetworkSettings
 
     A text's loss is that of its higher-scoring window among two: a random one and the one with most evidence.
     Its evidence comes from the other folds, so that the network learns how far to trust it on unseen texts.
-    Near copies are not counted, or the harmless words of a much-copied toxic text would look toxic.
     """
-    texts, random = _read(raw_texts), np.random.default_rng(settings.seed)
+    texts, random, size = read_texts(raw_texts), np.random.default_rng(settings.seed), settings.window_words
     by_label = [np.flatnonzero((labels == label) & (np.diff(texts.bounds) > 0)) for label in (0, 1)]
     if not all(map(len, by_label)):
         return None
     folds = np.zeros(len(labels), np.int64)
     for members in by_label:
         folds[members] = np.arange(len(members)) % _FOLDS
-    mentions = _mentions(texts, np.where(_is_original(texts), 2 * folds + labels, -1), 2 * _FOLDS).reshape(_FOLDS, 2, -1)
-    elsewhere = (_evidence_tables(texts.vocabulary, mentions.sum(axis=0) - own) for own in mentions)
-    evidence = np.stack([_evidence_inputs(tables, texts.vocabulary) for tables in elsewhere], axis=1)
-
-    text_of_window, firsts = _windows(texts.bounds, settings)
-    window_bounds = np.searchsorted(text_of_window, np.arange(len(labels) + 1))
-    so_far = np.cumsum(np.append(0.0, (evidence.sum(axis=0) ** 4)[np.repeat(folds, np.diff(texts.bounds)), texts.words]))
-    suspicion = so_far[np.minimum(firsts + settings.window_words, texts.bounds[text_of_window + 1])] - so_far[firsts]
-    most_suspect_first = np.lexsort((-suspicion, text_of_window))
-
-    network = initial_weights(len(evidence) + 2 * settings.embedding_size, settings.units, random)
-    shape = (settings.embedding_size, 1 << _EMBEDDING_BITS)
-    tables = {"word_embedding": np.zeros(shape, np.float32), "gram_embedding": np.zeros(shape, np.float32)}
-    optimizer = Adam(network)
+    evidence_tables, evidence = fit_evidence(texts, labels, folds)
+    suspect_starts = _most_suspect_starts(texts, evidence, folds, size)
+    last_starts = np.maximum(texts.bounds[:-1], texts.bounds[1:] - size)
+
+    network = initial_weights(N_EVIDENCE_INPUTS + 2 * settings.embedding_size, settings.units, random)
+    embeddings, optimizer = initial_embeddings(settings.embedding_size), Adam(network)
     for step in range(settings.steps):
         chosen = np.concatenate([random.choice(members, settings.texts_per_step // 2) for members in by_label])
-        suspect, other = most_suspect_first[window_bounds[chosen]], random.integers(window_bounds[chosen], window_bounds[chosen + 1])
-        text = np.tile(chosen, 2)
-        words, is_word = _window_words(texts, text, firsts[np.concatenate([suspect, other])], settings.window_words)
-        spelling = texts.vocabulary.take(words.ravel())
-        inputs = np.concatenate([evidence[:, folds[text], words], _embedded_inputs(tables, spelling).reshape(-1, *words.shape)])
-        run = forward(network, (inputs * is_word).transpose(1, 0, 2), is_word, learning=True)
+        anywhere, text = random.integers(texts.bounds[chosen], last_starts[chosen] + 1), np.tile(chosen, 2)
+        words, is_word = _window_words(texts, text, np.concatenate([suspect_starts[chosen], anywhere]), size)
+        seen = texts.vocabulary.take(words.ravel())
+        learned = embedded_inputs(embeddings, seen).reshape(-1, *words.shape)
+        inputs = np.concatenate([evidence[:, folds[text], words], learned]) * is_word
+        run = forward(network, inputs.swapaxes(0, 1), is_word, learning=True)
 
         logits = run.logits.reshape(2, -1)
         errors = (sigmoid(logits) - labels[chosen]) * (np.arange(2)[:, None] == logits.argmax(axis=0)) / len(chosen)
         gradients, d_inputs = backward(network, run, errors.ravel().astype(np.float32))
+        d_learned = d_inputs.swapaxes(0, 1)[N_EVIDENCE_INPUTS:] * is_word
         rate = settings.learning_rate * min(1.0, 2 * (1 - step / settings.steps))
         optimizer.update(gradients, rate)
-        _update_embeddings(tables, spelling, rate * (d_inputs.transpose(1, 0, 2) * is_word)[len(evidence) :].reshape(-1, words.size))
-    return network | tables | _evidence_tables(texts.vocabulary, mentions.sum(axis=0))
-
-
-def _update_embeddings(tables: Weights, spelling: _Spelling, descent: np.ndarray) -> None:
-    """Plain gradient descent, under which a word that is seldom seen cannot be learned by heart."""
-    (of_words, of_characters), sizes = np.split(descent, 2), np.diff(spelling.bounds)
-    of_grams = np.repeat(of_characters / sizes.astype(np.float32), sizes, axis=1)
-    for name, hashes, changes in (("word_embedding", spelling.words, of_words), ("gram_embedding", spelling.grams[0], of_grams)):
-        for dimension, change in zip(tables[name], changes):
-            np.subtract.at(dimension, _embedding_rows(hashes), change)
+        update_embeddings(embeddings, seen, rate * d_learned.reshape(-1, words.size))
+    # The steps saw both labels equally often. This makes scores probabilities at the sample's own odds.
+    network["output_bias"] += np.log(len(by_label[1]) / len(by_label[0]))
+    return network | embeddings | evidence_tables

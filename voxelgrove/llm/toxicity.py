@@ -1,7 +1,7 @@
 """Scoring documents for toxicity with a bidirectional gated recurrent network with attention pooling.
 
-The network is fitted in NumPy on a bounded sample of the labelled documents. It has a fixed size, about
-18 MB, and is broadcast. Each task then scores every overlapping window of the texts that it reads, so a
+The network is fitted in NumPy on a bounded sample of the labelled documents. It has a bounded size, under
+5 MB, and is broadcast. Each task then scores every overlapping window of the texts that it reads, so a
 toxic passage is found however long the document around it is, and no text is shuffled.
 """
 
