@@ -3,24 +3,32 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 from hashlib import sha256
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from voxelgrove.sources.tables import SCHEMAS
 
 
 def data_folder(name: str) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+    """A folder of sample tables. Only `odd`, a copy with nulls and repeated rows, may be absent."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    folder = Path(os.environ["TEST_DATA_DIR"]) / name
+    if name == "odd" and not folder.is_dir():
+        pytest.skip(f"there is no {folder}")
+    return str(folder)
 
 
-def run_sql(statement: str, data_dir: str) -> pa.Table:
+def run_sql(statement: str, data_dir: str, tables: Iterable[str] = SCHEMAS) -> pa.Table:
     with duckdb.connect(config={"temp_directory": ""}) as connection:
-        for name in SCHEMAS:
+        for name in tables:
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
         return pa.table(connection.sql(statement))
 

@@ -77,7 +77,8 @@ def scratch_scope() -> Iterator[None]:
 def write_and_read(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a frame as a new Parquet table, and return that table."""
     frame.write.partitionBy(*partition_by).parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
+    written = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return written.select(*frame.columns) if partition_by else written
 
 
 def materialize(frame: DataFrame) -> DataFrame:
