@@ -44,6 +44,10 @@ def _child_labels(term: Term) -> set[str]:
     return {member.label for child in term.children for member in members(child)}
 
 
+def _overlap(labels: set[str], others: set[str]) -> float:
+    return 1.0 if labels == others else len(labels & others) / len(labels | others)
+
+
 def align(terms: Sequence[Term], items: Sequence[Term]) -> list[tuple[int, Term] | None]:
     """For each item, the position in `terms` and the term that it matches, if any. Order is kept."""
     options: dict[str, list[tuple[int, Term]]] = {}
@@ -73,7 +77,7 @@ def _best_alignment(
         labels, text = _child_labels(item), _first_text(item)
         for position, term in reversed(options.get(item.label, [])):
             own_labels, own_text = traits[id(term)]
-            likeness = len(labels & own_labels) / max(len(labels | own_labels), 1) + (text is not None and text == own_text)
+            likeness = _overlap(labels, own_labels) + (text is not None and text == own_text)
             weight, chain = best[position]
             for free in range(position + (terms[position].tag != REPEAT), len(best)):
                 if best[free][0] >= weight + 1 + likeness:
@@ -126,7 +130,8 @@ def _merge_sequences(terms: list[Term], others: list[Term]) -> list[Term]:
     for term in mismatches:
         term.optional = True
     merged = _fuse(merged + terms[n_passed:], repeats)
-    return _fold_squares(merged) if mismatches else merged
+    # A page that has nothing in common with the others, such as an error page, is no evidence of a loop.
+    return _fold_squares(merged) if mismatches and (n_passed or len(merged) > _MAX_SIBLINGS) else merged
 
 
 def _fuse(terms: list[Term], spans: Iterable[tuple[int, int]]) -> list[Term]:
@@ -155,7 +160,7 @@ def _repeats(first: Term, second: Term) -> bool:
     if any(term.tag != REPEAT and term.count > 1 and _first_text(term) is not None for term in (first, second)):
         return False
     pairs = ((one, another) for one in members(first) for another in members(second) if one.label == another.label)
-    return any(_child_labels(one) & _child_labels(another) or not (one.children or another.children) for one, another in pairs)
+    return any(_overlap(_child_labels(one), _child_labels(another)) > 0.5 for one, another in pairs)
 
 
 def _square_start(terms: list[Term]) -> int | None:
