@@ -5,12 +5,14 @@ from __future__ import annotations
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tests.comparison import data_folder
+from tests.comparison import assert_matches_sql, data_folder
 from tests.support import physical_plan, rows, session_settings
 from voxelgrove import runtime
 from voxelgrove.operators.joins import lookup_join, salted_join
+from voxelgrove.queries import records, scans
 from voxelgrove.session import start_session
 from voxelgrove.sources.storage import Location
 from voxelgrove.sources.tables import read_table
@@ -28,13 +30,15 @@ def test_tuning_leaves_a_chosen_setting_alone(spark):
         assert start_session().conf.get("spark.sql.parquet.columnarReaderBatchSize") == "77"
 
 
-def test_voxel_tables_are_read_in_small_splits_whatever_the_session_says(spark):
-    with session_settings(spark, {"spark.sql.files.openCostInBytes": "4m", "spark.sql.files.minPartitionNum": "4"}):
-        voxels = read_table(spark, data_folder("sf0.1"), "scan_voxels")
-        assert voxels.sparkSession is spark and spark.conf.get("spark.sql.files.openCostInBytes") == "4m"
-        assert voxels.select(F.spark_partition_id()).distinct().count() > 1
-    plan = physical_plan(voxels.where("z = 3").select("c"))
-    assert "Union" not in plan and "EqualTo(z,3)" in plan and "ReadSchema: struct<z:bigint,c:bigint>" in plan
+def test_filters_and_columns_reach_the_scan(spark):
+    plan = physical_plan(read_table(spark, data_folder("sf0.1"), "scan_voxels").where("z = 3").select("c"))
+    assert "Exchange" not in plan and "EqualTo(z,3)" in plan and "ReadSchema: struct<z:bigint,c:bigint>" in plan
+
+
+def test_queries_run_after_a_start_up_setting_was_given_to_a_live_session(spark):
+    reused, folder = SparkSession.builder.config("spark.executor.memory", "2g").getOrCreate(), data_folder("sf0.001")
+    assert_matches_sql(scans.project_scans_xy(reused, folder), scans.PROJECT_SCANS_XY_SQL, folder)
+    assert_matches_sql(records.class_balance(reused, folder), records.CLASS_BALANCE_SQL, folder)
 
 
 def test_materialized_rows_lie_in_the_shared_folder_and_stay_fixed(spark):

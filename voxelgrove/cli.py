@@ -16,7 +16,7 @@ from voxelgrove.operators.graphs import UNIT_SPACING
 from voxelgrove.operators.skeleton import MAX_GAP, MIN_AXON_VOXELS
 from voxelgrove.plans import current_tables, prediction, record_sets, scans, tracing, training
 from voxelgrove.queries.catalogue import ready_made_queries
-from voxelgrove.session import start_session
+from voxelgrove.session import RECORD_SPLIT_SIZE, VOXEL_SPLIT_SIZE, start_session
 from voxelgrove.settings import (
     BACKGROUND_FRACTION,
     STANDARD_ENSEMBLE,
@@ -257,13 +257,13 @@ def stream_rates(spark: SparkSession, args: Namespace) -> None:
     _follow(spark, args, HourlyForegroundRate, "stored_predictions", args.max_lateness)
 
 
-@_command("inbox", "table", "centres", *_SHAPE, "--once")
+@_command("inbox", "table", "centres", *_SHAPE, "--once", split_size=VOXEL_SPLIT_SIZE)
 def stream_patches(spark: SparkSession, args: Namespace) -> None:
     """Cut out the patches of chosen centres while scans arrive."""
     _follow(spark, args, PatchExtractor, "scan_voxels", spark.read.parquet(args.centres), _shape(args))
 
 
-@_command("inbox", "table", "models", *_SHAPE, "--once")
+@_command("inbox", "table", "models", *_SHAPE, "--once", split_size=VOXEL_SPLIT_SIZE)
 def stream_scans(spark: SparkSession, args: Namespace) -> None:
     """Classify the voxels of scans while they arrive."""
     _follow(spark, args, ScanClassifier, "scan_voxels", _scorer(spark, args))
@@ -287,7 +287,8 @@ def build_parser() -> argparse.ArgumentParser:
         )
         for name in arguments:
             command.add_argument(name, **_ARGUMENTS[name])
-        command.set_defaults(run=run, **defaults)
+        split_size = VOXEL_SPLIT_SIZE if "voxels" in arguments else RECORD_SPLIT_SIZE
+        command.set_defaults(**{"run": run, "split_size": split_size, **defaults})
     return parser
 
 
@@ -297,6 +298,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("voxelgrove").setLevel(logging.INFO)
     try:
-        args.run(start_session(), args)
+        args.run(start_session(split_size=args.split_size), args)
     except (FileExistsError, FileNotFoundError, InvalidRecordError, ModelError) as problem:
         raise SystemExit(f"voxelgrove: {problem}") from problem

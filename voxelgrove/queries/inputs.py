@@ -14,7 +14,7 @@ from voxelgrove.operators.traces import traced_voxels
 from voxelgrove.runtime import new_folder, scratch_folder
 from voxelgrove.settings import MODELS
 from voxelgrove.sources.storage import Location
-from voxelgrove.sources.tables import read_record_table, read_table
+from voxelgrove.sources.tables import read_table
 from voxelgrove.sources.text import write_named_files
 
 
@@ -25,7 +25,7 @@ def output_folder(spark: SparkSession, output: str | None, purpose: str) -> Loca
 
 def labeled_records(spark: SparkSession, data_dir: str, name: str, as_text: bool = False) -> DataFrame:
     """The valid records of a table of labeled lines."""
-    return valid_records(read_record_table(spark, data_dir, name), as_text=as_text)
+    return valid_records(read_table(spark, data_dir, name), as_text=as_text)
 
 
 def saved_ensemble(spark: SparkSession, data_dir: str, models: Sequence[str] = MODELS) -> TreeScorer:

@@ -11,12 +11,12 @@ from voxelgrove.operators.records import LINE_KEY
 from voxelgrove.plans.record_sets import RecordTable, write_training_sets
 from voxelgrove.queries import sql_parts as sql
 from voxelgrove.queries.inputs import as_record_files, labeled_records, output_folder
-from voxelgrove.sources.tables import read_record_table, read_table
+from voxelgrove.sources.tables import read_table
 from voxelgrove.sources.text import read_lines
 
 
 def _checked_train_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    sources = {source: read_record_table(spark, data_dir, f"{source}_lines") for source in ("train", "test")}
+    sources = {source: read_table(spark, data_dir, f"{source}_lines") for source in ("train", "test")}
     return records.check_lines(sampling.pool(sources))
 
 
@@ -36,7 +36,7 @@ SELECT file_name, line_index, len(fields)::INT AS n_fields, fields FROM (
 
 def parse_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training lines that consist of numbers, whatever their length, as arrays of doubles."""
-    return records.parse_numeric(read_record_table(spark, data_dir, "train_lines")).select(*LINE_KEY, "numbers")
+    return records.parse_numeric(read_table(spark, data_dir, "train_lines")).select(*LINE_KEY, "numbers")
 
 
 PARSE_NUMERIC_SQL = f"SELECT file_name, line_no, numbers FROM {sql.split_lines('train_lines')} WHERE all_numbers"
@@ -57,7 +57,7 @@ FROM ({PARSE_NUMERIC_SQL}) WHERE len(numbers) > 1
 def ingest_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the training lines into the typed record table, quarantining bad ones, and read it back."""
     table = RecordTable(spark, output_folder(spark, output, "records").path)
-    table.load(read_record_table(spark, data_dir, "train_lines"))
+    table.load(read_table(spark, data_dir, "train_lines"))
     return table.records()
 
 
@@ -136,7 +136,7 @@ SELECT file_name, line_no, variant, label, {sql.SPARSE_COLUMNS} FROM {sql.augmen
 
 def prepare_training_sets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the three models' augmented training sets as record files, and list the records written."""
-    lines = read_record_table(spark, data_dir, "train_lines")
+    lines = read_table(spark, data_dir, "train_lines")
     return write_training_sets(lines, output_folder(spark, output, "training-sets").path)
 
 

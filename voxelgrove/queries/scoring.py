@@ -19,7 +19,7 @@ from voxelgrove.queries.inputs import as_record_files, labeled_records, output_f
 from voxelgrove.runtime import pin_summary, run_together
 from voxelgrove.settings import BACKGROUND_FRACTION, BOOSTED, FOREST, MODELS, column_of, score_column_of
 from voxelgrove.sources.results import ResultFolder
-from voxelgrove.sources.tables import read_record_table, read_table
+from voxelgrove.sources.tables import read_table
 
 
 def _test_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ FROM {sql.ensemble_confusion(sql.TEST_VOTES)}
 
 def approx_confusion_from_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cheap evaluation: all foreground is parsed and scored, but only an eighth of the background."""
-    checked = records.check_lines(read_record_table(spark, data_dir, "test_lines")).where(F.col("reason").isNull())
+    checked = records.check_lines(read_table(spark, data_dir, "test_lines")).where(F.col("reason").isNull())
     sampled = checked.withColumn("line", F.when(survives_undersampling(LINE_KEY), F.col("line")))
     classified = saved_ensemble(spark, data_dir).classify(records.with_voxels(sampled, as_text=True))
     return metrics.sampled_confusion(classified, BACKGROUND_FRACTION)

@@ -7,7 +7,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Images are mostly 0, so a voxel takes a quarter of a byte on disk and Spark's usual split of 128 MB would
+# hold half a billion.
+RECORD_SPLIT_SIZE = "32m"
+VOXEL_SPLIT_SIZE = "8m"
 
 _TUNING = {
     "spark.sql.session.timeZone": "UTC",
@@ -33,20 +36,12 @@ _AT_START = {
 }
 
 
-def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+def start_session(settings: Mapping[str, str] | None = None, split_size: str = RECORD_SPLIT_SIZE) -> SparkSession:
     """Start or get a session. The tuning overrides no setting that is given here or to `spark-submit`."""
     is_started = SparkSession.getActiveSession() is not None or "PYSPARK_GATEWAY_PORT" in os.environ
     spark = SparkSession.builder.config(map={**({} if is_started else _AT_START), **(settings or {})}).getOrCreate()
     chosen = spark.conf.getAll
-    for name, value in _TUNING.items():
+    for name, value in {**_TUNING, "spark.sql.files.maxPartitionBytes": split_size}.items():
         if name not in chosen:
             spark.conf.set(name, value)
     return spark
-
-
-def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A second session on the same cluster, with the first one's SQL settings and then these."""
-    sibling = spark.newSession()
-    for name, value in {**spark.conf.getAll, **settings}.items() - sibling.conf.getAll.items():
-        sibling.conf.set(name, value)
-    return sibling

@@ -58,14 +58,8 @@ class Location:
         found = (path.rpartition("/")[2] for path in listing.split("\0") if path)
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
-    def holds_less_than(self, n_bytes: int) -> bool:
-        """Whether the files here add up to less than `n_bytes`. Stops listing once they do not."""
-        if self.is_file():
-            return self._fs.getFileStatus(self._path).getLen() < n_bytes
-        files = self._fs.listFiles(self._path, True)
-        while n_bytes > 0 and files.hasNext():
-            n_bytes -= files.next().getLen()
-        return n_bytes > 0
+    def size(self) -> int:
+        return self._fs.getFileStatus(self._path).getLen()
 
     def make_folder(self) -> Location:
         if not self._fs.mkdirs(self._path):
@@ -120,7 +114,7 @@ class Location:
         File systems that can join files, such as HDFS, do so without moving data. Elsewhere the bytes
         are streamed through a fixed buffer.
         """
-        parts = [part for part in parts if not part.holds_less_than(1)]
+        parts = [part for part in parts if part.size()]
         if parts and self._fs.hasPathCapability(self._path, "fs.capability.paths.concat"):
             sources = self.spark.sparkContext._gateway.new_array(self._hadoop("fs.Path"), len(parts))
             for index, part in enumerate(parts):

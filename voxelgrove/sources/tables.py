@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voxelgrove.runtime import local_frame
-from voxelgrove.session import session_with
 from voxelgrove.sources.storage import Location
 
 LINES = "file_name string, line_no bigint, scan_id bigint, line string"
@@ -29,50 +27,15 @@ SCHEMAS = {
     "prediction_lines": "run_id bigint, model string, file_no bigint, line_no bigint, line string",
 }
 
-# Images are mostly 0, so a voxel takes a quarter of a byte on disk and Spark's usual split of 128 MB would
-# hold half a billion. These tables are read in smaller splits.
-_SPLIT_SIZES = {
-    "scan_voxels": "8m",
-    "patches": "32m",
-    "train_lines": "32m",
-    "test_lines": "32m",
-    "unlabeled_lines": "32m",
-}
-
-# A table with less than this for each core is unlikely to have a Parquet row group for each.
-_SMALL_ROW_GROUP_BYTES = 512 << 10
-
 
 def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read Parquet files with the schema of table `name`, in splits that suit that table."""
-    schema = SCHEMAS[name]
-    if name not in _SPLIT_SIZES:
-        return spark.read.schema(schema).parquet(path)
-    # Files are split by the settings of the session that opened them. A session of its own leaves the
-    # caller's settings alone, and the union, which the optimizer removes, hands the rows back.
-    splitting = {"spark.sql.files.maxPartitionBytes": _SPLIT_SIZES[name], "spark.sql.files.openCostInBytes": "32k"}
-    return local_frame(spark, [], schema).union(session_with(spark, splitting).read.schema(schema).parquet(path))
-
-
-def _location(spark: SparkSession, data_dir: str, name: str) -> Location:
-    return Location(spark, data_dir) / f"{name}.parquet"
+    """Read Parquet files with the schema of table `name`."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of a data folder."""
-    return read_parquet(spark, _location(spark, data_dir, name).path, name)
-
-
-def read_record_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of record lines or patches for work on every voxel.
-
-    A table too small to give every core a split still holds plenty of work, and is dealt out over the
-    cores. A larger table is not shuffled.
-    """
-    location, cores = _location(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    if location.holds_less_than(cores * _SMALL_ROW_GROUP_BYTES):
-        return spark.read.schema(SCHEMAS[name]).parquet(location.path).repartition(cores)
-    return read_table(spark, data_dir, name)
+    return read_parquet(spark, (Location(spark, data_dir) / f"{name}.parquet").path, name)
 
 
 def read_arrivals(spark: SparkSession, inbox: str, name: str, files_per_batch: int = 1000) -> DataFrame:
