@@ -11,10 +11,10 @@ from pyspark.mllib.tree import GradientBoostedTrees, RandomForest
 from pyspark.sql import functions as F
 
 from tests.support import SMALL_ENSEMBLE, SMALL_PATCH, frame, physical_plan, rows, small_records
+from voxelgrove.errors import ModelError
 from voxelgrove.models.ensemble import apply_ensemble, fit_ensemble
-from voxelgrove.models.fitting import estimator_for, fit
+from voxelgrove.models.fitting import estimator_for, training_sample
 from voxelgrove.models.predicting import predict
-from voxelgrove.models.scoring import TreeScorer
 from voxelgrove.models.store import ModelFolder
 from voxelgrove.operators.features import feature_vectors
 from voxelgrove.operators.sampling import random_split
@@ -79,18 +79,26 @@ def test_models_too_large_to_ship_give_the_same_scores(examples):
         assert rows(stored, "row_id", "guess", "guess_score") == expected
 
 
-def test_a_large_forest_is_grown_a_few_trees_at_a_time(spark, examples, tmp_path):
-    forest = fit(estimator_for(ForestSettings(n_trees=21)), examples, KEY, max_tree_records=10 * len(NOISY))
-    trees = forest.nodes.groupBy("tree_no").agg(F.sum(F.hash("node_no", "feature")).alias("shape"))
-    assert rows(trees, "tree_no") == [(tree_no,) for tree_no in range(21)] and len(set(rows(trees, "shape"))) == 21
+@pytest.mark.parametrize("max_records", [60, 1000])
+def test_a_forest_has_one_seed_and_one_format_on_both_sides_of_the_bound(spark, examples, tmp_path, max_records):
+    folder = ModelFolder(spark, str(tmp_path))
+    fit_ensemble(examples, KEY, replace(SMALL_ENSEMBLE, max_records=max_records), folder, ["RF1"])
+    receipt, n_share = folder.receipt("RF1"), random_split(examples, KEY).where("split_no = 0").count()
+    assert (receipt["n_train"], receipt["max_records"]) == (n_share, max_records)
+    assert receipt["n_drawn"] == n_share if n_share <= max_records else 40 <= receipt["n_drawn"] <= max_records
+    forest = RandomForestClassificationModel.load(str(tmp_path / "RF1"))
+    assert (forest.getNumTrees, forest.getSeed()) == (9, 123917)
+    with pytest.raises(ModelError, match="fitted on 27 voxels, not 1323"):
+        folder.load(["RF1"], STANDARD_ENSEMBLE.shape)
+
 
-    unseen = [(row_id, None, *record) for row_id, record in enumerate(small_records(300, seed=2))]
-    held_out, folder = frame(spark, unseen, "patches"), ModelFolder(spark, str(tmp_path))
-    scored = rows(predict(forest, feature_vectors(held_out, SMALL_PATCH), "rf1"), "row_id", "label", "rf1", "rf1_score")
-    assert sum(label == guess for _, label, guess, _ in scored) >= 0.9 * len(unseen)
-    folder.save("RF1", forest)
-    reloaded = TreeScorer(folder.load(["RF1"]), ["RF1"], SMALL_PATCH).score(held_out)
-    assert rows(reloaded, "row_id", "label", "rf1", "rf1_score") == scored
+@pytest.mark.parametrize("max_records", [0, 99, 100, 101, 599])
+def test_the_sample_keeps_to_its_bound_and_is_no_prefix(examples, max_records):
+    settings = replace(SMALL_ENSEMBLE, max_records=max_records)
+    drawn = rows(training_sample(examples, KEY, settings), "row_id")
+    assert 0.7 * max_records <= len(drawn) <= max_records
+    assert 0.3 * len(drawn) <= sum(row_id < len(NOISY) / 2 for row_id, in drawn) <= 0.7 * len(drawn)
+    assert rows(training_sample(examples.repartition(5), KEY, settings), "row_id") == drawn
 
 
 def test_fitting_does_not_depend_on_how_examples_are_stored(examples):
@@ -132,7 +140,8 @@ def test_resuming_keeps_finished_models_and_refits_a_half_written_one(spark, exa
 
 @pytest.mark.parametrize("kept", ["false", "label = 0"])
 def test_models_without_foreground_to_learn_from_predict_background(spark, records, examples, tmp_path, kept):
-    fitted = fit_ensemble(examples.where(kept), KEY, SMALL_ENSEMBLE, ModelFolder(spark, str(tmp_path)))
+    settings = replace(SMALL_ENSEMBLE, allow_empty=True)
+    fitted = fit_ensemble(examples.where(kept), KEY, settings, ModelFolder(spark, str(tmp_path)))
     for scored in (apply_ensemble(fitted, examples), load_scorer(spark, str(tmp_path), SMALL_PATCH).classify(records)):
         assert set(rows(scored, "rf1", "bt1", "bt2", "vote")) == {(0, 0, 0, 0)}
 

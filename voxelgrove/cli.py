@@ -39,7 +39,8 @@ Command = Callable[[SparkSession, Namespace], None]
 _FOREST = STANDARD_ENSEMBLE.rf1
 _TREE_COUNTS = [_FOREST.n_trees, STANDARD_ENSEMBLE.bt1.n_trees, STANDARD_ENSEMBLE.bt2.n_trees]
 _SHAPE = ("--depth", "--width")
-_FITTING = ("--augment", "--background-fraction", "--trees", "--forest-depth", "--forest-bins", "--forest-leaf")
+_SAMPLING = ("--augment", "--background-fraction", "--max-records")
+_FITTING = (*_SAMPLING, "--trees", "--forest-depth", "--forest-bins", "--forest-leaf")
 
 _ARGUMENTS = {
     "train": dict(help="folder, file or glob of labeled training records"),
@@ -63,6 +64,7 @@ _ARGUMENTS = {
     "--resume": dict(action="store_true", help="keep the models that an earlier run finished"),
     "--augment": dict(action="store_true", help="add turned and mirrored foreground"),
     "--background-fraction": dict(type=float, default=1.0, help="share of BT2's background to keep"),
+    "--max-records": dict(type=int, default=STANDARD_ENSEMBLE.max_records, help="most records to fit one model on"),
     "--fraction": dict(type=float, default=BACKGROUND_FRACTION, help="share of the background to choose"),
     "--trees": dict(type=int, nargs=3, default=_TREE_COUNTS, metavar=("RF1", "BT1", "BT2"), help="trees per model"),
     "--forest-depth": dict(type=int, default=_FOREST.max_depth, help="greatest depth of the forest's trees"),
@@ -128,6 +130,7 @@ def train(spark: SparkSession, args: Namespace) -> None:
         background_fraction=args.background_fraction,
         augment=args.augment,
         shape=_shape(args),
+        max_records=args.max_records,
     )
     paths = (args.train, args.output, args.test, args.models)
     counts = training.train_and_evaluate(spark, *paths, settings, args.min_votes, args.strict, args.resume)

@@ -1,7 +1,7 @@
 """The model folder: one subfolder per model, each readable as a table of tree nodes.
 
-Three forms of subfolder are understood: a model saved by `pyspark.ml`, which is what training writes as a
-rule; a model saved by the older RDD-based MLlib API; and a plain Parquet table of nodes.
+Three forms of subfolder are understood: a model saved by `pyspark.ml`, which is what training writes;
+a model saved by the older RDD-based MLlib API; and a plain Parquet table of nodes.
 """
 
 from __future__ import annotations
@@ -10,7 +10,6 @@ import json
 import logging
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
@@ -27,21 +26,9 @@ from voxelgrove.sources.tables import SCHEMAS
 _RECEIPT = "_FITTED.json"
 _UNFINISHED = "_unfinished"
 
-_log = logging.getLogger(__name__)
-
-
-@dataclass(frozen=True)
-class StoredForest:
-    """A forest that is too large to hold in memory, as a table of `nodes` in shared storage."""
-
-    nodes: DataFrame
-    n_features: int
+TreeModel = RandomForestClassificationModel | GBTClassificationModel
 
-    def save(self, path: str) -> None:
-        self.nodes.write.parquet(path)
-
-
-TreeModel = RandomForestClassificationModel | GBTClassificationModel | StoredForest
+_log = logging.getLogger(__name__)
 
 
 class ModelFolder:

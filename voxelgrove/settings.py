@@ -18,6 +18,10 @@ BACKGROUND_FRACTION = 0.125
 SPLIT_WEIGHTS = (0.33, 0.33, 0.33)
 SEED = 11
 
+# Spark ML holds the trees that it is growing in one process. A deep tree gains about a node per hundred records
+# and never has twice as many nodes as records.
+MAX_TRAINING_RECORDS = 1_000_000
+
 # Model names double as folder names and fix the order of every report.
 FOREST = "RF1"
 BOOSTED = ("BT1", "BT2")
@@ -93,6 +97,9 @@ class EnsembleSettings:
 
     `background_fraction` thins the background of BT2's share alone. `augment` adds the seven other
     orientations of every foreground record to its share.
+
+    A model is fitted on at most `max_records` of its share, drawn from all of it by a hash of their keys. An
+    empty share is an error, unless `allow_empty` asks for a model that always predicts background.
     """
 
     rf1: ForestSettings = ForestSettings()
@@ -103,6 +110,8 @@ class EnsembleSettings:
     background_fraction: float = 1.0
     augment: bool = False
     shape: PatchShape = STANDARD_PATCH
+    max_records: int = MAX_TRAINING_RECORDS
+    allow_empty: bool = False
 
     def of(self, model: str) -> ForestSettings | BoostingSettings:
         """The settings of the model with this name."""
