@@ -40,7 +40,7 @@ def inputs(spark, tmp_path_factory):
     for name, table in TABLES.items():
         frame(spark, table, name).coalesce(1).write.parquet(str(folder / name))
     nodes = [(model, 0, *node) for model in MODELS for node in STUMP]
-    ModelFolder(spark, str(folder / "models")).save_nodes(frame(spark, nodes, "model_nodes"))
+    ModelFolder(spark, str(folder / "models")).save_nodes(frame(spark, nodes, "model_nodes"), SMALL_PATCH)
     write_files(folder / "records", {"a.csv": TEXTS})
     return folder
 

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.mllib.regression import LabeledPoint
 from pyspark.mllib.tree import GradientBoostedTrees, RandomForest
 from pyspark.sql import functions as F
 
-from tests.support import SMALL_ENSEMBLE, SMALL_PATCH, frame, physical_plan, rows, small_records
+from tests.support import SMALL_ENSEMBLE, SMALL_PATCH, frame, physical_plan, random_ensemble, rows, small_records
 from voxelgrove.errors import ModelError
 from voxelgrove.models.ensemble import apply_ensemble, fit_ensemble
 from voxelgrove.models.fitting import estimator_for, training_sample
@@ -18,7 +20,7 @@ from voxelgrove.models.predicting import predict
 from voxelgrove.models.store import ModelFolder
 from voxelgrove.operators.features import feature_vectors
 from voxelgrove.operators.sampling import random_split
-from voxelgrove.plans.prediction import load_scorer
+from voxelgrove.plans.prediction import load_and_predict, load_scorer
 from voxelgrove.runtime import materialize
 from voxelgrove.settings import MODELS, STANDARD_ENSEMBLE, ForestSettings
 
@@ -161,3 +163,32 @@ def test_models_saved_by_the_rdd_api_are_loaded(spark, records, tmp_path):
     assert rows(classified, "row_id", "rf1", "bt1", "bt2") == [
         (row_id, *(model.predict(values) for model in models.values())) for row_id, values in enumerate(features)
     ]
+
+
+@pytest.mark.parametrize("tree_column", ["treeID", "treeId", "tree_no"], ids=["pyspark.ml", "RDD API", "node table"])
+def test_a_model_that_lacks_trees_is_refused_before_anything_is_written(spark, examples, tmp_path, tree_column):
+    folder, nodes = ModelFolder(spark, str(tmp_path)), frame(spark, random_ensemble(27, seed=3), "model_nodes")
+    folder.save_nodes(nodes, SMALL_PATCH, MODELS if tree_column == "tree_no" else ["BT1", "BT2"])
+    if tree_column == "treeID":
+        fit_ensemble(examples, KEY, SMALL_ENSEMBLE, models=["RF1"])["RF1"].save(str(tmp_path / "RF1"))
+    elif tree_column == "treeId":
+        points = spark.sparkContext.parallelize([LabeledPoint(label, voxels) for voxels, label in NOISY], 1)
+        RandomForest.trainClassifier(points, 2, {}, 5).save(spark.sparkContext, str(tmp_path / "RF1"))
+    assert load_scorer(spark, str(tmp_path), SMALL_PATCH).trees.n_trees["RF1"] > 2
+
+    # The last trees are lost on purpose, as if a copy had been cut short.
+    for path in [*tmp_path.glob("RF1/*.parquet"), *tmp_path.glob("RF1/data/*.parquet")]:
+        pq.write_table(pq.read_table(path).filter(pc.field(tree_column) < 2), path)
+        path.with_name(f".{path.name}.crc").unlink()
+    with pytest.raises(ModelError, match="RF1 has 2 of its"):
+        load_and_predict(spark, str(tmp_path), str(tmp_path / "out"), str(tmp_path), shape=SMALL_PATCH)
+    assert not (tmp_path / "out").exists()
+
+
+def test_a_node_table_from_elsewhere_loads_unless_its_tree_numbers_have_a_gap(spark, tmp_path):
+    forest = frame(spark, random_ensemble(27, seed=3), "model_nodes").where("model = 'RF1'")
+    forest.write.parquet(str(tmp_path / "whole" / "RF1"))
+    forest.where("tree_no != 1").write.parquet(str(tmp_path / "holed" / "RF1"))
+    assert rows(ModelFolder(spark, str(tmp_path / "whole")).load(["RF1"], SMALL_PATCH)) == rows(forest)
+    with pytest.raises(ModelError, match="trees"):
+        ModelFolder(spark, str(tmp_path / "holed")).load(["RF1"])

@@ -11,6 +11,7 @@ import logging
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +46,7 @@ class ModelFolder:
         """Save a fitted model and, once it is whole, a receipt that says how it was fitted."""
         self.require_unwritten([name])
         model.save((self.root / name).path)
-        (self.root / name / _RECEIPT).write_text(json.dumps(receipt or {}, indent=2))
+        self._write_receipt(name, receipt or {})
 
     def receipt(self, name: str) -> dict | None:
         """The receipt of a model that was saved in full; None if it is missing or half written."""
@@ -61,21 +62,33 @@ class ModelFolder:
             _log.warning("%s was not saved in full and goes to %s", name, (self.root / _UNFINISHED).path)
             (self.root / name).move_to(self.root / _UNFINISHED / f"{name}-{uuid.uuid4().hex}")
 
-    def save_nodes(self, nodes: DataFrame, models: Sequence[str] = MODELS) -> None:
-        """Save models that are given as a table of nodes. A model without nodes gets no trees."""
+    def save_nodes(self, nodes: DataFrame, shape: PatchShape, models: Sequence[str] = MODELS) -> None:
+        """Save models for patches of `shape` that are given as a table of nodes, with receipts of their sizes."""
         self.require_unwritten(models)
+        n_trees = _tree_counts(nodes.where(F.col("model").isin(*models)))
 
         def write(name: str) -> None:
             nodes.where(F.col("model") == name).write.parquet((self.root / name).path)
+            self._write_receipt(name, {"n_trees": n_trees.get(name, (0, 0))[0], "n_features": shape.size})
 
         concurrently(self.spark, write, models)
 
     def load(self, models: Sequence[str] = MODELS, shape: PatchShape | None = None) -> DataFrame:
-        """The nodes of the named models. Fails if one is missing, or was fitted on another `shape`."""
+        """The nodes of the named models. Fails if one is missing, lacks trees or was fitted on another `shape`.
+
+        A table of nodes from elsewhere has no receipt, so only a gap in its tree numbers shows what it lacks.
+        """
         missing = [name for name in models if not (self.root / name).names()]
         if missing:
             raise FileNotFoundError(f"{self.root.path} has no model {', '.join(missing)}")
-        return union_all(self._nodes(name, shape) for name in models)
+        tables, promised = zip(*(self._open(name, shape) for name in models))
+        nodes = union_all(tables)
+        counts = _tree_counts(nodes)
+        for name, n_promised in zip(models, promised):
+            n_found, n_numbered = counts.get(name, (0, 1))
+            if n_found != (n_expected := n_promised or n_numbered):
+                raise ModelError(f"{name} has {n_found} of its {n_expected} trees")
+        return nodes
 
     def describe(self, models: Sequence[str] = MODELS) -> DataFrame:
         """Per model: its trees, nodes and the features it splits on, and `n_train` if it has a receipt."""
@@ -88,20 +101,31 @@ class ModelFolder:
         described = self.load(models).groupBy("model").agg(*sizes)
         return described.withColumn("n_train", F.coalesce(*n_train).cast("bigint"))
 
-    def _nodes(self, name: str, shape: PatchShape | None) -> DataFrame:
+    def _write_receipt(self, name: str, receipt: dict) -> None:
+        (self.root / name / _RECEIPT).write_text(json.dumps(receipt, indent=2))
+
+    def _open(self, name: str, shape: PatchShape | None) -> tuple[DataFrame, int | None]:
+        """A model's nodes, and the number of trees that it says it has."""
+        try:
+            nodes, n_trees, n_features = self._read(name)
+        except (AnalysisException, KeyError, json.JSONDecodeError) as problem:
+            raise ModelError(f"{name} was not saved in full: {problem}") from problem
+        if shape and n_features not in (None, shape.size):
+            raise ModelError(f"{name} was fitted on {n_features} voxels, not {shape.size}")
+        return nodes.select(F.lit(name).alias("model"), "*"), n_trees
+
+    def _read(self, name: str) -> tuple[DataFrame, int | None, int | None]:
         folder = self.root / name
         metadata = folder / "metadata"
         if not metadata.exists():
             nodes = self.spark.read.schema(SCHEMAS["model_nodes"]).parquet(folder.path).drop("model")
-        else:
-            description = json.loads("".join((metadata / part).read_text() for part in metadata.names()))
-            if shape and description.get("numFeatures", shape.size) != shape.size:
-                raise ModelError(f"{name} was fitted on {description['numFeatures']} voxels, not {shape.size}")
-            if description["class"].startswith("org.apache.spark.mllib."):
-                nodes = self._rdd_api_nodes(folder, description["metadata"]["treeWeights"])
-            else:
-                nodes = self._dataframe_api_nodes(folder)
-        return nodes.select(F.lit(name).alias("model"), "*")
+            receipt = self.receipt(name) or {}
+            return nodes, receipt.get("n_trees"), receipt.get("n_features")
+        description = json.loads("".join((metadata / part).read_text() for part in metadata.names()))
+        if description["class"].startswith("org.apache.spark.mllib."):
+            weights = description["metadata"]["treeWeights"]
+            return self._rdd_api_nodes(folder, weights), len(weights), None
+        return self._dataframe_api_nodes(folder), description["numTrees"], description["numFeatures"]
 
     def _dataframe_api_nodes(self, folder: Location) -> DataFrame:
         weights = self.spark.read.parquet((folder / "treesMetadata").path).toDF("treeID", "params", "weight")
@@ -131,3 +155,9 @@ class ModelFolder:
             "if(isLeaf, NULL, bigint(rightNodeId)) AS right_no",
             "if(isLeaf, NULL, infoGain) AS gain",
         )
+
+
+def _tree_counts(nodes: DataFrame) -> dict[str, tuple[int, int]]:
+    """For each model, the number of its trees, and how many their numbers imply."""
+    roots = nodes.where(F.col("node_no") == ROOT_NODE).groupBy("model")
+    return {row[0]: row[1:] for row in roots.agg(F.count("*"), F.max("tree_no") + 1).collect()}

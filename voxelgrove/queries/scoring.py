@@ -17,7 +17,7 @@ from voxelgrove.plans import prediction
 from voxelgrove.queries import sql_parts as sql
 from voxelgrove.queries.inputs import as_record_files, labeled_records, output_folder, saved_ensemble
 from voxelgrove.runtime import pin_summary, run_together
-from voxelgrove.settings import BACKGROUND_FRACTION, BOOSTED, FOREST, MODELS, column_of, score_column_of
+from voxelgrove.settings import BACKGROUND_FRACTION, BOOSTED, FOREST, MODELS, STANDARD_PATCH, column_of, score_column_of
 from voxelgrove.sources.results import ResultFolder
 from voxelgrove.sources.tables import read_table
 
@@ -27,7 +27,7 @@ def _test_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _export_models(spark: SparkSession, data_dir: str, model_path: str) -> None:
-    ModelFolder(spark, model_path).save_nodes(read_table(spark, data_dir, "model_nodes"))
+    ModelFolder(spark, model_path).save_nodes(read_table(spark, data_dir, "model_nodes"), STANDARD_PATCH)
 
 
 def load_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
