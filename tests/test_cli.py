@@ -53,7 +53,8 @@ def test_record_files_are_validated_loaded_and_prepared(spark, inputs, tmp_path)
     run("validate", inputs / "records", "--save", tmp_path / "report", *SMALL)
     assert rows(spark.read.parquet(str(tmp_path / "report"))) == [("a.csv", 3, 2, 0, 1, 0, 0, 2)]
     run("ingest-records", inputs / "records", tmp_path / "table", *SMALL)
-    assert rows(RecordTable(spark, str(tmp_path / "table"), SMALL_PATCH).files()) == [("a.csv", 1, 1, 1)]
+    loaded = RecordTable(spark, str(tmp_path / "table"), SMALL_PATCH).files()
+    assert rows(loaded.drop("file_path")) == [("a.csv", 1, 1, 1)]
     run("prepare", inputs / "records", tmp_path / "sets", "--background-fraction", 1, *SMALL)
     assert rows(spark.read.text(str(tmp_path / "sets")), "value") == [(TEXTS[1],)] + [(TEXTS[0],)] * 8
 

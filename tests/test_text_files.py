@@ -10,8 +10,16 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, lines_under, physical_plan, rows, session_settings, visible_files, write_files
 from voxelgrove.operators.numbering import number_rows, number_within
+from voxelgrove.runtime import shared_root
 from voxelgrove.sources.storage import Location
-from voxelgrove.sources.text import file_name_of, read_lines, write_named_files, write_ordered_parts, write_single_file
+from voxelgrove.sources.text import (
+    file_name_of,
+    list_files,
+    read_lines,
+    write_named_files,
+    write_ordered_parts,
+    write_single_file,
+)
 
 SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "64"}
 LINES = "file_name string, line_no bigint, line string"
@@ -33,9 +41,20 @@ def test_lines_keep_their_position_across_blocks(spark, tmp_path):
         assert rows(read_lines(spark, folder), "file_name", "line_no", "line") == NUMBERED
 
 
+def test_numbering_copies_no_text_and_outlasts_a_change_of_the_split_size(spark, tmp_path):
+    before = shared_root(spark).names()
+    with session_settings(spark, SMALL_BLOCKS):
+        lines = read_lines(spark, write_files(tmp_path, FILES))
+    assert rows(lines, "file_name", "line_no", "line") == NUMBERED
+    assert rows(lines.where("line = 'first 2500'"), "line_no") == [(2500,)]
+    assert shared_root(spark).names() == before and "hashpartitioning" not in physical_plan(lines)
+
+
 def test_files_can_be_picked_by_name(spark, tmp_path):
     names = ["odd[1]{x}*?.csv", "c+d%20e=#.csv"]
-    lines = read_lines(spark, write_files(tmp_path, FILES), entries=names)
+    listed = dict(rows(list_files(spark, write_files(tmp_path, FILES | {"empty": []})), "file_name", "uris"))
+    assert set(listed) == {*FILES, "empty"}
+    lines = read_lines(spark, str(tmp_path), uris=[uri for name in names for uri in listed[name]])
     assert rows(lines, "file_name", "line_no", "line") == [row for row in NUMBERED if row[0] in names]
 
 

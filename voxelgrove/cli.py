@@ -157,7 +157,7 @@ def predict(spark: SparkSession, args: Namespace) -> None:
 
 @_command("models", "table", "input", *_SHAPE, "--min-votes", "--files-per-step")
 def score_files(spark: SparkSession, args: Namespace) -> None:
-    """Score a folder's unlabeled files into a table, skipping those that are finished."""
+    """Score unlabeled record files into a table, skipping those that are finished."""
     scorer, step = _scorer(spark, args), args.files_per_step
     for names in prediction.score_pending_files(spark, scorer, args.input, args.table, step, args.min_votes):
         print(f"finished {len(names)} files, up to {names[-1]}")
@@ -172,7 +172,7 @@ def validate(spark: SparkSession, args: Namespace) -> None:
 @_command("input", "table", *_SHAPE)
 def ingest_records(spark: SparkSession, args: Namespace) -> None:
     """Load labeled record files into a typed table, replacing any that were loaded before."""
-    record_sets.RecordTable(spark, args.table, _shape(args)).load(read_lines(spark, args.input))
+    record_sets.RecordTable(spark, args.table, _shape(args)).load_files(args.input)
 
 
 @_command("input", "output", *_SHAPE, "--background-fraction", background_fraction=BACKGROUND_FRACTION)

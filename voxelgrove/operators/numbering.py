@@ -20,6 +20,9 @@ _SEQUENCE = "_sequence"
 # monotonically_increasing_id() counts a partition's rows in this many low bits.
 _ROW_BITS = 33
 
+# A block is at least one task's input, and Spark itself lists those in one process. So many are over 100 TB.
+_MAX_BROADCAST_BLOCKS = 4_000_000
+
 
 def place_in_partition() -> Column:
     """A row's position, from 0, among the rows that its task has seen."""
@@ -31,14 +34,14 @@ def _place_of(sequence: Column) -> Column:
 
 
 def block_marks(block: Column) -> list[Column]:
-    """The columns that record a row's block and its place in it. They hold only once materialized."""
+    """The columns that record a row's block and its place in it. They hold only for fixed partitions."""
     return [block.alias(BLOCK), F.monotonically_increasing_id().alias(_SEQUENCE)]
 
 
 def number_marked_rows(
     marked: DataFrame, source: Sequence[str], block_order: WindowSpec, name: str, *of_source: Column
 ) -> DataFrame:
-    """Replace materialized block marks by each row's position, from 0.
+    """Replace the block marks of rows in fixed partitions by each row's position, from 0.
 
     A block is known by the columns `source` and `BLOCK`. `block_order`, a window over those, says which
     blocks are counted together and in what order. Columns `of_source` are computed once per block and added.
@@ -46,7 +49,7 @@ def number_marked_rows(
     blocks = marked.groupBy(*source, BLOCK).agg(F.count("*").alias("n"), F.min(_SEQUENCE).alias("first"))
     start = F.sum("n").over(block_order) - F.col("n")
     shifts = blocks.select(*source, BLOCK, (start - F.col("first")).alias("_shift"), *of_source)
-    joined = marked.join(sized_for_join(shifts), [*source, BLOCK])
+    joined = marked.join(sized_for_join(shifts, _MAX_BROADCAST_BLOCKS), [*source, BLOCK])
     return joined.withColumn(name, F.col(_SEQUENCE) + F.col("_shift")).drop(BLOCK, _SEQUENCE, "_shift")
 
 

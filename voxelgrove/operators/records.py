@@ -118,10 +118,10 @@ def count_defects(checked: DataFrame, by: Sequence[str] = ("file_name",)) -> Dat
     )
 
 
-def count_labels(checked: DataFrame) -> DataFrame:
+def count_labels(checked: DataFrame, by: Sequence[str] = ("file_name",)) -> DataFrame:
     """Per file, the numbers of background records, foreground records and rejected lines."""
     is_record = F.col("reason").isNull()
-    return checked.groupBy("file_name").agg(
+    return checked.groupBy(*by).agg(
         F.count_if(is_record & (F.col("label") == BACKGROUND)).alias("n_background"),
         F.count_if(is_record & (F.col("label") == FOREGROUND)).alias("n_foreground"),
         F.count_if(~is_record).alias("n_rejected"),

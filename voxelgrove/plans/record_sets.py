@@ -23,7 +23,7 @@ from voxelgrove.runtime import write_and_read
 from voxelgrove.settings import BACKGROUND_FRACTION, FOREGROUND, SEED, STANDARD_PATCH, PatchShape
 from voxelgrove.sources.commits import ReloadableTable
 from voxelgrove.sources.storage import Location, require_absent
-from voxelgrove.sources.text import read_lines
+from voxelgrove.sources.text import file_path_under, list_files, read_lines
 
 
 def validate_files(spark: SparkSession, path: str, shape: PatchShape = STANDARD_PATCH) -> DataFrame:
@@ -32,38 +32,55 @@ def validate_files(spark: SparkSession, path: str, shape: PatchShape = STANDARD_
 
 
 class RecordTable:
-    """Parsed records and quarantined lines. Every loaded line is in exactly one of the two."""
+    """Parsed records and quarantined lines. Every loaded line is in exactly one of the two.
+
+    A file is known by its `file_path`, so files of the same name from different places do not replace each other.
+    """
 
     def __init__(self, spark: SparkSession, path: str, shape: PatchShape = STANDARD_PATCH):
+        self._spark = spark
         self._shape = shape
+        of_file = "file_path string, file_name string"
         self._table = ReloadableTable(
             spark,
             path,
-            unit="file_name",
+            unit="file_path",
             schema=(
-                "file_name string, line_no bigint, scan_id bigint, voxels array<double>, label double, "
+                f"{of_file}, line_no bigint, scan_id bigint, voxels array<double>, label double, "
                 "line string, reason string, outcome string"
             ),
-            summary_schema="file_name string, n_background bigint, n_foreground bigint, n_rejected bigint",
+            summary_schema=f"{of_file}, n_background bigint, n_foreground bigint, n_rejected bigint",
             partition_by="outcome",
         )
 
-    def load(self, lines: DataFrame) -> None:
-        """Load the lines of whole files. A file that was loaded before is replaced."""
-        self._table.load(records_and_quarantine(lines, self._shape), count_labels)
+    def load_files(self, path: str) -> None:
+        """Load a folder, file or glob. A file that was loaded before is replaced, also if it is now empty."""
+        lines = read_lines(self._spark, path).select(file_path_under(self._spark, path), "*")
+        self._load(lines, list_files(self._spark, path))
+
+    def load(self, lines: DataFrame, source: str = "") -> None:
+        """Load the lines of whole files, replacing those of the same name that came from the same `source`."""
+        lines = lines.withColumn("file_path", F.concat_ws("/", F.lit(source), "file_name"))
+        self._load(lines, lines.limit(0))
 
     def records(self) -> DataFrame:
         """The valid lines, parsed into `voxels` and `label`."""
-        return self._part(ACCEPTED).select(*LINE_KEY, "scan_id", "voxels", "label")
+        return self._part(ACCEPTED).select("file_path", *LINE_KEY, "scan_id", "voxels", "label")
 
     def quarantine(self) -> DataFrame:
         """The invalid lines, with their text and the `reason`."""
-        return self._part(QUARANTINED).select(*LINE_KEY, "line", "reason")
+        return self._part(QUARANTINED).select("file_path", *LINE_KEY, "line", "reason")
 
     def files(self) -> DataFrame:
         """The loaded files, with their numbers of background, foreground and rejected lines."""
         return self._table.summary()
 
+    def _load(self, lines: DataFrame, listed: DataFrame) -> None:
+        def summary(written: DataFrame) -> DataFrame:
+            return count_labels(written.unionByName(listed, allowMissingColumns=True), ["file_path", "file_name"])
+
+        self._table.load(records_and_quarantine(lines, self._shape), summary)
+
     def _part(self, outcome: str) -> DataFrame:
         return self._table.read().where(F.col("outcome") == outcome)
 

@@ -9,20 +9,15 @@ from voxelgrove.models.store import ModelFolder
 from voxelgrove.operators.features import feature_vectors
 from voxelgrove.operators.metrics import ensemble_confusion
 from voxelgrove.operators.numbering import number_rows
-from voxelgrove.operators.records import LINE_KEY, accepted, parse_lines, require_records_only
+from voxelgrove.operators.records import LINE_KEY, accepted, check_lines, parse_lines, require_records_only, with_voxels
 from voxelgrove.plans.prediction import classify_files, load_scorer
-from voxelgrove.runtime import pin_summary, run_together
-from voxelgrove.settings import REPORTED, STANDARD_ENSEMBLE, STANDARD_PATCH, UNANIMOUS, EnsembleSettings, PatchShape
+from voxelgrove.runtime import materialize, pin_summary, run_together
+from voxelgrove.settings import REPORTED, STANDARD_ENSEMBLE, UNANIMOUS, EnsembleSettings
 from voxelgrove.sources.results import ACCURACY, CONFUSION, KEYED_VOTES, QUARANTINE, ResultFolder
 from voxelgrove.sources.storage import Location
 from voxelgrove.sources.text import read_lines
 
 
-def read_examples(spark: SparkSession, path: str, shape: PatchShape = STANDARD_PATCH) -> DataFrame:
-    """Read labeled record files into checked rows with sparse `features`, parsing the text once."""
-    return read_lines(spark, path, lambda lines: feature_vectors(parse_lines(lines, shape), shape))
-
-
 def train_and_evaluate(
     spark: SparkSession,
     train_path: str,
@@ -49,11 +44,13 @@ def train_and_evaluate(
         models.require_unwritten()
     Location(spark, test_path).require_match()
 
-    training = read_examples(spark, train_path, shape)
+    lines = check_lines(read_lines(spark, train_path), shape)
+    training = materialize(with_voxels(lines, shape).drop("voxels"))
     if strict:
         require_records_only(training)
         require_records_only(read_lines(spark, test_path, lambda lines: parse_lines(lines, shape).drop("voxels")))
-    fit_ensemble(accepted(training), LINE_KEY, settings, models, resume=resume)
+    examples = feature_vectors(accepted(with_voxels(lines, shape)), shape)
+    fit_ensemble(examples, LINE_KEY, settings, models, resume=resume, census=accepted(training))
 
     test = classify_files(spark, load_scorer(spark, model_path, shape), test_path, min_votes=min_votes)
     scored = accepted(number_rows(test, LINE_KEY, "row_id"))

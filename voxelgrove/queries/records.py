@@ -57,8 +57,8 @@ FROM ({PARSE_NUMERIC_SQL}) WHERE len(numbers) > 1
 def ingest_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the training lines into the typed record table, quarantining bad ones, and read it back."""
     table = RecordTable(spark, output_folder(spark, output, "records").path)
-    table.load(read_table(spark, data_dir, "train_lines"))
-    return table.records()
+    table.load(read_table(spark, data_dir, "train_lines"), source=data_dir)
+    return table.records().drop("file_path")
 
 
 INGEST_RECORDS_SQL = f"SELECT * FROM {sql.TRAIN_RECORDS}"

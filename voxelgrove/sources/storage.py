@@ -37,6 +37,10 @@ class Location:
         """The path from the root of its file system, without scheme or host."""
         return self._fs.makeQualified(self._path).toUri().getPath()
 
+    def qualified(self) -> str:
+        """The whole path, with the scheme and host of its file system."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

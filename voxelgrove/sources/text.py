@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from voxelgrove.operators.numbering import BLOCK, block_marks, number_marked_rows, place_in_partition
 from voxelgrove.operators.records import LINE_KEY
-from voxelgrove.runtime import concurrently, distribute, materialize, sized_for_join, task_count
+from voxelgrove.runtime import concurrently, distribute, local_frame, materialize, sized_for_join, task_count
 from voxelgrove.sources.storage import Location, require_absent
 
 # So many standard records are about 700 MB, which is the most that one task is given to write.
@@ -35,34 +35,55 @@ _AWKWARD_NAME = re.compile(
 )
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each file that `read_lines` would read, empty ones too: `(file_path, file_name, uris)`."""
+    uris = spark.read.text(path, recursiveFileLookup=True).inputFiles()
+    pieces = local_frame(spark, zip(uris), f"{_FILE_URI} string")
+    files = pieces.groupBy(_file_name_below(_base_folder(Location(spark, path))).alias("file_name"))
+    return files.agg(F.collect_list(_FILE_URI).alias("uris")).select(file_path_under(spark, path), "*")
+
+
+def file_path_under(spark: SparkSession, path: str) -> Column:
+    """`file_path`, the whole path of a `file_name` that was read from `path`. It is the same however it was reached."""
+    root = Location(spark, path)
+    file_system = root.qualified().removesuffix(root.absolute())
+    return F.concat(F.lit(file_system + _base_folder(root)), "file_name").alias("file_path")
+
+
 def read_lines(
     spark: SparkSession,
     path: str,
     digest: Callable[[DataFrame], DataFrame] | None = None,
-    entries: Sequence[str] | None = None,
+    uris: Sequence[str] | None = None,
 ) -> DataFrame:
     """Read a folder, file or glob as `(file_name, line_no, line)`, with lines numbered from 0 per file.
 
-    Large files are read in parallel blocks, and the text is read once. What is read has to be stored
-    before lines can be numbered, so pass as `digest` any step that makes the rows smaller, such as
-    parsing or scoring. It must give one row per line and keep the columns that it does not use.
-    `entries` limits the reading to these entries of a folder.
+    Large files are read in parallel blocks. A first pass counts each block's lines, and no text is copied.
+    Where a step such as scoring makes the rows small, pass it as `digest`: its result is stored, and the text
+    is read only once. It must give one row per line and keep the columns that it does not use. `uris`, from
+    `list_files`, limits the reading to those files.
     """
-    root = Location(spark, path)
-    paths = [root.path] if entries is None else [_GLOB_CHARACTER.sub(r"\\\1", (root / name).path) for name in entries]
+    paths = [path] if uris is None else [_GLOB_CHARACTER.sub(r"\\\1", unquote(uri)) for uri in uris]
     lines = spark.read.text(paths, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias(_FILE_URI),
         *block_marks(F.col("_metadata.file_block_start")),
         F.col("value").alias("line"),
     )
-    stored = materialize(digest(lines) if digest else lines)
-    file_name = _file_name_below(_base_folder(root))
+    marked = materialize(digest(lines)) if digest else _in_fixed_blocks(lines)
+    file_name = _file_name_below(_base_folder(Location(spark, path)))
     # Counters in the names of pieces can outgrow their width, so shorter names come first.
     block_order = Window.partitionBy(file_name).orderBy(F.length(_FILE_URI), _FILE_URI, BLOCK)
-    numbered = number_marked_rows(stored, [_FILE_URI], block_order, "line_no", file_name.alias("file_name"))
+    numbered = number_marked_rows(marked, [_FILE_URI], block_order, "line_no", file_name.alias("file_name"))
     return numbered.drop(_FILE_URI)
 
 
+def _in_fixed_blocks(lines: DataFrame) -> DataFrame:
+    """Cut the files into blocks once. Spark would cut them anew for each query, by the cores that it then has."""
+    spark, as_bytes = lines.sparkSession, lines.withColumn("line", F.col("line").cast("binary"))._jdf
+    fixed = DataFrame(spark._jsparkSession.createDataFrame(as_bytes.rdd(), as_bytes.schema()), spark)
+    return fixed.withColumn("line", F.col("line").cast("string"))
+
+
 def file_name_of(entry: str) -> str:
     """The name of the file that an entry of a folder is, or holds in pieces."""
     if not entry.startswith(_PIECES_PREFIX):
