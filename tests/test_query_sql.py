@@ -32,21 +32,21 @@ def empty_folder(tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def folders(empty_folder):
-    return {"sample": data_folder("sf0.01"), "empty": empty_folder}
+def folder_of(empty_folder):
+    return lambda tables: empty_folder if tables == "empty" else data_folder(tables)
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, folders):
+def results(request, spark, folder_of):
     def run(name: str, tables: str):
-        return QUERIES[name](spark, folders[tables]).toArrow()
+        return QUERIES[name](spark, folder_of(tables)).toArrow()
 
     with started_ahead(request, run, "name", "tables") as started:
         yield started
 
 
-@pytest.mark.parametrize("tables", ["sample", "empty"])
+@pytest.mark.parametrize("tables", ["sf0.01", "odd", "empty"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(results, folders, name, tables):
-    expected = run_sql(STATEMENTS[name], folders[tables])
+def test_query_matches_its_sql(results, folder_of, name, tables):
+    expected = run_sql(STATEMENTS[name], folder_of(tables))
     assert_same_rows(results[name, tables].result(), expected)

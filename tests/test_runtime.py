@@ -18,10 +18,11 @@ from voxelgrove.sources.storage import Location
 from voxelgrove.sources.tables import read_table
 
 
-def session_without_checkpoint_folder(master: str):
+def session_on(spark, master: str, settings: dict[str, str]):
+    """A stand-in for a session that has no checkpoint folder yet, and the list of those that it is given."""
     chosen = []
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
-    return SimpleNamespace(sparkContext=context, conf={}), chosen
+    return SimpleNamespace(sparkContext=context, conf=settings, _jvm=spark._jvm, _jsc=spark._jsc), chosen
 
 
 def test_tuning_leaves_a_chosen_setting_alone(spark):
@@ -56,15 +57,18 @@ def test_a_scope_removes_its_own_scratch_files_only(spark):
     assert rows(runtime.materialize(earlier)) == [(0,), (1,), (2,)]
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    session, _ = session_without_checkpoint_folder("yarn")
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        runtime.shared_root(session)
+def test_a_cluster_must_name_a_folder_that_is_shared(spark, tmp_path):
+    local = {runtime.CHECKPOINT_SETTING: str(tmp_path)}
+    for settings, complaint in (({}, "spark.checkpoint.dir"), (local, "local to each machine")):
+        with pytest.raises(RuntimeError, match=complaint):
+            runtime.shared_root(session_on(spark, "yarn", settings)[0])
+    mounted, _ = session_on(spark, "yarn", local | {runtime.MOUNTED_SETTING: "true"})
+    assert runtime.shared_root(mounted).path == str(tmp_path)
 
 
-def test_a_local_session_gets_a_folder_of_its_own(tmp_path, monkeypatch):
+def test_a_local_session_gets_a_folder_of_its_own(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
-    session, chosen = session_without_checkpoint_folder("local[2]")
+    session, chosen = session_on(spark, "local[2]", {})
     assert [runtime.shared_root(session).path] == chosen and str(tmp_path) in chosen[0]
 
 

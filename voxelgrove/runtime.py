@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from voxelgrove.sources.storage import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MOUNTED_SETTING = "spark.voxelgrove.scratchIsMounted"
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_CONCURRENT_JOBS = 8
 
@@ -38,20 +39,37 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 def shared_root(spark: SparkSession) -> Location:
     """The scratch folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
-    Only a session on one machine may leave the setting out. The folder also becomes the context's checkpoint
-    folder, which lets Spark ML cut the lineage of long fits.
+    Only a session on one machine may leave the setting out, and gets a folder that goes when it ends. A
+    cluster may use a `file:` path only if it is declared to be mounted everywhere. The folder also becomes
+    the context's checkpoint folder, which lets Spark ML cut the lineage of long fits.
     """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not root:
-        if not re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master):
+    if not re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master):
+        if not root:
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = f"file:{Path(tempfile.mkdtemp(prefix='voxelgrove-')).as_posix()}"
+        if Location(spark, root).qualified().startswith("file:") and spark.conf.get(MOUNTED_SETTING, None) != "true":
+            raise RuntimeError(f"{root} is local to each machine; if all share it, set {MOUNTED_SETTING}=true")
+    elif not root:
+        root = Location(spark, f"file:{Path(tempfile.gettempdir()).as_posix()}").application_folder("voxelgrove").path
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return Location(spark, root)
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, give the session those of `settings` that its owner has not chosen."""
+    added = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in added:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in added:
+            spark.conf.unset(name)
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared scratch folder that nothing has used before."""
     return (shared_root(spark) / f"voxelgrove-{purpose}-{uuid.uuid4().hex}").path
