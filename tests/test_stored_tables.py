@@ -11,6 +11,7 @@ from tests.support import NAN, at_minute, frame, rows
 from voxelgrove.operators.traces import painted
 from voxelgrove.operators.voting import latest_predictions
 from voxelgrove.plans.current_tables import prediction_table, trace_table
+from voxelgrove.sources.commits import UpsertTable
 
 
 def test_batches_may_come_in_any_order_and_twice(spark, tmp_path):
@@ -28,6 +29,14 @@ def test_batches_may_come_in_any_order_and_twice(spark, tmp_path):
     assert table.superseded() == [f"{tmp_path}/rows/commit={number}" for number in range(1, 9)]
 
 
+def test_the_folders_in_use_grow_with_the_logarithm_of_the_batches(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), "id bigint", lambda stored: stored.distinct(), ["id"], fan_in=2)
+    for n_batches in range(1, 12):
+        table.merge(spark.range(n_batches - 1, n_batches, numPartitions=1))
+        assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) == n_batches.bit_count()
+    assert rows(table.read()) == [(number,) for number in range(11)]
+
+
 def test_an_erased_voxel_stays_erased_when_older_paint_comes_late(spark, tmp_path):
     table = trace_table(spark, str(tmp_path))
     for batch in ([(1, 0, 1), (9, 1, 0)], [(2, 0, 0), (3, 2, 1)], [(4, 1, 1), (8, 2, 1)]):

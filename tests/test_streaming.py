@@ -72,6 +72,16 @@ def job_at(spark, tmp_path):
     return lambda kind: kind(spark, str(tmp_path / "job"), until_caught_up=True)
 
 
+def spoil_rows(folder):
+    """Deliberately corrupt the rows of Parquet files but not their footers, so that only skipping them works."""
+    assert (paths := list(folder.rglob("*.parquet")))
+    for path in paths:
+        content = path.read_bytes()
+        footer_start = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+        path.write_bytes(content[:4] + bytes(footer_start - 4) + content[footer_start:])
+        path.with_name(f".{path.name}.crc").unlink()
+
+
 def thirds(entries):
     return [entries[start::3] for start in range(3)]
 
@@ -113,6 +123,25 @@ def test_rescored_records_leave_their_old_cell(spark, feed, job_at):
         assert rows(job.read()) == rows(metrics.confusion_by(latest.join(labels, "row_id"), ["model"], "prediction"))
 
 
+def test_an_old_and_a_new_record_are_counted_without_reading_those_between(spark, feed, job_at, tmp_path):
+    for first in range(0, 500, 100):
+        spark.range(first, first + 100).selectExpr("id AS row_id", "1D AS label").write.parquet(f"{tmp_path}/l/{first}")
+    job, labels = job_at(CurrentConfusion), spark.read.parquet(f"{tmp_path}/l/*")
+    history = [[(first + step, "RF1", 1.0, at_minute(0)) for step in range(100)] for first in range(0, 400, 100)]
+    batches = [*history, [(row_id, "RF1", 0.0, at_minute(1)) for row_id in (3, 450)]]
+    for delivered in feed("stored_predictions", batches, lambda log: job.start(log, labels)):
+        if len(delivered) == 400:
+            for between in (*tmp_path.glob("l/[123]00"), *tmp_path.glob("job/table/rows/commit=[2-9]")):
+                spoil_rows(between)
+    assert rows(job.read()) == [("RF1", 0, 0, 2, 399)]
+
+
+def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, feed, job_at, tmp_path):
+    list(feed("stored_predictions", [LOG], job_at(CurrentVotes).start))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "job" / "checkpoint" / "offsets" / "0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_late_entries_count_once_in_their_own_utc_hour(spark, feed, job_at):
     job = job_at(HourlyForegroundRate)
     with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Kolkata"}):
@@ -155,9 +184,23 @@ def test_each_patch_is_appended_by_the_batch_that_completes_it(spark, feed, job_
     assert sizes == sorted(set(sizes))
 
 
-def test_each_voxel_is_classified_once_its_patch_is_complete(spark, feed, job_at):
+def test_each_voxel_is_classified_once_its_patch_is_complete(spark, feed, job_at, tmp_path):
     nodes, job = random_ensemble(SMALL_PATCH.size, seed=3), job_at(ScanClassifier)
     scorer, plain = TreeScorer(frame(spark, nodes, "model_nodes"), shape=SMALL_PATCH), PlainEnsemble(nodes)
     for delivered in feed("scan_voxels", scan_batches(), lambda stream: job.start(stream, scorer, (2, 3, 16))):
         patches = plain_patches(delivered, SMALL_PATCH)
         assert rows(job.read()) == sorted((*voxel, plain.vote(patch)) for voxel, patch in patches.items())
+    every_batch = spark.read.parquet(str(tmp_path / "job" / "votes" / "rows"))
+    assert rows(every_batch.selectExpr("sum(bit_count(complete))")) == [(len(patches),)]
+
+
+def test_a_late_and_a_new_slice_are_classified_without_reading_those_between(spark, feed, job_at, tmp_path):
+    scorer = TreeScorer(frame(spark, random_ensemble(SMALL_PATCH.size, seed=3), "model_nodes"), shape=SMALL_PATCH)
+    job, slices = job_at(ScanClassifier), [(0, 1, 400, 401), (200, 201, 202), (2, 402)]
+    batches = [[(7, z, r, c, 50) for z in some for r in range(3) for c in range(3)] for some in slices]
+    for delivered in feed("scan_voxels", batches, lambda stream: job.start(stream, scorer)):
+        if delivered[-1] == batches[1][-1]:
+            for between in tmp_path.glob("job/*/rows/commit=[2-9]"):
+                spoil_rows(between)
+    last_batch = spark.read.parquet(str(tmp_path / "job" / "votes" / "rows" / "commit=4"))
+    assert rows(last_batch, "z") == [(1,), (401,)]

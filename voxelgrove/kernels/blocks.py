@@ -17,6 +17,11 @@ def to_masks(flags: np.ndarray) -> np.ndarray:
     return (flags @ (1 << np.arange(flags.shape[1]))).astype(np.int32)
 
 
+def to_flags(masks: np.ndarray, n_lanes: int) -> np.ndarray:
+    """The inverse of `to_masks`."""
+    return masks[:, None] >> np.arange(n_lanes) & 1 == 1
+
+
 class Block:
     """The intensities of a tile's strips, laid out in their bounding box.
 

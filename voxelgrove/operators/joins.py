@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from heapq import nlargest
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voxelgrove.runtime import MAX_BROADCAST_ROWS, checked_lookup, distribute, sized_for_join
+from voxelgrove.runtime import MAX_BROADCAST_ROWS, checked_lookup, distribute, fetch_if_small, sized_for_join
 
 SHARE = "_share"
 
+_MAX_RANGES = 32
+_MAX_CELLS = 100_000
+_CELL_GROWTH_BITS = 12
+
 
 def share_hot_keys(
     rows: DataFrame, partner: DataFrame, on: Sequence[str], spread_by: Sequence[str], rows_per_share: int
@@ -61,11 +67,28 @@ def lookup_join(
     return salted_join(rows, lookup, on, spread_by, how)
 
 
+def in_ranges_of(keys: DataFrame, name: str) -> Column:
+    """A condition that Parquet can skip by: a few ranges that hold all values of the integer column `name`.
+
+    The values are gathered in ever wider cells until those are few, and the widest gaps between them are left out.
+    """
+    for shift in range(0, 64, _CELL_GROWTH_BITS):
+        cells = keys.where(F.isnotnull(name)).groupBy(F.shiftright(name, shift))
+        spans = fetch_if_small(cells.agg(F.min(name).alias("low"), F.max(name).alias("high")), _MAX_CELLS)
+        if spans is not None:
+            break
+    if not len(spans):
+        return F.lit(False)
+    lows, highs = (sorted(spans[end].to_pylist()) for end in ("low", "high"))
+    cuts = nlargest(_MAX_RANGES - 1, range(1, len(lows)), key=lambda cut: lows[cut] - highs[cut - 1])
+    runs = pairwise([0, *sorted(cut for cut in cuts if lows[cut] > highs[cut - 1] + 1), len(lows)])
+    return F.expr(" OR ".join(f"{name} >= {lows[start]}L AND {name} <= {highs[stop - 1]}L" for start, stop in runs))
+
+
 def key_filter(keys: DataFrame, name: str) -> Callable[[DataFrame], DataFrame]:
-    """A function that narrows a table to the rows whose column `name` has a value that occurs in `keys`.
+    """A function that narrows a table to the rows whose integer column `name` has a value that occurs in `keys`.
 
-    The range of the values is pushed down to the files. The table is shuffled only if the values are many.
+    Parts of the table that are far from all values are not read. It is shuffled only if the values are many.
     """
-    values = sized_for_join(keys.select(name).distinct())
-    least, greatest = keys.agg(F.min(name), F.max(name)).first()
-    return lambda table: table.where(F.col(name).between(least, greatest)).join(values, name, "left_semi")
+    values, is_near = sized_for_join(keys.select(name).distinct()), in_ranges_of(keys, name)
+    return lambda table: table.where(is_near).join(values, name, "left_semi")

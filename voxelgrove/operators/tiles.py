@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from voxelgrove.runtime import distribute
 
 TILE = ("tile_z", "tile_r", "tile_c")
+TILE_KEY = ["scan_id", *TILE]
 
 _SMALL_BOX_SIDE = 32
 
@@ -44,6 +45,10 @@ class Tiling:
         on_seam = " OR ".join(f"{first} != {last}" for first, last in zip(firsts, lasts))
         return rows.selectExpr("*", f"{in_core} AS in_core", f"{on_seam} AS on_seam")
 
+    def seeing(self, rows: DataFrame) -> DataFrame:
+        """The `TILE_KEY` of each tile that sees any of the rows."""
+        return self.spread(rows).select(TILE_KEY).distinct()
+
     def _tiles_at(self, halos: int) -> list[str]:
         shifted = (f"{axis} + {halos * halo}" for axis, halo in zip(self.axes, self.halo))
         return [_floor_div(value, size) for value, size in zip(shifted, self.size)]

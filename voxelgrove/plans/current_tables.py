@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from voxelgrove.operators.strips import VOXEL
 from voxelgrove.operators.traces import latest_marks
 from voxelgrove.operators.voting import latest_predictions
 from voxelgrove.sources.commits import UpsertTable
@@ -12,9 +13,9 @@ from voxelgrove.sources.tables import SCHEMAS
 
 def prediction_table(spark: SparkSession, path: str) -> UpsertTable:
     """Each model's latest usable prediction for each record."""
-    return UpsertTable(spark, path, SCHEMAS["stored_predictions"], latest_predictions)
+    return UpsertTable(spark, path, SCHEMAS["stored_predictions"], latest_predictions, ["row_id"])
 
 
 def trace_table(spark: SparkSession, path: str) -> UpsertTable:
     """The latest mark on each voxel. `traces.painted` turns its rows into the current trace."""
-    return UpsertTable(spark, path, SCHEMAS["trace_marks"], latest_marks)
+    return UpsertTable(spark, path, SCHEMAS["trace_marks"], latest_marks, VOXEL)

@@ -22,9 +22,6 @@ _TUNING = {
     # A patch takes about 10 kB, so the usual batches of thousands of rows are needlessly large.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
-    # Streaming state grows with the number of records, so it is kept off the heap.
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # These are fixed when Spark starts. Tree fitting caches its records, and shuffles histograms as JVM objects.

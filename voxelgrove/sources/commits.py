@@ -6,6 +6,8 @@ only marked steps. Nothing is overwritten or removed, and one job at a time may
 
 from __future__ import annotations
 
+import json
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -17,7 +19,6 @@ from voxelgrove.runtime import local_frame, write_and_read
 from voxelgrove.sources.storage import Location
 
 _ROWS = "rows"
-_SNAPSHOT = "snapshot"
 _SUMMARY = "summary"
 
 
@@ -35,22 +36,39 @@ class Commits:
     def is_finished(self, number: int) -> bool:
         return (self.root / "commits" / str(number)).exists()
 
-    def having(self, part: str) -> list[int]:
-        """The finished steps that wrote `part`."""
-        written = set((self.root / part).names())
-        return [number for number in self.finished() if f"commit={number}" in written]
+    def latest(self, part: str | None = None) -> list[int]:
+        """The last finished step, or the last that wrote `part`, if there is one. Nothing is listed to find it."""
+        for number in range(self._n_attempts(), 0, -1):
+            if self.is_finished(number) and (part is None or Location(self.spark, self.folder(part, number)).exists()):
+                return [number]
+        return []
+
+    def note(self, number: int) -> str:
+        """The note that a step was begun with."""
+        return (self.root / "attempts" / str(number)).read_text()
 
     def folder(self, part: str, number: int) -> str:
         return (self.root / part / f"commit={number}").path
 
     @contextmanager
-    def step(self) -> Iterator[int]:
+    def step(self, note: str = "") -> Iterator[int]:
         """Take a number that no earlier step had, and mark it finished if the block succeeds."""
-        number = max((int(name) for name in (self.root / "attempts").names()), default=0) + 1
-        (self.root / "attempts" / str(number)).write_text("")
+        number = self._n_attempts() + 1
+        (self.root / "attempts" / str(number)).write_text(note)
         yield number
         (self.root / "commits" / str(number)).write_text("")
 
+    def _n_attempts(self) -> int:
+        """Attempts are numbered from 1 without gaps, so doubling and halving find the last."""
+
+        def is_unused(number: int) -> bool:
+            return not (self.root / "attempts" / str(number)).exists()
+
+        limit = 1
+        while not is_unused(limit):
+            limit *= 2
+        return bisect_left(range(1, limit), True, lo=limit // 2, key=is_unused)
+
     def read(self, part: str, numbers: Sequence[int], schema: str) -> DataFrame:
         """The rows that the given steps wrote to `part`, with the step's number as `commit`."""
         reader = self.spark.read.schema(f"{schema}, commit int")
@@ -64,8 +82,9 @@ class UpsertTable:
     """The current row for each key, kept up to date from batches that may overlap, repeat or come late.
 
     `resolve` reduces rows to the winner of each key and must give the same result when applied to its
-    own output. A batch is stored as its own winners, so merging costs what the batch costs. Batches are
-    folded into a snapshot once they are as many as those before the last one, and at least `min_backlog`.
+    own output. A batch is stored as its own winners, in a folder of tier 0, and `fan_in` folders of a tier
+    are folded into one of the next. With the default, a million batches leave under fifty folders to read.
+    Files are sorted by `order`, so that a filter on it skips most of them.
     """
 
     def __init__(
@@ -74,12 +93,14 @@ class UpsertTable:
         path: str,
         schema: str,
         resolve: Callable[[DataFrame], DataFrame],
-        min_backlog: int = 8,
+        order: Sequence[str],
+        fan_in: int = 8,
     ):
         self.commits = Commits(spark, path)
         self._schema = schema
         self._resolve = resolve
-        self._min_backlog = min_backlog
+        self._order = order
+        self._fan_in = fan_in
 
     def merge(self, batch: DataFrame, **derived: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Insert new keys and update known ones. Returns the batch's own winners, as stored.
@@ -87,20 +108,19 @@ class UpsertTable:
         Each of `derived` gets those winners before the table shows them. Its result is stored under its
         name in the same step, so the two appear together or not at all.
         """
-        with self.commits.step() as number:
-            winners = write_and_read(self._resolve(batch), self.commits.folder(_ROWS, number))
+        with self.commits.step(json.dumps([self._live(), 0])) as number:
+            winners = self._resolve(batch).sortWithinPartitions(*self._order)
+            winners = write_and_read(winners, self.commits.folder(_ROWS, number))
             for part, derive in derived.items():
                 derive(winners).write.parquet(self.commits.folder(part, number))
-        snapshot, backlog = self._live_steps()
-        if len(backlog) >= max([self._min_backlog, *snapshot]):
-            self.compact()
+        while len(live := self._live()) >= self._fan_in and live[-self._fan_in][1] == live[-1][1]:
+            self._fold(live, self._fan_in, live[-1][1] + 1)
         return winners
 
     def compact(self) -> None:
-        """Write the current rows as a snapshot. Earlier steps' rows are not read again."""
-        current = self.read()
-        with self.commits.step() as number:
-            current.write.parquet(self.commits.folder(_SNAPSHOT, number))
+        """Fold all folders into one."""
+        if live := self._live():
+            self._fold(live, len(live), live[0][1] + 1)
 
     def read(self) -> DataFrame:
         """The current row of each key."""
@@ -108,21 +128,27 @@ class UpsertTable:
 
     def versions(self) -> DataFrame:
         """The stored rows that the current ones are among. Reading them needs no shuffle."""
-        snapshot, backlog = self._live_steps()
-        stored = self.commits.read(_ROWS, backlog, self._schema)
-        if snapshot:
-            stored = stored.unionByName(self.commits.read(_SNAPSHOT, snapshot, self._schema))
-        return stored.drop("commit")
+        return self._rows_of(self._live())
 
     def superseded(self) -> list[str]:
-        """The folders that the latest snapshot has replaced. Their owner may remove them once no query is reading."""
-        latest = max(self.commits.having(_SNAPSHOT), default=0)
-        steps = ((part, number) for part in (_ROWS, _SNAPSHOT) for number in self.commits.having(part))
-        return [self.commits.folder(part, number) for part, number in steps if number < latest]
-
-    def _live_steps(self) -> tuple[list[int], list[int]]:
-        snapshot = self.commits.having(_SNAPSHOT)[-1:]
-        return snapshot, [number for number in self.commits.finished() if [number] > snapshot]
+        """The folders that were folded into others. Their owner may remove them once no query is reading."""
+        live = dict(self._live())
+        return [self.commits.folder(_ROWS, number) for number in self.commits.finished() if number not in live]
+
+    def _live(self) -> list[list[int]]:
+        """The step and tier of each folder in use, oldest first. A step notes those that stay and its own tier."""
+        for number in self.commits.latest():
+            older, tier = json.loads(self.commits.note(number))
+            return [*older, [number, tier]]
+        return []
+
+    def _rows_of(self, folders: list[list[int]]) -> DataFrame:
+        return self.commits.read(_ROWS, [number for number, _ in folders], self._schema).drop("commit")
+
+    def _fold(self, live: list[list[int]], n_newest: int, tier: int) -> None:
+        winners = self._resolve(self._rows_of(live[-n_newest:])).repartitionByRange(*self._order)
+        with self.commits.step(json.dumps([live[:-n_newest], tier])) as number:
+            winners.sortWithinPartitions(*self._order).write.parquet(self.commits.folder(_ROWS, number))
 
 
 class ReloadableTable:

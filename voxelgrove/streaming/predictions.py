@@ -70,8 +70,9 @@ def _without_local_repeats(rows: DataFrame) -> DataFrame:
 class CurrentConfusion(StreamJob):
     """Each model's confusion counts over its latest predictions. A rescored record leaves its old cell.
 
-    A batch is compared with the stored predictions of its own records only. The revised counts are
-    committed together with the batch, so a batch that comes twice finds nothing to revise.
+    A batch is compared with the stored predictions of its own records only, and reads only the labels
+    near them if those are stored in order of `row_id`. The revised counts are committed together with the
+    batch, so a batch that comes twice finds nothing to revise.
     """
 
     def start(self, log: DataFrame, labels: DataFrame) -> StreamingQuery:
@@ -88,7 +89,7 @@ class CurrentConfusion(StreamJob):
         """The counts as of the last finished batch."""
         commits = self._predictions().commits
         schema = ", ".join(["model string", *(f"{cell} bigint" for cell in CELLS)])
-        return commits.read("counts", commits.having("counts")[-1:], schema).drop("commit")
+        return commits.read("counts", commits.latest("counts"), schema).drop("commit")
 
     def _predictions(self) -> UpsertTable:
         return prediction_table(self.spark, (self.root / "table").path)

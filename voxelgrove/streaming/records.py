@@ -48,9 +48,8 @@ class _LineJob(StreamJob):
         table = self._table()
 
         def append(batch: DataFrame, batch_id: int) -> None:
-            # Batches are numbered from 0 and each finishes one step, so this one is new if none is ahead.
-            if batch_id >= len(table.finished()):
-                with table.step() as number:
+            if all(int(table.note(last)) < batch_id for last in table.latest()):
+                with table.step(str(batch_id)) as number:
                     process(batch).write.partitionBy("outcome").parquet(table.folder("rows", number))
 
         return self._for_each_batch(lines, append)

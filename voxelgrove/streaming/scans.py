@@ -1,90 +1,108 @@
 """Jobs on scans that are still arriving, as a stream of `(scan_id, z, r, c, intensity)`.
 
-Voxels may come in any order and however late, so all are kept, as strips in a stored table. A batch
-shuffles only the strips of the tiles that it touches.
+Voxels may come in any order and however late, so all are kept, as strips in a stored table. Stored tables
+are sorted by `slab`, a number for each layer of tiles in each scan. A batch reads only the slabs around it,
+and shuffles only the strips of the tiles that it touches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from voxelgrove.models.scoring import TreeScorer
+from voxelgrove.operators.joins import in_ranges_of
 from voxelgrove.operators.neighbourhoods import TILE_SIZE, classify_strips, cut_patches, strip_tiling, voxel_votes
-from voxelgrove.operators.strips import STRIP, STRIP_SCHEMA, VOXEL, merge_strips, pack_scans, with_lane
-from voxelgrove.operators.tiles import TILE, Extent
+from voxelgrove.operators.strips import STRIP, STRIP_SCHEMA, VOXEL, join_strips, merge_strips, pack_scans, with_lane
+from voxelgrove.operators.tiles import TILE, TILE_KEY, Extent, Tiling
 from voxelgrove.runtime import sized_for_join
 from voxelgrove.settings import STANDARD_PATCH, PatchShape
-from voxelgrove.sources.commits import Commits, UpsertTable
+from voxelgrove.sources.commits import UpsertTable
 from voxelgrove.streaming.sinks import StreamJob
 
-_TILE_KEY = ["scan_id", *TILE]
+# A slab has 2**4 slices, and a scan has room for 2**24 slabs. Scans that share numbers only cause more reading.
+_SLICE_BITS = 4
+_SLAB_BITS = 24
+
+_BY_SLAB = ("slab", *STRIP)
+
+
+def _slab(layer: Column) -> Column:
+    return F.shiftleft("scan_id", _SLAB_BITS).bitwiseXOR(layer).alias("slab")
+
+
+def _with_slab(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("slab", _slab(F.shiftright("z", _SLICE_BITS)))
+
+
+def _seen_by(tiles: DataFrame, tiling: Tiling) -> Column:
+    """A condition on `slab` that holds for all that some tiles see."""
+    depth, halo = tiling.size[0], tiling.halo[0]
+    ends = (F.col("tile_z") * depth + offset for offset in (-2 * halo, depth - 1))
+    layers = F.explode(F.sequence(*(F.shiftright(end, _SLICE_BITS) for end in ends)))
+    return in_ranges_of(tiles.withColumn("layer", layers).select(_slab(F.col("layer"))), "slab")
 
 
 class _ScanJob(StreamJob):
     def _on_touched_tiles(
-        self, voxels: DataFrame, shape: PatchShape, tile_size: Extent, handle: Callable[[DataFrame, DataFrame], None]
+        self, voxels: DataFrame, tiling: Tiling, handle: Callable[[DataFrame, DataFrame, Column], None]
     ) -> StreamingQuery:
-        """Store each batch, then give `handle` the strips of all patches it may have completed, and their tiles."""
-        schema = f"{STRIP_SCHEMA}, intensities array<int>"
-        stored = UpsertTable(self.spark, (self.root / "strips").path, schema, merge_strips)
-        tiling = strip_tiling(shape, tile_size)
+        """Store each batch. `handle` gets the strips of all patches it may have completed, their tiles and slabs."""
+        path, schema = (self.root / "strips").path, f"{STRIP_SCHEMA}, intensities array<int>, slab bigint"
+        stored = UpsertTable(self.spark, path, schema, lambda strips: _with_slab(merge_strips(strips)), _BY_SLAB)
 
         def absorb(batch: DataFrame, _: int) -> None:
-            arrived = stored.merge(pack_scans(batch)).select(*STRIP)
-            ranges = arrived.agg(F.min("scan_id"), F.max("scan_id"), F.min("z"), F.max("z")).first()
-            first_scan, last_scan, first_z, last_z = ranges
-            if first_scan is None:
-                return
-            # The ranges let Parquet skip the files of other scans and of distant slices.
-            in_range = stored.versions().where(
-                F.col("scan_id").between(first_scan, last_scan)
-                & F.col("z").between(first_z - shape.depth, last_z + shape.depth)
-            )
-            touched = sized_for_join(tiling.spread(arrived).select(_TILE_KEY).distinct())
-            handle(merge_strips(tiling.spread(in_range).join(touched, _TILE_KEY, "left_semi")), touched)
+            touched = sized_for_join(tiling.seeing(stored.merge(pack_scans(batch))))
+            is_near = _seen_by(touched, tiling)
+            seen = tiling.spread(stored.versions().where(is_near)).join(touched, TILE_KEY, "left_semi")
+            handle(merge_strips(seen), touched, is_near)
 
         return self._for_each_batch(voxels, absorb)
 
 
 class PatchExtractor(_ScanJob):
-    """Appends each centre's patch to a table in the batch that completes it."""
+    """Appends each centre's patch to a table in the batch that completes it.
+
+    If the centres are stored in order of `scan_id`, a batch reads only those of its own scans.
+    """
 
     def start(
         self, voxels: DataFrame, centres: DataFrame, shape: PatchShape = STANDARD_PATCH, tile_size: Extent = TILE_SIZE
     ) -> StreamingQuery:
-        patches = self._patches()
-        placed = with_lane(centres).select("centre_id", *VOXEL, *strip_tiling(shape, tile_size).home())
+        patches, tiling = self._patches(), strip_tiling(shape, tile_size)
+        placed = with_lane(centres).select("centre_id", *VOXEL, *tiling.home())
 
-        def append(strips: DataFrame, tiles: DataFrame) -> None:
-            waiting = placed.join(tiles, _TILE_KEY, "left_semi").join(self.read(), "centre_id", "left_anti")
-            cut = cut_patches(strips, waiting.drop(*TILE), shape, tile_size)
-            completed = cut.select("centre_id", "scan_id", F.col("voxels").cast("array<double>"))
-            with patches.step() as number:
-                completed.write.parquet(patches.folder("rows", number))
+        def append(strips: DataFrame, tiles: DataFrame, is_near: Column) -> None:
+            reached = placed.where(in_ranges_of(tiles, "scan_id")).join(tiles, TILE_KEY, "left_semi")
+            waiting = reached.join(patches.versions().where(is_near), "centre_id", "left_anti")
+            cut = _with_slab(cut_patches(strips, waiting.drop(*TILE), shape, tile_size))
+            patches.merge(cut.select("centre_id", "scan_id", F.col("voxels").cast("array<double>"), "slab"))
 
-        return self._on_touched_tiles(voxels, shape, tile_size, append)
+        return self._on_touched_tiles(voxels, tiling, append)
 
     def read(self) -> DataFrame:
         """The patches that are complete so far, one row per centre."""
-        patches, schema = self._patches(), "centre_id bigint, scan_id bigint, voxels array<double>"
-        return patches.read("rows", patches.finished(), schema).drop("commit")
+        return self._patches().read().drop("slab")
 
-    def _patches(self) -> Commits:
-        return Commits(self.spark, (self.root / "patches").path)
+    def _patches(self) -> UpsertTable:
+        schema = "centre_id bigint, scan_id bigint, voxels array<double>, slab bigint"
+        return UpsertTable(self.spark, (self.root / "patches").path, schema, lambda new: new, ["slab", "centre_id"])
 
 
 class ScanClassifier(_ScanJob):
-    """Votes on each voxel with a saved ensemble as soon as its patch is complete."""
+    """Votes on each voxel with a saved ensemble, once, as soon as its patch is complete."""
 
     def start(self, voxels: DataFrame, scorer: TreeScorer, tile_size: Extent = TILE_SIZE) -> StreamingQuery:
-        def classify(strips: DataFrame, _: DataFrame) -> None:
-            self._votes().merge(classify_strips(strips, scorer, tile_size))
+        votes = self._votes()
+
+        def classify(strips: DataFrame, _: DataFrame, is_near: Column) -> None:
+            settled = votes.versions().where(is_near).groupBy(*STRIP).agg(F.bit_or("complete").alias("settled"))
+            votes.merge(classify_strips(join_strips(strips, settled, "left"), scorer, tile_size))
 
-        return self._on_touched_tiles(voxels, scorer.shape, tile_size, classify)
+        return self._on_touched_tiles(voxels, strip_tiling(scorer.shape, tile_size), classify)
 
     def read(self) -> DataFrame:
         """The `vote` on each voxel whose patch is complete so far."""
@@ -93,7 +111,8 @@ class ScanClassifier(_ScanJob):
     def _votes(self) -> UpsertTable:
         def united(classified: DataFrame) -> DataFrame:
             """A complete patch never changes, so a strip's masks only ever gain voxels."""
-            return classified.groupBy(*STRIP).agg(*(F.bit_or(mask).alias(mask) for mask in ("complete", "foreground")))
+            masks = (F.bit_or(mask).alias(mask) for mask in ("complete", "foreground"))
+            return _with_slab(classified.groupBy(*STRIP).agg(*masks))
 
-        schema = f"{STRIP_SCHEMA}, complete int, foreground int"
-        return UpsertTable(self.spark, (self.root / "votes").path, schema, united)
+        schema = f"{STRIP_SCHEMA}, complete int, foreground int, slab bigint"
+        return UpsertTable(self.spark, (self.root / "votes").path, schema, united, _BY_SLAB)

@@ -3,15 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from voxelgrove.runtime import scratch_scope
+from voxelgrove.runtime import default_settings, scratch_scope
 from voxelgrove.sources.commits import UpsertTable
 from voxelgrove.sources.storage import Location
 
+# State grows with the number of records, so it is kept off the heap. A query copies these settings as it starts.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = Lock()
+
 
 class StreamJob:
     """A job's folder. With `until_caught_up`, a started query stops once it has read what is there."""
@@ -33,7 +43,8 @@ class StreamJob:
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_and_tidy)
         if self._until_caught_up:
             writer = writer.trigger(availableNow=True)
-        return writer.start(checkpointLocation=(self.root / "checkpoint").path)
+        with _starting, default_settings(stream.sparkSession, _STATE_SETTINGS):
+            return writer.start(checkpointLocation=(self.root / "checkpoint").path)
 
 
 class AggregateJob(StreamJob):
@@ -55,7 +66,8 @@ class AggregateJob(StreamJob):
         return self._for_each_batch(aggregated, store, "update")
 
     def _table(self) -> UpsertTable:
-        return UpsertTable(self.spark, (self.root / "table").path, f"{self.schema}, batch_id bigint", self._newest)
+        schema = f"{self.schema}, batch_id bigint"
+        return UpsertTable(self.spark, (self.root / "table").path, schema, self._newest, self.key)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = (F.max_by(name, "batch_id").alias(name) for name in rows.columns if name not in self.key)
