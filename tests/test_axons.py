@@ -137,6 +137,20 @@ def test_thinning_keeps_loops_and_does_not_depend_on_the_tiles(spark):
     assert {len(neighbours(point, thinned)) for point in thinned & loop} == {2}
 
 
+def test_later_passes_of_thinning_handle_only_the_tiles_of_a_thick_blob(spark, monkeypatch):
+    blob = {(1, *at) for at in product(range(46, 58), range(12), range(12))}
+    lines = {(1, z, 300 * line_no, 0) for line_no in range(1, 9) for z in range(200)}
+    handled, map_tiles = [], skeleton.map_tiles
+
+    def recording(spread, *rest):
+        handled.append(set(rows(spread, "tile_z", "tile_r")))
+        return map_tiles(spread, *rest)
+
+    monkeypatch.setattr(skeleton, "map_tiles", recording)
+    assert set(rows(skeleton.thin(frame(spark, blob | lines, POINTS)))) == thinned_in_one_piece(blob) | lines
+    assert len(handled[0]) > 30 and len(handled) > 3 and all(tiles <= {(0, 0), (1, 0)} for tiles in handled[1:])
+
+
 def test_only_short_gaps_between_different_pieces_are_bridged(spark):
     dashes = {(1, 0, 0, c) for c in [*range(-9, -2), *range(1, 8), *range(12, 18)]}
     open_ring = RING - {(3, 0, 0, 1)}

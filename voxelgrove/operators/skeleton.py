@@ -21,7 +21,7 @@ from voxelgrove.operators.components import (
 )
 from voxelgrove.operators.strips import VOXEL
 from voxelgrove.operators.tiles import Extent, Tiling, floor_div, map_tiles
-from voxelgrove.runtime import materialize
+from voxelgrove.runtime import materialize, union_all
 
 MAX_GAP = 3
 MIN_AXON_VOXELS = 4
@@ -30,24 +30,34 @@ MIN_AXON_VOXELS = 4
 def thin(points: DataFrame, tile_size: Extent = POINT_TILE_SIZE) -> DataFrame:
     """Peel layers off a set of points until only centre lines remain, connected as the blobs were.
 
-    Tiles overlap by as far as one peeling can reach, so the result does not depend on their size. The
-    number of passes follows the radius of the thickest blob that lies across a seam.
+    Tiles overlap by as far as one peeling can reach, so the result does not depend on their size. After the
+    first pass, only the tiles that saw a point go are peeled again, and only what they remove is stored.
     """
-    tiling = Tiling(AXES, tile_size, PEEL_REACH)
-
-    def peel_tile(tile: pa.Table) -> Iterator[pa.Table]:
-        sees_no_other_tile = tile["in_core"].to_numpy().all()
-        while not (stays := peel(coordinates(tile))).all() and sees_no_other_tile:
-            tile = tile.filter(stays)
-        yield tile.select(VOXEL).append_column("stays", pa.array(stays)).filter(tile["in_core"])
-
-    points = points.select(*VOXEL)
-    schema = f"{points.schema.toDDL()}, stays boolean"
-    while True:
-        peeled = materialize(map_tiles(tiling.spread(points), peel_tile, schema))
-        points = peeled.where("stays").drop("stays")
-        if peeled.where(~F.col("stays")).count() == 0:
-            return points
+    tiling, points = Tiling(AXES, tile_size, PEEL_REACH), points.select(*VOXEL)
+    schema = f"{points.schema.toDDL()}, stays boolean, is_final boolean"
+    first_pass = materialize(map_tiles(tiling.spread(points), _peel_tile, schema))
+    points = remaining = first_pass.where("stays").select(*VOXEL)
+    removed, later_passes = first_pass.where(~F.col("stays")), []
+    while not (unsettled := removed.where(~F.col("is_final"))).isEmpty():
+        peeled = map_tiles(tiling.spread_around(remaining, unsettled), _peel_tile, schema)
+        later_passes.append(removed := materialize(peeled.where(~F.col("stays"))))
+        remaining = points.unionByName(union_all(later_passes).select(*VOXEL, "stays"), allowMissingColumns=True)
+    return points.join(union_all(later_passes), list(VOXEL), "left_anti") if later_passes else points
+
+
+def _peel_tile(tile: pa.Table) -> Iterator[pa.Table]:
+    """Peel a tile once, or to the end if no other tile bears on it. A row that has `stays` cancels its point."""
+    if "stays" in tile.column_names:
+        counted = tile.group_by([*VOXEL, "in_core"], use_threads=False).aggregate([("stays", "count")])
+        tile = counted.filter(counted["stays_count"].to_numpy() == 0)
+    at, is_final = coordinates(tile), tile["in_core"].to_numpy().all()
+    stays = np.ones(len(tile), bool)
+    while len(tile) and not (staying := peel(at[stays])).all():
+        stays[stays] = staying
+        if not is_final:
+            break
+    peeled = tile.select(VOXEL).append_column("stays", pa.array(stays))
+    yield peeled.append_column("is_final", pa.array(np.full(len(tile), is_final))).filter(tile["in_core"])
 
 
 def facing_ends(lines: DataFrame, max_gap: int = MAX_GAP, tile_size: Extent = POINT_TILE_SIZE) -> DataFrame:

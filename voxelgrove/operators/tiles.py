@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from voxelgrove.runtime import distribute
+from voxelgrove.runtime import distribute, sized_for_join
 
 TILE = ("tile_z", "tile_r", "tile_c")
 TILE_KEY = ["scan_id", *TILE]
@@ -49,6 +49,10 @@ class Tiling:
         """The `TILE_KEY` of each tile that sees any of the rows."""
         return self.spread(rows).select(TILE_KEY).distinct()
 
+    def spread_around(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
+        """Spread rows to only those tiles that see any of `changed`."""
+        return self.spread(rows).join(sized_for_join(self.seeing(changed)), TILE_KEY, "left_semi")
+
     def _tiles_at(self, halos: int) -> list[str]:
         shifted = (f"{axis} + {halos * halo}" for axis, halo in zip(self.axes, self.halo))
         return [_floor_div(value, size) for value, size in zip(shifted, self.size)]
