@@ -202,6 +202,7 @@ def test_threshold_sweep(voxels, traced):
 
 def test_projection(spark, traced):
     image = [row for row in VOXELS if row[0] != 2**40] + [(3, 0, 0, 0, None), (3, 4, 0, 1, -9), (3, -6, 0, 1, -9)]
+    image += [(3, 2**40, 0, 2, 7), (3, 5, 0, 2, 6), (3, -(2**40), 0, 2, None)]
     columns = defaultdict(list)
     for scan_id, z, r, c, value in image:
         columns[scan_id, r, c] += [] if value is None else [(value, z)]

@@ -23,8 +23,6 @@ from voxelgrove.settings import FULL_SCALE
 
 PER_MILLES = (500, 950, 990, 999)
 
-_INT_MAX = 2**31 - 1
-
 
 def extent(values: str | Column) -> Column:
     """The aggregate length of the range that holds some integers."""
@@ -62,22 +60,23 @@ def scan_inventory(strips: DataFrame) -> DataFrame:
 def project_xy(voxels: DataFrame, traced: DataFrame) -> DataFrame:
     """Per pixel of a scan, its greatest `intensity`, the first slice with it, and whether it is `traced`.
 
-    Intensity and slice are ranked as one number, so that the projection is a hash aggregate by strip.
+    Intensity and slice are ranked as one number, so that the bulk of the work is a hash aggregate by strip.
+    That number has room for the low half of `z`, so the stacks of 2**32 slices are compared afterwards.
     """
-    pixels = ["scan_id", "r", "strip"]
-    rank = F.shiftleft(F.col("intensity").cast("bigint"), 32) + _INT_MAX - F.col("z").cast("int")
-    ranked = with_lane(voxels).withColumn("rank", rank)
-    image = ranked.groupBy(*pixels).agg(greatest_by_lane("rank").alias("ranks"), lane_mask().alias("present"))
+    pixels, low_half = ["scan_id", "r", "strip"], 2**32 - 1
+    rank = F.shiftleft(F.col("intensity").cast("bigint"), 32) + low_half - F.col("z").bitwiseAND(low_half)
+    ranked = with_lane(voxels).withColumns({"rank": rank, "stack": F.col("z").bitwiseAND(~low_half)})
+    image = ranked.groupBy(*pixels, "stack").agg(greatest_by_lane("rank").alias("ranks"), lane_mask().alias("present"))
     marks = with_lane(traced).groupBy(*pixels).agg(lane_mask().alias("traced"))
+
     best = F.col("ranks")[F.col("lane")]
-    return voxels_in(image.join(marks.hint("merge"), pixels, "left"), F.col("present")).select(
-        "scan_id",
-        "r",
-        "c",
-        F.shiftright(best, 32).cast("int").alias("intensity"),
-        (_INT_MAX - best.bitwiseAND(2**32 - 1)).cast("int").alias("brightest_z"),
-        F.coalesce(lane_is_set("traced"), F.lit(False)).alias("traced"),
-    )
+    intensity, z = F.shiftright(best, 32).cast("int"), F.col("stack") + (low_half - best.bitwiseAND(low_half))
+    by_pixel = voxels_in(image.join(marks.hint("merge"), pixels, "left"), F.col("present")).groupBy(*pixels, "c")
+    return by_pixel.agg(
+        F.max(intensity).alias("intensity"),
+        F.max_by(z, F.struct(intensity, F.bitwise_not("stack"))).alias("brightest_z"),
+        F.coalesce(F.bool_or(lane_is_set("traced")), F.lit(False)).alias("traced"),
+    ).drop("strip")
 
 
 def intensity_quantiles(strips: DataFrame, per_milles: Sequence[int] = PER_MILLES) -> DataFrame:

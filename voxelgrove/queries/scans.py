@@ -38,7 +38,7 @@ def project_scans_xy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PROJECT_SCANS_XY_SQL = f"""
 SELECT *, EXISTS (SELECT * FROM {sql.TRACED} AS t WHERE t.scan_id = p.scan_id AND t.r = p.r AND t.c = p.c) AS traced
-FROM (SELECT scan_id, r, c, intensity, if(intensity IS NULL, NULL, z::INT) AS brightest_z FROM scan_voxels
+FROM (SELECT scan_id, r, c, intensity, if(intensity IS NULL, NULL, z) AS brightest_z FROM scan_voxels
       QUALIFY row_number() OVER (PARTITION BY scan_id, r, c ORDER BY intensity DESC NULLS LAST, z) = 1) AS p
 """
 
