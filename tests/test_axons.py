@@ -12,8 +12,9 @@ import pytest
 from tests.comparison import data_folder, run_sql
 from tests.support import POINTS, distance_to, frame, neighbours, plain_components, rows
 from voxelgrove.kernels.topology import STEPS, is_simple, peel
-from voxelgrove.operators import components, skeleton
+from voxelgrove.operators import components, morphology, skeleton
 from voxelgrove.operators.graphs import NerveGraph
+from voxelgrove.plans.tracing import export_trees
 from voxelgrove.queries import axons, sql_parts
 
 RING = {(3, 0, r, c) for r, c in [(0, 1), (0, 2), (1, 3), (2, 3), (3, 2), (3, 1), (2, 0), (1, 0)]}
@@ -89,6 +90,35 @@ def test_nerve_graph_matches_flooding(spark, settings):
     )
 
 
+def plain_trees(points: set[tuple]) -> list[tuple]:
+    path_of, unreached = {}, set(points)
+    for root in sorted(points, key=lambda point: (len(neighbours(point, points)) != 1, point)):
+        layer, n_steps = {root: None} if root in unreached else {}, 0
+        while layer:
+            unreached -= layer.keys()
+            path_of |= {point: (root, n_steps, point, parent) for point, parent in layer.items()}
+            layer = {child: point for point in sorted(layer, reverse=True) for child in neighbours(point, unreached)}
+            n_steps += 1
+    number, n_numbered = {None: -1}, Counter()
+    for point in sorted(points, key=path_of.get):
+        number[point] = n_numbered[point[0]] = n_numbered[point[0]] + 1
+    return sorted((*point, number[point], number[parent], n_steps) for _, n_steps, point, parent in path_of.values())
+
+
+@pytest.mark.parametrize("settings", [{}, {"tile_size": (8, 128, 8), "max_voxels": 9}], ids=["by axon", "by tile"])
+def test_rooted_trees_match_a_breadth_first_walk(spark, settings):
+    points = tangle(seed=1) | tube((0, 0, 0), (9, 5, 20), 1.8, scan_id=5)
+    assert rows(morphology.rooted_trees(frame(spark, points, POINTS), **settings)) == plain_trees(points)
+
+
+def test_each_scan_is_exported_as_one_swc_file(spark, tmp_path):
+    export_trees(frame(spark, [(7, 0, 5, 9), (7, 1, 4, 8), (7, 1, 6, 9), (-2, 3, 2, 1)], POINTS), f"{tmp_path}/out")
+    assert {path.name: path.read_text().splitlines() for path in tmp_path.glob("out/*.swc")} == {
+        "7.swc": ["1 2 8 4 1 0.5 -1", "2 2 9 5 0 0.5 1", "3 2 9 6 1 0.5 2"],
+        "-2.swc": ["1 2 1 2 3 0.5 -1"],
+    }
+
+
 def test_edges_are_measured_from_node_to_node(spark):
     upright = {(1, z, 0, 0) for z in range(-2, 4)}
     arch = {(2, 0, r, c) for c, r in enumerate([0, 1, 2, 2, 1, 0])}

@@ -14,6 +14,7 @@ from voxelgrove.functions.rates import measures
 from voxelgrove.models.scoring import TreeScorer
 from voxelgrove.operators.graphs import UNIT_SPACING
 from voxelgrove.operators.skeleton import MAX_GAP, MIN_AXON_VOXELS
+from voxelgrove.operators.traces import traced_voxels
 from voxelgrove.plans import current_tables, prediction, record_sets, scans, tracing, training
 from voxelgrove.queries.catalogue import ready_made_queries
 from voxelgrove.session import RECORD_SPLIT_SIZE, VOXEL_SPLIT_SIZE, start_session
@@ -213,6 +214,12 @@ def trace(spark: SparkSession, args: Namespace) -> None:
     tracing.auto_trace(voxels, _scorer(spark, args), args.output, args.max_gap, args.min_voxels, tuple(args.spacing))
 
 
+@_command("marks", "output")
+def export_trees(spark: SparkSession, args: Namespace) -> None:
+    """Export the hand trace as rooted trees, one SWC file for each scan."""
+    tracing.export_trees(traced_voxels(spark.read.parquet(args.marks)), args.output)
+
+
 @_command("predictions", "table")
 def merge_predictions(spark: SparkSession, args: Namespace) -> None:
     """Merge a batch of predictions into the table of current ones."""

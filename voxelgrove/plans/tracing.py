@@ -9,12 +9,17 @@ from pyspark.sql import functions as F
 
 from voxelgrove.models.scoring import TreeScorer
 from voxelgrove.operators.graphs import UNIT_SPACING, NerveGraph, Spacing
+from voxelgrove.operators.morphology import rooted_trees, swc_lines
 from voxelgrove.operators.neighbourhoods import classify_strips
 from voxelgrove.operators.proofreading import compare_traces
 from voxelgrove.operators.skeleton import MAX_GAP, MIN_AXON_VOXELS, centre_lines
 from voxelgrove.operators.strips import VOXEL, pack_scans, voxels_in
 from voxelgrove.runtime import materialize, run_together, write_and_read
 from voxelgrove.sources.storage import Location, require_absent
+from voxelgrove.sources.text import write_named_files
+
+# So many SWC lines are about 700 MB. A longer file is written by several tasks and stays in ordered pieces.
+_MAX_POINTS_PER_FILE = 20_000_000
 
 
 class Trace(NamedTuple):
@@ -30,6 +35,14 @@ def foreground_voxels(classified: DataFrame) -> DataFrame:
     return voxels_in(classified, F.col("foreground")).select(*VOXEL)
 
 
+def export_trees(lines: DataFrame, folder: str) -> DataFrame:
+    """Write traced lines to a new folder, as one SWC file of rooted trees for each scan. Returns the trees."""
+    require_absent([Location(lines.sparkSession, folder)])
+    trees = materialize(rooted_trees(lines.select(*VOXEL)))
+    write_named_files(swc_lines(trees), folder, _MAX_POINTS_PER_FILE)
+    return trees
+
+
 def auto_trace(
     voxels: DataFrame,
     scorer: TreeScorer,

@@ -152,3 +152,28 @@ def score_auto_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per scan, how much of the automatic trace the hand trace confirms, and how much of that it recovers."""
     voxels = read_table(spark, data_dir, "scan_voxels")
     return tracing.evaluate_tracing(voxels, hand_trace(spark, data_dir), saved_ensemble(spark, data_dir))
+
+
+def export_axon_trees(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Export each hand-traced axon as a rooted tree in SWC files, and give each voxel's parent and depth."""
+    return tracing.export_trees(hand_trace(spark, data_dir), output_folder(spark, output, "trees").path)
+
+
+EXPORT_AXON_TREES_SQL = f"""
+WITH RECURSIVE {_NEIGHBOUR_COUNTS},
+roots AS MATERIALIZED (
+    SELECT scan_id, first(here ORDER BY n_neighbours <> 1, here) AS root, count(*) AS size
+    FROM {sql.components(sql.TRACED)} JOIN counted USING (scan_id, here) GROUP BY scan_id, component),
+walks AS (
+    SELECT scan_id, root, size, root AS here, 0::BIGINT AS n_steps FROM roots
+    UNION
+    SELECT scan_id, root, size, there, n_steps + 1 FROM walks JOIN contacts USING (scan_id, here) WHERE n_steps < size),
+points AS MATERIALIZED (
+    SELECT *, row_number() OVER (PARTITION BY scan_id ORDER BY root, n_steps, here) AS point_no
+    FROM (SELECT scan_id, root, here, min(n_steps) AS n_steps FROM walks GROUP BY ALL))
+SELECT p.scan_id, p.here[1] AS z, p.here[2] AS r, p.here[3] AS c, p.point_no,
+       coalesce(min(above.point_no), -1) AS parent_no, p.n_steps
+FROM points AS p LEFT JOIN contacts AS k ON k.scan_id = p.scan_id AND k.here = p.here
+LEFT JOIN points AS above ON above.scan_id = p.scan_id AND above.here = k.there AND above.n_steps = p.n_steps - 1
+GROUP BY ALL
+"""
