@@ -39,7 +39,8 @@ def test_only_conversations_that_no_other_begins_with_are_rendered(spark, turns_
     }
 
     texts, trained = {}, {}
-    for conv_id, _, n_turns, text, spans in rows(render_conversations(log_of(spark, log), ChatTemplate(), turns_per_part)):
+    rendered = render_conversations(log_of(spark, log), turns_per_part=turns_per_part)
+    for conv_id, _, n_turns, text, spans in rows(rendered):
         assert n_turns < 2 * turns_per_part
         texts[conv_id] = texts.get(conv_id, "") + text
         trained.setdefault(conv_id, []).extend(text[start:stop] for start, stop in spans)

@@ -67,9 +67,9 @@ def test_totals_follow_inserts_revisions_and_deletes(spark, ledger):
 def test_a_batch_counts_once_though_it_crashes_and_is_sent_again(spark, ledger, tmp_path, monkeypatch):
     first, second = ([(1, text, "a", "en")] for text in ("one", "one more"))
     ledger.commit("first", [BYTES], documents(spark, first))
-    write_text = Location.write_text
+    write = Location.write_text
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(Location, "write_text", lambda at, text: 1 / 0 if "/commits/" in at.path else write_text(at, text))
+        patch.setattr(Location, "write_text", lambda at, text: 1 / 0 if "/commits/" in at.path else write(at, text))
         ledger.commit("second", [BYTES], documents(spark, second))
     assert rows(ledger.totals()) == plain_totals(first, BYTES)
 

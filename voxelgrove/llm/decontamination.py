@@ -104,7 +104,7 @@ def _search(texts: DataFrame, items: pa.Table, rule: MatchRule, schema: str) ->
                 quoted = np.union1d(quoted, (np.searchsorted(bounds, found.start, "right") - 1) * n_items + found.item)
             spans = span_lists(np.flatnonzero(reach), reach[reach > 0], bounds)
             listed = as_lists(item_ids.value.take(quoted % n_items), quoted // n_items, batch.num_rows)
-            yield pa.record_batch([batch["key"], np.diff(bounds), spans, listed], ["key", "n_words", "spans", "item_ids"])
+            yield pa.record_batch({"key": batch["key"], "n_words": np.diff(bounds), "spans": spans, "item_ids": listed})
 
     return texts.mapInArrow(search, schema)
 
@@ -117,4 +117,5 @@ def _shingle_frequencies(texts: DataFrame, passages: Broadcast) -> DataFrame:
             documents = Documents(batch["bytes"], Passages(*passages.value))
             yield pa.record_batch(list(documents.shingle_counts()), ["shingle", "n"])
 
-    return texts.select("bytes").mapInArrow(count, "shingle int, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
+    counts = texts.select("bytes").mapInArrow(count, "shingle int, n bigint")
+    return counts.groupBy("shingle").agg(F.sum("n").alias("n"))

@@ -94,7 +94,10 @@ def extract_main_text(
     def main_text(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         parse_wrapper = lru_cache(_PARSED_WRAPPERS)(lambda wrapper: wrapper and from_json(wrapper))
         for batch in batches:
-            pairs = ((parse_page(html.as_py().decode(errors="replace")), wrapper.as_py()) for html, wrapper in zip(*batch))
-            yield pa.array(["\n\n".join(article_blocks(page, parse_wrapper(wrapper))) for page, wrapper in pairs], pa.string())
+            texts = []
+            for html, wrapper in zip(*batch):
+                page = parse_page(html.as_py().decode(errors="replace"))
+                texts.append("\n\n".join(article_blocks(page, parse_wrapper(wrapper.as_py()))))
+            yield pa.array(texts, pa.string())
 
     return unpacked(rows, main_text("html", "wrapper").alias("text"))

@@ -111,8 +111,8 @@ def index_passages(items: pa.Array, rule: MatchRule) -> Passages:
     shingle_words = np.minimum(sizes[item], rule.shingle_words)
     n_places = sizes[item] - shingle_words + 1
     passage = owners(n_places)
-    shingles = _shingles(words, bounds, len(vocabulary), extensions)[shingle_words[passage] - 1, ranges(start, n_places)]
-    members = np.sort(pd.unique(_pairs(passage, shingles)))
+    shingles = _shingles(words, bounds, len(vocabulary), extensions)
+    members = np.sort(pd.unique(_pairs(passage, shingles[shingle_words[passage] - 1, ranges(start, n_places)])))
     n_shingles = np.bincount(_unpair(members)[0], minlength=len(item))
     needed = np.ceil(np.round(rule.containment * n_shingles, 9)).astype(np.int64)
     return Passages(vocabulary, extensions, words, members, item, start, sizes[item], shingle_words, needed)
@@ -150,7 +150,8 @@ class Documents:
             firsts, lasts = (np.searchsorted(prefixes, _pairs(shingles[known] + step, 0)) for step in (0, 1))
             for joined in portions(lasts - firsts, _COMPARISONS_PER_STEP):
                 n_partners = (lasts - firsts)[joined]
-                at, passage = np.repeat(known[joined], n_partners), _unpair(prefixes[ranges(firsts[joined], n_partners)])[1]
+                at = np.repeat(known[joined], n_partners)
+                _, passage = _unpair(prefixes[ranges(firsts[joined], n_partners)])
                 for part in portions(self._passages.n_words[passage], _COMPARISONS_PER_STEP):
                     windows = self._windows_around(at[part], passage[part], known, length)
                     for few in portions(windows[2] - windows[1], _COMPARISONS_PER_STEP):

@@ -9,6 +9,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
+from typing import NamedTuple
 
 TEXT = "#text"
 PAGE = "#page"
@@ -97,17 +98,25 @@ def _plain_text(markup: str) -> str:
     return " ".join(markup.split())
 
 
+class _Open(NamedTuple):
+    """An open element, with the `block` that its content goes to, and that block's depth."""
+
+    tag: str
+    block: Term
+    depth: int
+    is_muted: bool
+
+
 class _TreeBuilder:
     def __init__(self) -> None:
         self.page = Term(PAGE, PAGE)
-        # For each open element: its tag, the term that receives blocks, that term's depth, and whether text is muted.
-        self._open = [(PAGE, self.page, 0, False)]
+        self._open = [_Open(PAGE, self.page, 0, False)]
         self._n_open: Counter[str] = Counter()
         self._texts: list[str] = []
         self._link_chars = 0
 
     def text(self, markup: str) -> None:
-        if not self._open[-1][3]:
+        if not self._open[-1].is_muted:
             self._texts.append(markup)
             if self._n_open["a"]:
                 self._link_chars += len(_plain_text(markup))
@@ -115,7 +124,8 @@ class _TreeBuilder:
     def end_block(self) -> None:
         if self._texts:
             if text := _plain_text("".join(self._texts)):
-                self._open[-1][1].children.append(Term(TEXT, TEXT, PLAIN, text, len(text), min(self._link_chars, len(text))))
+                link_chars = min(self._link_chars, len(text))
+                self._open[-1].block.children.append(Term(TEXT, TEXT, PLAIN, text, len(text), link_chars))
             self._texts, self._link_chars = [], 0
 
     def start(self, tag: str, attributes: str) -> None:
@@ -125,7 +135,7 @@ class _TreeBuilder:
             self.end_block()
         elif tag in _BLOCK_TAGS:
             self.end_block()
-            while (last := self._open[-1][1].tag) == "p" or last in HEADINGS or last in _IMPLIED_ENDS.get(tag, ()):
+            while (last := self._open[-1].block.tag) == "p" or last in HEADINGS or last in _IMPLIED_ENDS.get(tag, ()):
                 self.end(last)
             self._push(tag, attributes)
         elif tag not in _IGNORED_TAGS and not attributes.endswith("/") and (tag != "a" or "href" in attributes.lower()):
@@ -136,13 +146,13 @@ class _TreeBuilder:
         self._n_open[tag] += 1
         if tag in _BLOCK_TAGS and depth < _MAX_DEPTH:
             parent.children.append(element := Term(tag, f"{tag}.{name}:{role}", role))
-            self._open.append((tag, element, depth + 1, is_muted))
+            self._open.append(_Open(tag, element, depth + 1, is_muted))
         else:
-            self._open.append((tag, parent, depth, is_muted or role == FURNITURE))
+            self._open.append(_Open(tag, parent, depth, is_muted or role == FURNITURE))
 
     def end(self, tag: str) -> None:
         while self._n_open[tag]:
-            if (closed := self._open[-1][0]) in _BLOCK_TAGS:
+            if (closed := self._open[-1].tag) in _BLOCK_TAGS:
                 self.end_block()
             self._open.pop()
             self._n_open[closed] -= 1

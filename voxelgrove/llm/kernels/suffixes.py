@@ -75,8 +75,8 @@ def anchor_runs(data: bytes, bounds: np.ndarray, length: int, anchor_length: int
     anchors = hashes[np.searchsorted(moves, starts, "right") - 1]
 
     # In periodic text the anchor moves with every period and yet stays the same.
-    is_first = np.ones(len(rows), bool)
-    is_first[1:] = (anchors[1:] != anchors[:-1]) | (np.diff(rows) != 0) | (np.diff((starts - bounds[rows]) // length) != 0)
+    is_first, stretch = np.ones(len(rows), bool), (starts - bounds[rows]) // length
+    is_first[1:] = (anchors[1:] != anchors[:-1]) | (np.diff(rows) != 0) | (np.diff(stretch) != 0)
     firsts = np.flatnonzero(is_first)
     n_anchors = np.diff(firsts, append=len(rows))
     return Runs(rows[firsts], starts[firsts], np.add.reduceat(sizes, firsts), anchors[firsts], n_anchors)
@@ -106,7 +106,9 @@ def _previous_smaller(positions: np.ndarray, shared: np.ndarray, at_least: int)
     return np.where(lengths >= at_least, lengths, 0), partner
 
 
-def longest_previous_factors(positions: np.ndarray, shared: np.ndarray, at_least: int = 1) -> tuple[np.ndarray, np.ndarray]:
+def longest_previous_factors(
+    positions: np.ndarray, shared: np.ndarray, at_least: int = 1
+) -> tuple[np.ndarray, np.ndarray]:
     """For suffixes in sorted order, the longest prefix that also starts earlier, and the suffix that has it.
 
     That suffix is the previous or the next one with a smaller position; see Crochemore and Ilie, "Computing

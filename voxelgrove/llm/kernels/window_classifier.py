@@ -71,7 +71,7 @@ def score_texts(weights: Weights, raw_texts: pa.Array, settings: NetworkSettings
 
 
 def _most_suspect_starts(texts: Texts, evidence: np.ndarray, folds: np.ndarray, size: int) -> np.ndarray:
-    """For each text, the first word of the window around its word with the most evidence."""
+    """For each text, the start of a window that has its word with the most evidence, at a varying place."""
     starts, suspicion = texts.bounds[:-1].copy(), evidence.sum(axis=0)
     for text, words in enumerate(np.split(texts.words, texts.bounds[1:-1])):
         if len(words) > size:

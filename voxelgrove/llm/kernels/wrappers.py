@@ -220,8 +220,8 @@ def infer_wrapper(samples: Iterable[Term]) -> Term:
 
 def to_json(wrapper: Term) -> str:
     def fields(term: Term) -> list:
-        sizes = [term.chars, term.link_chars, term.count]
-        return [term.tag, term.label, term.role, literal(term.text), *sizes, term.optional, [*map(fields, term.children)]]
+        sizes, children = [term.chars, term.link_chars, term.count], [*map(fields, term.children)]
+        return [term.tag, term.label, term.role, literal(term.text), *sizes, term.optional, children]
 
     return json.dumps(fields(wrapper), separators=(",", ":"))
 

@@ -113,10 +113,11 @@ FROM texts LEFT JOIN hits ON id = hits.doc_id WHERE NOT is_item
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, with a checksum and the shard it would have if one more were added."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    size, checksum = F.octet_length(utf8()).cast("bigint") + 1, F.crc32(utf8())
-    sharded = assign_shards(docs.select("doc_id", size.alias("size"), checksum.alias("text_crc32")), even_tree(N_SHARDS))
+    size, checksum = (F.octet_length(utf8()).cast("bigint") + 1).alias("size"), F.crc32(utf8()).alias("text_crc32")
+    measured = docs.select("doc_id", size, checksum, F.lit("key").alias("law"))
     grown = descend(F.col("doc_id").cast("bigint"), even_tree(N_SHARDS + 1))["shard"].alias("grown_shard")
-    return sharded.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", grown, "region", "rack")
+    sharded = assign_shards(measured, even_tree(N_SHARDS))
+    return sharded.select(*measured.columns, "shard", "slot", grown, "region", "rack")
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

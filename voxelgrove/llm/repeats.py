@@ -13,18 +13,23 @@ Anchors are hashed only to route windows: every match is found on the bytes, and
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxelgrove.llm.corpus import DOC_KEY, doc_key, utf8
-from voxelgrove.llm.kernels.batches import flat_bytes, portions, ranges, sizes_of, small_batches, span_lists
-from voxelgrove.llm.kernels.suffixes import MAX_LENGTH, anchor_runs, longest_previous_factors, suffix_array
+from voxelgrove.llm.kernels.batches import portions, small_batches
+from voxelgrove.llm.kernels.pieces import (
+    cut_at_anchors,
+    cut_outside_runs,
+    list_anchors,
+    remove_outside_runs,
+    unmatched_runs,
+)
+from voxelgrove.llm.kernels.suffixes import MAX_LENGTH
 from voxelgrove.llm.shuffles import stored
 from voxelgrove.llm.spans import SPANS
 from voxelgrove.runtime import distribute, sized_for_join, union_all
@@ -32,10 +37,9 @@ from voxelgrove.runtime import distribute, sized_for_join, union_all
 _BYTES_PER_BATCH = 2 << 20
 _SORTED_BYTES_PER_BATCH = 4 << 20
 
-# A run of windows is one number: its start in the document, followed by its size in this many bits.
-_SIZE_BITS = 16
-
+_ANCHORS = "anchor bigint, n bigint, doc_id bigint, version bigint, run bigint"
 _PIECES = f"key {DOC_KEY}, start bigint, copies bigint, bytes binary, anchor bigint, n_anchors bigint"
+_RESULT = f"doc_id bigint, n_bytes bigint, spans {SPANS}, kept binary"
 
 
 @dataclass(frozen=True)
@@ -74,21 +78,26 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
     an empty table gives no rows.
     """
     texts = docs.select(doc_key().alias("key"), utf8().alias("bytes"))
-    unshared = stored(_by_document(_runs_of_lone_anchors(texts, settings)))
-    buckets = _buckets(_shared_pieces(_with_runs(texts, unshared), settings), settings)
-    unmatched = stored(_by_document(_unmatched_runs(buckets, settings)))
+    length, anchor_length = settings.min_bytes, settings.anchor_lengths()[0]
+    unshared = _by_document(_lone_runs(_in_batches(texts, list_anchors, _ANCHORS, length, anchor_length)))
+    pieces = _in_batches(_with_runs(texts, unshared), cut_outside_runs, _PIECES, length, anchor_length)
+    unmatched = _by_document(_search(_buckets(pieces, settings), settings))
+
     staying = unshared.union(unmatched).groupBy("key").agg(F.flatten(F.collect_list("runs")).alias("runs"))
+    result = _in_batches(_with_runs(texts, staying), remove_outside_runs, _RESULT, length)
+    return result.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _in_batches(rows: DataFrame, step: Callable[..., Iterator[pa.RecordBatch]], schema: str, *sizes: int) -> DataFrame:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "bytes", _BYTES_PER_BATCH):
-            yield _cut_out_repeats(batch, settings.min_bytes)
+            yield from step(batch, *sizes)
 
-    result = _with_runs(texts, staying).mapInArrow(cut, f"doc_id bigint, n_bytes bigint, spans {SPANS}, kept binary")
-    return result.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
+    return rows.mapInArrow(apply, schema)
 
 
 def _by_document(runs: DataFrame) -> DataFrame:
-    return runs.repartition("key").groupBy("key").agg(F.collect_list("run").alias("runs"))
+    return stored(runs.repartition("key").groupBy("key").agg(F.collect_list("run").alias("runs")))
 
 
 def _with_runs(texts: DataFrame, runs: DataFrame) -> DataFrame:
@@ -96,85 +105,19 @@ def _with_runs(texts: DataFrame, runs: DataFrame) -> DataFrame:
     return joined.withColumn("runs", F.coalesce("runs", F.array().cast("array<bigint>")))
 
 
-def _runs_of_lone_anchors(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
+def _lone_runs(anchors: DataFrame) -> DataFrame:
     """The runs `(key, run)` whose anchor occurs once in the corpus. Finding them takes no join on anchors."""
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "bytes", _BYTES_PER_BATCH):
-            data, bounds = flat_bytes(batch["bytes"])
-            runs = anchor_runs(data, bounds, settings.min_bytes, settings.anchor_lengths()[0])
-            run = (runs.start - bounds[runs.row]) << _SIZE_BITS | runs.n_windows
-            columns = [runs.anchor, runs.n_anchors, *batch["key"].take(runs.row).flatten(), run]
-            yield pa.record_batch(columns, ["anchor", "n", "doc_id", "version", "run"])
-
-    anchors = texts.mapInArrow(find, "anchor bigint, n bigint, doc_id bigint, version bigint, run bigint")
     owner = [F.max(name).alias(name) for name in ("doc_id", "version", "run")]
     lone = anchors.groupBy("anchor").agg(F.sum("n").alias("n"), *owner).where(F.col("n") == 1)
     return lone.select(F.struct("doc_id", "version").alias("key"), "run")
 
 
-def _other_windows(batch: pa.RecordBatch, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The byte spans of the runs of windows that are not among the documents' `runs`. They may overlap."""
-    runs = batch["runs"].flatten().to_numpy()
-    starts = (runs >> _SIZE_BITS) + np.repeat(bounds[:-1], sizes_of(batch["runs"]))
-    stops = starts + (runs & (1 << _SIZE_BITS) - 1)
-    tails = np.maximum(bounds[:-1], bounds[1:] - length + 1)
-    gap_starts = np.sort(np.concatenate([stops, bounds]))[:-1]
-    gap_stops = np.sort(np.concatenate([starts, tails]))
-    is_gap = gap_starts < gap_stops
-    return gap_starts[is_gap], gap_stops[is_gap] + length - 1
-
-
-def _substrings(data: bytes, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
-    return pa.array([data[start:stop] for start, stop in zip(starts.tolist(), stops.tolist())], pa.binary())
-
-
-def _cut_at_anchors(passages: pa.RecordBatch, length: int, anchor_length: int) -> Iterator[pa.RecordBatch]:
-    """Cut passages `(key, start, copies, bytes)` into one piece for each run of their windows."""
-    data, bounds = flat_bytes(passages["bytes"])
-    runs = anchor_runs(data, bounds, length, anchor_length)
-    shift, sizes = passages["start"].to_numpy() - bounds[:-1], runs.n_windows + length - 1
-    for portion in portions(sizes, _BYTES_PER_BATCH):
-        rows, starts = runs.row[portion], runs.start[portion]
-        yield pa.record_batch(
-            {
-                "key": passages["key"].take(rows),
-                "start": starts + shift[rows],
-                "copies": passages["copies"].take(rows),
-                "bytes": _substrings(data, starts, starts + sizes[portion]),
-                "anchor": runs.anchor[portion],
-                "n_anchors": runs.n_anchors[portion],
-            }
-        )
-
-
-def _shared_pieces(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
-    """The pieces that hold the windows outside each document's `runs`."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "bytes", _BYTES_PER_BATCH):
-            data, bounds = flat_bytes(batch["bytes"])
-            starts, stops = _other_windows(batch, bounds, settings.min_bytes)
-            rows = np.searchsorted(bounds, starts, "right") - 1
-            columns = [batch["key"].take(rows), starts - bounds[rows], np.ones_like(rows), _substrings(data, starts, stops)]
-            passages = pa.record_batch(columns, ["key", "start", "copies", "bytes"])
-            yield from _cut_at_anchors(passages, settings.min_bytes, settings.anchor_lengths()[0])
-
-    return texts.mapInArrow(cut, _PIECES)
-
-
-def _finer_pieces(pieces: DataFrame, length: int, anchor_length: int) -> DataFrame:
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "bytes", _BYTES_PER_BATCH):
-            yield from _cut_at_anchors(batch, length, anchor_length)
-
-    return pieces.mapInArrow(cut, _PIECES)
-
-
 def _merge_equal(pieces: DataFrame) -> DataFrame:
     """Each distinct piece once, at its first place and with the number of its copies."""
     merged = pieces.groupBy("anchor", "bytes").agg(
-        F.min(F.struct("key", "start")).alias("first"), F.sum("copies").alias("copies"), F.max("n_anchors").alias("n_anchors")
+        F.min(F.struct("key", "start")).alias("first"),
+        F.sum("copies").alias("copies"),
+        F.max("n_anchors").alias("n_anchors"),
     )
     n_bytes = F.octet_length("bytes").alias("n_bytes")
     return stored(merged.select("first.*", "copies", "bytes", "anchor", "n_anchors", n_bytes))
@@ -182,64 +125,27 @@ def _merge_equal(pieces: DataFrame) -> DataFrame:
 
 def _buckets(pieces: DataFrame, settings: RepeatSettings) -> DataFrame:
     """Lists of `pieces`, of bounded size, such that all copies of a window are in the same list."""
-    sorted_bytes = F.sum(F.col("n_bytes") - settings.min_bytes + 1) * settings.min_bytes
+    length = settings.min_bytes
+    sorted_bytes = (F.sum(F.col("n_bytes") - length + 1) * length).alias("size")
     pieces, settled = _merge_equal(pieces), []
     for anchor_length in settings.anchor_lengths()[1:]:
-        sizes = pieces.groupBy("anchor").agg(sorted_bytes.alias("size"))
+        sizes = pieces.groupBy("anchor").agg(sorted_bytes)
         crowded = sized_for_join(sizes.where(F.col("size") > settings.max_bucket_bytes).select("anchor"))
         if crowded.isEmpty():
             break
         settled.append(pieces.join(crowded, "anchor", "left_anti"))
-        pieces = _merge_equal(_finer_pieces(pieces.join(crowded, "anchor"), settings.min_bytes, anchor_length))
+        finer = _in_batches(pieces.join(crowded, "anchor"), cut_at_anchors, _PIECES, length, anchor_length)
+        pieces = _merge_equal(finer)
 
-    piece = F.struct("key", "start", "copies", "bytes")
+    listed = F.collect_list(F.struct("key", "start", "copies", "bytes")).alias("pieces")
     grouped = distribute(union_all([*settled, pieces]), "anchor").groupBy("anchor")
-    return grouped.agg(F.collect_list(piece).alias("pieces"), sorted_bytes.alias("size"), F.sum("n_anchors").alias("n_anchors"))
-
+    return grouped.agg(listed, sorted_bytes, F.sum("n_anchors").alias("n_anchors"))
 
-def _unmatched_runs(buckets: DataFrame, settings: RepeatSettings) -> DataFrame:
-    """The runs `(key, run)` of the buckets' windows that turn out not to be repeats."""
 
+def _search(buckets: DataFrame, settings: RepeatSettings) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for portion in portions(batch["size"].to_numpy(), _SORTED_BYTES_PER_BATCH):
-                yield _search_buckets(batch[portion], settings)
+                yield unmatched_runs(batch[portion], settings.min_bytes, settings.keep_first)
 
     return buckets.mapInArrow(search, f"key {DOC_KEY}, run bigint")
-
-
-def _search_buckets(buckets: pa.RecordBatch, settings: RepeatSettings) -> pa.RecordBatch:
-    pieces, length = pa.RecordBatch.from_struct_array(buckets["pieces"].flatten()), settings.min_bytes
-    data, bounds = flat_bytes(pieces["bytes"])
-    places = pa.table([*pieces["key"].flatten(), pieces["start"]], ["doc_id", "version", "start"])
-    by_place = pc.sort_indices(places, [(name, "ascending") for name in places.column_names], null_placement="at_start")
-    by_place = by_place.to_numpy().astype(np.int64)
-
-    # Windows are listed in the order of the corpus, so their numbers serve as their positions.
-    n_windows = (np.diff(bounds) - length + 1)[by_place]
-    piece, starts = np.repeat(by_place, n_windows), ranges(bounds[by_place], n_windows)
-    stays = settings.keep_first | (pieces["copies"].to_numpy()[piece] == 1)
-    has_rivals = np.repeat(buckets["n_anchors"].to_numpy() > 1, sizes_of(buckets["pieces"]))
-    if len(rivals := np.flatnonzero(has_rivals[piece])):
-        order, shared = suffix_array(data, starts[rivals], length)
-        positions = rivals[order]
-        factors, sources = longest_previous_factors(positions, shared, at_least=length)
-        stays[positions[factors >= length]] = False
-        if not settings.keep_first:
-            stays[positions[sources[factors >= length]]] = False
-
-    continues = np.concatenate([[False], stays[1:] & stays[:-1] & (piece[1:] == piece[:-1]), [False]])
-    firsts, lasts = np.flatnonzero(stays & ~continues[:-1]), np.flatnonzero(stays & ~continues[1:])
-    offsets = starts[firsts] + (pieces["start"].to_numpy() - bounds[:-1])[piece[firsts]]
-    return pa.record_batch({"key": pieces["key"].take(piece[firsts]), "run": offsets << _SIZE_BITS | lasts - firsts + 1})
-
-
-def _cut_out_repeats(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
-    data, bounds = flat_bytes(batch["bytes"])
-    spans = span_lists(*_other_windows(batch, bounds, length), bounds)
-    kept = []
-    for first, last, removed in zip(bounds[:-1].tolist(), bounds[1:].tolist(), spans.to_pylist()):
-        edges = [first, *(first + edge for span in removed for edge in span.values()), last]
-        kept.append(b"".join(data[start:stop] for start, stop in zip(edges[::2], edges[1::2])))
-    columns = [batch["key"].field("doc_id"), np.diff(bounds), spans, pa.array(kept, pa.binary())]
-    return pa.record_batch(columns, ["doc_id", "n_bytes", "spans", "kept"])

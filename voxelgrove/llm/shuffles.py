@@ -8,21 +8,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxelgrove.operators.joins import salted_join
-from voxelgrove.runtime import materialize, task_count
+from voxelgrove.runtime import default_settings, materialize, task_count
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _MIN_ROWS_PER_SHARE = 100
 
 
 def stored(frame: DataFrame) -> DataFrame:
     """Write a frame to the shared scratch folder, free its shuffle files, and go on from the written table."""
-    settings = frame.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
+    with default_settings(frame.sparkSession, _FREE_SHUFFLES):
         return materialize(frame)
-    finally:
-        settings.set(_FREE_SHUFFLES, before)
 
 
 def balanced_join(rows: DataFrame, lookup: DataFrame, on: str, spread_by: str, n_rows: int) -> DataFrame:

@@ -51,7 +51,8 @@ class ToxicityModel:
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
             parts = portions(sizes_of(texts), _BYTES_PER_BATCH)
-            return pa.array(np.concatenate([[], *(score_texts(weights.value, texts[part], settings) for part in parts)]))
+            scores = [score_texts(weights.value, texts[part], settings) for part in parts]
+            return pa.array(np.concatenate([[], *scores]))
 
         return toxicity(utf8(name))
 
@@ -64,17 +65,22 @@ def training_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound = Sam
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     texts = docs.select("doc_id", F.xxhash64(utf8()).alias("draw"), utf8().alias("bytes"))
     sizes = texts.select("doc_id", "draw", F.octet_length("bytes").alias("size"))
-    usable = sizes.join(known, "doc_id").groupBy("draw", "size").agg(F.max("toxic").alias("toxic"), F.min("doc_id").alias("doc_id"))
-    usable = stored(usable).where(F.col("size").between(1, bound.bytes_per_label))
+    by_text = sizes.join(known, "doc_id").groupBy("draw", "size")
+    distinct = stored(by_text.agg(F.max("toxic").alias("toxic"), F.min("doc_id").alias("doc_id")))
+    usable = distinct.where(F.col("size").between(1, bound.bytes_per_label))
 
-    drawn = union_all(usable.where(F.col("toxic") == label).orderBy("draw").limit(bound.texts_per_label) for label in (0, 1))
+    by_label = (usable.where(F.col("toxic") == label) for label in (0, 1))
+    drawn = union_all(own.orderBy("draw").limit(bound.texts_per_label) for own in by_label)
     so_far = F.sum("size").over(Window.partitionBy("toxic").orderBy("draw"))
     chosen = pin_summary(drawn.withColumn("so_far", so_far).where(F.col("so_far") <= bound.bytes_per_label))
     return texts.join(F.broadcast(chosen), ["doc_id", "draw"]).select("draw", "toxic", "bytes").distinct()
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, settings: NetworkSettings = NetworkSettings(), bound: SampleBound = SampleBound()
+    docs: DataFrame,
+    labels: DataFrame,
+    settings: NetworkSettings = NetworkSettings(),
+    bound: SampleBound = SampleBound(),
 ) -> ToxicityModel:
     """Fit the network to the texts of `docs` and the rows `(doc_id, toxic)` of `labels`.
 
