@@ -12,7 +12,14 @@ from tests.llm.samples import assert_keeps_clashing_columns, documents, prose, w
 from tests.support import frame, physical_plan, rows
 from voxelgrove.llm.kernels.gru import backward, forward, initial_weights
 from voxelgrove.llm.kernels.window_classifier import NetworkSettings, windows
-from voxelgrove.llm.toxicity import SampleBound, drop_toxic, fit_toxicity, score_toxicity, training_sample
+from voxelgrove.llm.toxicity import (
+    SampleBound,
+    ToxicityModel,
+    drop_toxic,
+    fit_toxicity,
+    score_toxicity,
+    training_sample,
+)
 
 LABELS = "doc_id bigint, toxic int"
 INSULTS = ["snerk", "plonkuz", *(f"grubnik{ending}" for ending in ("", "s", "ish", "er", "o", "ul"))]
@@ -83,6 +90,12 @@ def test_odd_rows_are_scored_and_keep_their_columns(spark, model):
     assert rows(score_toxicity(documents(spark, []), model)) == []
 
 
+def test_a_saved_model_gives_the_same_scores(spark, model, tmp_path):
+    model.save(spark, str(tmp_path / "model"))
+    docs, loaded = tables(spark, labelled(20, seed=6))[0], ToxicityModel.load(spark, str(tmp_path / "model"))
+    assert rows(score_toxicity(docs, loaded)) == rows(score_toxicity(docs, model))
+
+
 def test_the_sample_keeps_to_its_bounds_however_the_rows_are_stored(spark):
     docs, labels = tables(spark, labelled(200, seed=4))
     by_count = training_sample(docs, labels, SampleBound(texts_per_label=60))

@@ -7,8 +7,10 @@ toxic passage is found however long the document around it is, and no text is sh
 
 from __future__ import annotations
 
+import io
+import json
 import warnings
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from voxelgrove.llm.kernels.batches import portions, sizes_of
 from voxelgrove.llm.kernels.gru import Weights
 from voxelgrove.llm.kernels.window_classifier import NetworkSettings, fit_texts, score_texts
 from voxelgrove.llm.shuffles import stored
-from voxelgrove.runtime import pin_summary, union_all
+from voxelgrove.runtime import local_frame, pin_summary, union_all
 
 THRESHOLD = 0.7
 
@@ -56,6 +58,18 @@ class ToxicityModel:
 
         return toxicity(utf8(name))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new Parquet folder, to apply it to later corpora."""
+        archive = io.BytesIO()
+        np.savez(archive, **(self.weights or {}))
+        row = (json.dumps(asdict(self.settings)), archive.getvalue())
+        local_frame(spark, [row], "settings string, weights binary").write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        saved = spark.read.parquet(path).first()
+        return cls(dict(np.load(io.BytesIO(saved.weights))) or None, NetworkSettings(**json.loads(saved.settings)))
+
 
 def training_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound()) -> DataFrame:
     """Distinct `(draw, toxic, bytes)` within the bound, drawn from all labelled documents by a hash of the text.
