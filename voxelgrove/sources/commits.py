@@ -36,6 +36,11 @@ class Commits:
     def is_finished(self, number: int) -> bool:
         return (self.root / "commits" / str(number)).exists()
 
+    def having(self, part: str) -> list[int]:
+        """The finished steps that wrote `part`."""
+        written = (int(name.removeprefix("commit=")) for name in (self.root / part).names())
+        return sorted(filter(self.is_finished, written))
+
     def latest(self, part: str | None = None) -> list[int]:
         """The last finished step, or the last that wrote `part`, if there is one. Nothing is listed to find it."""
         for number in range(self._n_attempts(), 0, -1):
