@@ -50,7 +50,7 @@ def ledger(spark, tmp_path):
 
 def test_totals_follow_inserts_revisions_and_deletes(spark, ledger):
     rng, current, ids = random.Random(1), [], [None, *range(25)]
-    for batch_no in range(4):
+    for batch_no in range(9):
         texts = [rng.choice([None, "", prose(rng, 9), prose(rng, 30)]) for _ in range(12)]
         upserts = [(rng.choice(ids), text, rng.choice(["a", "b", None]), rng.choice(["en", None])) for text in texts]
         upserts, deletes = upserts + upserts[:2], [(doc_id, None) for doc_id in rng.choices(ids, k=6)]

@@ -1,8 +1,9 @@
 """Token totals by source, language and tokenizer version, kept up to date from batches of changes.
 
 A batch becomes signed deltas: what is on record for its documents is taken back, and their new counts are
-added. Only the batch's texts are tokenized, and the totals move by the sum of the deltas. Deltas, totals and
-the batch's id become visible in one step, so a batch that is sent again, even after a crash, counts once.
+added. Only the batch's texts are tokenized, only the records near its ids are read, and the totals move by the
+sum of the deltas. Deltas, totals and the batch's id become visible in one step, so a batch that is sent
+again, even after a crash, counts once.
 """
 
 from __future__ import annotations
@@ -24,8 +25,9 @@ from pyspark.sql import functions as F
 
 from voxelgrove.llm.corpus import utf8
 from voxelgrove.llm.kernels.batches import text_blocks
-from voxelgrove.runtime import local_frame, union_all, write_and_read
-from voxelgrove.sources.commits import Commits
+from voxelgrove.operators.joins import in_ranges_of
+from voxelgrove.runtime import local_frame, union_all
+from voxelgrove.sources.commits import UpsertTable
 
 GROUP = ("source", "lang", "tokenizer")
 MEASURES = ("n_docs", "n_bytes", "n_tokens")
@@ -98,7 +100,8 @@ class TokenLedger:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._commits = Commits(spark, path)
+        self._table = UpsertTable(spark, path, _DELTAS, lambda signed: _net(signed, "doc_id", *GROUP), ["doc_id"])
+        self._commits = self._table.commits
 
     def commit(
         self,
@@ -116,32 +119,26 @@ class TokenLedger:
         """
         if upserts is not None and not versions:
             raise ValueError("upserts need at least one tokenizer")
-        attempts = self._commits.root / "batches" / hashlib.sha256(batch_id.encode()).hexdigest()
-        if any(self._commits.is_finished(int(name)) for name in attempts.names()):
+        receipt = f"batches/{hashlib.sha256(batch_id.encode()).hexdigest()}"
+        if self._commits.having(receipt):
             return False
 
-        signed, distinct = [local_frame(self._spark, [], _DELTAS)], {each.version: each for each in versions}
-        if upserts is not None:
-            signed += [self._counted(upserts, tokenizer) for tokenizer in distinct.values()]
-        signed.append(self._taken_back(upserts, list(distinct), deletes))
-        with self._commits.step() as number:
-            deltas = _net(union_all(signed), "doc_id", *GROUP).sortWithinPartitions("doc_id")
-            deltas = write_and_read(deltas, self._commits.folder("deltas", number))
-            totals = _net(self.totals().unionByName(deltas.drop("doc_id")), *GROUP)
-            totals.write.parquet(self._commits.folder("totals", number))
-            (attempts / str(number)).write_text(batch_id)
+        distinct = {tokenizer.version: tokenizer for tokenizer in versions}
+        added = [] if upserts is None else [self._counted(upserts, tokenizer) for tokenizer in distinct.values()]
+        self._table.merge(
+            union_all([self._taken_back(upserts, list(distinct), deletes), *added]),
+            totals=lambda deltas: _net(self.totals().unionByName(deltas.drop("doc_id")), *GROUP),
+            **{receipt: lambda _: local_frame(self._spark, [(batch_id,)], "batch_id string")},
+        )
         return True
 
     def totals(self) -> DataFrame:
         """`(source, lang, tokenizer, n_docs, n_bytes, n_tokens)` for each group that has documents."""
-        return self._commits.read("totals", self._commits.finished()[-1:], _TOTALS).drop("commit")
+        return self._commits.read("totals", self._commits.latest("totals"), _TOTALS).drop("commit")
 
     def counts(self) -> DataFrame:
         """What is on record for each `doc_id`. The totals are the sums of these rows."""
-        return _net(self._deltas(), "doc_id", *GROUP)
-
-    def _deltas(self) -> DataFrame:
-        return self._commits.read("deltas", self._commits.finished(), _DELTAS).drop("commit")
+        return self._table.read()
 
     def _counted(self, docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         return docs.select(
@@ -156,12 +153,14 @@ class TokenLedger:
 
     def _taken_back(self, upserts: DataFrame | None, versions: list[str], deletes: DataFrame | None) -> DataFrame:
         """The recorded deltas that the batch replaces or deletes, with the opposite sign."""
-        touched = [local_frame(self._spark, [], "touched_id bigint, is_deleted boolean")]
+        ids = [local_frame(self._spark, [], "touched_id bigint, is_deleted boolean")]
         for changes, is_deleted in ((upserts, False), (deletes, True)):
             if changes is not None:
-                touched.append(changes.select(F.col("doc_id").alias("touched_id"), F.lit(is_deleted).alias("is_deleted")))
-        applies = F.col("doc_id").eqNullSafe(F.col("touched_id")) & (F.col("is_deleted") | F.col("tokenizer").isin(versions))
-        outdated = self._deltas().join(union_all(touched).distinct(), applies, "left_semi")
+                ids.append(changes.select(F.col("doc_id").alias("touched_id"), F.lit(is_deleted).alias("is_deleted")))
+        touched, is_replaced = union_all(ids), F.col("is_deleted") | F.col("tokenizer").isin(versions)
+        is_near = in_ranges_of(touched.withColumnRenamed("touched_id", "doc_id"), "doc_id") | F.isnull("doc_id")
+        applies = F.col("doc_id").eqNullSafe(F.col("touched_id")) & is_replaced
+        outdated = self._table.versions().where(is_near).join(touched.distinct(), applies, "left_semi")
         return outdated.withColumns({name: -F.col(name) for name in MEASURES})
 
 
