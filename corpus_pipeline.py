@@ -7,16 +7,21 @@ whatever they are called and whether or not they are null. An empty table passes
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from voxelgrove.llm.corpus import read_corpus_table
 from voxelgrove.llm.decontamination import drop_contaminated
 from voxelgrove.llm.mixing import mix_sources
 from voxelgrove.llm.queries import N_SHARDS, cycling_weights, training_labels
-from voxelgrove.llm.sharding import assign_shards, even_tree
+from voxelgrove.llm.sharding import assign_shards, even_tree, write_shards
 from voxelgrove.llm.shuffles import stored
 from voxelgrove.llm.simhash import drop_near_duplicates
 from voxelgrove.llm.toxicity import drop_toxic, fit_toxicity
+from voxelgrove.session import start_session
+from voxelgrove.sources.storage import Location, require_absent
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +64,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the shards, which must not exist yet")
+    args, spark = parser.parse_args(argv), start_session()
+    require_absent([Location(spark, args.output)])
+    write_shards(run(spark, args.data), args.output)
+
+
+if __name__ == "__main__":
+    main()
