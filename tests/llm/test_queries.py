@@ -20,6 +20,7 @@ from tests.llm.test_toxicity import labelled, tables
 from tests.support import frame, rows
 from tests.test_recovery import losing_executor_data
 from voxelgrove.llm import queries
+from voxelgrove.llm.__main__ import main
 from voxelgrove.llm.corpus import SCHEMAS, read_corpus_table
 from voxelgrove.llm.shuffles import stored
 
@@ -119,6 +120,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert_keeps_clashing_columns(docs)
 
 
+def test_the_commands_write_a_result_and_the_shards(spark, sample, texts, tmp_path):
+    main(["exact_copies", sample, str(tmp_path / "copies")])
+    assert spark.read.parquet(str(tmp_path / "copies")).count() == len(texts)
+    corpus_pipeline.main([sample, str(tmp_path / "shards")])
+    assert len(list(tmp_path.glob("shards/shard=*/part=0/*.parquet"))) == queries.N_SHARDS
+
+
 def test_empty_tables_pass_through_the_pipeline(spark, tmp_path):
     for name, schema in SCHEMAS.items():
         frame(spark, [], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
