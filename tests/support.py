@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from itertools import product
 from pathlib import Path
+from threading import Event
 
 import numpy as np
 import pytest
@@ -71,6 +72,30 @@ def started_ahead(request: pytest.FixtureRequest, work: Callable, *parameters: s
         pool.shutdown(cancel_futures=True)
 
 
+@contextmanager
+def losing_executor_data(spark: SparkSession) -> Iterator[None]:
+    """Discard shuffle output and cached blocks again and again, at growing intervals so that stages finish."""
+    context, done = spark.sparkContext._jsc.sc(), Event()
+    blocks = context.env().blockManager()
+
+    def keep_losing() -> int:
+        n_losses = 0
+        while not done.wait(0.03 * 1.08**n_losses):
+            context.dagScheduler().workerRemoved("local", blocks.blockManagerId().host(), "lost on purpose")
+            for rdd_id in list(spark.sparkContext._jsc.getPersistentRDDs()):
+                blocks.master().removeRdd(rdd_id, False)
+            n_losses += 1
+        return n_losses
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(keep_losing)
+        try:
+            yield
+        finally:
+            done.set()
+        assert losses.result() >= 2
+
+
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 

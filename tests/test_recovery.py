@@ -2,46 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from threading import Event
-
 import pytest
-from pyspark.sql import SparkSession
 
 from tests.comparison import assert_same_rows, data_folder, run_sql
-from tests.support import SMALL_ENSEMBLE, SMALL_PATCH, frame, rows, small_records
+from tests.support import SMALL_ENSEMBLE, SMALL_PATCH, frame, losing_executor_data, rows, small_records
 from voxelgrove.models.ensemble import apply_ensemble, fit_ensemble
 from voxelgrove.operators.features import feature_vectors
 from voxelgrove.queries import axons, predictions, scans, scoring
 from voxelgrove.runtime import materialize
 
 
-@contextmanager
-def losing_executor_data(spark: SparkSession) -> Iterator[None]:
-    """Discard it all again and again, at growing intervals so that every stage gets to finish."""
-    context, done = spark.sparkContext._jsc.sc(), Event()
-    blocks = context.env().blockManager()
-
-    def keep_losing() -> int:
-        n_losses = 0
-        while not done.wait(0.03 * 1.08**n_losses):
-            context.dagScheduler().workerRemoved("local", blocks.blockManagerId().host(), "lost on purpose")
-            for rdd_id in list(spark.sparkContext._jsc.getPersistentRDDs()):
-                blocks.master().removeRdd(rdd_id, False)
-            n_losses += 1
-        return n_losses
-
-    with ThreadPoolExecutor(1) as pool:
-        losses = pool.submit(keep_losing)
-        try:
-            yield
-        finally:
-            done.set()
-        assert losses.result() >= 2
-
-
 @pytest.mark.parametrize(
     ("query", "statement"),
     [
