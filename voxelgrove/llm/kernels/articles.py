@@ -1,8 +1,9 @@
 """Picking the article out of a page by what the host's wrapper knows about each of its parts.
 
-A text weighs what its slot holds on average across the host, without links, and next to nothing if it is
-part of the template. The article is found by descending to the heaviest block that has prose of its own.
-Markup that names an element an article, or a menu, advert and so on, raises its weight or removes it.
+A block weighs what its slots hold on average across the host, without links. Template text weighs next to
+nothing, and a loop of records, such as comments, less than a loop of paragraphs. The article is found by
+descending to the heaviest block that has prose of its own. A headline, or markup that names a block an
+article, raises its weight. Markup that names it a menu, an advert or the like removes it.
 """
 
 from __future__ import annotations
@@ -10,10 +11,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 from voxelgrove.llm.kernels.markup import ARTICLE, FURNITURE, HEADINGS, MAIN, PROSE_TAGS, TEXT, Term
-from voxelgrove.llm.kernels.wrappers import align, literal
+from voxelgrove.llm.kernels.wrappers import align, are_alike, literal
 
 _TEMPLATE_WEIGHT = 0.02
 _DECLARED_WEIGHT = 8
+_HEADLINE_WEIGHT = 3
+_RECORD_DAMPING = 0.5
 _OWN_PROSE_SHARE = 0.2
 _LINK_LIST_SHARE = 0.8
 # Within an article, a text is taken for part of the template only if it is the same on this many pages.
@@ -44,12 +47,22 @@ class _Block:
         for child in self.children:
             if child.term.role != FURNITURE or child.holds_the_article(page_weight):
                 kept.append(child)
-            elif in_article and child.term.tag == "header":
+            elif in_article:
                 kept += child.headlines()
-        self.children = kept
+        self.children, by_model = kept, {}
         for child in kept:
             child.drop_furniture(page_weight, in_article)
-            self.weight += child.weight * (_DECLARED_WEIGHT if self.term.role in (MAIN, ARTICLE) else 1)
+            rounds = max(child.model.count / self.model.count, 1)
+            weight = child.weight * (rounds**_RECORD_DAMPING if child.is_container() else rounds)
+            by_model[id(child.model)] = max(weight, by_model.get(id(child.model), 0))
+        self.weight += sum(by_model.values())
+        if self.term.role in (MAIN, ARTICLE):
+            self.weight *= _DECLARED_WEIGHT
+        if any(child.term.tag == "h1" and not child.is_all_constant() for child in kept):
+            self.weight *= _HEADLINE_WEIGHT
+
+    def is_container(self) -> bool:
+        return self.term.tag != TEXT and self.term.tag not in PROSE_TAGS
 
     def holds_the_article(self, page_weight: float) -> bool:
         """Whether the markup misleads, as that of a form or a `with-sidebar` layout around the whole page does."""
@@ -61,13 +74,14 @@ class _Block:
 
     def article(self) -> list[_Block]:
         """The block that is the article, after its headline if that lies outside it."""
-        containers = [child for child in self.children if child.term.tag != TEXT and child.term.tag not in PROSE_TAGS]
+        containers = [child for child in self.children if child.is_container()]
         if self.term.role == ARTICLE or not containers:
             return [self]
         best = max(containers, key=lambda child: child.weight)
         all_weight, contained = (sum(child.weight for child in blocks) for blocks in (self.children, containers))
-        has_own_prose = all_weight - contained > _OWN_PROSE_SHARE * all_weight and not best.has_declared
-        if has_own_prose or any(child.continues(best) for child in containers):
+        own_tags = {child.term.tag for child in self.children if not child.is_all_constant()}
+        has_own_prose = {"h1", "p"} <= own_tags or all_weight - contained > _OWN_PROSE_SHARE * all_weight
+        if has_own_prose and not best.has_declared or any(child.continues(best) for child in containers):
             return [self]
         before = [] if best.has_headline else self.children[: self.children.index(best)]
         titles = [found for child in before for found in child.headlines() if not found.is_all_constant()]
@@ -75,8 +89,10 @@ class _Block:
 
     def continues(self, best: _Block) -> bool:
         """Whether this is another section of the text of which `best` is the heaviest."""
-        is_alike = self.model is best.model or self.term.label == best.term.label not in _LAYOUT_LABELS
-        return self is not best and is_alike and self.weight > 0 and not best.has_declared
+        if self is best or not self.weight or best.has_declared:
+            return False
+        is_named_alike = best.term.label not in _LAYOUT_LABELS and are_alike(self.term, best.term)
+        return self.model is best.model or is_named_alike or self.term.tag == best.term.tag == "section"
 
     def is_all_constant(self) -> bool:
         return self.is_constant or bool(self.children) and all(child.is_all_constant() for child in self.children)

@@ -21,6 +21,7 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE_TAGS = HEADINGS | frozenset("p pre blockquote ul ol dl figure address".split())
 
 _MAX_DEPTH = 48
+_MAX_NAME = 32
 _FURNITURE_TAGS = frozenset("nav header footer aside form menu dialog".split())
 _BLOCK_TAGS = PROSE_TAGS | _FURNITURE_TAGS | frozenset(
     "article main section div center li dt dd table caption thead tbody tfoot tr td th figcaption fieldset "
@@ -54,6 +55,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_SERIAL_NUMBER = re.compile(r"\d{3,}")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
@@ -78,11 +80,12 @@ class Term:
 
 
 def _name_and_role(tag: str, markup: str) -> tuple[str, str]:
-    """The first word that the attributes name an element by, and what they say about it."""
+    """What an element is called, without what may be a page's own number, and what its attributes say about it."""
     attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(markup)}
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
     words = [word.lower() for word in _NAME_WORD.findall(names)]
-    name = words[0] if words else ""
+    classes = _SERIAL_NUMBER.sub("", attributes.get("class", "")).split()
+    name = (classes[0] if classes else "".join(words[:1]))[:_MAX_NAME]
     if tag in _FURNITURE_TAGS or tag in _CONTROL_TAGS or "hidden" in attributes:
         return name, FURNITURE
     if not _FURNITURE_WORDS.isdisjoint(words) or _HIDING_STYLE.search(attributes.get("style", "")):

@@ -48,6 +48,11 @@ def _overlap(labels: set[str], others: set[str]) -> float:
     return 1.0 if labels == others else len(labels & others) / len(labels | others)
 
 
+def are_alike(one: Term, another: Term) -> bool:
+    """Whether two terms have the same label and mostly the same kinds of children."""
+    return one.label == another.label and _overlap(_child_labels(one), _child_labels(another)) > 0.5
+
+
 def align(terms: Sequence[Term], items: Sequence[Term]) -> list[tuple[int, Term] | None]:
     """For each item, the position in `terms` and the term that it matches, if any. Order is kept."""
     options: dict[str, list[tuple[int, Term]]] = {}
@@ -159,8 +164,7 @@ def _repeats(first: Term, second: Term) -> bool:
     """Whether two terms can be rounds of one loop. A text that has been the same on several pages cannot."""
     if any(term.tag != REPEAT and term.count > 1 and _first_text(term) is not None for term in (first, second)):
         return False
-    pairs = ((one, another) for one in members(first) for another in members(second) if one.label == another.label)
-    return any(_overlap(_child_labels(one), _child_labels(another)) > 0.5 for one, another in pairs)
+    return any(are_alike(one, another) for one in members(first) for another in members(second))
 
 
 def _square_start(terms: list[Term]) -> int | None:
