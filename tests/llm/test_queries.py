@@ -17,8 +17,7 @@ from tests.llm.samples import assert_keeps_clashing_columns, documents, prose, w
 from tests.llm.test_repeats import plain_removal
 from tests.llm.test_simhash import plain_simhash
 from tests.llm.test_toxicity import labelled, tables
-from tests.support import frame, rows
-from tests.test_recovery import losing_executor_data
+from tests.support import frame, losing_executor_data, rows
 from voxelgrove.llm import queries
 from voxelgrove.llm.__main__ import main
 from voxelgrove.llm.corpus import SCHEMAS, read_corpus_table
@@ -103,6 +102,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     planted = [(1000, original), (1001, f"{original} more"), (1002, f"Quiz: {item}"), (1003, "w1 snerk w2 plonkuz")]
     odd = [(1004, None), (1005, ""), (None, "no id"), (1006, "twice"), (1006, "twice"), (1007, prose(rng, 200_000))]
     docs, labels = tables(spark, examples)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
     labels.write.parquet(str(tmp_path / "labels.parquet"))
     frame(spark, [(1, item)], SCHEMAS["benchmark"]).write.parquet(str(tmp_path / "benchmark.parquet"))
 

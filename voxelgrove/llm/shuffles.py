@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxelgrove.operators.joins import salted_join
-from voxelgrove.runtime import default_settings, materialize, task_count
+from voxelgrove.runtime import default_settings, materialize, scratch_folder, scratch_scope, task_count, write_and_read
 
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _MIN_ROWS_PER_SHARE = 100
@@ -20,6 +20,13 @@ def stored(frame: DataFrame) -> DataFrame:
         return materialize(frame)
 
 
+def stored_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of a step, and remove whatever else the step put into the scratch folder."""
+    path = (scratch_folder(spark, "result") / "rows").path
+    with scratch_scope(), default_settings(spark, _FREE_SHUFFLES):
+        return write_and_read(step(), path)
+
+
 def balanced_join(rows: DataFrame, lookup: DataFrame, on: str, spread_by: str, n_rows: int) -> DataFrame:
     """Left-join `n_rows` rows to a lookup that has each key once, salting keys that would fill half a task."""
     share = max(_MIN_ROWS_PER_SHARE, n_rows // (2 * task_count(rows.sparkSession)))
