@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,7 @@ from voxelgrove.llm.decontamination import drop_contaminated
 from voxelgrove.llm.mixing import mix_sources
 from voxelgrove.llm.queries import N_SHARDS, cycling_weights, training_labels
 from voxelgrove.llm.sharding import assign_shards, even_tree, write_shards
-from voxelgrove.llm.shuffles import stored
+from voxelgrove.llm.shuffles import stored_step
 from voxelgrove.llm.simhash import drop_near_duplicates
 from voxelgrove.llm.toxicity import drop_toxic, fit_toxicity
 from voxelgrove.session import start_session
@@ -25,8 +26,9 @@ from voxelgrove.sources.storage import Location, require_absent
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Fit the toxicity model to the labelled documents and drop those it rejects. Null and empty texts stay."""
-    return drop_toxic(docs, fit_toxicity(docs, training_labels(spark, sf_dir)))
+    """Drop what a toxicity model rejects, fitted to the folder's labelled documents. Null and empty texts stay."""
+    model = fit_toxicity(read_corpus_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir))
+    return drop_toxic(docs, model)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,7 +64,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the `documents` table. Each result is written as Parquet and read by the next stage."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        docs = stored_step(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 
