@@ -77,7 +77,7 @@ def test_fingerprints_are_exact_while_executors_lose_their_data(spark, sample, t
     assert found == [(doc_id, f"{plain_simhash(text) % 2**64:016x}") for doc_id, text in texts]
 
 
-def test_shards_carry_checksums_and_grow_only_into_the_new_one(spark, sample, texts):
+def test_shards_carry_sizes_and_crcs_and_grow_only_into_the_new_one(spark, sample, texts):
     sharded = queries.shard_assignment(spark, sample)
     expected = [(doc_id, len(text.encode()) + 1, crc32(text.encode())) for doc_id, text in texts]
     assert rows(sharded, "doc_id", "size", "text_crc32") == expected
