@@ -105,7 +105,7 @@ def plain_trees(points: set[tuple]) -> list[tuple]:
     return sorted((*point, number[point], number[parent], n_steps) for _, n_steps, point, parent in path_of.values())
 
 
-@pytest.mark.parametrize("settings", [{}, {"tile_size": (8, 128, 8), "max_voxels": 9}], ids=["by axon", "by tile"])
+@pytest.mark.parametrize("settings", [{}, {"tile_size": (16, 128, 16), "max_voxels": 9}], ids=["by axon", "by tile"])
 def test_rooted_trees_match_a_breadth_first_walk(spark, settings):
     points = tangle(seed=1) | tube((0, 0, 0), (9, 5, 20), 1.8, scan_id=5)
     assert rows(morphology.rooted_trees(frame(spark, points, POINTS), **settings)) == plain_trees(points)
