@@ -10,7 +10,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from tests.llm.samples import assert_keeps_clashing_columns, documents, nulls_first, prose, with_clashing_columns, words
-from tests.support import frame, rows
+from tests.support import frame, physical_plan, rows
 from voxelgrove.llm.components import connected_components
 from voxelgrove.llm.kernels.fingerprints import simhash
 from voxelgrove.llm.simhash import (
@@ -100,6 +100,7 @@ def test_documents_are_grouped_and_one_of_each_group_stays(spark):
         (row[0], bits, least[group]) for row, bits in zip(corpus, prints) for group in groups if bits in group
     )
     kept = drop_near_duplicates(docs)
+    assert physical_plan(kept).count("Exchange hashpartitioning") == 3
     assert rows(kept, "doc_id") == nulls_first(zip(least.values()))
     assert_keeps_clashing_columns(kept)
 

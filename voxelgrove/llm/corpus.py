@@ -33,7 +33,7 @@ def doc_key() -> Column:
 
     The key is never null, orders by id, and tells apart different texts that share an id or have none.
     """
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(utf8()).alias("version"))
+    return F.struct("doc_id", F.xxhash64(utf8())).cast(DOC_KEY)
 
 
 def packed(rows: DataFrame, *columns: Column | str, replacing: Sequence[str] = ()) -> DataFrame:

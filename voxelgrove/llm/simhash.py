@@ -117,5 +117,5 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHashSettings = SimHashSet
     """Exactly one row of each component, one with its least id, with all its columns."""
     classes = _classes(_fingerprints(docs, settings.shingle_words), settings)
     firsts = classes.groupBy("root").agg(F.min("first").alias("key"))
-    kept = packed(docs, doc_key().alias("key")).join(firsts.hint("merge"), "key", "left_semi")
+    kept = packed(docs, doc_key().alias("key")).join(firsts.hint("merge"), "key")
     return unpacked(kept.dropDuplicates(["key"]))
