@@ -11,15 +11,15 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from voxelgrove.llm.kernels.batches import bounds_of, flat_bytes, ranges, split_words
+from voxelgrove.llm.kernels.batches import bounds_of, flat_bytes, portions, ranges, sizes_of, split_words
 from voxelgrove.llm.kernels.gru import Weights
 
 N_EVIDENCE_INPUTS = 2
 
+_BYTES_PER_STEP = 1 << 18
 _GRAM_BYTES = (3, 4, 5)
 _EMBEDDING_BITS = 16
 _MAX_EVIDENCE_KEYS = 1 << 16
@@ -63,14 +63,27 @@ def _mixed(values: np.ndarray) -> np.ndarray:
 
 
 def read_texts(texts: pa.Array) -> Texts:
-    words, text_bounds = split_words(texts)
-    encoded = words.dictionary_encode()
+    """Number the words of some texts. Texts and words are taken in portions, which keeps working arrays small."""
+    words, sizes = [pa.array([], pa.large_binary())], [np.empty(0, np.int64)]
+    for portion in portions(sizes_of(texts), _BYTES_PER_STEP):
+        found, bounds = split_words(texts[portion])
+        words.append(found)
+        sizes.append(np.diff(bounds))
+    words = pa.concat_arrays(words).dictionary_encode()
+    return Texts(words.indices.to_numpy(), bounds_of(np.concatenate(sizes)), _spell(words.dictionary))
+
+
+def _spell(words: pa.Array) -> Vocabulary:
     space, nothing = (pa.scalar(mark, words.type) for mark in (b" ", b""))
-    data, bounds = flat_bytes(pc.binary_join_element_wise(space, encoded.dictionary, space, nothing))
-    bytes_left = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(data))
-    tails = np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,)) & _FIRST_BYTES.take(bytes_left, mode="clip")
-    hashes = np.add.reduceat(_mixed(tails * _MULTIPLIER), bounds[:-1])
-    return Texts(encoded.indices.to_numpy(), text_bounds, Vocabulary(hashes, tails, bounds))
+    all_bounds = bounds_of(sizes_of(words) + 2)
+    vocabulary = Vocabulary(np.empty(len(words), np.uint64), np.empty(all_bounds[-1], np.uint64), all_bounds)
+    for portion in portions(np.diff(all_bounds), _BYTES_PER_STEP):
+        data, bounds = flat_bytes(pc.binary_join_element_wise(space, words[portion], space, nothing))
+        within_word = _FIRST_BYTES.take(np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(data)), mode="clip")
+        tails = np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,)) & within_word
+        vocabulary.tails[all_bounds[portion.start] : all_bounds[portion.stop]] = tails
+        vocabulary.hashes[portion] = np.add.reduceat(_mixed(tails * _MULTIPLIER), bounds[:-1])
+    return vocabulary
 
 
 def initial_embeddings(size: int) -> Weights:
@@ -116,9 +129,11 @@ def fit_evidence(texts: Texts, labels: np.ndarray, folds: np.ndarray) -> tuple[W
 
     tables, inputs = {}, np.zeros((N_EVIDENCE_INPUTS, n_folds, mentions.shape[1]), np.float32)
     for name, place, keys, bounds in texts.vocabulary.features():
-        numbers, distinct = pd.factorize(keys)
-        counts = [np.bincount(numbers, np.repeat(own, np.diff(bounds))).astype(np.float32) for own in mentions]
-        counts = np.reshape(counts, (n_folds, 2, -1))
+        encoded = pa.array(keys).dictionary_encode()
+        numbers, distinct = encoded.indices.to_numpy(), encoded.dictionary.to_numpy()
+        counts = np.zeros((n_folds, 2, len(distinct)), np.float32)
+        for of_keys, of_words in zip(counts.reshape(2 * n_folds, -1), mentions):
+            np.add.at(of_keys, numbers, np.repeat(of_words.astype(np.float32), np.diff(bounds)))
         for own, best in zip(counts, inputs[place]):
             elsewhere = _log_odds(counts.sum(axis=0) - own, shares)
             np.maximum(best, np.maximum.reduceat(elsewhere[numbers], bounds[:-1]), out=best)
@@ -140,9 +155,11 @@ def _is_original(texts: Texts) -> np.ndarray:
 
     An eighth of the triples, chosen by their hash, stand for all.
     """
-    words = texts.words.astype(np.uint64)
-    triples = _mixed((words[:-2] * _MULTIPLIER + words[1:-1]) * _MULTIPLIER + words[2:])
-    at = np.flatnonzero(triples >> np.uint64(61) == 0)
+    triples = np.zeros(max(len(texts.words) - 2, 0), np.uint64)
+    for offset in range(3):
+        triples += texts.words[offset : offset + len(triples)].view(np.uint32)
+        triples *= _MULTIPLIER
+    at = np.flatnonzero(triples < 1 << 61)
     text = np.searchsorted(texts.bounds, at, "right") - 1
     _, first, numbers = np.unique(triples[at], return_index=True, return_inverse=True)
     return np.bincount(text, (text[first][numbers] == text) - 0.25, len(texts.bounds) - 1) >= 0
