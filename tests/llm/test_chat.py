@@ -7,7 +7,7 @@ import random
 import pytest
 
 from tests.llm.samples import with_clashing_columns
-from tests.support import frame, rows
+from tests.support import frame, physical_plan, rows
 from voxelgrove.llm.chat import ChatTemplate, render_conversations
 from voxelgrove.llm.corpus import SCHEMAS
 
@@ -41,9 +41,10 @@ def test_only_conversations_that_no_other_begins_with_are_rendered(spark, turns_
     texts, trained = {}, {}
     rendered = render_conversations(log_of(spark, log), turns_per_part=turns_per_part)
     for conv_id, _, n_turns, text, spans in rows(rendered):
-        assert n_turns < 2 * turns_per_part
+        assert n_turns <= turns_per_part
         texts[conv_id] = texts.get(conv_id, "") + text
         trained.setdefault(conv_id, []).extend(text[start:stop] for start, stop in spans)
+    assert physical_plan(rendered.select("text")).count("Exchange hashpartitioning") == 2
     assert texts == {conv_id: chatml(turns) for conv_id, turns in expected.items()}
     assert trained == {
         conv_id: [f"{text}<|im_end|>" for role, text in turns if role == "assistant"]

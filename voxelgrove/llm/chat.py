@@ -13,11 +13,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxelgrove.llm.shuffles import stored, with_sums_before
 from voxelgrove.llm.spans import SPANS
+from voxelgrove.runtime import sized_for_join
 
 TURNS_PER_PART = 4096
 
@@ -37,16 +38,19 @@ class ChatTemplate:
 
 
 def _turns(log: DataFrame, turns_per_part: int) -> DataFrame:
+    """The turns with their `block`, which cuts only long conversations, and the `digest` of what is said."""
     role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
-    turn = F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN))
-    return log.select(
+    turns = log.select(
         F.struct("conv_id").alias("conversation"),
-        F.floor(turn / turns_per_part).alias("block"),
-        turn.alias("turn"),
-        F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256)).alias("digest"),
+        F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN)).alias("turn"),
         role.alias("role"),
         text.alias("text"),
     )
+    sizes = turns.groupBy("conversation").count()
+    long = sized_for_join(sizes.where(F.col("count") > turns_per_part))
+    block = F.when(F.isnull("count"), 0).otherwise(F.floor(F.col("turn") / turns_per_part))
+    digest = F.unhex(F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256))
+    return turns.join(long, "conversation", "left").withColumns({"block": block, "digest": digest}).drop("count")
 
 
 def _prefixes(turns: DataFrame) -> DataFrame:
@@ -76,18 +80,21 @@ def render_conversations(
     """Render the maximal conversations of rows `(conv_id, turn, role, text)`; of equal ones, the least id.
 
     Returns `(conv_id, part, n_turns, text, loss_spans)`. The spans count code points and cover each trained
-    turn's text and end marker. A conversation of up to `turns_per_part` turns is the single part 0. A longer
-    one is cut between turns into parts of about that many, whose texts add up to the whole.
+    turn's text and end marker. A conversation of up to `turns_per_part` rows is the single part 0. A longer
+    one is cut into parts of that many turn numbers, whose texts add up to the whole. Texts are shuffled once.
     """
     turns = _turns(log, turns_per_part)
-    prefixes = _prefixes(turns)
-    blocks = prefixes.groupBy("conversation", "block").agg(F.floor(F.min("position") / turns_per_part).alias("part"))
-    kept = turns.join(blocks.join(_maximal(prefixes), "conversation", "left_semi"), ["conversation", "block"])
-
-    said = F.sort_array(F.array_distinct(F.collect_list(F.struct("turn", "digest", "role", "text"))))
-    parts = kept.groupBy("conversation", "part").agg(said.alias("turns"))
+    prefixes, keys = _prefixes(turns), ["conversation", "block"]
+    blocks = prefixes.select(keys).distinct().join(_maximal(prefixes), "conversation", "left_semi")
+    part = F.row_number().over(Window.partitionBy("conversation").orderBy("block")) - 1
+    kept = stored(blocks.select(F.struct(*keys).alias("key"), part.alias("part")))
+
+    # One key of the very same type on both sides lets the join use the grouping's partitions.
+    key = F.struct(*keys).cast(kept.schema["key"].dataType).alias("key")
+    said = F.sort_array(F.array_distinct(F.collect_set(F.struct("turn", "digest", "role", "text"))))
+    parts = turns.groupBy(key).agg(said.alias("turns")).join(kept.hint("shuffle_hash"), "key")
     return parts.select(
-        "conversation.conv_id",
+        "key.conversation.conv_id",
         "part",
         F.size("turns").cast("bigint").alias("n_turns"),
         F.array_join(F.transform("turns", lambda turn: F.concat(*_segments(turn, template))), "").alias("text"),
