@@ -12,7 +12,7 @@ import base64
 import hashlib
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -38,15 +38,25 @@ _DELTAS = f"doc_id bigint, {_TOTALS}"
 # How byte-level BPE rank files split text into pieces, which are then merged apart from each other.
 BYTE_BPE_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _BETWEEN_PIECES = r"(?<=\S)\s"
-_REMEMBERED_PIECES = 1 << 18
+_ONE_PIECE = r"[\s\S]+"
+# The matcher of tiktoken overflows on a run of a million white-space characters, so it is given far fewer.
+_BLOCK_CHARS = 1 << 17
 
 
 def _rank_file_counter(content: bytes) -> Callable[[str], int]:
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
-    encoding = tiktoken.Encoding("whole pieces", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
-    count_piece = lru_cache(_REMEMBERED_PIECES)(lambda piece: len(encoding.encode_ordinary(piece)))
     pieces, between = regex.compile(BYTE_BPE_PIECES), regex.compile(_BETWEEN_PIECES)
-    return lambda text: sum(sum(map(count_piece, pieces.findall(block))) for block in text_blocks(text, between))
+
+    @cache
+    def encoder(pattern: str) -> Callable[[str], list[int]]:
+        return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    def count(block: str) -> int:
+        if len(block) <= 2 * _BLOCK_CHARS:
+            return len(encoder(BYTE_BPE_PIECES)(block))
+        return sum(len(encoder(_ONE_PIECE)(piece[0])) for piece in pieces.finditer(block))
+
+    return lambda text: sum(map(count, text_blocks(text, between, _BLOCK_CHARS)))
 
 
 def _json_counter(content: bytes) -> Callable[[str], int]:
