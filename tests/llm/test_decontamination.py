@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.samples import assert_keeps_clashing_columns, documents, nulls_first, prose, with_clashing_columns
-from tests.support import frame, rows
+from tests.support import frame, physical_plan, rows
 from voxelgrove.llm.corpus import SCHEMAS
 from voxelgrove.llm.decontamination import drop_contaminated, find_contamination
 from voxelgrove.llm.kernels.containment import Documents, MatchRule, index_passages, rarest_prefixes
@@ -77,11 +77,11 @@ def test_reports_are_exact_whatever_the_blocks_of_the_benchmark(spark, rule, blo
     items += [(20, items[0][1][60:]), (8, "Second, text"), (21, None), (None, "item without id"), items[1]]
     quotes = [(text or "").upper()[rng.choice([0, 0, 9]) :] for _, text in items * 3]
     corpus = list(enumerate(f"{prose(rng, rng.choice([0, 30, 300]))}\n{quote}?" for quote in quotes))
-    corpus += [(90, None), (91, ""), (None, items[2][1]), (0, "another text"), corpus[1]]
+    corpus += [(90, None), (91, ""), (None, items[2][1]), (0, "another text"), *[corpus[2]] * 150]
     corpus += [(doc_id, f"{prose(rng, doc_id)} {items[2][1]}") for doc_id in (247, 248)]
 
     expected = []
-    for doc_id, text in set(corpus):
+    for doc_id, text in corpus:
         found = [(item_id, span) for item_id, item in items for span in plain_matches(text, item, rule)]
         n_words, n_hit = len(words_of(text)), len({at for _, span in found for at in range(*span)})
         listed = sorted({item_id for item_id, _ in found} - {None})
@@ -101,6 +101,11 @@ def test_a_passage_at_the_end_of_a_long_text_is_found_but_does_not_drop_it(spark
     assert_keeps_clashing_columns(kept)
 
 
+def test_a_benchmark_of_one_block_is_searched_without_a_shuffle(spark):
+    docs, benchmark = frame(spark, [(1, "a b")], "doc_id bigint, text string"), [(5, "a b")]
+    assert "Exchange" not in physical_plan(find_contamination(docs, frame(spark, benchmark, SCHEMAS["benchmark"])))
+
+
 def test_empty_tables_give_clean_documents_or_none(spark):
     nothing, something = (frame(spark, items, SCHEMAS["benchmark"]) for items in ([], [(1, "a b")]))
     assert rows(find_contamination(documents(spark, [(1, "a b")]), nothing)) == [(1, 2, 0, [], [], False)]

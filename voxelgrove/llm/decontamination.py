@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from voxelgrove.llm.corpus import DOC_KEY, doc_key, packed, unpacked, utf8
 from voxelgrove.llm.kernels.batches import as_lists, small_batches, span_lists
 from voxelgrove.llm.kernels.containment import Documents, MatchRule, Passages, index_passages, rarest_prefixes
-from voxelgrove.llm.shuffles import stored, with_sums_before
+from voxelgrove.llm.shuffles import balanced_join, stored, with_sums_before
 from voxelgrove.llm.spans import SPANS, covered
 from voxelgrove.runtime import sized_for_join, union_all
 
@@ -34,6 +34,7 @@ BLOCK_BYTES = 2 << 20
 
 _BYTES_PER_BATCH = 4 << 20
 _SUMMED_BLOCKS = 256
+_MATCHES = ("spans", "item_ids")
 
 
 def find_contamination(
@@ -43,7 +44,7 @@ def find_contamination(
     share: Fraction = CONTAMINATED_SHARE,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """One row `(doc_id, n_words, n_hit, spans, item_ids, contaminated)` for each distinct id and text.
+    """One row `(doc_id, n_words, n_hit, spans, item_ids, contaminated)` for each row of `docs`, repeated ones too.
 
     A word is hit if it lies in a window that matches by the `rule`. `spans` cover the hit words, counted from
     0, and may overlap. A document is contaminated if it has a hit and at least `share` of its words are hit.
@@ -57,23 +58,31 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), share: Fraction = CONTAMINATED_SHARE
 ) -> DataFrame:
     """The rows of `docs` that are not contaminated, repeated ones too, with all their columns."""
-    contaminated = stored(_report(docs, benchmark, rule, share, BLOCK_BYTES).where("contaminated").select("key"))
+    report = _report(docs, benchmark, rule, share, BLOCK_BYTES)
+    contaminated = stored(report.where("contaminated").select("key").distinct())
     return unpacked(packed(docs, doc_key().alias("key")).join(sized_for_join(contaminated), "key", "left_anti"))
 
 
 def _report(docs: DataFrame, benchmark: DataFrame, rule: MatchRule, share: Fraction, block_bytes: int) -> DataFrame:
     texts, id_type = docs.select(doc_key().alias("key"), utf8().alias("bytes")), benchmark.schema["item_id"].dataType
     schema = f"key {DOC_KEY}, n_words bigint, spans {SPANS}, item_ids array<{id_type.simpleString()}>"
-    found = union_all(_search(texts, items, rule, schema) for items in _blocks(benchmark, block_bytes))
-    merged = found.groupBy("key", "n_words").agg(
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("spans")))).alias("spans"),
-        F.sort_array(F.array_distinct(F.array_compact(F.flatten(F.collect_set("item_ids"))))).alias("item_ids"),
-    )
+    first, *further = (_search(texts, items, rule, schema) for items in _blocks(benchmark, block_bytes))
+    found = _add_matches(first, union_all(further)) if further else first
+    merged = found.withColumns({name: F.sort_array(F.array_distinct(F.array_compact(name))) for name in _MATCHES})
     n_hit = F.col("n_hit")
     is_contaminated = (n_hit > 0) & (n_hit * share.denominator >= F.col("n_words") * share.numerator)
     return merged.withColumn("n_hit", covered("spans")).withColumn("contaminated", is_contaminated)
 
 
+def _add_matches(first: DataFrame, further: DataFrame) -> DataFrame:
+    """The rows of the first block's result, with what the further blocks found in the same documents."""
+    gathered = (F.flatten(F.collect_set(name)).alias(f"more_{name}") for name in _MATCHES)
+    hits = further.where(F.size("spans") > 0).groupBy("key").agg(*gathered)
+    rows = stored(first.withColumn("place", F.monotonically_increasing_id()))
+    joined = balanced_join(rows, hits, "key", "place", rows.count())
+    return joined.withColumns({name: F.coalesce(F.concat(name, f"more_{name}"), name) for name in _MATCHES})
+
+
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     """The items `(item_id, bytes)`, in at least one block."""
     items = benchmark.select("item_id", utf8().alias("bytes")).distinct()
