@@ -34,6 +34,7 @@ class _Block:
 
         self.is_constant = model.count > 1 and model.text is not None and literal(model.text) == literal(term.text)
         self.has_headline = term.tag == "h1" or any(child.has_headline for child in self.children)
+        self.has_main = term.tag == MAIN or any(child.has_main for child in self.children)
         self.has_declared = term.tag in (MAIN, ARTICLE) or any(child.has_declared for child in self.children)
         own = (model.chars - model.link_chars + 1) / model.count if term.tag == TEXT else 0.0
         own *= _TEMPLATE_WEIGHT if self.is_constant else 1
@@ -52,8 +53,8 @@ class _Block:
         self.children, by_model = kept, {}
         for child in kept:
             child.drop_furniture(page_weight, in_article)
-            rounds = max(child.model.count / self.model.count, 1)
-            weight = child.weight * (rounds**_RECORD_DAMPING if child.is_container() else rounds)
+            repeats = max(child.model.count / self.model.count, 1)
+            weight = child.weight * (repeats**_RECORD_DAMPING if child.is_container() else repeats)
             by_model[id(child.model)] = max(weight, by_model.get(id(child.model), 0))
         self.weight += sum(by_model.values())
         if self.term.role in (MAIN, ARTICLE):
@@ -67,7 +68,7 @@ class _Block:
     def holds_the_article(self, page_weight: float) -> bool:
         """Whether the markup misleads, as that of a form or a `with-sidebar` layout around the whole page does."""
         could_wrap = self.has_declared or self.term.tag in ("div", "form")
-        return self.term.tag == MAIN or could_wrap and self.has_headline and 2 * self.gross_weight > page_weight
+        return self.has_main or could_wrap and self.has_headline and 2 * self.gross_weight > page_weight
 
     def headlines(self) -> list[_Block]:
         return [self] if self.term.tag == "h1" else [found for child in self.children for found in child.headlines()]

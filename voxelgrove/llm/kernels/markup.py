@@ -79,11 +79,23 @@ class Term:
     children: list[Term] = field(default_factory=list)
 
 
+def _naming_words(tag: str, attributes: dict[str, str]) -> list[str]:
+    """The words that say what an element is. A heading's id of several words only repeats its text."""
+    words = {
+        name: [word.lower() for word in _NAME_WORD.findall(attributes.get(name, ""))]
+        for name in ("class", "id", "role", "itemprop")
+    }
+    if tag in HEADINGS:
+        words["class"] = [word for word in words["class"] if word != "header"]
+        if len(words["id"]) > 1:
+            del words["id"]
+    return [word for found in words.values() for word in found]
+
+
 def _name_and_role(tag: str, markup: str) -> tuple[str, str]:
     """What an element is called, without what may be a page's own number, and what its attributes say about it."""
     attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(markup)}
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    words = [word.lower() for word in _NAME_WORD.findall(names)]
+    words = _naming_words(tag, attributes)
     classes = _SERIAL_NUMBER.sub("", attributes.get("class", "")).split()
     name = (classes[0] if classes else "".join(words[:1]))[:_MAX_NAME]
     if tag in _FURNITURE_TAGS or tag in _CONTROL_TAGS or "hidden" in attributes:
@@ -142,7 +154,8 @@ class _TreeBuilder:
                 self.end(last)
             self._push(tag, attributes)
         elif tag not in _IGNORED_TAGS and not attributes.endswith("/") and (tag != "a" or "href" in attributes.lower()):
-            self._push(tag, attributes)
+            # Within code, a class such as `comment` only colours the syntax.
+            self._push(tag, "" if self._n_open["pre"] or self._n_open["code"] else attributes)
 
     def _push(self, tag: str, attributes: str) -> None:
         (_, parent, depth, is_muted), (name, role) = self._open[-1], _name_and_role(tag, attributes)

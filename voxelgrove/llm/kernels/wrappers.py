@@ -161,7 +161,7 @@ def _absorb(group: Term, term: Term) -> None:
 
 
 def _repeats(first: Term, second: Term) -> bool:
-    """Whether two terms can be rounds of one loop. A text that has been the same on several pages cannot."""
+    """Whether two terms can be turns of one loop. A text that has been the same on several pages cannot."""
     if any(term.tag != REPEAT and term.count > 1 and _first_text(term) is not None for term in (first, second)):
         return False
     return any(are_alike(one, another) for one in members(first) for another in members(second))
