@@ -28,18 +28,24 @@ class _Block:
     """A term of a page, with the `model` that it matches in the wrapper. If there is none, it is its own."""
 
     def __init__(self, term: Term, model: Term):
-        self.term, self.model = term, model
-        places = [None] * len(term.children) if model is term else align(model.children, term.children)
-        self.children = [_Block(child, place[1] if place else child) for child, place in zip(term.children, places)]
-
+        self.term, self.model, self.children = term, model, []
         self.is_constant = model.count > 1 and model.text is not None and literal(model.text) == literal(term.text)
-        self.has_headline = term.tag == "h1" or any(child.has_headline for child in self.children)
-        self.has_main = term.tag == MAIN or any(child.has_main for child in self.children)
-        self.has_declared = term.tag in (MAIN, ARTICLE) or any(child.has_declared for child in self.children)
+        self.has_headline, self.has_main = term.tag == "h1", term.tag == MAIN
+        self.has_declared = term.tag in (MAIN, ARTICLE)
         own = (model.chars - model.link_chars + 1) / model.count if term.tag == TEXT else 0.0
-        own *= _TEMPLATE_WEIGHT if self.is_constant else 1
-        self.gross_weight = own + sum(child.gross_weight for child in self.children)
-        self.weight = own
+        self.weight = self.gross_weight = own * _TEMPLATE_WEIGHT if self.is_constant else own
+
+        if term.children:
+            places = [None] * len(term.children) if model is term else align(model.children, term.children)
+            for child, place in zip(term.children, places):
+                self._adopt(_Block(child, place[1] if place else child))
+
+    def _adopt(self, child: _Block) -> None:
+        self.children.append(child)
+        self.has_headline |= child.has_headline
+        self.has_main |= child.has_main
+        self.has_declared |= child.has_declared
+        self.gross_weight += child.gross_weight
 
     def drop_furniture(self, page_weight: float, in_article: bool = False) -> None:
         """Remove the blocks whose markup says that they surround the article, and weigh the others."""

@@ -22,6 +22,8 @@ PROSE_TAGS = HEADINGS | frozenset("p pre blockquote ul ol dl figure address".spl
 
 _MAX_DEPTH = 48
 _MAX_NAME = 32
+_REMEMBERED_TAGS = 1 << 14
+_REMEMBERED_CHARS = 256
 _FURNITURE_TAGS = frozenset("nav header footer aside form menu dialog".split())
 _BLOCK_TAGS = PROSE_TAGS | _FURNITURE_TAGS | frozenset(
     "article main section div center li dt dd table caption thead tbody tfoot tr td th figcaption fieldset "
@@ -59,6 +61,9 @@ _SERIAL_NUMBER = re.compile(r"\d{3,}")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
+# A plain dict, since this module travels to executors by value and an `lru_cache` cannot.
+_remembered: dict[tuple[str, str], tuple[str, str]] = {}
+
 
 @dataclass
 class Term:
@@ -107,6 +112,18 @@ def _name_and_role(tag: str, markup: str) -> tuple[str, str]:
     return name, MAIN if MAIN in (tag, attributes.get("role")) or attributes.get("itemprop") == "articleBody" else PLAIN
 
 
+def _read_start_tag(tag: str, markup: str) -> tuple[str, str]:
+    """A start tag's name and role. Short tags are remembered, since the pages of a template repeat them."""
+    if found := _remembered.get((tag, markup)):
+        return found
+    found = _name_and_role(tag, markup)
+    if len(tag) + len(markup) <= _REMEMBERED_CHARS:
+        if len(_remembered) >= _REMEMBERED_TAGS:
+            _remembered.clear()
+        _remembered[tag, markup] = found
+    return found
+
+
 def _plain_text(markup: str) -> str:
     if "&" in markup:
         markup = unescape(_LONG_NUMBER.sub(r"&#\1", markup))
@@ -158,7 +175,7 @@ class _TreeBuilder:
             self._push(tag, "" if self._n_open["pre"] or self._n_open["code"] else attributes)
 
     def _push(self, tag: str, attributes: str) -> None:
-        (_, parent, depth, is_muted), (name, role) = self._open[-1], _name_and_role(tag, attributes)
+        (_, parent, depth, is_muted), (name, role) = self._open[-1], _read_start_tag(tag, attributes)
         self._n_open[tag] += 1
         if tag in _BLOCK_TAGS and depth < _MAX_DEPTH:
             parent.children.append(element := Term(tag, f"{tag}.{name}:{role}", role))
