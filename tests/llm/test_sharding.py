@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import replace
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.samples import assert_keeps_clashing_columns, assert_native, documents, with_clashing_columns
 from tests.support import rows
-from voxelgrove.llm.sharding import Shard, assign_shards, descend, even_tree, write_shards
+from voxelgrove.llm.sharding import Shard, assign_shards, descend, even_tree, slot_stride, write_shards
+from voxelgrove.llm.shuffles import MAX_TIES, with_draws
 
 N_KEYS = 40_000
 
@@ -48,20 +50,42 @@ def test_rows_move_only_into_the_subtrees_that_gained_weight(spark):
     assert entered == {"region-0", "rack-1", 16}
 
 
-def test_slots_have_no_gaps_and_do_not_depend_on_partitioning(spark):
+@pytest.mark.parametrize("max_ties", [MAX_TIES, 100])
+def test_slots_have_no_gaps_and_do_not_depend_on_partitioning(spark, max_ties):
     odd = [(None, None), (None, ""), (7, "again"), *[(-1, "hot")] * 300]
     docs = with_clashing_columns(documents(spark, [*((doc_id, "x") for doc_id in range(600)), *odd]))
-    sharded = assign_shards(docs.withColumn("slot", F.lit("stale")), even_tree(4))
+    sharded = assign_shards(docs.withColumn("slot", F.lit("stale")), even_tree(4), max_ties=max_ties)
     places = rows(sharded, "shard", "slot", "doc_id")
     sizes = Counter(shard for shard, *_ in places)
     assert [place[:2] for place in places] == [(shard, slot) for shard in range(4) for slot in range(sizes[shard])]
     assert len(places) == 903 and len({(doc_id, shard) for shard, _, doc_id in places}) == 602
-    assert rows(assign_shards(docs.repartition(5), even_tree(4)), "shard", "slot", "doc_id") == places
+    again = assign_shards(docs.repartition(5), even_tree(4), max_ties=max_ties)
+    assert rows(again, "shard", "slot", "doc_id") == places
     assert sharded.columns == [*docs.columns, "region", "rack", "shard", "slot"]
     assert_keeps_clashing_columns(sharded)
     assert_native(sharded)
 
 
+def test_copies_of_a_document_lie_far_apart_in_their_shard(spark):
+    docs = documents(spark, [(doc_id, "x") for doc_id in range(1000) for _ in range(1 + doc_id % 3)])
+    places = rows(assign_shards(docs, even_tree(2)), "doc_id", "slot")
+    gaps = [later - earlier for (one, earlier), (other, later) in pairwise(places) if one == other]
+    assert len(gaps) == 999 and min(gaps) > 150
+
+
+def test_a_stride_visits_every_slot():
+    for n_slots in range(1, 500):
+        stride = slot_stride(n_slots)
+        assert sorted(step * stride % n_slots for step in range(n_slots)) == list(range(n_slots))
+
+
+def test_the_rows_of_a_very_common_id_fall_into_even_blocks(spark):
+    docs = documents(spark, [(doc_id, "x") for doc_id in [*range(1000), *[-1, None] * 1000]])
+    drawn = with_draws(docs, F.col("doc_id"), "test", seed=0, max_ties=100)
+    sizes = Counter(int(draw * 20) for (draw,) in rows(drawn, "draw"))
+    assert sizes.total() == 3000 and max(sizes.values()) < 200
+
+
 def test_written_shards_hold_every_row_in_slot_order(spark, tmp_path):
     docs = documents(spark, [(doc_id, "long " * (200_000 if doc_id == 3 else doc_id)) for doc_id in range(100)])
     write_shards(assign_shards(docs, even_tree(2)), str(tmp_path / "out"), rows_per_file=20)

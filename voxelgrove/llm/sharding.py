@@ -13,18 +13,20 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxelgrove.functions.draws import uniform_draw
 from voxelgrove.llm.corpus import packed, unpacked
-from voxelgrove.llm.shuffles import with_sums_before
+from voxelgrove.llm.shuffles import MAX_TIES, with_draws, with_sums_before
 
 PLACEMENT = ("region", "rack", "shard", "slot")
 
 # The rows of a shard are numbered in this many blocks.
 _SLOT_BLOCKS = 4096
+_GOLDEN_SECTION = (math.sqrt(5) - 1) / 2
 
 
 @dataclass(frozen=True)
@@ -80,21 +82,37 @@ def _longest_straw(key: Column, children: Column, seed: int) -> Column:
     return F.array_max(F.transform(children, straw))["index"]
 
 
-def assign_shards(docs: DataFrame, tree: Sequence[Shard], seed: int = 0) -> DataFrame:
+def assign_shards(docs: DataFrame, tree: Sequence[Shard], seed: int = 0, max_ties: int = MAX_TIES) -> DataFrame:
     """Add `region`, `rack` and `shard`, decided by `doc_id` alone, and `slot`, the row's place in its shard.
 
     Slots run from 0 without gaps, in a seeded random order, so a shard is already shuffled for training.
-    Rows with the same id, or with none, share a shard and get consecutive slots in any order. Other columns
-    are only carried along, whatever they hold, except that those named like the new ones are replaced. An
-    empty table gives no rows.
+    Rows with the same id, such as the copies that a mix makes, or with none, share a shard and are spread
+    over its slots; if there are over `max_ties` of them, many tasks number them. Other columns are only
+    carried along, whatever they hold, except that those named like the new ones are replaced. An empty table
+    gives no rows.
     """
     key = F.col("doc_id").cast("bigint")
-    place, draw = descend(key, tree, seed).alias("place"), uniform_draw([key], "slot", seed).alias("draw")
-    rows = packed(docs, "doc_id", place, draw, replacing=PLACEMENT).withColumns(
-        {"shard": F.col("place.shard"), "block": F.floor(F.col("draw") * _SLOT_BLOCKS), "rows": F.lit(1).cast("bigint")}
+    placed = packed(docs, "doc_id", descend(key, tree, seed).alias("place"), replacing=PLACEMENT)
+    placed = placed.withColumn("shard", F.col("place.shard"))
+    rows = with_draws(placed, key, "slot", seed, max_ties).withColumns(
+        {"block": F.floor(F.col("draw") * _SLOT_BLOCKS), "rows": F.lit(1).cast("bigint")}
     )
     numbered = with_sums_before(rows, ["shard", "block"], ["draw", "doc_id"], ["rows"])
-    return unpacked(numbered, "place.*", F.col("rows_before").alias("slot"))
+    slot = (F.col("rows_before").cast("decimal(19, 0)") * F.col("stride") % F.col("n_slots")).cast("bigint")
+    return unpacked(numbered.join(F.broadcast(_strides(placed)), "shard"), "place.*", slot.alias("slot"))
+
+
+def slot_stride(n_slots: int) -> int:
+    """A step that visits every slot of a ring once, and puts each visit far from the few before it."""
+    return next(step for step in count(round(n_slots * _GOLDEN_SECTION)) if math.gcd(step, n_slots) == 1)
+
+
+def _strides(placed: DataFrame) -> DataFrame:
+    """`(shard, n_slots, stride)`: at most one row for each leaf of the tree."""
+    sizes = placed.groupBy("shard").count().collect()
+    strides = [{"shard": shard, "n_slots": size, "stride": slot_stride(size)} for shard, size in sizes]
+    table = _constant(strides, "array<struct<shard: int, n_slots: bigint, stride: bigint>>")
+    return placed.sparkSession.range(1, numPartitions=1).select(F.inline(table))
 
 
 def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 100_000) -> None:

@@ -4,14 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from voxelgrove.functions.draws import uniform_draw
 from voxelgrove.operators.joins import salted_join
-from voxelgrove.runtime import default_settings, materialize, scratch_folder, scratch_scope, task_count, write_and_read
+from voxelgrove.runtime import (
+    MAX_BROADCAST_ROWS,
+    default_settings,
+    materialize,
+    scratch_folder,
+    scratch_scope,
+    task_count,
+    write_and_read,
+)
+
+MAX_TIES = 100_000
 
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _MIN_ROWS_PER_SHARE = 100
+_SHARES_OF_TIES = 1 << 16
 
 
 def stored(frame: DataFrame) -> DataFrame:
@@ -54,3 +66,22 @@ def with_sums_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
         for name in amounts
     }
     return summed.join(starts.hint("merge"), keys).withColumns(totals).drop("_start")
+
+
+def with_draws(rows: DataFrame, key: Column, purpose: str, seed: int, max_ties: int = MAX_TIES) -> DataFrame:
+    """Add `draw`, a number in [0, 1) by which rows can be put in a random order and cut into even blocks.
+
+    Rows draw by their `key`. Where over `max_ties` have the same key, or none, they are numbered and draw by
+    that number too. Which of them gets which number is open, but no retry can change it.
+    """
+    drawn = rows.withColumn("draw", uniform_draw([key], purpose, seed))
+    crowded = stored(drawn.groupBy("draw").count().where(F.col("count") > max_ties).select("draw"))
+    if not (n_crowded := crowded.count()):
+        return drawn
+
+    crowded = crowded.hint("broadcast" if n_crowded <= MAX_BROADCAST_ROWS else "merge")
+    tied = stored(drawn.join(crowded, "draw", "left_semi").withColumn("_place", F.monotonically_increasing_id()))
+    shares = tied.withColumns({"_share": F.xxhash64("_place") % _SHARES_OF_TIES, "_ties": F.lit(1).cast("bigint")})
+    numbered = with_sums_before(shares, ["draw", "_share"], ["_place"], ["_ties"])
+    redrawn = numbered.withColumn("draw", uniform_draw(["draw", "_ties_before"], purpose, seed))
+    return drawn.join(crowded, "draw", "left_anti").unionByName(redrawn.select(drawn.columns))
