@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.samples import assert_keeps_clashing_columns, assert_native, documents, with_clashing_columns
 from tests.support import NAN, frame, rows
+from voxelgrove.llm import mixing
 from voxelgrove.llm.mixing import MixSettings, mix_sources, plan_mix, source_targets, word_count
 from voxelgrove.llm.queries import cycling_weights
 from voxelgrove.llm.shuffles import with_sums_before
@@ -66,6 +67,20 @@ def test_each_source_comes_within_one_document_of_its_target(sized, weights):
     assert_native(plan)
 
 
+def test_too_many_sources_to_broadcast_give_the_same_plan(sized, weights, monkeypatch):
+    expected = rows(plan_mix(sized, weights))
+    monkeypatch.setattr(mixing, "MAX_BROADCAST_ROWS", 2)
+    assert rows(plan_mix(sized, weights)) == expected
+
+
+def test_a_source_whose_rows_share_an_id_or_have_none_reaches_its_target(spark, weights):
+    given = [(doc_id, "hot", 10) for doc_id in [*range(400), *[7, None] * 400]]
+    sized, settings = frame(spark, given, "doc_id bigint, source string, size bigint"), MixSettings(max_ties=50)
+    plan = rows(plan_mix(sized, weights, settings), "doc_id", "copies")
+    assert Counter(copies for _, copies in plan) == {1: 600, 2: 600}
+    assert rows(plan_mix(sized.repartition(5), weights, settings), "doc_id", "copies") == plan
+
+
 def test_odd_rows_are_emitted_whole_as_often_as_planned(spark, weights):
     odd = [(None, "a b", None), (1, None, None), (2, "", "hot"), *[(3, "c d", "hot")] * 2, (4, "e " * 300_000, "hot")]
     docs = with_clashing_columns(documents(spark, odd))

@@ -6,8 +6,8 @@ So a document gets its expectation rounded up or down, and so does any run of do
 by size, which keeps a source's words within one document of its target. All steps are DataFrame operations.
 
 A null text has no words, and a null source is a source like any other. Repeated rows are separate
-documents. Rows of a source that agree in id and size take their places in any order; apart from that the
-result depends only on the rows and the seed. An empty table gives no rows.
+documents. Rows that agree in id, or have none, take their places in any order; apart from that the result
+depends only on the rows and the settings. An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from voxelgrove.functions.draws import uniform_draw
 from voxelgrove.llm.corpus import packed, unpacked
-from voxelgrove.llm.shuffles import stored, with_sums_before
-from voxelgrove.operators.joins import lookup_join
+from voxelgrove.llm.shuffles import MAX_TIES, stored, with_draws, with_sums_before
+from voxelgrove.operators.joins import salted_join
+from voxelgrove.runtime import MAX_BROADCAST_ROWS
 
 MIX_COLUMNS = ("source_size", "target", "copies")
 
@@ -32,11 +33,15 @@ _BLOCKS = 1024
 
 @dataclass(frozen=True)
 class MixSettings:
-    """The mix has `volume` times the corpus's words, and goes through no source more than `max_epochs` times."""
+    """The mix has `volume` times the corpus's words, and goes through no source more than `max_epochs` times.
+
+    The rows of an id that occurs over `max_ties` times are spread along the line, so that many tasks sum them.
+    """
 
     volume: float = 1.5
     max_epochs: float = 2.0
     seed: int = 0
+    max_ties: int = MAX_TIES
 
     def __post_init__(self) -> None:
         if self.volume < 0 or self.max_epochs < 0:
@@ -79,7 +84,7 @@ def source_targets(sized: DataFrame, weights: DataFrame, settings: MixSettings =
 def plan_mix(sized: DataFrame, weights: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
     """Add `source_size`, `target` and the number of `copies` to rows that have `doc_id`, `source` and `size`.
 
-    Other columns are carried along; those named like the new ones are replaced. `sized` is read three
+    Other columns are carried along; those named like the new ones are replaced. `sized` is read several
     times, so it pays to store it first.
     """
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)).cast(_EXACT)
@@ -88,10 +93,13 @@ def plan_mix(sized: DataFrame, weights: DataFrame, settings: MixSettings = MixSe
         _stratum(), "source_size", "target", rate.alias("expected"), offset.alias("offset")
     )
 
-    draw = uniform_draw(["doc_id"], "mix order", settings.seed)
-    order = [F.coalesce("size", F.lit(0)).alias("size"), F.floor(draw * _BLOCKS).alias("block"), draw.alias("draw")]
-    rows = packed(sized, "doc_id", _stratum(), *order, replacing=MIX_COLUMNS)
-    rows = lookup_join(rows, sources, ["stratum"], spread_by=["draw", "size"])
+    rows = packed(sized, "doc_id", _stratum(), F.coalesce("size", F.lit(0)).alias("size"), replacing=MIX_COLUMNS)
+    rows = with_draws(rows, F.col("doc_id"), "mix order", settings.seed, settings.max_ties)
+    rows = rows.withColumn("block", F.floor(F.col("draw") * _BLOCKS))
+    if sources.count() <= MAX_BROADCAST_ROWS:
+        rows = rows.join(F.broadcast(sources), "stratum")
+    else:
+        rows = salted_join(rows, sources, ["stratum"], spread_by=["draw", "size"])
     laid_out = with_sums_before(rows, ["stratum", "size", "block"], ["draw", "doc_id"], ["expected"])
 
     start = F.col("expected_before") + F.col("offset")
