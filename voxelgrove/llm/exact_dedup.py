@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from voxelgrove.llm.corpus import packed, unpacked, utf8
 from voxelgrove.llm.shuffles import stored
-from voxelgrove.runtime import pin_summary, task_count
+from voxelgrove.runtime import task_count
 
 MIN_COUNTERS = 1024
 
@@ -57,7 +57,7 @@ def heavy_groups(digests: DataFrame, counters: int | None = None) -> DataFrame:
     counters = counters or max(MIN_COUNTERS, 2 * task_count(digests.sparkSession))
     candidates = digests.join(F.broadcast(misra_gries(digests, counters)), "digest", "left_semi")
     verified = candidates.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    return pin_summary(verified.where(F.col("group_size") > digests.count() // (counters + 1)))
+    return stored(verified.where(F.col("group_size") > digests.count() // (counters + 1)))
 
 
 def find_exact_copies(docs: DataFrame, counters: int | None = None) -> DataFrame:
