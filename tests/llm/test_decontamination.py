@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +14,11 @@ from hypothesis import strategies as st
 
 from tests.llm.samples import assert_keeps_clashing_columns, documents, nulls_first, prose, with_clashing_columns
 from tests.support import frame, physical_plan, rows
+from voxelgrove.llm import passage_join
 from voxelgrove.llm.corpus import SCHEMAS
 from voxelgrove.llm.decontamination import drop_contaminated, find_contamination
 from voxelgrove.llm.kernels.containment import Documents, MatchRule, index_passages, rarest_prefixes
+from voxelgrove.llm.kernels.sieves import shingle_hashes, sieve_marks, sift
 
 TEXTS = st.lists(st.lists(st.sampled_from(["a", "B", "b", "é", "c,", "-"]), max_size=14).map(" ".join), max_size=4)
 RULES = st.builds(
@@ -62,15 +65,26 @@ def test_the_filters_lose_no_match(texts, items, rule):
     }
 
 
+@settings(deadline=None, max_examples=200)
+@given(TEXTS, TEXTS, RULES, st.sampled_from([1, 1000]))
+def test_a_sieve_passes_every_occurrence_of_its_members_however_full_it_is(texts, items, rule, n_cells):
+    passages, sieve = index_passages(as_bytes(items), rule), np.zeros(n_cells, np.int64)
+    hashes = shingle_hashes(passages)
+    np.bitwise_or.at(sieve, *sieve_marks(hashes, n_cells))
+    n_words, _, passed = sift(as_bytes(texts), sieve, rule.shingle_words)
+    shingles, counts = Documents(as_bytes(texts), passages).shingle_counts()
+    assert n_words.tolist() == [len(words_of(text)) for text in texts]
+    assert [Counter(passed)[member] for member in hashes[shingles]] == counts.tolist()
+
+
 def test_only_the_rarest_shingles_are_looked_for():
     passages = index_passages(as_bytes(["a b c d e"]), MatchRule(None, 1, 0.8, False))
     prefixes = rarest_prefixes(passages, np.arange(5), np.array([9, 1, 8, 2, 7]))
     assert passages.vocabulary.take(prefixes >> 32).to_pylist() == [b"b", b"d"]
 
 
-@pytest.mark.parametrize(
-    ("rule", "block_bytes"), [(MatchRule(), 1 << 20), (MatchRule(), 300), (MatchRule(None, 5, 0.8, False), 1 << 20)]
-)
+@pytest.mark.parametrize("rule", [MatchRule(), MatchRule(None, 5, 0.8, False)])
+@pytest.mark.parametrize("block_bytes", [1 << 20, 300])
 def test_reports_are_exact_whatever_the_blocks_of_the_benchmark(spark, rule, block_bytes):
     rng = random.Random(1)
     items = [(item_id, prose(rng, size)) for item_id, size in enumerate([40, 40, 13, 12, 3, 0], start=8)]
@@ -106,6 +120,30 @@ def test_a_benchmark_of_one_block_is_searched_without_a_shuffle(spark):
     assert "Exchange" not in physical_plan(find_contamination(docs, frame(spark, benchmark, SCHEMAS["benchmark"])))
 
 
+def test_a_benchmark_of_many_blocks_takes_three_passes_and_shares_out_a_much_quoted_block(spark, monkeypatch):
+    monkeypatch.setattr(passage_join, "_BYTES_PER_SHARE", 500)
+    rng, n_read = random.Random(3), spark.sparkContext.accumulator(0)
+    items = [(item_id, prose(rng, 20)) for item_id in range(40)]
+    quoted = [doc_id % 40 if doc_id % 2 else 0 for doc_id in range(120)]
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    docs = documents(spark, [(doc_id, f"see {items[item_id][1]}") for doc_id, item_id in enumerate(quoted)])
+    benchmark = frame(spark, items, SCHEMAS["benchmark"])
+    report = find_contamination(docs.mapInArrow(counting, docs.schema), benchmark, block_bytes=100)
+    assert rows(report, "doc_id", "n_hit", "item_ids") == [(doc_id, 20, [item]) for doc_id, item in enumerate(quoted)]
+    assert n_read.value == 3 * len(quoted)
+
+
+def test_a_benchmark_of_many_blocks_may_match_nothing(spark):
+    benchmark = frame(spark, [(1, "a b"), (2, "..."), (3, None)], SCHEMAS["benchmark"])
+    clean, empty = (find_contamination(documents(spark, given), benchmark, block_bytes=1) for given in ([(1, "c")], []))
+    assert (rows(clean), rows(empty)) == ([(1, 1, 0, [], [], False)], [])
+
+
 def test_empty_tables_give_clean_documents_or_none(spark):
     nothing, something = (frame(spark, items, SCHEMAS["benchmark"]) for items in ([], [(1, "a b")]))
     assert rows(find_contamination(documents(spark, [(1, "a b")]), nothing)) == [(1, 2, 0, [], [], False)]

@@ -2,8 +2,9 @@
 
 One pass counts how often each of the benchmark's shingles occurs in the whole corpus. A second joins the
 documents to each passage's rarest shingles, discards the windows that are too short or have too few known
-shingles, and verifies the others exactly. The benchmark is broadcast in blocks of bounded size, one after
-the other, so both passes run in the tasks that read the documents and a much-quoted passage causes no skew.
+shingles, and verifies the others exactly. A benchmark that fits one block of bounded size is broadcast, so both
+passes run in the tasks that read the documents and a much-quoted passage causes no skew. A larger one is
+joined by shuffles, with the same result; see `passage_join`.
 
 Words are runs of ASCII letters and digits and of all non-ASCII characters, with A-Z lowered. A null text
 has no words. An item without words matches nothing, rows with the same `item_id` are one item, and an item
@@ -16,25 +17,24 @@ from __future__ import annotations
 from collections.abc import Iterator
 from fractions import Fraction
 
-import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxelgrove.llm.corpus import DOC_KEY, doc_key, packed, unpacked, utf8
-from voxelgrove.llm.kernels.batches import as_lists, small_batches, span_lists
+from voxelgrove.llm.kernels.batches import small_batches
 from voxelgrove.llm.kernels.containment import Documents, MatchRule, Passages, index_passages, rarest_prefixes
-from voxelgrove.llm.shuffles import balanced_join, stored, with_sums_before
+from voxelgrove.llm.passage_join import MATCHES, shuffled_search
+from voxelgrove.llm.shuffles import stored, with_sums_before
 from voxelgrove.llm.spans import SPANS, covered
-from voxelgrove.runtime import sized_for_join, union_all
+from voxelgrove.runtime import sized_for_join
 
 CONTAMINATED_SHARE = Fraction(1, 20)
 BLOCK_BYTES = 2 << 20
 
 _BYTES_PER_BATCH = 4 << 20
 _SUMMED_BLOCKS = 256
-_MATCHES = ("spans", "item_ids")
 
 
 def find_contamination(
@@ -66,37 +66,30 @@ def drop_contaminated(
 def _report(docs: DataFrame, benchmark: DataFrame, rule: MatchRule, share: Fraction, block_bytes: int) -> DataFrame:
     texts, id_type = docs.select(doc_key().alias("key"), utf8().alias("bytes")), benchmark.schema["item_id"].dataType
     schema = f"key {DOC_KEY}, n_words bigint, spans {SPANS}, item_ids array<{id_type.simpleString()}>"
-    first, *further = (_search(texts, items, rule, schema) for items in _blocks(benchmark, block_bytes))
-    found = _add_matches(first, union_all(further)) if further else first
-    merged = found.withColumns({name: F.sort_array(F.array_distinct(F.array_compact(name))) for name in _MATCHES})
+    items = _in_blocks(benchmark, block_bytes)
+    if items.where(F.col("block") > 0).isEmpty():
+        found = _broadcast_search(texts, items.toArrow(), rule, schema)
+    else:
+        found = shuffled_search(texts, items, rule, schema)
+    merged = found.withColumns({name: F.sort_array(F.array_distinct(F.array_compact(name))) for name in MATCHES})
     n_hit = F.col("n_hit")
     is_contaminated = (n_hit > 0) & (n_hit * share.denominator >= F.col("n_words") * share.numerator)
     return merged.withColumn("n_hit", covered("spans")).withColumn("contaminated", is_contaminated)
 
 
-def _add_matches(first: DataFrame, further: DataFrame) -> DataFrame:
-    """The rows of the first block's result, with what the further blocks found in the same documents."""
-    gathered = (F.flatten(F.collect_set(name)).alias(f"more_{name}") for name in _MATCHES)
-    hits = further.where(F.size("spans") > 0).groupBy("key").agg(*gathered)
-    rows = stored(first.withColumn("place", F.monotonically_increasing_id()))
-    joined = balanced_join(rows, hits, "key", "place", rows.count())
-    return joined.withColumns({name: F.coalesce(F.concat(name, f"more_{name}"), name) for name in _MATCHES})
-
-
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The items `(item_id, bytes)`, in at least one block."""
+def _in_blocks(benchmark: DataFrame, block_bytes: int) -> DataFrame:
+    """The distinct items as `(block, place, item_id, bytes)`. Blocks are numbered from 0, and places are unique."""
     items = benchmark.select("item_id", utf8().alias("bytes")).distinct()
     draw = F.xxhash64("item_id", "bytes")
     size = F.octet_length("bytes").cast("bigint") + 1
     items = items.withColumns({"all": F.lit(0), "range": draw % _SUMMED_BLOCKS, "draw": draw, "size": size})
     laid_out = with_sums_before(items, ["all", "range"], ["draw"], ["size"])
-    numbered = stored(laid_out.select("item_id", "bytes", F.floor(F.col("size_before") / block_bytes).alias("block")))
-    for block in sorted(row.block for row in numbered.select("block").distinct().collect()) or [0]:
-        yield numbered.where(F.col("block") == block).toArrow()
+    block = F.floor(F.col("size_before") / block_bytes).alias("block")
+    return stored(laid_out.select(block, F.col("size_before").alias("place"), "item_id", "bytes"))
 
 
-def _search(texts: DataFrame, items: pa.Table, rule: MatchRule, schema: str) -> DataFrame:
-    """Each document's matches with one block of the benchmark."""
+def _broadcast_search(texts: DataFrame, items: pa.Table, rule: MatchRule, schema: str) -> DataFrame:
+    """Each document's matches with a benchmark of one block."""
     context, passages = texts.sparkSession.sparkContext, index_passages(items["bytes"].combine_chunks(), rule)
     shared_passages = context.broadcast(tuple(passages))
     counts = _shingle_frequencies(texts, shared_passages).toArrow()
@@ -106,14 +99,8 @@ def _search(texts: DataFrame, items: pa.Table, rule: MatchRule, schema: str) ->
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "bytes", _BYTES_PER_BATCH):
             documents = Documents(batch["bytes"], Passages(*shared_passages.value))
-            bounds, n_items = documents.bounds, max(len(item_ids.value), 1)
-            reach, quoted = np.zeros(bounds[-1], np.int64), np.empty(0, np.int64)
-            for found in documents.matches(prefixes.value, rule.verbatim):
-                np.maximum.at(reach, found.start, found.stop)
-                quoted = np.union1d(quoted, (np.searchsorted(bounds, found.start, "right") - 1) * n_items + found.item)
-            spans = span_lists(np.flatnonzero(reach), reach[reach > 0], bounds)
-            listed = as_lists(item_ids.value.take(quoted % n_items), quoted // n_items, batch.num_rows)
-            yield pa.record_batch({"key": batch["key"], "n_words": np.diff(bounds), "spans": spans, "item_ids": listed})
+            report = documents.report(prefixes.value, rule.verbatim, item_ids.value)
+            yield pa.record_batch({"key": batch["key"], **report})
 
     return texts.mapInArrow(search, schema)
 

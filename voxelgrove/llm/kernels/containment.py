@@ -16,7 +16,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from voxelgrove.llm.kernels.batches import bounds_of, owners, portions, ranges, split_words
+from voxelgrove.llm.kernels.batches import as_lists, bounds_of, owners, portions, ranges, span_lists, split_words
 
 _COMPARISONS_PER_STEP = 1 << 21
 
@@ -73,7 +73,7 @@ def _pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return first.astype(np.int64) << 32 | second
 
 
-def _unpair(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def unpair(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
@@ -113,14 +113,14 @@ def index_passages(items: pa.Array, rule: MatchRule) -> Passages:
     passage = owners(n_places)
     shingles = _shingles(words, bounds, len(vocabulary), extensions)
     members = np.sort(pd.unique(_pairs(passage, shingles[shingle_words[passage] - 1, ranges(start, n_places)])))
-    n_shingles = np.bincount(_unpair(members)[0], minlength=len(item))
+    n_shingles = np.bincount(unpair(members)[0], minlength=len(item))
     needed = np.ceil(np.round(rule.containment * n_shingles, 9)).astype(np.int64)
     return Passages(vocabulary, extensions, words, members, item, start, sizes[item], shingle_words, needed)
 
 
 def rarest_prefixes(passages: Passages, seen: np.ndarray, frequency: np.ndarray) -> np.ndarray:
     """The sorted pairs of shingle and passage that must be looked for, given how often shingles were `seen`."""
-    passage, shingle = _unpair(passages.members)
+    passage, shingle = unpair(passages.members)
     order = np.lexsort((np.append(frequency, 0)[pd.Index(seen).get_indexer(shingle)], passage))
     n_shingles = np.bincount(passage, minlength=len(passages.item))
     prefix = order[ranges(bounds_of(n_shingles)[:-1], n_shingles - passages.needed + 1)]
@@ -151,12 +151,25 @@ class Documents:
             for joined in portions(lasts - firsts, _COMPARISONS_PER_STEP):
                 n_partners = (lasts - firsts)[joined]
                 at = np.repeat(known[joined], n_partners)
-                _, passage = _unpair(prefixes[ranges(firsts[joined], n_partners)])
+                _, passage = unpair(prefixes[ranges(firsts[joined], n_partners)])
                 for part in portions(self._passages.n_words[passage], _COMPARISONS_PER_STEP):
                     windows = self._windows_around(at[part], passage[part], known, length)
                     for few in portions(windows[2] - windows[1], _COMPARISONS_PER_STEP):
                         yield self._verify(*windows[:, few], length, verbatim)
 
+    def report(self, prefixes: np.ndarray, verbatim: bool, item_ids: pa.Array) -> dict[str, pa.Array]:
+        """For each document, its `n_words`, the maximal `spans` of its matches and the `item_ids` matched."""
+        bounds, n_items = self.bounds, max(len(item_ids), 1)
+        reach, quoted = np.zeros(bounds[-1], np.int64), np.empty(0, np.int64)
+        for found in self.matches(prefixes, verbatim):
+            np.maximum.at(reach, found.start, found.stop)
+            quoted = np.union1d(quoted, (np.searchsorted(bounds, found.start, "right") - 1) * n_items + found.item)
+        return {
+            "n_words": pa.array(np.diff(bounds)),
+            "spans": span_lists(np.flatnonzero(reach), reach[reach > 0], bounds),
+            "item_ids": as_lists(item_ids.take(quoted % n_items), quoted // n_items, len(bounds) - 1),
+        }
+
     def _windows_around(self, at: np.ndarray, passage: np.ndarray, known: np.ndarray, length: int) -> np.ndarray:
         """The distinct (passage, start, stop) that hold a prefix shingle and pass the length and positional bounds."""
         document = np.searchsorted(self.bounds, at, "right") - 1
@@ -164,7 +177,7 @@ class Documents:
         is_long_enough = last - first - length + 1 >= self._passages.needed[passage]
         earliest, latest = np.maximum(first, at + length - size), np.minimum(at, np.maximum(first, last - size))
         counts = np.where(is_long_enough, latest - earliest + 1, 0)
-        passage, start = _unpair(pd.unique(_pairs(np.repeat(passage, counts), ranges(earliest, counts))))
+        passage, start = unpair(pd.unique(_pairs(np.repeat(passage, counts), ranges(earliest, counts))))
 
         last = self.bounds[np.searchsorted(self.bounds, start, "right")]
         stop = np.minimum(start + self._passages.n_words[passage], last)
@@ -174,7 +187,7 @@ class Documents:
     def _verify(self, passage: np.ndarray, start: np.ndarray, stop: np.ndarray, length: int, verbatim: bool) -> Matches:
         passages, n_places = self._passages, stop - start - length + 1
         window, shingles = owners(n_places), self._shingles[length - 1, ranges(start, n_places)]
-        window, shingles = _unpair(pd.unique(_pairs(window, shingles)[shingles >= 0]))
+        window, shingles = unpair(pd.unique(_pairs(window, shingles)[shingles >= 0]))
         wanted = _pairs(passage[window], shingles)
         is_shared = passages.members.take(np.searchsorted(passages.members, wanted), mode="clip") == wanted
         holds = np.bincount(window[is_shared], minlength=len(start)) >= passages.needed[passage]
