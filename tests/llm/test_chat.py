@@ -72,6 +72,15 @@ def test_nulls_repeats_ties_and_long_turns_have_their_stated_results(spark):
     }
 
 
+@pytest.mark.parametrize("numbers", [[None], [0, 1], range(-(2**62), 2**62, 2**55), range(-70_000, 70_000, 997)])
+def test_a_long_conversation_is_cut_into_full_parts_however_its_turns_are_numbered(spark, numbers):
+    said = [(1, numbers[at % len(numbers)], "user", f"line {at}") for at in range(250)]
+    log = log_of(spark, [*said, *said[:60], *[(2, 0, "user", "again")] * 150, (3, 0, "user", "short")])
+    parts, whole = rows(render_conversations(log, turns_per_part=100)), rows(render_conversations(log))
+    assert [part[:3] for part in parts] == [(1, 0, 100), (1, 1, 100), (1, 2, 50), (2, 0, 1), (3, 0, 1)]
+    assert "".join(part[3] for part in parts[:3]) == whole[0][3]
+
+
 def test_another_template_moves_the_loss_spans(spark):
     log, template = log_of(spark, [(1, 0, "me", "hi"), (1, 1, "bot", "yo")]), ChatTemplate("[", "] ", ".", " ", "bot")
     assert rows(render_conversations(log, template)) == [(1, 0, 2, "[me] hi. [bot] yo. ", [(15, 18)])]

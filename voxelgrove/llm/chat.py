@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from voxelgrove.llm.shuffles import stored, with_sums_before
 from voxelgrove.llm.spans import SPANS
+from voxelgrove.operators.numbering import number_within
 from voxelgrove.runtime import sized_for_join
 
 TURNS_PER_PART = 4096
@@ -38,7 +39,7 @@ class ChatTemplate:
 
 
 def _turns(log: DataFrame, turns_per_part: int) -> DataFrame:
-    """The turns with their `block`, which cuts only long conversations, and the `digest` of what is said."""
+    """The turns with their `part`, which cuts only long conversations, and the `digest` of what is said."""
     role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
     turns = log.select(
         F.struct("conv_id").alias("conversation"),
@@ -46,19 +47,26 @@ def _turns(log: DataFrame, turns_per_part: int) -> DataFrame:
         role.alias("role"),
         text.alias("text"),
     )
-    sizes = turns.groupBy("conversation").count()
-    long = sized_for_join(sizes.where(F.col("count") > turns_per_part))
-    block = F.when(F.isnull("count"), 0).otherwise(F.floor(F.col("turn") / turns_per_part))
-    digest = F.unhex(F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256))
-    return turns.join(long, "conversation", "left").withColumns({"block": block, "digest": digest}).drop("count")
+    turns = turns.withColumn("digest", F.unhex(F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256)))
+    long = sized_for_join(turns.groupBy("conversation").count().where(F.col("count") > turns_per_part))
+    if long.isEmpty():
+        return turns.withColumn("part", F.lit(0))
+    whole = turns.join(long, "conversation", "left_anti").withColumn("part", F.lit(0))
+    return whole.unionByName(_cut(turns.join(long, "conversation", "left_semi"), turns_per_part))
+
+
+def _cut(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """The distinct turns with their `part`, which goes by position, however their numbers are spaced or tied."""
+    placed = number_within(turns.distinct(), ["conversation"], ["turn", "digest"], "position")
+    return placed.select(*turns.columns, F.floor(F.col("position") / turns_per_part).cast("int").alias("part"))
 
 
 def _prefixes(turns: DataFrame) -> DataFrame:
     """Each distinct turn's `position`, and `prefix`, the rolling hash of the conversation up to and with it.
 
-    The hash adds up a 128-bit value for each turn and position, so blocks of turns can be summed apart.
+    The hash adds up a 128-bit value for each turn and position, so parts can be summed apart.
     """
-    keys, order = ["conversation", "block"], ["turn", "digest"]
+    keys, order = ["conversation", "part"], ["turn", "digest"]
     distinct = stored(turns.select(*keys, *order).distinct()).withColumn("turns", F.lit(1).cast("bigint"))
     placed = with_sums_before(distinct, keys, order, ["turns"]).withColumnRenamed("turns_before", "position")
     terms = {half: F.xxhash64(F.lit(half), "position", "digest").cast("decimal(32, 0)") for half in _HASH_HALVES}
@@ -80,14 +88,13 @@ def render_conversations(
     """Render the maximal conversations of rows `(conv_id, turn, role, text)`; of equal ones, the least id.
 
     Returns `(conv_id, part, n_turns, text, loss_spans)`. The spans count code points and cover each trained
-    turn's text and end marker. A conversation of up to `turns_per_part` rows is the single part 0. A longer
-    one is cut into parts of that many turn numbers, whose texts add up to the whole. Texts are shuffled once.
+    turn's text and end marker. A conversation of up to `turns_per_part` turns is the single part 0, and its
+    texts are shuffled once. A longer one is cut into parts of that many turns, whose texts add up to the whole.
     """
     turns = _turns(log, turns_per_part)
-    prefixes, keys = _prefixes(turns), ["conversation", "block"]
-    blocks = prefixes.select(keys).distinct().join(_maximal(prefixes), "conversation", "left_semi")
-    part = F.row_number().over(Window.partitionBy("conversation").orderBy("block")) - 1
-    kept = stored(blocks.select(F.struct(*keys).alias("key"), part.alias("part")))
+    prefixes, keys = _prefixes(turns), ["conversation", "part"]
+    maximal = prefixes.select(keys).distinct().join(_maximal(prefixes), "conversation", "left_semi")
+    kept = stored(maximal.select(F.struct(*keys).alias("key")))
 
     # One key of the very same type on both sides lets the join use the grouping's partitions.
     key = F.struct(*keys).cast(kept.schema["key"].dataType).alias("key")
@@ -95,7 +102,7 @@ def render_conversations(
     parts = turns.groupBy(key).agg(said.alias("turns")).join(kept.hint("shuffle_hash"), "key")
     return parts.select(
         "key.conversation.conv_id",
-        "part",
+        "key.part",
         F.size("turns").cast("bigint").alias("n_turns"),
         F.array_join(F.transform("turns", lambda turn: F.concat(*_segments(turn, template))), "").alias("text"),
         _loss_spans(F.col("turns"), template).alias("loss_spans"),
