@@ -21,6 +21,7 @@ from tests.support import frame, losing_executor_data, rows
 from voxelgrove.llm import queries
 from voxelgrove.llm.__main__ import main
 from voxelgrove.llm.corpus import SCHEMAS, read_corpus_table
+from voxelgrove.llm.decontamination import find_contamination
 from voxelgrove.llm.shuffles import stored
 
 
@@ -62,6 +63,13 @@ def test_page_texts_are_the_blocks_of_the_article_element(spark, sample):
     assert rows(queries.page_texts(spark, sample)) == expected
 
 
+def test_a_benchmark_in_many_blocks_finds_what_a_broadcast_one_does(spark, sample):
+    docs, benchmark = (read_corpus_table(spark, sample, name) for name in ("documents", "benchmark"))
+    expected = rows(find_contamination(docs, benchmark))
+    assert any(contaminated for *_, contaminated in expected)
+    assert rows(find_contamination(docs, benchmark, block_bytes=2000)) == expected
+
+
 def test_repeated_passages_are_exact_while_executors_lose_their_data(spark, sample, texts):
     with losing_executor_data(spark):
         found = rows(queries.repeated_passages(spark, sample))
