@@ -10,12 +10,13 @@ from datetime import datetime, timedelta, timezone
 from itertools import product
 from pathlib import Path
 from threading import Event
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from voxelgrove.runtime import local_frame
+from voxelgrove.runtime import local_frame, shared_root
 from voxelgrove.settings import BoostingSettings, EnsembleSettings, ForestSettings, PatchShape
 from voxelgrove.sources.tables import SCHEMAS
 
@@ -60,6 +61,14 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def as_cluster(spark: SparkSession) -> Iterator[None]:
+    """Let the session pass for a standalone cluster whose scratch folder is a mount that all machines share."""
+    assert shared_root(spark).qualified().startswith("file:")
+    with mock.patch.object(spark.sparkContext, "master", "spark://cluster:7077"):
+        yield
+
+
 @contextmanager
 def started_ahead(request: pytest.FixtureRequest, work: Callable, *parameters: str) -> Iterator[dict[tuple, Future]]:
     """Start `work` for the `parameters` of each selected test of a module. One small query leaves most cores idle."""

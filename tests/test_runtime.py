@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import SparkSession
@@ -22,7 +23,15 @@ def session_on(spark, master: str, settings: dict[str, str]):
     """A stand-in for a session that has no checkpoint folder yet, and the list of those that it is given."""
     chosen = []
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
-    return SimpleNamespace(sparkContext=context, conf=settings, _jvm=spark._jvm, _jsc=spark._jsc), chosen
+    context.applicationId, context.defaultParallelism = "application", 4
+    session = SimpleNamespace(sparkContext=context, conf=settings, range=spark.range, _jvm=spark._jvm, _jsc=spark._jsc)
+    return session, chosen
+
+
+def with_remote_disks(spark, session, n_local_tasks: int):
+    """The same stand-in, on which only the first tasks' files reach this machine."""
+    session.range = lambda *_, **__: spark.range(0, n_local_tasks, numPartitions=n_local_tasks)
+    return session
 
 
 def test_tuning_leaves_a_chosen_setting_alone(spark):
@@ -61,9 +70,21 @@ def test_a_cluster_must_name_a_folder_that_is_shared(spark, tmp_path):
     local = {runtime.CHECKPOINT_SETTING: str(tmp_path)}
     for settings, complaint in (({}, "spark.checkpoint.dir"), (local, "local to each machine")):
         with pytest.raises(RuntimeError, match=complaint):
-            runtime.shared_root(session_on(spark, "yarn", settings)[0])
+            runtime.shared_root(with_remote_disks(spark, session_on(spark, "yarn", settings)[0], n_local_tasks=3))
     mounted, _ = session_on(spark, "yarn", local | {runtime.MOUNTED_SETTING: "true"})
-    assert runtime.shared_root(mounted).path == str(tmp_path)
+    assert runtime.shared_root(with_remote_disks(spark, mounted, n_local_tasks=3)).path == str(tmp_path)
+    assert runtime.shared_root(session_on(spark, "yarn", local)[0]).path == str(tmp_path)
+    assert list(tmp_path.iterdir()) == []
+
+
+@pytest.mark.parametrize("master", ["spark://cluster:7077", "yarn", "k8s://https://cluster"])
+@pytest.mark.parametrize("scheme", ["", "file://"])
+def test_a_mounted_folder_is_tried_once_and_needs_no_declaration(spark, tmp_path, master, scheme):
+    root = f"{scheme}{tmp_path}/not/made/yet"
+    session, chosen = session_on(spark, master, {runtime.CHECKPOINT_SETTING: root})
+    session.range = Mock(wraps=spark.range)
+    assert runtime.shared_root(session).path == root and chosen == [root]
+    assert runtime.shared_root(session).path == root and session.range.call_count == 1
 
 
 def test_a_local_session_gets_a_folder_of_its_own(spark, tmp_path, monkeypatch):
