@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 from tests.small_tables import write_small_tables
 from tests.support import as_cluster
 from tests.test_query_sql import QUERIES, STATEMENTS
+from voxelgrove.queries import axons
 
 
 @pytest.fixture(scope="module")
@@ -31,3 +32,7 @@ def test_query_matches_its_sql(spark, folder, name):
     expected = run_sql(STATEMENTS[name], folder)
     assert expected.num_rows
     assert_same_rows(QUERIES[name](spark, folder).toArrow(), expected)
+
+
+def test_the_automatic_trace_finds_the_hand_traced_axon(spark, folder):
+    assert_matches_sql(axons.auto_trace_axons(spark, folder), axons.AXON_LENGTHS_SQL, folder)
