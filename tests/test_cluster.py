@@ -27,6 +27,7 @@ def cluster(spark):
     [
         "accuracy",
         "align_by_position",
+        "classify_scans",
     ],
 )
 def test_query_matches_its_sql(spark, folder, name):
