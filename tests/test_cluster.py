@@ -28,6 +28,7 @@ def cluster(spark):
         "accuracy",
         "align_by_position",
         "classify_scans",
+        "assign_row_ids",
     ],
 )
 def test_query_matches_its_sql(spark, folder, name):
