@@ -29,6 +29,7 @@ def cluster(spark):
         "align_by_position",
         "classify_scans",
         "assign_row_ids",
+        "confusion_matrix",
     ],
 )
 def test_query_matches_its_sql(spark, folder, name):
