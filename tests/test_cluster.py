@@ -30,6 +30,7 @@ def cluster(spark):
         "classify_scans",
         "assign_row_ids",
         "confusion_matrix",
+        "build_labeled_records",
     ],
 )
 def test_query_matches_its_sql(spark, folder, name):
