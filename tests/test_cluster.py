@@ -31,6 +31,7 @@ def cluster(spark):
         "assign_row_ids",
         "confusion_matrix",
         "build_labeled_records",
+        "axon_lengths",
     ],
 )
 def test_query_matches_its_sql(spark, folder, name):
