@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
-from tests.small_tables import write_small_tables
-from tests.support import as_cluster
+from tests.small_tables import N_RECORDS, write_small_tables
+from tests.support import SMALL_ENSEMBLE, as_cluster, rows
 from tests.test_query_sql import QUERIES, STATEMENTS
-from voxelgrove.queries import axons
+from voxelgrove.queries import axons, training
+from voxelgrove.settings import PatchShape
 
 
 @pytest.fixture(scope="module")
@@ -42,3 +45,13 @@ def test_query_matches_its_sql(spark, folder, name):
 
 def test_the_automatic_trace_finds_the_hand_traced_axon(spark, folder):
     assert_matches_sql(axons.auto_trace_axons(spark, folder), axons.AXON_LENGTHS_SQL, folder)
+
+
+@pytest.fixture
+def few_trees(monkeypatch):
+    monkeypatch.setattr(training, "_SETTINGS", replace(SMALL_ENSEMBLE, shape=PatchShape()))
+
+
+def test_cross_validation_scores_every_scan(spark, folder, few_trees):
+    found = rows(training.cross_validate_by_scan(spark, folder), "scan_id", "tn", "fp", "fn", "tp")
+    assert found == [(scan_id, N_RECORDS // 6, 0, 0, N_RECORDS // 6) for scan_id in range(3)]
