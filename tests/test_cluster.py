@@ -35,6 +35,7 @@ def cluster(spark):
         "confusion_matrix",
         "build_labeled_records",
         "axon_lengths",
+        "ensemble_vote",
     ],
 )
 def test_query_matches_its_sql(spark, folder, name):
