@@ -56,3 +56,8 @@ def few_trees(monkeypatch):
 def test_cross_validation_scores_every_scan(spark, folder, few_trees):
     found = rows(training.cross_validate_by_scan(spark, folder), "scan_id", "tn", "fp", "fn", "tp")
     assert found == [(scan_id, N_RECORDS // 6, 0, 0, N_RECORDS // 6) for scan_id in range(3)]
+
+
+def test_every_feature_preparation_is_evaluated(spark, folder, few_trees):
+    found = rows(training.compare_feature_preparations(spark, folder), "preparation", "tn", "fp", "fn", "tp")
+    assert found == [(preparation, 6, 0, 0, 6) for preparation in ("dense", "normalized", "sparse")]
