@@ -36,6 +36,7 @@ def cluster(spark):
         "build_labeled_records",
         "axon_lengths",
         "ensemble_vote",
+        "export_axon_trees",
     ],
 )
 def test_query_matches_its_sql(spark, folder, name):
