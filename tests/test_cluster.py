@@ -38,6 +38,7 @@ def cluster(spark):
         "ensemble_vote",
         "export_axon_trees",
         "evaluate_saved_models",
+        "ingest_records",
     ],
 )
 def test_query_matches_its_sql(spark, folder, name):
