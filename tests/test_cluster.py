@@ -39,6 +39,7 @@ def cluster(spark):
         "export_axon_trees",
         "evaluate_saved_models",
         "ingest_records",
+        "ingest_scans",
     ],
 )
 def test_query_matches_its_sql(spark, folder, name):
