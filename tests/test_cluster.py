@@ -40,6 +40,7 @@ def cluster(spark):
         "evaluate_saved_models",
         "ingest_records",
         "ingest_scans",
+        "filter_by_label",
     ],
 )
 def test_query_matches_its_sql(spark, folder, name):
