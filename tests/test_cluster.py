@@ -41,6 +41,7 @@ def cluster(spark):
         "ingest_records",
         "ingest_scans",
         "filter_by_label",
+        "load_models",
     ],
 )
 def test_query_matches_its_sql(spark, folder, name):
