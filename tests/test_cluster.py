@@ -42,6 +42,7 @@ def cluster(spark):
         "ingest_scans",
         "filter_by_label",
         "load_models",
+        "load_and_predict",
     ],
 )
 def test_query_matches_its_sql(spark, folder, name):
