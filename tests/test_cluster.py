@@ -43,6 +43,7 @@ def cluster(spark):
         "filter_by_label",
         "load_models",
         "load_and_predict",
+        "nerve_graph",
     ],
 )
 def test_query_matches_its_sql(spark, folder, name):
