@@ -44,6 +44,7 @@ def cluster(spark):
         "load_models",
         "load_and_predict",
         "nerve_graph",
+        "nerve_nodes",
     ],
 )
 def test_query_matches_its_sql(spark, folder, name):
