@@ -45,6 +45,7 @@ def cluster(spark):
         "load_and_predict",
         "nerve_graph",
         "nerve_nodes",
+        "predict_unlabeled",
     ],
 )
 def test_query_matches_its_sql(spark, folder, name):
