@@ -10,7 +10,7 @@ from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 from tests.small_tables import N_RECORDS, write_small_tables
 from tests.support import SMALL_ENSEMBLE, as_cluster, rows
 from tests.test_query_sql import QUERIES, STATEMENTS
-from voxelgrove.queries import axons, training
+from voxelgrove.queries import axons, records, training
 from voxelgrove.settings import PatchShape
 
 
@@ -71,3 +71,7 @@ def test_cross_validation_scores_every_scan(spark, folder, few_trees):
 def test_every_feature_preparation_is_evaluated(spark, folder, few_trees):
     found = rows(training.compare_feature_preparations(spark, folder), "preparation", "tn", "fp", "fn", "tp")
     assert found == [(preparation, 6, 0, 0, 6) for preparation in ("dense", "normalized", "sparse")]
+
+
+def test_prepared_sets_hold_each_foreground_record_eight_times(spark, folder):
+    assert records.prepare_training_sets(spark, folder).where("label = 1").count() == 8 * N_RECORDS // 2
