@@ -10,6 +10,7 @@ from tests.llm.samples import with_clashing_columns
 from tests.support import frame, physical_plan, rows
 from voxelgrove.llm.chat import ChatTemplate, render_conversations
 from voxelgrove.llm.corpus import SCHEMAS
+from voxelgrove.runtime import shared_root
 
 
 def log_of(spark, turns):
@@ -81,6 +82,15 @@ def test_a_long_conversation_is_cut_into_full_parts_however_its_turns_are_number
     assert "".join(part[3] for part in parts[:3]) == whole[0][3]
 
 
+def test_only_the_kept_ids_take_scratch_space_while_the_texts_are_shuffled(spark):
+    log = [(conv_id, turn, "user", f"line {turn} of {conv_id % 3}") for conv_id in range(6) for turn in range(20)]
+    root = shared_root(spark)
+    before = set(root.names())
+    rendered = render_conversations(log_of(spark, log))
+    assert [spark.read.parquet((root / name / "rows").path).count() for name in set(root.names()) - before] == [3]
+    assert rows(rendered, "conv_id", "n_turns") == [(0, 20), (1, 20), (2, 20)]
+
+
 def test_another_template_moves_the_loss_spans(spark):
     log, template = log_of(spark, [(1, 0, "me", "hi"), (1, 1, "bot", "yo")]), ChatTemplate("[", "] ", ".", " ", "bot")
     assert rows(render_conversations(log, template)) == [(1, 0, 2, "[me] hi. [bot] yo. ", [(15, 18)])]

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voxelgrove.llm.shuffles import stored, with_sums_before
+from voxelgrove.llm.shuffles import stored, stored_step, with_sums_before
 from voxelgrove.llm.spans import SPANS
 from voxelgrove.operators.numbering import number_within
 from voxelgrove.runtime import sized_for_join
@@ -38,6 +38,10 @@ class ChatTemplate:
     trained_role: str = "assistant"
 
 
+def _digest(role: Column, text: Column) -> Column:
+    return F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256))
+
+
 def _turns(log: DataFrame, turns_per_part: int) -> DataFrame:
     """The turns with their `part`, which cuts only long conversations, and the `digest` of what is said."""
     role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
@@ -47,7 +51,7 @@ def _turns(log: DataFrame, turns_per_part: int) -> DataFrame:
         role.alias("role"),
         text.alias("text"),
     )
-    turns = turns.withColumn("digest", F.unhex(F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256)))
+    turns = turns.withColumn("digest", _digest(F.col("role"), F.col("text")))
     long = sized_for_join(turns.groupBy("conversation").count().where(F.col("count") > turns_per_part))
     if long.isEmpty():
         return turns.withColumn("part", F.lit(0))
@@ -76,10 +80,12 @@ def _prefixes(turns: DataFrame) -> DataFrame:
 
 
 def _maximal(prefixes: DataFrame) -> DataFrame:
+    """The `(conversation, part)`s of the conversations that no other one continues; of equal ones, the least."""
     whole = prefixes.groupBy("conversation").agg(F.max_by("prefix", "position").alias("prefix"))
     continued = prefixes.join(whole, ["conversation", "prefix"], "left_anti").select("prefix").distinct()
     distinct = whole.groupBy("prefix").agg(F.min("conversation").alias("conversation"))
-    return distinct.join(continued, "prefix", "left_anti").select("conversation")
+    maximal = distinct.join(continued, "prefix", "left_anti").select("conversation")
+    return prefixes.select("conversation", "part").distinct().join(maximal, "conversation", "left_semi")
 
 
 def render_conversations(
@@ -91,14 +97,13 @@ def render_conversations(
     turn's text and end marker. A conversation of up to `turns_per_part` turns is the single part 0, and its
     texts are shuffled once. A longer one is cut into parts of that many turns, whose texts add up to the whole.
     """
-    turns = _turns(log, turns_per_part)
-    prefixes, keys = _prefixes(turns), ["conversation", "part"]
-    maximal = prefixes.select(keys).distinct().join(_maximal(prefixes), "conversation", "left_semi")
-    kept = stored(maximal.select(F.struct(*keys).alias("key")))
+    turns, keys = _turns(log, turns_per_part), ["conversation", "part"]
+    # The hashes of all turns leave the disk before the shuffled texts need it.
+    kept = stored_step(log.sparkSession, lambda: _maximal(_prefixes(turns)).select(F.struct(*keys).alias("key")))
 
     # One key of the very same type on both sides lets the join use the grouping's partitions.
     key = F.struct(*keys).cast(kept.schema["key"].dataType).alias("key")
-    said = F.sort_array(F.array_distinct(F.collect_set(F.struct("turn", "digest", "role", "text"))))
+    said = F.sort_array(F.array_distinct(F.transform(F.collect_set(F.struct("turn", "role", "text")), _sortable)))
     parts = turns.groupBy(key).agg(said.alias("turns")).join(kept.hint("shuffle_hash"), "key")
     return parts.select(
         "key.conversation.conv_id",
@@ -109,6 +114,12 @@ def render_conversations(
     )
 
 
+def _sortable(turn: Column) -> Column:
+    """A turn with the digest that breaks ties. Digests do not compress, so they are made after the shuffle."""
+    role, text = turn["role"], turn["text"]
+    return F.struct(turn["turn"], _digest(role, text).alias("digest"), role.alias("role"), text.alias("text"))
+
+
 def _segments(turn: Column, template: ChatTemplate) -> tuple[Column, Column, Column]:
     """A rendered turn as its header, what the speaker says, and what follows."""
     header = F.concat(F.lit(template.before_role), turn["role"], F.lit(template.after_role))
