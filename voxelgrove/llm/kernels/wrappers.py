@@ -128,7 +128,8 @@ def _merge_sequences(terms: list[Term], others: list[Term]) -> list[Term]:
             landed.append(matched_at)
             generalize(term, item)
             terms[position].optional |= other.optional
-        if other.tag == REPEAT:
+        # Pruning can leave a repeated group without members.
+        if other.tag == REPEAT and landed:
             repeats.append((min(landed), max(landed) + 1))
 
     mismatches += terms[n_passed:]
